@@ -52,6 +52,10 @@ def target_correlations(
     ``categories`` maps prefixes to text columns, which are treated as if one-hot encoded. Their
     indicators are never built: a row costs the same however many values a category has.
     """
+    if not by:
+        # A row of nulls changes no figure, and gives the numbers of an empty table their rows.
+        one_row = df.sparkSession.range(1, numPartitions=1)
+        df = df.union(one_row.selectExpr(*["NULL"] * len(df.columns)))
     return correlations_from_moments(target_moments(df, target, numbers, categories, by), by)
 
 

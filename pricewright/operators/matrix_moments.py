@@ -1,6 +1,8 @@
 """The map side of the correlation matrix: a task's rows reduced to moments per pair of columns."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -35,34 +37,31 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entry ``[i, j]`` describes column i over the rows where columns i and j are both present.
 
-    Columns that are present in the same rows, as all complete ones are, share one pass.
+    Columns that are present in the same rows, as all complete ones are, are handled together.
     """
-    width = values.shape[1]
-    present = np.isfinite(values)
-    alike: dict[bytes, list[int]] = {}
-    for j, pattern in enumerate(np.packbits(present, axis=0).T):
-        if pattern.any():
-            alike.setdefault(pattern.tobytes(), []).append(j)
+    columns = np.ascontiguousarray(values.T)
+    present = np.isfinite(columns)
+    alike = defaultdict(list)
+    for i, pattern in enumerate(np.packbits(present, axis=1)):
+        alike[pattern.tobytes()].append(i)
 
-    n = np.zeros((width, width), np.int64)
-    side, products = np.zeros((4, width, width)), np.zeros((width, width))
-    for partners in alike.values():
-        rows = present[:, partners[0]]
-        x, known = values[rows], present[rows]
-        count = known.sum(axis=0)
-        missing = np.nonzero(~known)
-        x[missing] = np.nan
-        low, high = np.fmin.reduce(x), np.fmax.reduce(x)
-        x -= low
-        x[missing] = 0
-        mean = x.sum(axis=0) / np.maximum(count, 1)
-        x -= mean
-        x[missing] = 0
-        partner_values = x[:, partners]
-        partner_means = known.T @ partner_values / np.maximum(count, 1)[:, None]
-        n[:, partners] = count[:, None]
-        side[:, :, partners] = np.stack([low, high, mean, np.einsum("ij,ij->j", x, x)])[:, :, None]
-        products[:, partners] = x.T @ partner_values - x.sum(axis=0)[:, None] * partner_means
-    # Of the two passes that saw a pair, the one over fewer rows centred it better.
-    counts = np.diag(n)
-    return n, side, np.where(counts[None, :] <= counts[:, None], products, products.T)
+    shape = (len(columns), len(columns))
+    n, side, products = np.zeros(shape, np.int64), np.zeros((4, *shape)), np.zeros(shape)
+    for first, second in combinations_with_replacement(alike.values(), 2):
+        rows = present[first[0]] & present[second[0]]
+        if rows.any():
+            (x, x_figures), (y, y_figures) = (_centred(columns[i][:, rows]) for i in (first, second))
+            a, b = np.ix_(first, second)
+            n[a, b] = n[b, a] = x.shape[1]
+            side[:, a, b], side[:, b, a] = x_figures[:, :, None], y_figures[:, None, :]
+            products[a, b] = products[b, a] = x @ y.T
+    return n, side, products
+
+
+def _centred(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Complete columns less their means, and each one's minimum, maximum, mean and squares."""
+    low, high = columns.min(axis=1), columns.max(axis=1)
+    columns -= low[:, None]
+    mean = columns.mean(axis=1)
+    columns -= mean[:, None]
+    return columns, np.stack([low, high, mean, np.einsum("ij,ij->i", columns, columns)])
