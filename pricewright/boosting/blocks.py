@@ -142,7 +142,7 @@ def finish_small_nodes(
     for key, piece in pieces:
         by_node[key].append(piece)
     for (fit, number), parts in sorted(by_node.items()):
-        cells = Cells(*map(np.concatenate, zip(*parts)))
+        cells = Cells.joined(parts)
         nodes, steps = rules[fit].grow_subtree(number, cells)
         after = cells._replace(residual=cells.residual - cells.rows * steps)
         next_root = rules[fit].layout.histograms(after, n_figures=3)[:, 0] if look_ahead else None

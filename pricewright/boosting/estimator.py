@@ -6,7 +6,13 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, HasSeed
+from pyspark.ml.param.shared import (
+    HasInputCols,
+    HasLabelCol,
+    HasPredictionCol,
+    HasRawPredictionCol,
+    HasSeed,
+)
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
@@ -22,7 +28,7 @@ from pricewright.boosting.node_tables import to_ensemble, to_node_table
 from pricewright.boosting.settings import SETTING_NAMES, Settings
 from pricewright.boosting.training import Fit, train
 from pricewright.boosting.trees import Ensemble
-from pricewright.functions.numbers import is_finite
+from pricewright.functions.numbers import is_finite, log_if_positive
 from pricewright.operators.columns import assemble_features, by_position, require_columns
 from pricewright.operators.params import KeywordParams, param
 
@@ -32,6 +38,7 @@ class _BoostingParams(
     HasInputCols,
     HasLabelCol,
     HasPredictionCol,
+    HasRawPredictionCol,
     HasSeed,
     DefaultParamsReadable,
     DefaultParamsWritable,
@@ -46,28 +53,37 @@ class _BoostingParams(
         "colsample_bytree", "the share of features drawn per tree", TypeConverters.toFloat
     )
     max_bins = param("max_bins", "the most bins per feature", TypeConverters.toInt)
+    log_label = param("log_label", "whether to fit the label's logarithm", TypeConverters.toBoolean)
 
     def _defaults(self) -> dict[str, Any]:
-        return {**asdict(Settings()), "max_bins": DEFAULT_MAX_BINS, "seed": 0}
+        return {**asdict(Settings()), "max_bins": DEFAULT_MAX_BINS, "log_label": False, "seed": 0}
 
     def settings(self) -> Settings:
         return Settings(**{name: self.getOrDefault(name) for name in SETTING_NAMES})
 
+    def _labelled(self, dataset: DataFrame, features: Sequence[str], **others: str) -> DataFrame:
+        """``features`` and ``label`` on the scale of the trees, for the rows that have a label."""
+        rows = assemble_features(dataset, features, label=self.getLabelCol(), **others)
+        label = F.col("label").cast("double")
+        if self.getOrDefault(self.log_label):
+            label = log_if_positive(label)
+        return rows.withColumn("label", label).where(is_finite(F.col("label")))
+
 
 class BoostedTrees(_BoostingParams, Estimator):
     """Squared-error boosting on named numeric columns, by default all but the label.
 
-    Features may be missing; such rows go to the right at every split on that feature.
+    Features may be missing; such rows go to the right at every split on that feature. With
+    ``log_label`` the trees fit the logarithm of positive labels and predictions are brought back to
+    the label's scale; set ``rawPredictionCol`` to get the trees' own output as well.
     """
 
     def _fit(self, dataset: DataFrame) -> "BoostedTreesModel":
-        label = self.getLabelCol()
-        features = [name for name in dataset.columns if name != label]
+        features = [name for name in dataset.columns if name != self.getLabelCol()]
         if self.isSet(self.inputCols):
             features = self.getInputCols()
-        rows = assemble_features(dataset, features, label=label)
         (ensemble,) = train(
-            rows.withColumn("label", F.col("label").cast("double")),
+            self._labelled(dataset, features),
             len(features),
             [Fit(self.settings())],
             self.getOrDefault(self.max_bins),
@@ -91,10 +107,10 @@ class BoostedTreesModel(_BoostingParams, Model):
     ) -> DataFrame:
         """``n`` and the metrics after each ``round``, for each value of the text column ``by``.
 
-        Round 0 is the starting value alone. The metrics are ``mae``, ``mse`` and ``logloss``.
+        Round 0 is the starting value alone. The metrics, of ``mae``, ``mse`` and ``logloss``, are
+        on the scale of the trees.
         """
-        rows = assemble_features(dataset, self.getInputCols(), part=by, label=self.getLabelCol())
-        rows = rows.where(is_finite(F.col("label")) & F.isnotnull("part"))
+        rows = self._labelled(dataset, self.getInputCols(), part=by).where(F.isnotnull("part"))
         errors = scoring.stage_errors(rows, scoring.stages_of([self.ensemble]), 1, metrics)
         return errors.select(F.col("part").alias(by), F.col("stage").alias("round"), "n", *metrics)
 
@@ -105,8 +121,10 @@ class BoostedTreesModel(_BoostingParams, Model):
         scored = scoring.with_predictions(
             table.withColumn("features", vector), scoring.stages_of([self.ensemble]), 1
         )
-        result = scored.select(*table.columns, F.get("predictions", 0))
-        return result.toDF(*dataset.columns, self.getPredictionCol())
+        raw = F.get("predictions", 0)
+        outputs = {self.getRawPredictionCol(): raw} if self.isSet(self.rawPredictionCol) else {}
+        outputs[self.getPredictionCol()] = F.exp(raw) if self.getOrDefault(self.log_label) else raw
+        return scored.select(*table.columns, *outputs.values()).toDF(*dataset.columns, *outputs)
 
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)

@@ -104,7 +104,8 @@ def _add_page(rows: DataFrame, page: Broadcast) -> DataFrame:
             sums[stage.model] += stage.tree.predict(x)
         return as_vectors(sums.T)
 
-    return rows.withColumn("predictions", add_trees("features", "predictions"))
+    # The mark keeps Catalyst from copying the call into filters on its result.
+    return rows.withColumn("predictions", add_trees.asNondeterministic()("features", "predictions"))
 
 
 def _loss_sums(rows: DataFrame, page: Broadcast, metrics: Sequence[str]) -> DataFrame:

@@ -28,6 +28,17 @@ class Cells(NamedTuple):
     def take(self, index: np.ndarray) -> "Cells":
         return Cells(*(part.take(index, axis=0) for part in self))
 
+    @staticmethod
+    def joined(pieces: Sequence["Cells"]) -> "Cells":
+        """Cells from several blocks, whose ``columns`` may be padded to different widths."""
+        bins, columns, rows, residual = zip(*pieces)
+        width = max(piece.shape[1] for piece in columns)
+        columns = [
+            piece if piece.shape[1] == width else np.pad(piece, [(0, 0), (width - piece.shape[1], 0)])
+            for piece in columns
+        ]
+        return Cells(*map(np.concatenate, (bins, columns, rows, residual)))
+
 
 class Layout:
     """The columns of a histogram: the node's totals, then one for each candidate split.

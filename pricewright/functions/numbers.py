@@ -1,4 +1,8 @@
-"""Reading numbers from text, and arithmetic that gives null where there is no answer."""
+"""Reading numbers from text, and arithmetic that gives null where there is no answer.
+
+Spark computes a repeated subexpression once only if it lies outside conditional branches. Guards
+here therefore combine a value with a neutral element or null, and do not put it into a branch.
+"""
 
 import math
 
@@ -6,9 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Stricter than a cast, which also takes exponents, type suffixes, tabs and words like "Infinity".
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z"
+_INTEGER_CHARACTERS = "0123456789+- "
 # From here on, every double is a whole number.
 _WHOLE_DOUBLES = 2.0**52
 
@@ -20,7 +22,7 @@ def is_finite(number: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The number, with NaN and infinities turned into null."""
-    return F.when(is_finite(number), number)
+    return number * F.when(is_finite(number), 1.0)
 
 
 def missing_as_null(value: Column, data_type: T.DataType) -> Column:
@@ -32,13 +34,12 @@ def missing_as_null(value: Column, data_type: T.DataType) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """ASCII digits with an optional sign and outer spaces; null for other text or on overflow."""
-    return F.when(text.rlike(_INTEGER), text).try_cast("long")
+    return _made_of(text, _INTEGER_CHARACTERS).try_cast("long")
 
 
 def parse_decimal(text: Column) -> Column:
     """Like ``parse_integer``, with at most one decimal point, as a double."""
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return finite(number)
+    return finite(_made_of(text, "." + _INTEGER_CHARACTERS).try_cast("double"))
 
 
 def log_if_positive(number: Column) -> Column:
@@ -56,3 +57,8 @@ def normal_density(distance: Column, deviation: Column) -> Column:
     """The density of a normal distribution at ``distance`` from its mean."""
     z = distance / deviation
     return F.exp(-0.5 * z * z) / (deviation * math.sqrt(2 * math.pi))
+
+
+def _made_of(text: Column, characters: str) -> Column:
+    """Null for text with other characters. A cast alone takes exponents, tabs and "Infinity"."""
+    return F.concat(text, F.when(F.ltrim(text, F.lit(characters)) == "", ""))

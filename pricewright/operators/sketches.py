@@ -49,7 +49,8 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
         F.count(named(column)).alias("n"),
         F.call_function("approx_top_k_accumulate", named(column), n_tracked).alias("sketch"),
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because Spark cannot combine an empty set of these sketches.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked).alias("sketch"),
     )

@@ -46,11 +46,19 @@ STUMP_ROUNDS = 40
 
 
 def fit_price_model(
-    split: DataFrame, settings: Settings, features: Sequence[str] = FROZEN_FEATURES
+    split: DataFrame,
+    settings: Settings,
+    features: Sequence[str] = FROZEN_FEATURES,
+    log_price: bool = False,
 ) -> BoostedTreesModel:
-    """Fit the price on the train rows. The model adds the column ``predicted``."""
+    """Fit the price on the train rows. The model adds ``predicted``, which is always in euros."""
     estimator = BoostedTrees(
-        inputCols=list(features), labelCol=PRICE, predictionCol="predicted", **asdict(settings)
+        inputCols=list(features),
+        labelCol=PRICE,
+        log_label=log_price,
+        predictionCol="predicted",
+        rawPredictionCol="log_predicted" if log_price else None,
+        **asdict(settings),
     )
     return estimator.fit(rows_of(split, TRAIN))
 
@@ -106,18 +114,10 @@ def run_training_job(
     on the logarithmic scale, and everything else is brought back to euros.
     """
     split = split_three_ways(read_priced_rows(spark, model_csv, output_dir), [KEY], seed=seed)
-    split = split.withColumn("actual", F.col(PRICE))
-    if log_price:
-        split = split.withColumn(PRICE, F.log(PRICE))
-    model = fit_price_model(split, settings)
-    outputs = [F.col("predicted")]
-    if log_price:
-        outputs = [
-            F.col(PRICE).alias("log_actual"),
-            F.col("predicted").alias("log_predicted"),
-            F.exp("predicted").alias("predicted"),
-        ]
-    scored = model.transform(rows_of(split, TEST)).select(KEY, "actual", *outputs)
+    model = fit_price_model(split, settings, log_price=log_price)
+    on_log_scale = [F.log(PRICE).alias("log_actual"), "log_predicted"] if log_price else []
+    scored = model.transform(rows_of(split, TEST))
+    scored = scored.select(KEY, F.col(PRICE).alias("actual"), *on_log_scale, "predicted")
     scored = scored.withColumn("residual", evaluation.residual())
     predictions = write_table(scored, f"{output_dir}/predictions")
 

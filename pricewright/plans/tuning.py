@@ -50,9 +50,9 @@ def run_grid_search_job(
     Beside them go the ``best_settings`` and the ``model`` refitted with those on all train rows.
     Scores are stored batch by batch under ``scores``, and a rerun resumes where the last stopped.
     """
-    usable = read_priced_rows(spark, model_csv, output_dir).withColumn(PRICE, F.log(PRICE))
-    folds = train_folds(usable, [KEY], N_FOLDS, seed=seed)
+    folds = train_folds(read_priced_rows(spark, model_csv, output_dir), [KEY], N_FOLDS, seed=seed)
     rows = assemble_features(folds, FROZEN_FEATURES, label=PRICE, fold_no="fold_no")
+    rows = rows.withColumn("label", F.log("label"))
 
     def score(batch: dict[int, Settings], folder: str) -> None:
         write_table(search.cross_validate(rows, len(FROZEN_FEATURES), batch, N_FOLDS), folder)
@@ -68,7 +68,8 @@ def run_grid_search_job(
 
     winner = results.orderBy(F.asc_nulls_last("rank"), "candidate").limit(1)
     best = write_table(winner, f"{output_dir}/best_settings").select(*SETTING_NAMES).first()
-    model = fit_price_model(folds.withColumn("split_name", F.lit(TRAIN)), Settings(*best))
+    all_folds = folds.withColumn("split_name", F.lit(TRAIN))
+    model = fit_price_model(all_folds, Settings(*best), log_price=True)
     model.write().overwrite().save(f"{output_dir}/model")
     return results
 

@@ -51,6 +51,11 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly work. A large scan is unchanged."""
+    """Give every core a share of a small scan before costly work. A large scan is unchanged.
+
+    Rows are dealt out by the first column, which should be the table's key.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, scan.columns[0])
