@@ -1,5 +1,7 @@
 """Cached blocks of cells, and the map and reduce functions that a boosting round runs on them."""
 
+import functools
+import gc
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -82,6 +84,15 @@ class GrowingTree:
         return cells, np.searchsorted(numbers, reached[wanted])
 
 
+@functools.cache
+def _prepare_worker() -> None:
+    """Exempt a worker's loaded modules from the garbage collection that PySpark runs after each task.
+
+    Scanning them takes longer than most tasks of a boosting round.
+    """
+    gc.freeze()
+
+
 def pack(layout: Layout, starts: Sequence[float], number: int, cells: Iterable) -> Iterator[Block]:
     """Turn a partition of ``bins``, ``fold_no``, ``rows`` and ``label_sum`` into a block."""
     if fields := list(zip(*cells)):
@@ -94,6 +105,7 @@ def pack(layout: Layout, starts: Sequence[float], number: int, cells: Iterable)
 
 def subtract_trees(trees: Mapping[int, Tree], block: Block) -> Block:
     """The block after one more round."""
+    _prepare_worker()
     residuals = {
         fit: block.residuals[fit] - block.rows * tree.predict(block.bins)
         for fit, tree in trees.items()
@@ -108,7 +120,7 @@ def large_node_histograms(
     for fit, tree in trees.items():
         if numbers := sorted(tree.large):
             cells, slot = tree.cells_at(block, fit, numbers)
-            sums = tree.rule.layout.histograms(cells, slot, len(numbers), n_figures=3)
+            sums = tree.rule.layout.histograms(cells, slot, len(numbers), sizes=True)
             yield from (((fit, number), sums[:, i]) for i, number in enumerate(numbers))
 
 
@@ -138,6 +150,7 @@ def finish_small_nodes(
 
     With ``look_ahead``, the third item is the subtree's part of the next tree's root histogram.
     """
+    _prepare_worker()
     by_node = defaultdict(list)
     for key, piece in pieces:
         by_node[key].append(piece)
@@ -145,5 +158,5 @@ def finish_small_nodes(
         cells = Cells.joined(parts)
         nodes, steps = rules[fit].grow_subtree(number, cells)
         after = cells._replace(residual=cells.residual - cells.rows * steps)
-        next_root = rules[fit].layout.histograms(after, n_figures=3)[:, 0] if look_ahead else None
+        next_root = rules[fit].layout.histograms(after, sizes=True)[:, 0] if look_ahead else None
         yield fit, nodes, next_root

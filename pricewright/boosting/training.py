@@ -44,8 +44,8 @@ class Limits:
     task_bytes: int = 128 * 2**20
     collected_bytes: int = 32 * 2**20
     # Fewer cells than these are not worth a task, or another round of histograms.
-    min_block_cells: int = 16_384
-    min_node_cells: int = 65_536
+    min_block_cells: int = 25_000
+    min_node_cells: int = 100_000
 
 
 def train(

@@ -5,77 +5,106 @@ shuffled order is cut into consecutive blocks. ``randomSplit`` gives neither exa
 same rows under another partitioning.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 TRAIN, VALIDATION, TEST, HOLDOUT = "train", "validation", "test", "holdout"
 
-ROWS_PER_BUCKET = 500_000
-# Buckets are named by 2 to 5 leading hex digits, so there are never more than 16**5 of them.
-_BUCKET_DIGITS = range(2, 6)
+ROWS_PER_BUCKET = 100_000
+# Each counting pass tells buckets apart by this many more hex digits, which gives 4,096 of them.
+_DIGITS_PER_PASS = 3
+# Numbering all rows broadcasts one offset per bucket, and so uses at most 16**5 buckets.
+_NUMBERING_DIGITS = range(2, 6)
 
 
 class ShuffledOrder:
-    """The shuffled order of a table whose ``key`` columns are unique together.
+    """The shuffled order of a table whose ``key`` columns are unique together and never null.
 
     Digests are uniform, so their leading digits cut the order into even buckets however skewed
     the data are. The table is read more than once; store it first if it is costly to compute.
     """
 
-    def __init__(self, df: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED):
-        self._df, self._key = df, list(key)
-        self.n_rows = df.count()
+    def __init__(
+        self,
+        df: DataFrame,
+        key: Sequence[str],
+        seed: int = DEFAULT_SEED,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+    ):
+        self._df, self._key, self._rows_per_bucket = df, list(key), rows_per_bucket
         self._digest = F.md5(F.concat_ws(":", F.lit(seed), *self._key))
-        enough = (n for n in _BUCKET_DIGITS if self.n_rows <= ROWS_PER_BUCKET * 16**n)
-        self._bucket = F.substring(self._digest, 1, next(enough, _BUCKET_DIGITS[-1]))
+        self._top_buckets = self._buckets_within([""])
+        self.n_rows = sum(size for _, size in self._top_buckets)
 
     def with_position(self) -> DataFrame:
         """The table with each row's ``position`` in the order, from 1."""
-        return self._numbered(self._buckets()).select(*self._df.columns, "position")
-
-    def with_blocks(self, **columns: Mapping[Any, int]) -> DataFrame:
-        """Add columns that label consecutive blocks, each given as ``{label: size}``.
-
-        Rows after the last block get null. Only the buckets in which a block ends are sorted;
-        all rows are then compared with the few that end a block, so the table is not shuffled.
+        enough = (n for n in _NUMBERING_DIGITS if self.n_rows <= self._rows_per_bucket * 16**n)
+        bucket = F.substring("_digest", 1, next(enough, _NUMBERING_DIGITS[-1]))
+        rows = self._df.withColumn("_digest", self._digest).withColumn("_bucket", bucket)
+        before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
+        offsets = rows.groupBy("_bucket").count().select("_bucket", before.alias("_before"))
+        within = F.row_number().over(Window.partitionBy("_bucket").orderBy("_digest", *self._key))
+        position = (F.col("_before") + within).alias("position")
+        return rows.join(F.broadcast(offsets), "_bucket").select(*self._df.columns, position)
+
+    def block_label(self, sizes: Mapping[Any, int]) -> Column:
+        """Each row's label among consecutive ``{label: size}`` blocks; null after the last one.
+
+        Rows are compared with the few rows that end a block, so the table is never sorted.
         """
-        last_rows = self._rows_at({end for s in columns.values() for end in _ends(s).values()})
+        last_rows = self._rows_at(end for end in _ends(sizes).values() if end < self.n_rows)
+        names = ["_digest", *self._key]
         place = F.struct(self._digest.alias("_digest"), *self._key)
 
-        def up_to(position: int) -> Column:
-            row = last_rows[position]
-            return place <= F.struct(*(F.lit(row[n]).alias(n) for n in ["_digest", *self._key]))
+        def up_to(end: int) -> Column:
+            if end not in last_rows:
+                return F.lit(True)
+            return place <= F.struct(*(F.lit(v).alias(n) for n, v in zip(names, last_rows[end])))
 
-        return self._df.withColumns(
-            {name: _first_match(sizes, up_to) for name, sizes in columns.items()}
-        )
+        return _first_match(sizes, up_to)
 
-    def _buckets(self) -> DataFrame:
-        sizes = self._df.groupBy(self._bucket.alias("_bucket")).count()
-        end = F.sum("count").over(Window.orderBy("_bucket"))
-        return sizes.select("_bucket", (end - F.col("count")).alias("_before"), end.alias("_end"))
+    def _within(self, prefixes: Sequence[str]) -> DataFrame:
+        digits = len(prefixes[0])
+        return self._df.where(self._digest.substr(1, digits).isin(*prefixes)) if digits else self._df
 
-    def _numbered(self, buckets: DataFrame) -> DataFrame:
-        rows = self._df.withColumns({"_digest": self._digest, "_bucket": self._bucket})
-        in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy("_digest", *self._key))
-        rows = rows.join(F.broadcast(buckets), "_bucket")
-        return rows.withColumn("position", F.col("_before") + in_bucket)
+    def _buckets_within(self, prefixes: Sequence[str]) -> list[tuple[str, int]]:
+        finer = self._digest.substr(1, len(prefixes[0]) + _DIGITS_PER_PASS)
+        return sorted(map(tuple, self._within(prefixes).groupBy(finer).count().collect()))
 
-    def _rows_at(self, positions: set[int]) -> dict[int, Row]:
-        if not positions:
+    def _rows_at(self, positions: Iterable[int]) -> dict[int, tuple]:
+        """The digest and key at some positions, each narrowed down to a small bucket by counting."""
+        places = {position: ("", position) for position in positions}
+        if not places:
             return {}
-        wanted = F.lit(sorted(positions))
-        buckets = self._buckets().where(
-            F.exists(wanted, lambda p: (p > F.col("_before")) & (p <= F.col("_end")))
-        )
-        rows = self._numbered(buckets).where(F.col("position").isin(*positions))
-        return {row.position: row for row in rows.select("position", "_digest", *self._key).collect()}
+        buckets = self._top_buckets
+        while True:
+            places = {position: _narrowed(*place, buckets) for position, place in places.items()}
+            prefixes = sorted({prefix for prefix, _ in places.values()})
+            if all(size <= self._rows_per_bucket for name, size in buckets if name in prefixes):
+                break
+            buckets = self._buckets_within(prefixes)
+            if buckets[0][0] == prefixes[0]:
+                raise ValueError(f"The columns {self._key} are not a unique key.")
+        rows = sorted(self._within(prefixes).select(self._digest, *self._key).collect())
+        digests = [row[0] for row in rows]
+        return {
+            position: rows[bisect_left(digests, prefix) + place - 1]
+            for position, (prefix, place) in places.items()
+        }
+
+
+def _narrowed(prefix: str, place: int, buckets: Sequence[tuple[str, int]]) -> tuple[str, int]:
+    """Turn a place among the digests that begin with ``prefix`` into one in a finer bucket."""
+    names, sizes = zip(*(bucket for bucket in buckets if bucket[0].startswith(prefix)))
+    before = [0, *accumulate(sizes)]
+    index = bisect_left(before, place) - 1
+    return names[index], place - before[index]
 
 
 def _ends(sizes: Mapping[Any, int]) -> dict[Any, int]:
@@ -83,7 +112,7 @@ def _ends(sizes: Mapping[Any, int]) -> dict[Any, int]:
     return {label: end for label, end in zip(sizes, accumulate(sizes.values())) if sizes[label]}
 
 
-def _first_match(sizes: Mapping[Any, int], up_to) -> Column:
+def _first_match(sizes: Mapping[Any, int], up_to: Callable[[int], Column]) -> Column:
     label = F.when(F.lit(False), F.lit(next(iter(sizes))))
     for value, end in _ends(sizes).items():
         label = label.when(up_to(end), F.lit(value))
@@ -106,7 +135,7 @@ def holdout_sizes(n_rows: int, percent: int = 20) -> dict[str, int]:
 def three_way_sizes(n_rows: int, percent: int = 20) -> dict[str, int]:
     """The holdout is halved, and validation gets the odd row."""
     n_train, held_out = holdout_sizes(n_rows, percent).values()
-    return {TRAIN: n_train, VALIDATION: math.ceil(held_out / 2), TEST: held_out // 2}
+    return {TRAIN: n_train, VALIDATION: (held_out + 1) // 2, TEST: held_out // 2}
 
 
 def fold_sizes(n_rows: int, n_folds: int) -> dict[int, int]:
@@ -120,7 +149,7 @@ def split_holdout(
 ) -> DataFrame:
     """Add ``split_name``: ``holdout`` for exactly ``percent`` of the rows, else ``train``."""
     order = ShuffledOrder(df, key, seed)
-    return order.with_blocks(split_name=holdout_sizes(order.n_rows, percent))
+    return df.withColumn("split_name", order.block_label(holdout_sizes(order.n_rows, percent)))
 
 
 def split_three_ways(
@@ -128,7 +157,7 @@ def split_three_ways(
 ) -> DataFrame:
     """Add ``split_name``: ``train``, or ``validation`` and ``test`` for the held-out percent."""
     order = ShuffledOrder(df, key, seed)
-    return order.with_blocks(split_name=three_way_sizes(order.n_rows, percent))
+    return df.withColumn("split_name", order.block_label(three_way_sizes(order.n_rows, percent)))
 
 
 def train_folds(
@@ -137,5 +166,5 @@ def train_folds(
     """The train rows of the same split, with ``fold_no`` from 0 in equal consecutive blocks."""
     order = ShuffledOrder(df, key, seed)
     n_train = holdout_sizes(order.n_rows, percent)[TRAIN]
-    folded = order.with_blocks(fold_no=fold_sizes(n_train, n_folds))
+    folded = df.withColumn("fold_no", order.block_label(fold_sizes(n_train, n_folds)))
     return folded.where(F.col("fold_no").isNotNull())

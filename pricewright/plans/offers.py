@@ -10,7 +10,7 @@ Columns that are not part of an offer, such as keys, pass through in front of th
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,9 +123,8 @@ def parsed(name: str) -> Column:
 def with_specs(offers: DataFrame) -> DataFrame:
     """Add the parsed specifications, and ``valid``: whether all of them could be read."""
     require_columns(offers, SPEC_COLUMNS)
-    values = {f"parsed_{name}": parse(F.col(source)) for name, (source, parse) in SPECS.items()}
-    valid = reduce(and_, map(F.isnotnull, values))
-    return with_column_once(offers.withColumns(values), "valid", valid)
+    valid = reduce(and_, map(F.isnotnull, _parsers()))
+    return with_column_once(offers.withColumns(_parsers()), "valid", valid)
 
 
 def spec_fault(source: str) -> Column:
@@ -199,6 +198,12 @@ def with_plain_names(df: DataFrame) -> DataFrame:
     return df.toDF(*(NUMBERS.get(name, name.lower().replace(" ", "_")) for name in df.columns))
 
 
+@cache
+def _parsers() -> dict[str, Column]:
+    """Built once, since streams need these large expressions again for every batch."""
+    return {f"parsed_{name}": parse(F.col(source)) for name, (source, parse) in SPECS.items()}
+
+
 def _clean_column(name: str) -> Column:
     if name in NUMBERS:
         return F.col(name)

@@ -104,6 +104,19 @@ def test_a_split_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert held_out.total() == 600 and all(abs(held_out[a] - 20) <= 15 for a in range(30))
 
 
+def test_block_ends_are_found_through_finer_buckets(spark):
+    sizes = {"a": 1, "b": 7000, "c": 0, "d": 22_998, "e": 1}
+    order = splitting.ShuffledOrder(spark.range(30_000), ["id"], rows_per_bucket=2)
+    by_position = splitting.block_at(F.col("position"), sizes)
+    assert order.with_position().where(order.block_label(sizes) == by_position).count() == 30_000
+
+
+def test_a_key_that_repeats_beyond_a_bucket_is_refused(spark):
+    order = splitting.ShuffledOrder(spark.range(9).selectExpr("1 AS id"), ["id"], rows_per_bucket=2)
+    with pytest.raises(ValueError, match="unique"):
+        order.block_label({"a": 4})
+
+
 def test_the_first_folds_take_the_rows_left_over(spark):
     folds = splitting.train_folds(spark.range(13), ["id"], 4)
     assert rows(folds.groupBy("fold_no").count()) == [(0, 3), (1, 3), (2, 2), (3, 2)]
