@@ -6,7 +6,7 @@ its first tree, so it cannot fit these models. Training here has three steps:
 1. ``binning`` finds each feature's thresholds and aggregates the rows into *cells*, one per
    combination of bins. Under squared error a cell's count and label sum say all there is to know,
    and the number of cells levels off as the rows grow.
-2. ``training`` splits large nodes from histograms that all partitions contribute to.
+2. ``growing`` splits large nodes from histograms that all partitions contribute to.
 3. It then shuffles the cells by node, so that tasks finish the small nodes' subtrees side by side
    (Panda et al., 2009). A deep tree thus takes a few Spark stages, not one job per level.
 

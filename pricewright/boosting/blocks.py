@@ -4,15 +4,14 @@ import functools
 import gc
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import Broadcast
 
-from pricewright.boosting.splits import CELLS, Cells, Layout, SplitRule
-from pricewright.boosting.trees import LEAF, Tree, leaves
+from pricewright.boosting.splits import Cells, Layout, SplitRule
+from pricewright.boosting.trees import Tree
 
-ROOT = 1
 # A node is known by the number of its fit and its own number.
 NodeKey = tuple[int, int]
 
@@ -29,68 +28,40 @@ class Block:
     residuals: Mapping[int, np.ndarray]
 
 
-class Decision(NamedTuple):
-    """A node's record, and the totals of its left and right side."""
-
-    node: np.ndarray
-    sides: np.ndarray
-
-
-@dataclass
-class GrowingTree:
-    """One fit's tree of the current round, with the nodes that are still to be decided.
-
-    ``large`` nodes need a histogram from all partitions. Each ``small`` one, listed with its number
-    of cells, fits in a task. The root always counts as large.
-    """
+@dataclass(frozen=True)
+class RowSample:
+    """The rows that one tree learns from. The draw is repeatable, so tasks can be run again."""
 
-    rule: SplitRule
     held_out_fold: int | None
+    share: float
     seed: tuple[int, ...]
-    decided: list[np.ndarray] = field(default_factory=list)
-    large: list[int] = field(default_factory=lambda: [ROOT])
-    small: dict[int, int] = field(default_factory=dict)
-
-    def record(self, decisions: Sequence[Decision], cells_per_task: int) -> None:
-        """Take the decisions on all large nodes, and queue their children."""
-        self.large = []
-        for node, sides in decisions:
-            self.decided.append(node)
-            if node["feature"][0] == LEAF:
-                continue
-            for child, totals in enumerate(sides, 2 * int(node["node"][0])):
-                if not self.rule.may_split(child):
-                    self.decided.append(decide(self.rule, child, totals[:, None]).node)
-                elif totals[CELLS] > cells_per_task:
-                    self.large.append(child)
-                else:
-                    self.small[child] = int(totals[CELLS])
-
-    def so_far(self) -> Tree:
-        return Tree(np.concatenate([*self.decided, leaves([*self.large, *self.small])]))
-
-    def cells_at(self, block: Block, fit: int, numbers: Sequence[int]) -> tuple[Cells, np.ndarray]:
-        """The block's sampled cells that reach the sorted ``numbers``, and the index of each's."""
-        rows, residual = block.rows, block.residuals[fit]
-        if self.rule.settings.subsample < 1:
+
+    def rows_per_cell(self, block: Block) -> np.ndarray:
+        rows = block.rows
+        if self.share < 1:
             random = np.random.default_rng([*self.seed, block.number])
-            rows = random.binomial(rows.astype(np.int64), self.rule.settings.subsample) * 1.0
-            residual = residual * rows / block.rows
-        reached = self.so_far().leaf_numbers(block.bins)
-        wanted = np.isin(reached, numbers) & (rows > 0)
-        if self.held_out_fold is not None:
-            wanted &= block.fold_no != self.held_out_fold
-        cells = Cells(block.bins, block.columns, rows, residual).take(np.flatnonzero(wanted))
-        return cells, np.searchsorted(numbers, reached[wanted])
+            rows = random.binomial(rows.astype(np.int64), self.share).astype(np.float64)
+        return rows if self.held_out_fold is None else rows * (block.fold_no != self.held_out_fold)
 
 
-@functools.cache
-def _prepare_worker() -> None:
-    """Exempt a worker's loaded modules from the garbage collection that PySpark runs after each task.
+@dataclass(frozen=True)
+class Request:
+    """Asks for the cells at some leaves, given by sorted ``numbers``, of an unfinished tree."""
 
-    Scanning them takes longer than most tasks of a boosting round.
-    """
-    gc.freeze()
+    fit: int
+    sample: RowSample
+    tree: Tree
+    numbers: Sequence[int]
+
+    def cells_in(self, block: Block) -> tuple[Cells, np.ndarray]:
+        """The block's sampled cells at those leaves, and for each its index into ``numbers``."""
+        rows = self.sample.rows_per_cell(block)
+        slot = self.tree.place_among(block.bins, self.numbers)
+        index = np.flatnonzero((slot >= 0) & (rows > 0))
+        cells = Cells(block.bins, block.columns, rows, block.residuals[self.fit]).take(index)
+        if self.sample.share < 1:
+            cells = cells._replace(residual=cells.residual * cells.rows / block.rows[index])
+        return cells, slot[index]
 
 
 def pack(layout: Layout, starts: Sequence[float], number: int, cells: Iterable) -> Iterator[Block]:
@@ -103,47 +74,37 @@ def pack(layout: Layout, starts: Sequence[float], number: int, cells: Iterable)
         yield Block(number, bins, layout.columns_of(bins), fold_no, rows, residuals)
 
 
-def subtract_trees(trees: Mapping[int, Tree], block: Block) -> Block:
-    """The block after one more round."""
+def subtract_trees(trees: Broadcast, block: Block) -> Block:
+    """The block after one more round, given that round's tree of each fit."""
     _prepare_worker()
     residuals = {
         fit: block.residuals[fit] - block.rows * tree.predict(block.bins)
-        for fit, tree in trees.items()
+        for fit, tree in trees.value.items()
     }
     return replace(block, residuals=residuals)
 
 
-def large_node_histograms(
-    trees: Mapping[int, GrowingTree], block: Block
+def sum_histograms(
+    layout: Layout, requests: Sequence[Request], block: Block
 ) -> Iterator[tuple[NodeKey, np.ndarray]]:
-    """The block's part of the histogram of every large node."""
-    for fit, tree in trees.items():
-        if numbers := sorted(tree.large):
-            cells, slot = tree.cells_at(block, fit, numbers)
-            sums = tree.rule.layout.histograms(cells, slot, len(numbers), sizes=True)
-            yield from (((fit, number), sums[:, i]) for i, number in enumerate(numbers))
-
-
-def decide(rule: SplitRule, number: int, histogram: np.ndarray) -> Decision:
-    node, best = rule.decide(np.array([number]), histogram[:, None])
-    right = histogram[:, best[0]]
-    return Decision(node, np.stack([histogram[:, 0] - right, right]))
-
-
-def small_node_cells(
-    trees: Mapping[int, GrowingTree], block: Block
-) -> Iterator[tuple[NodeKey, Cells]]:
-    """The block's cells of every small node."""
-    for fit, tree in trees.items():
-        if numbers := sorted(tree.small):
-            cells, slot = tree.cells_at(block, fit, numbers)
-            ends = np.cumsum(np.bincount(slot, minlength=len(numbers)))
-            for number, index in zip(numbers, np.split(np.argsort(slot, kind="stable"), ends)):
-                if len(index):
-                    yield (fit, number), cells.take(index)
-
-
-def finish_small_nodes(
+    """The block's part of the histogram of every requested node."""
+    _prepare_worker()
+    for request in requests:
+        sums = layout.histograms(*request.cells_in(block), len(request.numbers), sizes=True)
+        yield from (((request.fit, n), sums[:, i]) for i, n in enumerate(request.numbers))
+
+
+def hand_out_cells(requests: Sequence[Request], block: Block) -> Iterator[tuple[NodeKey, Cells]]:
+    """The block's cells of every requested node."""
+    for request in requests:
+        cells, slot = request.cells_in(block)
+        ends = np.cumsum(np.bincount(slot, minlength=len(request.numbers)))
+        for number, index in zip(request.numbers, np.split(np.argsort(slot, kind="stable"), ends)):
+            if len(index):
+                yield (request.fit, number), cells.take(index)
+
+
+def finish_subtrees(
     rules: Mapping[int, SplitRule], look_ahead: bool, pieces: Iterable[tuple[NodeKey, Cells]]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray | None]]:
     """Grow the subtrees of a task's nodes; give each one's fit and its node records.
@@ -160,3 +121,12 @@ def finish_small_nodes(
         after = cells._replace(residual=cells.residual - cells.rows * steps)
         next_root = rules[fit].layout.histograms(after, sizes=True)[:, 0] if look_ahead else None
         yield fit, nodes, next_root
+
+
+@functools.cache
+def _prepare_worker() -> None:
+    """Exempt a worker's loaded modules from the garbage collection that follows each task.
+
+    Scanning them takes longer than most tasks of a boosting round.
+    """
+    gc.freeze()

@@ -64,17 +64,20 @@ class Layout:
         self, cells: Cells, slot: np.ndarray | None = None, n_slots: int = 1, sizes: bool = False
     ) -> np.ndarray:
         """Sums by figure, by each cell's ``slot`` and by column; of ``CELLS`` only with ``sizes``."""
-        first = np.zeros(len(cells.rows), np.intp) if slot is None else slot * self.width
+        if slot is None:
+            slot = np.zeros(len(cells.rows), np.intp)
         # As the two parts of a complex number, rows and residual are added in one sweep.
-        weights = cells.rows + 1j * cells.residual
+        first, weights = slot * self.width, cells.rows + 1j * cells.residual
         both, counts = np.zeros(n_slots * self.width, complex), np.zeros(n_slots * self.width)
-        for column in (0, *cells.columns.T):
+        for column in cells.columns.T:
             places = first + column
             np.add.at(both, places, weights)
             if sizes:
                 np.add.at(counts, places, 1.0)
         figures = [both.real, both.imag, counts] if sizes else [both.real, both.imag]
         sums = np.stack(figures).reshape(len(figures), n_slots, self.width)
+        for figure, amounts in zip(sums, (cells.rows, cells.residual, None)):
+            figure[:, 0] = np.bincount(slot, amounts, n_slots)
         for feature in np.flatnonzero(np.diff(self.starts) > 1):
             downwards = sums[:, :, self.starts[feature + 1] - 1 : self.starts[feature] - 1 : -1]
             np.cumsum(downwards, axis=2, out=downwards)

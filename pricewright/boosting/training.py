@@ -1,33 +1,22 @@
-"""The boosting loop: the Spark jobs that grow one tree after another.
-
-Rows are binned and aggregated with DataFrames. The rounds then run on an RDD of cached numpy
-blocks, as Spark ML's own trainers do: a fit makes hundreds of short passes, and planning a query
-for each would take longer than the pass itself.
-"""
+"""The boosting loop: from labelled rows to cells, and from cells to one tree after another."""
 
 import math
-import operator
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.boosting import blocks
 from pricewright.boosting.binning import DEFAULT_MAX_BINS, aggregate_cells, find_thresholds
-from pricewright.boosting.blocks import ROOT, GrowingTree
+from pricewright.boosting.blocks import RowSample
+from pricewright.boosting.growing import Grower, GrowingTree, Limits
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.splits import Layout, SplitRule
 from pricewright.boosting.trees import LEAF, Ensemble, Tree
 from pricewright.functions.numbers import is_finite
 from pricewright.sources.scratch import checkpointed
 
-CHECKPOINT_INTERVAL = 10
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -37,17 +26,6 @@ class Fit:
     held_out_fold: int | None = None
 
 
-@dataclass(frozen=True)
-class Limits:
-    """Bounds on memory. They decide where work is done, not what a tree looks like."""
-
-    task_bytes: int = 128 * 2**20
-    collected_bytes: int = 32 * 2**20
-    # Fewer cells than these are not worth a task, or another round of histograms.
-    min_block_cells: int = 25_000
-    min_node_cells: int = 100_000
-
-
 def train(
     rows: DataFrame,
     n_features: int,
@@ -71,7 +49,7 @@ def train(
     starts = [_mean_label(folds, fit.held_out_fold) for fit in fits]
 
     layout = Layout([len(edges) for edges in thresholds])
-    grower = _Grower(cells, sum(fold[1] for fold in folds), layout, starts, limits)
+    grower = Grower(cells, sum(fold[1] for fold in folds), layout, starts, limits)
     grown = [[] for _ in fits]
     try:
         for round_no in range(max(fit.settings.n_estimators for fit in fits)):
@@ -98,7 +76,8 @@ def _mean_label(folds: Sequence[tuple], held_out_fold: int | None) -> float:
 def _plant(fit: Fit, layout: Layout, seed: tuple[int, int]) -> GrowingTree:
     n_usable = max(1, int(fit.settings.colsample_bytree * layout.n_features))
     usable = np.random.default_rng(seed).permutation(layout.n_features) < n_usable
-    return GrowingTree(SplitRule(layout, fit.settings, usable), fit.held_out_fold, seed)
+    sample = RowSample(fit.held_out_fold, fit.settings.subsample, seed)
+    return GrowingTree(SplitRule(layout, fit.settings, usable), sample)
 
 
 def _with_real_thresholds(tree: Tree, layout: Layout, thresholds: Sequence[np.ndarray]) -> Tree:
@@ -107,113 +86,3 @@ def _with_real_thresholds(tree: Tree, layout: Layout, thresholds: Sequence[np.nd
     column = layout.starts[nodes["feature"][inner]] + nodes["threshold"][inner].astype(int)
     nodes["threshold"][inner] = np.concatenate([[np.nan], *thresholds])[column]
     return Tree(nodes)
-
-
-class _Grower:
-    """Holds the cached residuals, and grows each round's trees from them."""
-
-    def __init__(
-        self, cells: DataFrame, n_cells: int, layout: Layout, starts: Sequence[float], limits: Limits
-    ):
-        self._limits = limits
-        self._cores = cells.sparkSession.sparkContext.defaultParallelism
-        self._histogram_bytes = 3 * 8 * layout.width
-        cell_bytes = 3 * layout.n_features + 8 * (len(starts) + 2)
-        self._task_cells = max(1, limits.task_bytes // cell_bytes)
-        even_share = max(n_cells * len(starts) // self._cores, limits.min_node_cells)
-        self._node_cells = min(even_share, self._task_cells)
-
-        n_blocks = max(
-            math.ceil(n_cells / self._task_cells),
-            min(self._cores, max(2, n_cells * len(starts) // limits.min_block_cells)),
-        )
-        key = [name for name in cells.columns if name not in ("rows", "label_sum")]
-        ordered = cells.repartition(n_blocks, *key).sortWithinPartitions(*key)
-        records = ordered.select("bins", "fold_no", "rows", "label_sum").rdd
-        self._cached: list[RDD] = []
-        self._n_states = 0
-        self._advance(records.mapPartitionsWithIndex(partial(blocks.pack, layout, starts)))
-        self._next_roots: dict[int, np.ndarray] = {}
-
-    def grow(self, trees: Mapping[int, GrowingTree]) -> dict[int, Tree]:
-        """Finish one tree per fit, and take the trees' predictions off the residuals."""
-        for fit in trees.keys() & self._next_roots.keys():
-            root = blocks.decide(trees[fit].rule, ROOT, self._next_roots[fit])
-            trees[fit].record([root], self._node_cells)
-        self._next_roots = {}
-        while any(tree.large for tree in trees.values()):
-            self._split_large_nodes(trees)
-        if any(tree.small for tree in trees.values()):
-            self._finish_small_nodes(trees)
-        finished = {fit: tree.so_far() for fit, tree in trees.items()}
-        self._advance(self._blocks.map(partial(blocks.subtract_trees, finished)))
-        return finished
-
-    def release(self, keep: int = 0) -> None:
-        """Uncache all but the last ``keep`` states."""
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-
-    def _advance(self, state: RDD) -> None:
-        self._blocks = state.persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(state)
-        self._n_states += 1
-
-    def _run(self, job):
-        """Run a job on the current state. Once it is cached, earlier states are not needed."""
-        if self._n_states >= CHECKPOINT_INTERVAL:
-            self._blocks.checkpoint()
-            self._n_states = 0
-        result = job()
-        self.release(keep=1)
-        return result
-
-    def _may_collect(self, n_histograms: int) -> bool:
-        return n_histograms * self._histogram_bytes <= self._limits.collected_bytes
-
-    def _split_large_nodes(self, trees: Mapping[int, GrowingTree]) -> None:
-        """Decide one level. Few histograms are collected; many are merged by a shuffle."""
-        rules = {fit: tree.rule for fit, tree in trees.items()}
-
-        def decide(entry):
-            (fit, number), histogram = entry
-            return fit, blocks.decide(rules[fit], number, histogram)
-
-        parts = self._blocks.flatMap(partial(blocks.large_node_histograms, trees))
-        n_nodes = sum(len(tree.large) for tree in trees.values())
-        if self._may_collect(n_nodes * parts.getNumPartitions()):
-            merged = self._run(partial(parts.reduceByKeyLocally, operator.add))
-            decisions = map(decide, merged.items())
-        else:
-            merged = parts.reduceByKey(operator.add, min(n_nodes, self._cores))
-            decisions = self._run(merged.map(decide).collect)
-        by_fit = defaultdict(list)
-        for fit, decision in decisions:
-            by_fit[fit].append(decision)
-        for fit, level in by_fit.items():
-            trees[fit].record(level, self._node_cells)
-
-    def _finish_small_nodes(self, trees: Mapping[int, GrowingTree]) -> None:
-        """Shuffle the small nodes' cells to tasks, dealing the nodes out by falling size."""
-        sizes = {(fit, node): n for fit, tree in trees.items() for node, n in tree.small.items()}
-        n_tasks = min(len(sizes), max(self._cores, math.ceil(sum(sizes.values()) / self._task_cells)))
-        largest_first = sorted(sizes, key=sizes.get, reverse=True)
-        task_of = {key: place % n_tasks for place, key in enumerate(largest_first)}
-        # Tasks that see every row can also add up the next root, which saves a job.
-        look_ahead = self._may_collect(len(sizes)) and all(
-            tree.rule.settings.subsample == 1
-            and not any(node["feature"][0] == LEAF for node in tree.decided)
-            for tree in trees.values()
-            if tree.small
-        )
-        rules = {fit: tree.rule for fit, tree in trees.items()}
-        subtrees = (
-            self._blocks.flatMap(partial(blocks.small_node_cells, trees))
-            .partitionBy(n_tasks, task_of.get)
-            .mapPartitions(partial(blocks.finish_small_nodes, rules, look_ahead))
-        )
-        for fit, nodes, next_root in self._run(subtrees.collect):
-            trees[fit].decided.append(nodes)
-            del trees[fit].small[int(nodes["node"][0])]
-            if look_ahead:
-                self._next_roots[fit] = self._next_roots.get(fit, 0) + next_root

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+ROOT = 1
 LEAF = -1
 # The root is node 1. Node k sends values up to its threshold to node 2k and all others, missing
 # ones too, to node 2k + 1. A feature is an index into the model's features, or LEAF.
@@ -18,9 +19,13 @@ NODE = np.dtype(
         ("leaf_value", np.float64),
     ]
 )
+# Few enough rows for a walk's arrays to stay in the processor's cache.
+_ROWS_PER_CHUNK = 12_000
 
 
-def leaves(numbers: Sequence[int], n: np.ndarray | int = 0, values: np.ndarray | float = np.nan):
+def leaves(
+    numbers: Sequence[int], n: np.ndarray | int = 0, values: np.ndarray | float = np.nan
+) -> np.ndarray:
     """Node records of leaves with the given numbers, row counts and values."""
     nodes = np.full(len(numbers), np.array((0, 0, LEAF, np.nan, np.nan, np.nan), NODE))
     nodes["node"], nodes["n"], nodes["leaf_value"] = numbers, n, values
@@ -34,14 +39,19 @@ class Tree:
         self.nodes = nodes[np.argsort(nodes["node"])]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return np.append(self.nodes["leaf_value"], np.nan)[self._walk(x)]
+        return self._walk(x, np.append(self.nodes["leaf_value"], np.nan))
 
-    def leaf_numbers(self, x: np.ndarray) -> np.ndarray:
-        """The number of the leaf that each row reaches; 0 for a missing one."""
-        return np.append(self.nodes["node"], 0)[self._walk(x)]
+    def place_among(self, x: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
+        """For each row, the index into ``numbers`` of the leaf it reaches; -1 for any other."""
+        places = np.full(len(self.nodes) + 1, -1)
+        places[self._slots(np.array(numbers))] = np.arange(len(numbers))
+        return self._walk(x, places)
 
-    def _walk(self, x: np.ndarray) -> np.ndarray:
-        """All rows step down together. Leaves, and the slot for missing nodes, lead to themselves."""
+    def _walk(self, x: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        """The outcome at each row's leaf, given one per node and a last one for missing nodes.
+
+        A chunk of rows steps down together. Leaves and missing nodes lead to themselves.
+        """
         inner = np.flatnonzero(self.nodes["feature"] != LEAF)
         parents = self.nodes["node"][inner]
         next_slot = np.arange(len(self.nodes) + 1).repeat(2)
@@ -49,12 +59,16 @@ class Tree:
         feature = np.append(self.nodes["feature"].clip(0), 0).astype(np.intp)
         threshold = np.append(self.nodes["threshold"], np.nan)
 
-        values, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
-        slot = np.full(len(x), self._slots(np.int64(1)))
-        for _ in range(int(parents.max(initial=0)).bit_length()):
-            goes_left = values.take(row_start + feature.take(slot)) <= threshold.take(slot)
-            slot = next_slot.take(2 * slot + goes_left)
-        return slot
+        result = np.empty(len(x), outcomes.dtype)
+        for first in range(0, len(x), _ROWS_PER_CHUNK):
+            chunk = x[first : first + _ROWS_PER_CHUNK]
+            values, row_start = chunk.ravel(), np.arange(len(chunk)) * x.shape[1]
+            slot = self._slots(np.int64(ROOT))
+            for _ in range(int(parents.max(initial=0)).bit_length()):
+                goes_left = values.take(row_start + feature.take(slot)) <= threshold.take(slot)
+                slot = next_slot.take(2 * slot + goes_left)
+            result[first : first + len(chunk)] = outcomes.take(slot)
+        return result
 
     def _slots(self, numbers: np.ndarray) -> np.ndarray:
         slots = np.searchsorted(self.nodes["node"], numbers)

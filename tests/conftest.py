@@ -7,6 +7,10 @@ from pricewright.session import build_session
 from tests import odd_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.001", help="which folder of TEST_DATA_DIR to test on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
@@ -22,8 +26,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_data(pytestconfig) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("scale"))
 
 
 @pytest.fixture(scope="session")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pricewright.boosting import search
 from pricewright.boosting.binning import find_thresholds
 from pricewright.boosting.estimator import BoostedTrees, BoostedTreesModel
+from pricewright.boosting.growing import Limits
 from pricewright.boosting.node_tables import DeliveredModels, to_node_table
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.stumps import boost_stumps
-from pricewright.boosting.training import Fit, Limits, train
+from pricewright.boosting.training import Fit, train
 from pricewright.operators.columns import assemble_features
 from pricewright.operators.encoding import IndicatorEncoder
 from pricewright.operators.scaling import ColumnScaler
@@ -74,8 +75,9 @@ def predict(ensemble, x) -> np.ndarray:
     "limits",
     [
         pytest.param(Limits(), id="subtrees in tasks"),
-        pytest.param(Limits(min_node_cells=1), id="histograms and then subtrees"),
-        pytest.param(Limits(task_bytes=600, collected_bytes=0), id="histograms merged by a shuffle"),
+        pytest.param(Limits(cells_worth_a_task=1, cells_worth_a_pass=40), id="both ways"),
+        pytest.param(Limits(cells_worth_a_pass=1), id="histograms only"),
+        pytest.param(Limits(task_bytes=600, histogram_bytes=2000), id="little memory"),
     ],
 )
 def test_trees_equal_exhaustive_search_wherever_they_are_grown(spark, sample, vectors, limits):

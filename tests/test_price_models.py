@@ -26,6 +26,16 @@ def part(split: pd.DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(own.features), own.label.to_numpy()
 
 
+def has_many_train_rows(split: pd.DataFrame) -> bool:
+    return (split.split_name == "train").sum() > 10_000
+
+
+def linear_fit_mae(split: pd.DataFrame) -> float:
+    (x, y), (test_x, test_y) = part(split, "train"), part(split, "test")
+    weights, *_ = np.linalg.lstsq(np.c_[x, np.ones(len(x))], y)
+    return np.abs(test_y - test_x @ weights[:-1] - weights[-1]).mean()
+
+
 def error_ratio(scored: pd.DataFrame, mean_price: float) -> float:
     """The MAE over rows with a usable price, relative to that of always predicting the mean."""
     priced = scored[scored.actual > 0].dropna(subset="predicted")
@@ -43,14 +53,20 @@ def test_models_price_unseen_offers_well(spark, small_data, split, job):
     assert dict(zip(scored.laptop_id, scored.actual)) == dict(zip(test.laptop_id, test.label))
     assert error_ratio(scored, part(split, "train")[1].mean()) <= 0.4
     assert (scored.residual.abs() / scored.actual).mean() <= 0.2
+    if has_many_train_rows(split):
+        assert scored.residual.abs().mean() < linear_fit_mae(split)
 
 
 @pytest.mark.parametrize(
-    ("query", "n_rounds"),
-    [(training.baseline_learning_curve, 100), (training.tuned_learning_curve, 70)],
+    ("query", "settings"),
+    [
+        (training.baseline_learning_curve, training.BASELINE),
+        (training.tuned_learning_curve, training.TUNED),
+    ],
     ids=["baseline", "tuned"],
 )
-def test_learning_curves_fall(spark, small_data, split, query, n_rounds):
+def test_learning_curves_fall(spark, small_data, split, query, settings):
+    n_rounds = settings.n_estimators
     curves = query(spark, small_data).orderBy("round").toPandas()
     for name in ("train", "validation"):
         curve, labels = curves[curves.split_name == name], part(split, name)[1]
@@ -58,6 +74,11 @@ def test_learning_curves_fall(spark, small_data, split, query, n_rounds):
         assert list(curve["round"]) == list(range(1, n_rounds + 1)) and set(curve.n) == {len(labels)}
         np.testing.assert_allclose(curve.mean_only_mae, mean_only)
         assert curve.mae.iloc[-1] <= 0.4 * mean_only < curve.mae.iloc[0] < 0.97 * mean_only
+    train = curves[curves.split_name == "train"]
+    left = (train.mae / train.mean_only_mae).to_numpy()
+    assert left[0] >= 0.99 - settings.learning_rate and left[-1] < left[n_rounds // 2 - 1]
+    if settings == training.TUNED:
+        assert (np.diff(left) < 0).all()
 
 
 def test_exported_trees_replay_on_the_train_rows(spark, small_data, split):
@@ -103,12 +124,14 @@ def test_stumps_equal_exhaustive_search(spark, small_data, split):
         np.testing.assert_allclose(found[f"{name}_mae"], np.abs(labels[:, None] - staged).mean(axis=0))
 
 
-def test_each_feature_set_gives_a_useful_model(spark, small_data):
+def test_each_feature_set_gives_a_useful_model(spark, small_data, split):
     results = training.feature_set_comparison(spark, small_data).toPandas().set_index("feature_set")
     n_columns = len(run_sql(small_data, sql_for("target_correlation")).fetchall())
     assert dict(results.n_features) == {"frozen": 20, "selected": 20, "all": n_columns - 1}
     assert (results.mae <= 0.4 * results.mean_only_mae).all()
     assert (results.mape <= 0.2).all() and (results.r2 >= 0.65).all()
+    if has_many_train_rows(split):
+        assert results.mae.idxmin() == "all"
 
 
 def test_the_search_prefers_the_rate_that_converges(spark, small_data, split):
