@@ -18,6 +18,8 @@ from pricewright.boosting.scoring import NODES_PER_PAGE, Stage
 from pricewright.boosting.trees import LEAF, NODE, Ensemble, Tree
 from pricewright.functions.numbers import finite, is_finite
 
+MAX_TREES = 1_000_000
+
 
 def to_node_table(spark: SparkSession, ensemble: Ensemble, features: Sequence[str]) -> DataFrame:
     stages = list(scoring.stages_of([ensemble]))
@@ -47,7 +49,10 @@ class DeliveredModels:
         self, nodes: DataFrame, features: Sequence[str], nodes_per_page: int = NODES_PER_PAGE
     ):
         self._nodes, self._features, self._nodes_per_page = nodes, list(features), nodes_per_page
-        self._tree_sizes = sorted(nodes.groupBy("model_id", "tree").count().collect())
+        sizes = nodes.groupBy("model_id", "tree").count()
+        self._tree_sizes = sorted(sizes.limit(MAX_TREES + 1).collect())
+        if len(self._tree_sizes) > MAX_TREES:
+            raise ValueError(f"More than {MAX_TREES} trees; apply the models in smaller sets.")
         self._model_ids = sorted({size.model_id for size in self._tree_sizes})
         if any(n_nodes > nodes_per_page for _, _, n_nodes in self._tree_sizes):
             raise ValueError(f"A single tree has more than {nodes_per_page} nodes.")

@@ -51,7 +51,7 @@ def find_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _report(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
     """Run a report on a folder of Parquet tables."""
     result = find_reports()[name](spark, data_dir)
-    return write_table(result, output) if output else result
+    return write_table(result, f"{output}/{name}") if output else result
 
 
 def _upsert(spark: SparkSession, offers: str, feed: str, output_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(find_reports()), "metavar": "name", "help": "%(choices)s"},
         "data_dir": {"help": "the folder with the tables, as <table>.parquet"},
         "output_dir": {"help": "the folder for the job's tables"},
-        "--output": {"help": "where to store the report as Parquet"},
+        "--output": {"help": "a folder in which to store the report, under its name"},
         "--strict": {"action": "store_true", "help": "fail if any specification is unreadable"},
         "--log-price": {"action": "store_true", "help": "fit the logarithm of the price"},
         "--settings": {

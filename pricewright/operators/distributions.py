@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.metrics import is_constant
 from pricewright.functions.numbers import floor_to_multiple, is_finite, normal_density
-from pricewright.operators.joins import with_group_summary
+from pricewright.operators.joins import join_groups, with_group_summary
 from pricewright.sources.scratch import checkpointed
 
 N_BINS = 10
@@ -46,7 +46,7 @@ def histogram(df: DataFrame, value: Column, by: Sequence[str] = (), bins: int =
     counts = with_group_summary(values, ranges, by).groupBy(*by, place.alias("bin")).count()
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     n = F.coalesce("count", F.lit(0))
-    return every_bin.join(counts, [*by, "bin"], "left").select(
+    return join_groups(every_bin, counts, [*by, "bin"], "left").select(
         *by,
         "bin",
         (start + (F.col("bin") - 1) * width).alias("lo"),
@@ -89,7 +89,7 @@ def kernel_density(
         .agg(F.sum(F.col("weight") * normal_density(x - F.col("value"), bandwidth)).alias("total"))
     )
     every_point = curves.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    return every_point.join(sums, [*by, "i"], "left").select(
+    return join_groups(every_point, sums, [*by, "i"], "left").select(
         *by,
         "i",
         x.alias("x"),

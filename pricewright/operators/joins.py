@@ -31,10 +31,19 @@ def lookup_join(
         if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(named(name)), F.lit(0))
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
-        return facts.join(F.broadcast(lookup), list(on), how)
+        return join_groups(facts, F.broadcast(lookup), on, how)
     salt = F.pmod(F.xxhash64(*map(named, facts.columns), F.spark_partition_id()), SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return facts.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    return join_groups(facts.withColumn("_salt", salt), copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_groups(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: Literal["inner", "left"]
+) -> DataFrame:
+    """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
+    others = {name: f"_other_{name}" for name in on}
+    same_group = [named(name).eqNullSafe(named(other)) for name, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), same_group, how).drop(*others.values())
 
 
 def with_group_summary(facts: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

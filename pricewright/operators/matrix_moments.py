@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,35 +11,33 @@ import pyarrow as pa
 from pricewright.operators.arrays import as_matrix
 from pricewright.operators.moments import MOMENTS
 
-VALUES_PER_CHUNK = 4_000_000
 
+class _Moments(NamedTuple):
+    """Entry ``[i, j]`` describes column i over the rows where columns i and j are both present."""
 
-def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``features`` into moments of the column pairs ``a <= b``."""
-    for chunk in _chunks(batches):
-        n, side, products = _moments(chunk)
-        a, b = (index.astype(np.int32) for index in np.nonzero(np.triu(n)))
-        figures = [a, b, n[a, b], *side[:, a, b], *side[:, b, a], products[a, b]]
-        yield pa.record_batch(figures, names=["a", "b", *MOMENTS])
-
+    n: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    pending, size = [], 0
-    for batch in batches:
-        pending.append(as_matrix(batch["features"]))
-        size += pending[-1].size
-        if size >= VALUES_PER_CHUNK:
-            yield np.concatenate(pending)
-            pending, size = [], 0
-    if size:
-        yield np.concatenate(pending)
 
+def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a partition of ``features`` into one row of moments per pair of columns ``a <= b``."""
+    total = None
+    for batch in filter(len, batches):
+        part = _moments_of(as_matrix(batch["features"]))
+        total = part if total is None else _merged(total, part)
+    if total is not None:
+        a, b = (index.astype(np.int32) for index in np.nonzero(np.triu(total.n)))
+        side = np.stack([total.low, total.high, total.mean, total.squares])
+        figures = [total.n[a, b].astype(np.int64), *side[:, a, b], *side[:, b, a], total.products[a, b]]
+        yield pa.record_batch([a, b, *figures], names=["a", "b", *MOMENTS])
 
-def _moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entry ``[i, j]`` describes column i over the rows where columns i and j are both present.
 
-    Columns that are present in the same rows, as all complete ones are, are handled together.
-    """
+def _moments_of(values: np.ndarray) -> _Moments:
+    """Columns that are present in the same rows, as all complete ones are, are handled together."""
     columns = np.ascontiguousarray(values.T)
     present = np.isfinite(columns)
     alike = defaultdict(list)
@@ -46,16 +45,18 @@ def _moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         alike[pattern.tobytes()].append(i)
 
     shape = (len(columns), len(columns))
-    n, side, products = np.zeros(shape, np.int64), np.zeros((4, *shape)), np.zeros(shape)
+    n, side, products = np.zeros(shape), np.zeros((4, *shape)), np.zeros(shape)
+    side[:2] = np.nan
     for first, second in combinations_with_replacement(alike.values(), 2):
         rows = present[first[0]] & present[second[0]]
         if rows.any():
-            (x, x_figures), (y, y_figures) = (_centred(columns[i][:, rows]) for i in (first, second))
+            x, x_figures = _centred(columns[first].compress(rows, axis=1))
+            y, y_figures = _centred(columns[second].compress(rows, axis=1))
             a, b = np.ix_(first, second)
             n[a, b] = n[b, a] = x.shape[1]
             side[:, a, b], side[:, b, a] = x_figures[:, :, None], y_figures[:, None, :]
             products[a, b] = products[b, a] = x @ y.T
-    return n, side, products
+    return _Moments(n, *side, products)
 
 
 def _centred(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,3 +66,17 @@ def _centred(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mean = columns.mean(axis=1)
     columns -= mean[:, None]
     return columns, np.stack([low, high, mean, np.einsum("ij,ij->i", columns, columns)])
+
+
+def _merged(old: _Moments, new: _Moments) -> _Moments:
+    n, low = old.n + new.n, np.fmin(old.low, new.low)
+    old_mean, new_mean = (np.nan_to_num(part.low - low + part.mean) for part in (old, new))
+    gap, share = new_mean - old_mean, new.n / np.maximum(n, 1)
+    return _Moments(
+        n,
+        low,
+        np.fmax(old.high, new.high),
+        old_mean + gap * share,
+        old.squares + new.squares + old.n * share * gap * gap,
+        old.products + new.products + old.n * share * gap * gap.T,
+    )

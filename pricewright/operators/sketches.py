@@ -74,5 +74,8 @@ def approx_percentiles(df: DataFrame, columns: Sequence[str], accuracy: int = 20
         between = F.percentile_approx(value, inner, accuracy)
         values = F.concat(F.array(F.min(value)), between, F.array(F.max(value)))
         figures[name] = {"n": F.count(value), "values": values}
-    rows = row_per_column(df, figures).select("*", F.posexplode("values").alias("pct", "value"))
+    # These sketches cannot be merged in groups, so their number is tied to the cluster's size.
+    few_tasks = df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
+    rows = row_per_column(few_tasks, figures)
+    rows = rows.select("*", F.posexplode("values").alias("pct", "value"))
     return rows.select("column_name", "pct", "n", "value")

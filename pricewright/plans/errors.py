@@ -56,7 +56,10 @@ def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test scoring beside its laptop's features, to inspect where models miss."""
+    """Each test scoring beside its laptop's features, to inspect where models miss.
+
+    Nothing after the join needs its partitioning, so adaptive execution splits up a hot laptop.
+    """
     features = with_plain_names(
         feature_table(read_valid_offers(spark, data_dir), FROZEN_FEATURES, keep=[KEY])
     )

@@ -9,9 +9,10 @@ An offer passes through three forms:
 Columns that are not part of an offer, such as keys, pass through in front of the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,18 +75,31 @@ FROZEN_FEATURES = [
     "Ram",
 ]
 MODEL_COLUMNS = [*FROZEN_FEATURES, PRICE]
+MODEL_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.DoubleType() if name in ("Weight", "CPU_FREQUENCY", PRICE) else T.LongType())
+        for name in MODEL_COLUMNS
+    ]
+)
+
+
+class Spec(NamedTuple):
+    """Where a parsed value comes from."""
+
+    source: str
+    parse: Callable[[Column], Column]
+
 
-# Each parsed value, with the text column it comes from and its parser.
 SPECS = {
-    "screen_width": ("screen_resolution", specs.screen_width),
-    "screen_height": ("screen_resolution", specs.screen_height),
-    "cpu_brand": ("cpu", specs.brand),
-    "cpu_frequency": ("cpu", specs.cpu_frequency),
-    "ram": ("ram", specs.ram_gb),
-    "memory_size": ("memory", specs.storage_gb),
-    "memory_type": ("memory", specs.storage_type),
-    "weight": ("weight", specs.weight_kg),
-    "gpu_brand": ("gpu", specs.brand),
+    "screen_width": Spec("screen_resolution", specs.screen_width),
+    "screen_height": Spec("screen_resolution", specs.screen_height),
+    "cpu_brand": Spec("cpu", specs.brand),
+    "cpu_frequency": Spec("cpu", specs.cpu_frequency),
+    "ram": Spec("ram", specs.ram_gb),
+    "memory_size": Spec("memory", specs.storage_gb),
+    "memory_type": Spec("memory", specs.storage_type),
+    "weight": Spec("weight", specs.weight_kg),
+    "gpu_brand": Spec("gpu", specs.brand),
 }
 SPEC_COLUMNS = list(dict.fromkeys(source for source, _ in SPECS.values()))
 

@@ -12,7 +12,7 @@ from pricewright.boosting.estimator import BoostedTrees, BoostedTreesModel
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.stumps import boost_stumps
 from pricewright.operators import evaluation
-from pricewright.operators.columns import assemble_features, require_columns
+from pricewright.operators.columns import assemble_features
 from pricewright.operators.distributions import histogram, kernel_density
 from pricewright.operators.splitting import (
     DEFAULT_SEED,
@@ -26,6 +26,7 @@ from pricewright.plans.offers import (
     FROZEN_FEATURES,
     KEY,
     MODEL_COLUMNS,
+    MODEL_SCHEMA,
     NUMBERS,
     PRICE,
     clean_table,
@@ -85,13 +86,12 @@ def read_priced_rows(spark: SparkSession, model_csv: str, output_dir: str) -> Da
 
     A table without ids, as the feature job writes it, gets ids in the order of reading.
     """
-    fields = [
-        T.StructField(name, T.LongType() if name == KEY else T.DoubleType())
-        for name in read_header(spark, model_csv)
-    ]
-    rows = read_csv(spark, model_csv, T.StructType(fields), multi_line=False)
-    require_columns(rows, MODEL_COLUMNS)
-    if KEY not in rows.columns:
+    header = read_header(spark, model_csv)
+    if header not in (MODEL_COLUMNS, [KEY, *MODEL_COLUMNS]):
+        raise ValueError(f"{model_csv} is not a model table; its header is {header}.")
+    ids = [T.StructField(KEY, T.LongType())] if KEY in header else []
+    rows = read_csv(spark, model_csv, T.StructType([*ids, *MODEL_SCHEMA]), multi_line=False)
+    if not ids:
         rows = rows.withColumn(KEY, F.monotonically_increasing_id())
     rows, usable = materialized(rows), has_usable_price()
     counts = rows.agg(F.count_if(usable).alias("n_usable"), F.count_if(~usable).alias("n_set_aside"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.text import first_token, last_token, unit_of
+from pricewright.operators.columns import with_column_once
 from pricewright.plans.offers import (
     KEY,
     SPEC_COLUMNS,
@@ -48,29 +49,29 @@ def list_faults(offers: DataFrame) -> DataFrame:
 
 
 def audit_units(offers: DataFrame) -> DataFrame:
-    """For each parsed number, the units that were cut off to get it, with counts and ranges."""
-    with_unit = {
-        "cpu_frequency": last_token(F.col("cpu")),
-        "ram": F.col("ram"),
-        "memory_size": first_token(F.col("memory")),
-        "weight": F.col("weight"),
-    }
-    cells, expected = [], F.lit(False)
+    """For each parsed number, the units that were cut off to get it, with counts and ranges.
+
+    Texts are counted first, so each distinct one is parsed only once.
+    """
+    texts = offers.select(*(F.col(SPECS[name].source).alias(name) for name in EXPECTED_UNITS))
+    counts = texts.unpivot([], texts.columns, "feature", "text").groupBy("feature", "text").count()
+    text, reading = F.col("text"), F.when(F.lit(False), None)
+    with_unit = {"cpu_frequency": last_token(text), "memory_size": first_token(text)}
     for name, units in EXPECTED_UNITS.items():
-        cells += [F.lit(name), unit_of(with_unit[name], len(units[0])), parsed(name).cast("double")]
-        expected |= (F.col("feature") == name) & F.col("unit").isin(units)
-    readings = F.stack(F.lit(len(with_unit)), *cells).alias("feature", "unit", "value")
+        unit, number = unit_of(with_unit.get(name, text), len(units[0])), SPECS[name].parse(text)
+        fields = {"unit": unit, "expected": unit.isin(units), "value": number.cast("double")}
+        own = F.struct(*(value.alias(field) for field, value in fields.items()))
+        reading = reading.when(F.col("feature") == name, own)
+    readings = with_column_once(counts, "reading", reading).select("feature", "count", "reading.*")
     return (
-        with_specs(offers)
-        .select(readings)
-        .where(F.isnotnull("value"))
+        readings.where(F.isnotnull("value"))
         .groupBy("feature", "unit")
         .agg(
-            F.count("*").alias("n"),
+            F.sum("count").alias("n"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
+            F.every("expected").alias("expected"),
         )
-        .withColumn("expected", expected)
     )
 
 

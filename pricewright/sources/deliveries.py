@@ -21,7 +21,7 @@ from pricewright.functions.text import strip_unit
 from pricewright.operators.joins import lookup_join
 from pricewright.sources.csv import charset
 from pricewright.sources.scratch import checkpointed, materialized
-from pricewright.sources.tables import write_table
+from pricewright.sources.tables import file_stream_options, write_table
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ def stream_lines(
     spark: SparkSession, folder: str, layout: DeliveryFormat, files_per_batch: int
 ) -> DataFrame:
     """``scan_lines`` as a stream of files that land in ``folder``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **file_stream_options(files_per_batch))
     return _decoded(reader.text(folder), layout)
 
 

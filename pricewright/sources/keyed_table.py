@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.operators.merging import latest_per_key, merge_changes
 from pricewright.sources import files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A subfolder holds all rows, the changes of one upsert, or all changes since the snapshot.
+_SNAPSHOT, _CHANGES, _COMBINED = _KINDS = ("snapshot", "changes", "combined")
 
 
 @dataclass(frozen=True)
@@ -17,9 +18,8 @@ class KeyedTable:
 
     The folder holds a snapshot and the change sets written since, which ``read`` merges. Each
     write goes to a new subfolder that counts only once it is marked as done, so a stopped write
-    leaves the table as it was, and writing the same changes twice is harmless. After
-    ``max_change_sets`` upserts a new snapshot is taken; the subfolders before it are no longer
-    read and are left to the storage's retention rules. There may be one writer at a time.
+    leaves the table as it was, and writing the same changes twice is harmless. Nothing is ever
+    removed; subfolders older than the latest snapshot can go. There may be one writer at a time.
     """
 
     spark: SparkSession
@@ -41,7 +41,7 @@ class KeyedTable:
         winners = latest_per_key(changes, self.key, self.version)
         self._write(winners, _CHANGES if n_folders else _SNAPSHOT)
         if n_folders >= self.max_change_sets:
-            self.replace(self.read())
+            self._compact()
 
     def read(self) -> DataFrame:
         folders = self._current_folders()
@@ -53,18 +53,29 @@ class KeyedTable:
         changes = self.spark.read.schema(snapshot.schema).parquet(*folders[1:])
         return merge_changes(snapshot, changes, self.key, self.version)
 
+    def _compact(self) -> None:
+        """Combine the change sets. The whole table is rewritten only once they are as large."""
+        snapshot, *change_sets = self._current_folders()
+        changed = sum(files.size_in_bytes(self.spark, folder) for folder in change_sets)
+        if changed >= files.size_in_bytes(self.spark, snapshot):
+            self.replace(self.read())
+        else:
+            changes = self.spark.read.parquet(*change_sets)
+            self._write(latest_per_key(changes, self.key, self.version), _COMBINED)
+
     def _names(self) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        return [name for name in names if name.endswith((_SNAPSHOT, _CHANGES))]
+        return [name for name in files.list_names(self.spark, self.path) if name.endswith(_KINDS)]
 
     def _current_folders(self) -> list[str]:
-        """The latest finished snapshot, then the finished change sets after it."""
-        folders = []
+        """The latest finished snapshot, then the finished change sets that still matter."""
+        folders, wanted = [], _KINDS
         for name in reversed(self._names()):
-            if files.is_done(self.spark, f"{self.path}/{name}"):
+            if name.endswith(wanted) and files.is_done(self.spark, f"{self.path}/{name}"):
                 folders.append(f"{self.path}/{name}")
                 if name.endswith(_SNAPSHOT):
                     break
+                if name.endswith(_COMBINED):
+                    wanted = _SNAPSHOT
         return folders[::-1]
 
     def _write(self, rows: DataFrame, kind: str) -> None:

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_stream_options(files_per_batch: int) -> dict[str, int | str]:
+    """Options of a file stream. By default it would skip files a week older than the newest."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Settings or names as a table. Arrow makes it part of the plan, with no Python task."""
     fields = T.StructType.fromDDL(schema)

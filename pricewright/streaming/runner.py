@@ -7,12 +7,13 @@ All sinks here give the same result when a batch is written twice, so nothing is
 import math
 from collections.abc import Callable, Mapping
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.session import session_options
 from pricewright.sources.scratch import scratch_folder
-from pricewright.sources.tables import table_path, write_tables
+from pricewright.sources.tables import file_stream_options, table_path, write_tables
 
 REPLAY_BATCHES = 3
 _REPLAY_ROWS_PER_FILE = 25_000
@@ -38,12 +39,22 @@ def replay_table(
         rows_per_file = min(math.ceil(table.count() / n_batches), _REPLAY_ROWS_PER_FILE)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
+    reader = spark.readStream.options(**file_stream_options(math.ceil(n_files / n_batches)))
     return reader.schema(table.schema).parquet(folder)
 
 
 def each_event_once(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["event_id"])
+    """Drop the copies of events that were seen before, in this batch or in any earlier one.
+
+    A streaming ``dropDuplicates`` shuffles every row, so each task first thins out its own copies.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            ids = batch["event_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
 
 
 def start_stream(

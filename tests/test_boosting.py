@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.boosting import search
 from pricewright.boosting.binning import find_thresholds
 from pricewright.boosting.estimator import BoostedTrees, BoostedTreesModel
-from pricewright.boosting.growing import Limits
+from pricewright.boosting.growing import Grower, Limits
 from pricewright.boosting.node_tables import DeliveredModels, to_node_table
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.stumps import boost_stumps
@@ -117,6 +117,21 @@ def test_sampling_draws_rows_and_features_per_tree_and_is_repeatable(spark, vect
     assert_same_rows(node_rows(spark, again), node_rows(spark, ensemble))
 
 
+def test_training_survives_the_loss_of_its_cached_data(spark, vectors, monkeypatch):
+    fits = [Fit(replace(SETTINGS, n_estimators=12, max_depth=2, subsample=0.7))]
+    (undisturbed,) = train(vectors, len(NAMES), fits)
+    grow = Grower.grow
+
+    def grow_after_a_loss(grower, trees):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return grow(grower, trees)
+
+    monkeypatch.setattr(Grower, "grow", grow_after_a_loss)
+    (disturbed,) = train(vectors, len(NAMES), fits)
+    assert_same_rows(node_rows(spark, disturbed), node_rows(spark, undisturbed))
+
+
 def test_many_values_are_cut_at_exact_quantiles(spark):
     values = spark.range(1, 1001).selectExpr("array(double(id), double(id % 3)) AS features")
     many, few = find_thresholds(values, 2, max_bins=4)

@@ -186,4 +186,4 @@ def test_the_feed_can_be_merged_in_pieces_and_again(spark, small_data, tmp_path)
 
 def test_the_command_line_stores_a_report(spark, small_data, tmp_path):
     cli.main(["report", "first_rows", small_data, "--output", str(tmp_path)])
-    assert stored(spark, tmp_path).count() == 5
+    assert stored(spark, tmp_path / "first_rows").count() == 5

@@ -36,7 +36,7 @@ def test_a_taken_name_cannot_be_attached(spark):
 
 
 def test_a_lookup_too_large_to_broadcast_is_salted(spark):
-    facts = spark.range(300).selectExpr("id", "if(id < 100, 0, id) AS key")
+    facts = spark.range(300).selectExpr("if(id < 100, 0, id) AS key", "id")
     lookup = spark.range(0, 300, 2).selectExpr("id AS key", "string(id) AS text")
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         salted = lookup_join(facts, lookup, ["key"], "left", broadcast_bytes=100)
@@ -46,13 +46,13 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark):
 
 
 def test_positions_and_running_totals_continue_across_slices(spark):
-    table = spark.range(200).selectExpr("id", "if(id % 10 = 0, 'rare', 'hot') AS kind")
+    table = spark.range(200).selectExpr("id", "if(id % 10 = 0, NULL, 'hot') AS kind")
     with session_options(spark, MANY_SLICES):
         numbered = with_position(table, [F.desc("id")], by=["kind"])
         summed = with_running_totals(numbered, {"sum": F.col("id")}, [F.desc("id")], by=["kind"])
     expected = []
-    for kind in ("rare", "hot"):
-        ids = [i for i in reversed(range(200)) if (i % 10 == 0) == (kind == "rare")]
+    for kind in (None, "hot"):
+        ids = [i for i in reversed(range(200)) if (i % 10 == 0) == (kind is None)]
         totals = enumerate(zip(ids, accumulate(ids)), 1)
         expected += [(i, kind, position, total, sum(ids)) for position, (i, total) in totals]
     assert_same_rows(summed.collect(), expected)
@@ -134,7 +134,8 @@ def test_correlations_are_pairwise_and_ignore_a_huge_offset(spark):
         for b in frame
     ]
     table = spark.createDataFrame(frame.assign(b=frame.b + 1e14)).repartition(5)
-    assert_same_rows(correlation.correlation_matrix(table).collect(), expected)
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(correlation.correlation_matrix(table).collect(), expected)
 
 
 def test_categories_correlate_as_their_indicators_would(spark):

@@ -113,6 +113,15 @@ def test_upserts_keep_the_largest_version_in_any_order(spark, tmp_path):
     assert len(list(tmp_path.glob("*snapshot"))) == 2
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"], max_change_sets=2)
+    table.replace(spark.range(5000).selectExpr("int(id)", "0 AS version", "string(id) AS text"))
+    for key in range(3):
+        table.upsert(versions(spark, (key, 1, "changed")))
+    assert rows(table.read().groupBy("version").count()) == [(0, 4997), (1, 3)]
+    assert len(list(tmp_path.glob("*snapshot"))) == 1 and any(tmp_path.glob("*combined"))
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
     table.upsert(versions(spark, (1, 1, "kept")))
