@@ -61,4 +61,4 @@ def normal_density(distance: Column, deviation: Column) -> Column:
 
 def _made_of(text: Column, characters: str) -> Column:
     """Null for text with other characters. A cast alone takes exponents, tabs and "Infinity"."""
-    return F.concat(text, F.when(F.ltrim(text, F.lit(characters)) == "", ""))
+    return F.concat(text, F.when(F.btrim(text, F.lit(characters)) == "", ""))

@@ -55,7 +55,7 @@ def raw_to_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_features(spark: SparkSession, input_dir: str, folder: str) -> None:
-    valid = write_table(accept_deliveries(spark, input_dir, f"{folder}/quarantine"), f"{folder}/offers")
+    valid = accept_deliveries(spark, input_dir, folder)
     save_vocabulary(valid, f"{folder}/vocabulary")
     write_csv(load_encoder(spark, f"{folder}/vocabulary").transform(valid), f"{folder}/clean")
 

@@ -38,20 +38,21 @@ LINE_KEY = ["file_id", "line_no"]
 
 
 def accept_deliveries(
-    spark: SparkSession, input_dir: str, quarantine_dir: str, strict: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False
 ) -> DataFrame:
-    """The valid offers of raw CSV files, by ``file_id`` and ``line_no``.
+    """Store the valid ``offers`` of raw CSV files by ``file_id`` and ``line_no``, and return them.
 
-    Everything else goes under ``quarantine_dir``: ``lines`` that are no records, ``records`` whose
-    specifications do not parse, and ``headers`` that lack a column.
+    ``files`` tells the path behind each id. Everything else goes under ``quarantine``: ``lines`` that
+    are no records, ``records`` whose specifications do not parse, and ``headers`` that lack a column.
     """
-    deliveries = read_deliveries(spark, input_dir, OFFER_CSV)
+    deliveries, quarantine = read_deliveries(spark, input_dir, OFFER_CSV), f"{output_dir}/quarantine"
     valid, *_ = run_together(
         spark,
-        lambda: materialized(valid_offers(deliveries.records).drop(KEY)),
-        partial(write_table, deliveries.rejects, f"{quarantine_dir}/lines"),
-        partial(quarantine_invalid, deliveries.records, f"{quarantine_dir}/records", strict),
-        partial(deliveries.report_faulty_headers, f"{quarantine_dir}/headers"),
+        partial(write_table, valid_offers(deliveries.records).drop(KEY), f"{output_dir}/offers"),
+        partial(write_table, deliveries.files, f"{output_dir}/files"),
+        partial(write_table, deliveries.rejects, f"{quarantine}/lines"),
+        partial(quarantine_invalid, deliveries.records, f"{quarantine}/records", strict),
+        partial(deliveries.report_faulty_headers, f"{quarantine}/headers"),
     )
     return valid
 
@@ -61,9 +62,9 @@ def run_feature_job(
 ) -> DataFrame:
     """Turn raw CSV files into the CSV tables ``clean`` and ``model``, and return the latter.
 
-    What cannot be used goes to ``quarantine``. A rerun replaces all three.
+    What cannot be used goes to ``quarantine``. A rerun replaces the output.
     """
-    valid = accept_deliveries(spark, input_dir, f"{output_dir}/quarantine", strict)
+    valid = accept_deliveries(spark, input_dir, output_dir, strict)
     clean = clean_table(valid.drop(*LINE_KEY))
     model = keep_frozen_features(clean)
     write_csv(clean, f"{output_dir}/clean")

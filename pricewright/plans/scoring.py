@@ -1,5 +1,7 @@
 """Pricing offers with models that were saved earlier or trained elsewhere."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from pricewright.plans.offers import (
 )
 from pricewright.plans.splits import priced, split_model_table
 from pricewright.plans.training import BASELINE, fit_price_model
+from pricewright.session import run_together
 from pricewright.sources.deliveries import read_deliveries
 from pricewright.sources.scratch import scratch_folder
 from pricewright.sources.tables import read_table, write_table
@@ -44,15 +47,20 @@ def run_scoring_job(
 ) -> DataFrame:
     """Price raw CSV files with a saved model, and return the stored ``predictions``.
 
-    Every record has a row, with no prediction unless it is ``valid``. Lines that are no records
-    go to ``rejected_lines``. A rerun replaces the output.
+    Every record has a row, with no prediction unless it is ``valid``. Beside them go the ``files``
+    behind the file ids, ``rejected_lines`` and ``faulty_headers``. A rerun replaces the output.
     """
-    deliveries = read_deliveries(spark, input_dir, OFFER_CSV)
-    deliveries.report_faulty_headers(f"{output_dir}/faulty_headers")
-    write_table(deliveries.rejects, f"{output_dir}/rejected_lines")
-    scored = price_offers(deliveries.records, BoostedTreesModel.load(model_dir), LINE_KEY)
+    deliveries, keep = read_deliveries(spark, input_dir, OFFER_CSV), [*LINE_KEY, KEY]
+    model, *_ = run_together(
+        spark,
+        partial(BoostedTreesModel.load, model_dir),
+        partial(write_table, deliveries.files, f"{output_dir}/files"),
+        partial(write_table, deliveries.rejects, f"{output_dir}/rejected_lines"),
+        partial(deliveries.report_faulty_headers, f"{output_dir}/faulty_headers"),
+    )
+    scored = price_offers(deliveries.records, model, keep)
     unscored = invalid_offers(deliveries.records).select(
-        *LINE_KEY, F.lit(False).alias("valid"), F.col("price_euros").alias("actual")
+        *keep, F.lit(False).alias("valid"), F.col("price_euros").alias("actual")
     )
     both = unscored.unionByName(scored.withColumn("valid", F.lit(True)), allowMissingColumns=True)
     return write_table(both, f"{output_dir}/predictions")
@@ -61,7 +69,7 @@ def run_scoring_job(
 def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived deliveries, priced by the default model of the catalogue."""
     model_dir, deliveries = save_baseline_model(spark, data_dir), restore_deliveries(spark, data_dir)
-    return run_scoring_job(spark, deliveries, model_dir, scratch_folder(spark, "scoring"))
+    return run_scoring_job(spark, deliveries, model_dir, scratch_folder(spark, "scoring")).drop(KEY)
 
 
 def apply_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

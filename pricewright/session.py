@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from pricewright.sources import files
 from pricewright.sources.scratch import scratch_folder
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -62,6 +63,12 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark cannot adapt; on one machine, no more than its cores."""
+    configured, context = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext
+    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

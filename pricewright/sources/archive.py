@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.session import fixed_partitions
+
 LINES_PER_PIECE = 1_000_000
 _LINE_END = "\r\n"
 
@@ -21,9 +23,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     text = F.concat(
         F.repeat(F.lit(_LINE_END), n_lacking.cast("int")), F.col("line_bytes").cast("string")
     )
-    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        pieces.repartition(n_tasks, *piece)
+        pieces.repartition(fixed_partitions(lines.sparkSession), *piece)
         .withColumn("value", text)
         .sortWithinPartitions(*piece, line_no)
     )

@@ -63,6 +63,11 @@ class Deliveries:
         bad = self.lines.where((F.col("line_no") != 1) & (F.col("reason") != "empty"))
         return bad.select("file_id", "line_no", "reason", "line_text", "path")
 
+    @property
+    def files(self) -> DataFrame:
+        """The ``path`` behind each ``file_id``."""
+        return self.lines.select("file_id", "path").distinct()
+
     @property
     def faulty_headers(self) -> DataFrame:
         """One row per file whose header lacks a required column, with the ``missing_columns``."""

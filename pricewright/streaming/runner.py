@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewright.session import session_options
+from pricewright.session import SHUFFLE_PARTITIONS, fixed_partitions, session_options
 from pricewright.sources.scratch import scratch_folder
 from pricewright.sources.tables import file_stream_options, table_path, write_tables
 
@@ -71,7 +71,8 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with session_options(stream.sparkSession, _STATE_OPTIONS):
+    options = {**_STATE_OPTIONS, SHUFFLE_PARTITIONS: str(fixed_partitions(stream.sparkSession))}
+    with session_options(stream.sparkSession, options):
         return writer.option("checkpointLocation", f"{output_dir}/progress").start()
 
 
