@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import is_finite
@@ -45,9 +45,9 @@ def find_thresholds(rows: DataFrame, n_features: int, max_bins: int) -> list[np.
 
 
 def aggregate_cells(
-    rows: DataFrame, thresholds: Sequence[np.ndarray], keep_labels_apart: bool
+    rows: DataFrame, thresholds: Sequence[np.ndarray], subsets: Sequence[Column], keep_labels_apart: bool
 ) -> DataFrame:
-    """Per ``fold_no`` and combination of ``bins``, the number of ``rows`` and their ``label_sum``.
+    """Per combination of ``bins``, arrays of the ``rows`` and ``label_sums`` of each subset.
 
     Row sampling needs ``keep_labels_apart``: the rows of a cell are then interchangeable.
     """
@@ -62,6 +62,9 @@ def aggregate_cells(
         packed = pa.Array.from_buffers(pa.binary(x.shape[1]), len(x), [None, pa.py_buffer(bins)])
         return packed.cast(pa.binary())
 
-    key = ["bins", "fold_no", *(["label"] if keep_labels_apart else [])]
+    key = ["bins", "label"] if keep_labels_apart else ["bins"]
+    label_sums = [F.sum(F.when(member, F.col("label")).otherwise(0.0)) for member in subsets]
     cells = rows.withColumn("bins", bins_of("features")).groupBy(*key)
-    return cells.agg(F.count("*").alias("rows"), F.sum("label").alias("label_sum"))
+    return cells.agg(
+        F.array(*map(F.count_if, subsets)).alias("rows"), F.array(*label_sums).alias("label_sums")
+    )

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark import Broadcast
 
 from pricewright.boosting.splits import Cells, Layout, SplitRule
-from pricewright.boosting.trees import Tree
+from pricewright.boosting.trees import ROOT, Tree
 
 # A node is known by the number of its fit and its own number.
 NodeKey = tuple[int, int]
@@ -18,30 +18,36 @@ NodeKey = tuple[int, int]
 
 @dataclass(frozen=True)
 class Block:
-    """The cells of one partition, with each fit's sum of label less prediction per cell."""
+    """The cells of one partition.
+
+    Each cell has its number of ``rows`` in every subset that a fit learns from, and for every fit
+    the ``residuals``, label less prediction, summed over those rows.
+    """
 
     number: int
     bins: np.ndarray
     columns: np.ndarray
-    fold_no: np.ndarray
     rows: np.ndarray
     residuals: Mapping[int, np.ndarray]
+    subset_of: Sequence[int]
+
+    def cells_of(self, fit: int) -> Cells:
+        return Cells(self.bins, self.columns, self.rows[self.subset_of[fit]], self.residuals[fit])
 
 
 @dataclass(frozen=True)
 class RowSample:
-    """The rows that one tree learns from. The draw is repeatable, so tasks can be run again."""
+    """The share of the rows that one tree learns from. The draw repeats if a task runs again."""
 
-    held_out_fold: int | None
     share: float
     seed: tuple[int, ...]
 
-    def rows_per_cell(self, block: Block) -> np.ndarray:
-        rows = block.rows
-        if self.share < 1:
-            random = np.random.default_rng([*self.seed, block.number])
-            rows = random.binomial(rows.astype(np.int64), self.share).astype(np.float64)
-        return rows if self.held_out_fold is None else rows * (block.fold_no != self.held_out_fold)
+    def draw(self, cells: Cells, block_number: int) -> Cells:
+        if self.share == 1:
+            return cells
+        random = np.random.default_rng([*self.seed, block_number])
+        rows = random.binomial(cells.rows.astype(np.int64), self.share).astype(np.float64)
+        return cells._replace(rows=rows, residual=cells.residual * rows / cells.rows.clip(1))
 
 
 @dataclass(frozen=True)
@@ -51,34 +57,37 @@ class Request:
     fit: int
     sample: RowSample
     tree: Tree
-    numbers: Sequence[int]
+    numbers: list[int]
 
     def cells_in(self, block: Block) -> tuple[Cells, np.ndarray]:
         """The block's sampled cells at those leaves, and for each its index into ``numbers``."""
-        rows = self.sample.rows_per_cell(block)
-        slot = self.tree.place_among(block.bins, self.numbers)
-        index = np.flatnonzero((slot >= 0) & (rows > 0))
-        cells = Cells(block.bins, block.columns, rows, block.residuals[self.fit]).take(index)
-        if self.sample.share < 1:
-            cells = cells._replace(residual=cells.residual * cells.rows / block.rows[index])
-        return cells, slot[index]
+        cells = self.sample.draw(block.cells_of(self.fit), block.number)
+        if self.numbers == [ROOT]:
+            return cells, np.zeros(len(cells.rows), np.intp)
+        slot = self.tree.place_among(cells.bins, self.numbers)
+        index = np.flatnonzero((slot >= 0) & (cells.rows > 0))
+        return cells.take(index), slot[index]
 
 
-def pack(layout: Layout, starts: Sequence[float], number: int, cells: Iterable) -> Iterator[Block]:
-    """Turn a partition of ``bins``, ``fold_no``, ``rows`` and ``label_sum`` into a block."""
+def pack(
+    layout: Layout, subset_of: Sequence[int], means: Sequence[float], number: int, cells: Iterable
+) -> Iterator[Block]:
+    """Turn a partition of ``bins``, ``rows`` and ``label_sums`` into a block.
+
+    Every fit starts from the mean label of its subset.
+    """
     if fields := list(zip(*cells)):
         bins = np.frombuffer(b"".join(fields[0]), np.uint8).reshape(-1, layout.n_features)
-        rows, label_sum = np.array(fields[2], np.float64), np.array(fields[3])
-        residuals = {fit: label_sum - rows * start for fit, start in enumerate(starts)}
-        fold_no = np.array(fields[1], np.int16)
-        yield Block(number, bins, layout.columns_of(bins), fold_no, rows, residuals)
+        rows, label_sums = (np.array(field, np.float64).T.copy() for field in fields[1:])
+        residuals = {fit: label_sums[s] - rows[s] * means[s] for fit, s in enumerate(subset_of)}
+        yield Block(number, bins, layout.columns_of(bins), rows, residuals, subset_of)
 
 
 def subtract_trees(trees: Broadcast, block: Block) -> Block:
     """The block after one more round, given that round's tree of each fit."""
     _prepare_worker()
     residuals = {
-        fit: block.residuals[fit] - block.rows * tree.predict(block.bins)
+        fit: block.residuals[fit] - block.cells_of(fit).rows * tree.predict(block.bins)
         for fit, tree in trees.value.items()
     }
     return replace(block, residuals=residuals)

@@ -87,24 +87,32 @@ class Grower:
     """Holds the cached residuals of several fits, and grows each round's trees from them."""
 
     def __init__(
-        self, cells: DataFrame, n_cells: int, layout: Layout, starts: Sequence[float], limits: Limits
+        self,
+        cells: DataFrame,
+        n_cells: int,
+        layout: Layout,
+        subset_of: Sequence[int],
+        means: Sequence[float],
+        limits: Limits,
     ):
+        """``subset_of`` tells which subset of the cells' rows each fit learns from."""
         self._context = cells.sparkSession.sparkContext
         self._layout, self._limits = layout, limits
         self._cores = self._context.defaultParallelism
-        self._cells_per_core = n_cells * len(starts) // self._cores
-        self._task_cells = max(1, limits.task_bytes // (3 * layout.n_features + 8 * (len(starts) + 2)))
+        self._cells_per_core = n_cells * len(subset_of) // self._cores
+        cell_bytes = 3 * layout.n_features + 8 * (len(subset_of) + len(means))
+        self._task_cells = max(1, limits.task_bytes // cell_bytes)
         self._max_histograms = max(1, limits.histogram_bytes // (3 * 8 * layout.width))
 
-        worthwhile = max(2, n_cells * len(starts) // limits.cells_worth_a_task)
+        worthwhile = max(2, n_cells * len(subset_of) // limits.cells_worth_a_task)
         n_blocks = max(min(worthwhile, self._cores), math.ceil(n_cells / self._task_cells))
-        key = cells.drop("rows", "label_sum").columns
+        key = cells.drop("rows", "label_sums").columns
         ordered = cells.repartition(n_blocks, *key).sortWithinPartitions(*key)
-        records = ordered.select("bins", "fold_no", "rows", "label_sum").rdd
+        records = ordered.select("bins", "rows", "label_sums").rdd
         self._states: list[RDD] = []
         self._n_rounds = 0
         self._next_roots: dict[int, np.ndarray] = {}
-        self._advance(records.mapPartitionsWithIndex(partial(blocks.pack, layout, starts)))
+        self._advance(records.mapPartitionsWithIndex(partial(blocks.pack, layout, subset_of, means)))
 
     def grow(self, trees: Mapping[int, GrowingTree]) -> dict[int, Tree]:
         """Finish one tree per fit, and take the trees' predictions off the residuals."""

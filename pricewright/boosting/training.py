@@ -1,6 +1,5 @@
 """The boosting loop: from labelled rows to cells, and from cells to one tree after another."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,17 +38,17 @@ def train(
     Rows without a finite label are left out. If a fit holds a fold out, the rows need a
     ``fold_no``. They are read twice, so store them first if they are costly to compute.
     """
-    if all(fit.held_out_fold is None for fit in fits):
-        rows = rows.withColumn("fold_no", F.lit(0))
     rows = rows.where(is_finite(F.col("label")))
     thresholds = find_thresholds(rows, n_features, max_bins)
+    layout = Layout([len(edges) for edges in thresholds])
+    held_out = list(dict.fromkeys(fit.held_out_fold for fit in fits))
+    subsets = [F.lit(True) if fold is None else F.col("fold_no") != fold for fold in held_out]
+    subset_of = [held_out.index(fit.held_out_fold) for fit in fits]
     samples_rows = any(fit.settings.subsample < 1 for fit in fits)
-    cells = checkpointed(aggregate_cells(rows, thresholds, keep_labels_apart=samples_rows))
-    folds = cells.groupBy("fold_no").agg(F.count("*"), F.sum("rows"), F.sum("label_sum")).collect()
-    starts = [_mean_label(folds, fit.held_out_fold) for fit in fits]
+    cells = checkpointed(aggregate_cells(rows, thresholds, subsets, keep_labels_apart=samples_rows))
+    n_cells, means = _size_and_mean_labels(cells, len(subsets))
 
-    layout = Layout([len(edges) for edges in thresholds])
-    grower = Grower(cells, sum(fold[1] for fold in folds), layout, starts, limits)
+    grower = Grower(cells, n_cells, layout, subset_of, means, limits)
     grown = [[] for _ in fits]
     try:
         for round_no in range(max(fit.settings.n_estimators for fit in fits)):
@@ -62,21 +61,22 @@ def train(
                 grown[number].append(_with_real_thresholds(tree, layout, thresholds))
     finally:
         grower.release()
-    return [Ensemble(start, trees) for start, trees in zip(starts, grown)]
+    return [Ensemble(means[subset], trees) for subset, trees in zip(subset_of, grown)]
 
 
-def _mean_label(folds: Sequence[tuple], held_out_fold: int | None) -> float:
-    kept = [(rows, label_sum) for fold, _, rows, label_sum in folds if fold != held_out_fold]
-    if not kept:
+def _size_and_mean_labels(cells: DataFrame, n_subsets: int) -> tuple[int, list[float]]:
+    label_sums, rows = F.col("label_sums"), F.col("rows")
+    per_subset = [F.try_divide(F.sum(label_sums[i]), F.sum(rows[i])) for i in range(n_subsets)]
+    n_cells, *means = cells.agg(F.count("*"), *per_subset).first()
+    if None in means:
         raise ValueError("There are no rows to train on.")
-    rows, label_sums = zip(*kept)
-    return math.fsum(label_sums) / sum(rows)
+    return n_cells, means
 
 
 def _plant(fit: Fit, layout: Layout, seed: tuple[int, int]) -> GrowingTree:
     n_usable = max(1, int(fit.settings.colsample_bytree * layout.n_features))
     usable = np.random.default_rng(seed).permutation(layout.n_features) < n_usable
-    sample = RowSample(fit.held_out_fold, fit.settings.subsample, seed)
+    sample = RowSample(fit.settings.subsample, seed)
     return GrowingTree(SplitRule(layout, fit.settings, usable), sample)
 
 

@@ -2,6 +2,7 @@
 
 A window sorts each group in a single task. Here the ordered rows are cut into slices by range
 partitioning; each slice is numbered on its own and shifted by the totals of the slices before it.
+Adaptive execution sizes the slices, and rows that it fits into one need no shifting.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,55 +12,56 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.joins import lookup_join
 from pricewright.sources.scratch import checkpointed
-
-
-def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are stored before they are counted."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(
-        ordered.withColumns(
-            {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
-    )
-
-
-def _in_earlier_slices(amount: str, by: Sequence[str]) -> Column:
-    return F.sum(amount).over(Window.partitionBy(*by).orderBy("_slice")) - F.col(amount)
+from pricewright.sources.tables import n_partitions
 
 
 def with_position(
     df: DataFrame, order_by: Sequence[Column | str], by: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1, as a 64-bit column."""
-    rows = _sorted_slices(df, [*by, *order_by])
-    key = [*by, "_slice"]
-    slices = rows.groupBy(*key).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
-    shift = _in_earlier_slices("_n", by) + 1 - F.col("_first")
-    shifted = lookup_join(rows, slices.select(*key, shift.alias("_shift")), key)
-    return shifted.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    rows, key = _sorted_slices(df, [*by, *order_by]), [*by, "_slice"]
+    if n_partitions(rows) <= 1:
+        position = F.row_number().over(Window.partitionBy(*key).orderBy("_row"))
+    else:
+        slices = rows.groupBy(*key).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+        shift = _in_earlier_slices("_n", by) + 1 - F.col("_first")
+        rows = lookup_join(rows, checkpointed(slices.select(*key, shift.alias("_shift"))), key)
+        position = F.col("_row") + F.col("_shift")
+    return rows.select(*df.columns, position.cast("long").alias(name))
 
 
 def with_running_totals(
-    df: DataFrame,
-    amounts: Mapping[str, Column],
-    order_by: Sequence[Column | str],
-    by: Sequence[str] = (),
+    df: DataFrame, amounts: Mapping[str, Column], order_by: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add each amount's sum up to the row as ``<name>_so_far``, and ``<name>_in_group``."""
-    rows = _sorted_slices(df, [*by, *order_by])
-    key = [*by, "_slice"]
-    slices = rows.groupBy(*key).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
-    totals = slices.select(
-        *key,
-        *(_in_earlier_slices(name, by).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_in_group") for name in amounts),
-    )
-    so_far = Window.partitionBy(*key).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    return lookup_join(rows, totals, key).select(
+    rows, key = _sorted_slices(df, [*by, *order_by]), [*by, "_slice"]
+    in_slice = Window.partitionBy(*key)
+    so_far = {name: F.sum(value).over(in_slice.orderBy("_row")) for name, value in amounts.items()}
+    in_group = {name: F.sum(value).over(in_slice) for name, value in amounts.items()}
+    if n_partitions(rows) > 1:
+        slices = rows.groupBy(*key).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+        totals = slices.select(
+            *key,
+            *(_in_earlier_slices(name, by).alias(f"_before_{name}") for name in amounts),
+            *(F.sum(name).over(Window.partitionBy(*by)).alias(f"_all_{name}") for name in amounts),
+        )
+        rows = lookup_join(rows, checkpointed(totals), key)
+        so_far = {name: F.col(f"_before_{name}") + so_far[name] for name in amounts}
+        in_group = {name: F.col(f"_all_{name}") for name in amounts}
+    return rows.select(
         *df.columns,
-        *(
-            (F.col(f"{name}_before") + F.sum(value).over(so_far)).alias(f"{name}_so_far")
-            for name, value in amounts.items()
-        ),
-        *(f"{name}_in_group" for name in amounts),
+        *(total.alias(f"{name}_so_far") for name, total in so_far.items()),
+        *(total.alias(f"{name}_in_group") for name, total in in_group.items()),
+    )
+
+
+def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range boundaries come from a sample, so the slices are stored before they are counted."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(
+        ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+
+
+def _in_earlier_slices(amount: str, by: Sequence[str]) -> Column:
+    return F.sum(amount).over(Window.partitionBy(*by).orderBy("_slice")) - F.col(amount)

@@ -55,12 +55,17 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def n_partitions(stored: DataFrame) -> int:
+    """How many tasks read a scan or a checkpoint. This runs no job."""
+    return stored.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly work. A large scan is unchanged.
 
     Rows are dealt out by the first column, which should be the table's key.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * n_partitions(scan) > cores:
         return scan
     return scan.repartition(cores, scan.columns[0])

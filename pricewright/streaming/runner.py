@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.session import SHUFFLE_PARTITIONS, fixed_partitions, session_options
 from pricewright.sources.scratch import scratch_folder
-from pricewright.sources.tables import file_stream_options, table_path, write_tables
+from pricewright.sources.tables import file_stream_options, table_path, write_table
 
 REPLAY_BATCHES = 3
 _REPLAY_ROWS_PER_FILE = 25_000
@@ -87,8 +87,8 @@ def append_to_tables(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            parts = {f"{name}/batch_id={batch_id}": df for name, df in derive(batch).items()}
-            write_tables(batch.sparkSession, output_dir, parts)
+            for name, rows in derive(batch).items():
+                write_table(rows, f"{output_dir}/{name}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

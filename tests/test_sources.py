@@ -100,7 +100,7 @@ def test_a_partitioned_table_replaces_earlier_folders(spark, tmp_path):
 
 
 def versions(spark, *values):
-    return spark.createDataFrame(values, "id int, version int, text string")
+    return spark.createDataFrame(values, "id int, version int, text string").coalesce(1)
 
 
 def test_upserts_keep_the_largest_version_in_any_order(spark, tmp_path):
