@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pricewright.boosting import blocks
 from pricewright.boosting.blocks import NodeKey, Request, RowSample
 from pricewright.boosting.splits import CELLS, Layout, SplitRule
-from pricewright.boosting.trees import LEAF, ROOT, Tree, leaves
+from pricewright.boosting.trees import LEAF, ROOT, Tree, leaves, sibling_of
 
 CHECKPOINT_INTERVAL = 10
 # Up to this depth, a pass for every level is cheaper than shuffling a large number of cells.
@@ -61,22 +61,26 @@ class GrowingTree:
         known = dict(histograms)
         for number, histogram in histograms.items():
             if (parent := self.awaited.pop(number)) is not None:
-                known[number ^ 1] = parent - histogram
+                known[sibling_of(number)] = parent - histogram
         numbers = [number for number in known if number not in self.small]
-        sums = np.stack([known[number] for number in numbers], axis=1)
-        nodes, best = self.rule.decide(np.array(numbers), sums)
-
-        split = np.flatnonzero(nodes["feature"] != LEAF)
-        right = sums[:, split, best[split]]
-        totals = np.stack([sums[:, split, 0] - right, right], axis=2)
-        children = 2 * nodes["node"][split, None] + [0, 1]
-        final = ~self.rule.may_split(children)
-        self.decided += [nodes, self.rule.decide(children[final], totals[:, final, None])[0]]
-        for pair, sizes in zip(children[~final[:, 0]].tolist(), totals[CELLS, ~final[:, 0]]):
-            limit = small_by_level[pair[0].bit_length() - 1]
-            self.small.update({child: int(n) for child, n in zip(pair, sizes) if n <= limit})
-            if sizes.max() > limit:
-                self.awaited[pair[sizes.argmin()]] = known[pair[0] // 2]
+        nodes, best = self.rule.decide(np.array(numbers), np.stack([known[n] for n in numbers], axis=1))
+        self.decided.append(nodes)
+        for number, feature, column in zip(numbers, nodes["feature"], best):
+            if feature != LEAF:
+                self._queue_children(number, known[number], column, small_by_level)
+
+    def _queue_children(
+        self, number: int, histogram: np.ndarray, column: int, small_by_level: Sequence[int]
+    ) -> None:
+        children = [2 * number, 2 * number + 1]
+        totals = np.stack([histogram[:, 0] - histogram[:, column], histogram[:, column]], axis=1)
+        if not self.rule.may_split(children[0]):
+            self.decided.append(self.rule.as_leaves(children, totals))
+            return
+        limit, sizes = small_by_level[number.bit_length()], totals[CELLS]
+        self.small.update({child: int(size) for child, size in zip(children, sizes) if size <= limit})
+        if sizes.max() > limit:
+            self.awaited[children[sizes.argmin()]] = histogram
 
     def hands_out_every_row(self) -> bool:
         no_leaves = all((nodes["feature"] != LEAF).all() for nodes in self.decided)

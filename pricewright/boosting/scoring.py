@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.boosting.trees import Ensemble, Tree, leaves
+from pricewright.boosting.trees import ROOT, Ensemble, Tree, leaves
 from pricewright.functions.metrics import LOGLOSS_FLOOR
 from pricewright.operators.arrays import as_matrix, as_vectors
 from pricewright.session import ship_package
@@ -43,7 +43,7 @@ class Stage(NamedTuple):
 def stages_of(ensembles: Sequence[Ensemble]) -> Iterator[Stage]:
     """Stage 0 of each model is a single leaf with its starting value."""
     for model, ensemble in enumerate(ensembles):
-        trees = [Tree(leaves([1], values=ensemble.start)), *ensemble.trees]
+        trees = [Tree(leaves([ROOT], values=ensemble.start)), *ensemble.trees]
         yield from (Stage(model, number, tree) for number, tree in enumerate(trees))
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from pricewright.boosting.settings import LEAF_PENALTY, Settings
-from pricewright.boosting.trees import LEAF, leaves
+from pricewright.boosting.trees import LEAF, children_of, leaves, sibling_of
 
 # Splits this close to the best one tie and the first wins, so rounding never changes a tree.
 TIE_TOLERANCE = 1e-9
@@ -16,9 +17,15 @@ MIN_GAIN = 1e-6
 # The figures of a histogram, along its first axis.
 ROWS, RESIDUAL, CELLS = range(3)
 
+Amount = TypeVar("Amount", float, np.ndarray, Column)
+
 
 class Cells(NamedTuple):
-    """Groups of rows that fall in the same bin of every feature."""
+    """Groups of rows that fall in the same bin of every feature, as arrays with one entry per cell.
+
+    A cell has its ``bins``, the histogram ``columns`` that it adds to, its number of ``rows`` and
+    their summed ``residual``.
+    """
 
     bins: np.ndarray
     columns: np.ndarray
@@ -78,6 +85,7 @@ class Layout:
         sums = np.stack(figures).reshape(len(figures), n_slots, self.width)
         for figure, amounts in zip(sums, (cells.rows, cells.residual, None)):
             figure[:, 0] = np.bincount(slot, amounts, n_slots)
+        # So far a column sums one bin; its candidate also sends the feature's higher bins right.
         for feature in np.flatnonzero(np.diff(self.starts) > 1):
             downwards = sums[:, :, self.starts[feature + 1] - 1 : self.starts[feature] - 1 : -1]
             np.cumsum(downwards, axis=2, out=downwards)
@@ -93,20 +101,17 @@ class SplitRule:
     usable: np.ndarray
 
     def decide(self, numbers: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Node records from the nodes' histograms, and the column of each best split.
-
-        Thresholds are bin numbers. A histogram that has only its totals gives a leaf.
-        """
+        """Records of the nodes, with bin numbers as thresholds, and the column of each best split."""
         n_right, g_right = sums[ROWS], sums[RESIDUAL]
         n, g = n_right[:, 0], g_right[:, 0]
         n_left, g_left = n[:, None] - n_right, g[:, None] - g_right
         permitted = np.minimum(n_left, n_right) >= max(self.settings.min_child_weight, 1)
-        permitted &= self.usable[self.layout.feature[: sums.shape[2]]]
+        permitted &= self.usable[self.layout.feature]
         scores = (score(n_left, g_left) + score(n_right, g_right)) * permitted
         best = first_best(scores)
         gain = scores[np.arange(len(best)), best] - score(n, g)
 
-        nodes = leaves(numbers, n, leaf_value(n, g, self.settings.learning_rate))
+        nodes = self.as_leaves(numbers, sums[:, :, 0])
         split = (gain > max(self.settings.gamma, MIN_GAIN)) & self.may_split(numbers)
         nodes["feature"][split] = self.layout.feature[best[split]]
         nodes["threshold"][split] = self.layout.last_left_bin[best[split]]
@@ -114,13 +119,18 @@ class SplitRule:
         nodes["leaf_value"][split] = np.nan
         return nodes, best
 
+    def as_leaves(self, numbers: Sequence[int], totals: np.ndarray) -> np.ndarray:
+        values = leaf_value(totals[ROWS], totals[RESIDUAL], self.settings.learning_rate)
+        return leaves(numbers, totals[ROWS], values)
+
     def may_split(self, numbers: np.ndarray | int) -> np.ndarray | bool:
         return numbers < 2**self.settings.max_depth
 
     def grow_subtree(self, number: int, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
         """All nodes from node ``number`` down, given its cells, and each cell's leaf value.
 
-        Of two siblings only the smaller is summed; the other is their parent less that one.
+        It works level by level. ``active`` lists the cells that have not reached a leaf, and
+        ``slot`` tells for each of them which of the level's nodes it is in.
         """
         levels, steps = [], np.empty(len(cells.rows))
         numbers, sums = np.array([number]), self.layout.histograms(cells)
@@ -139,21 +149,29 @@ class SplitRule:
 
             bins = cells.bins.take(active * self.layout.n_features + nodes["feature"].take(slot))
             slot = 2 * slot + (bins > nodes["threshold"].take(slot))
-            numbers = (2 * nodes["node"][:, None] + [0, 1]).ravel()
-            sizes = np.bincount(slot, minlength=len(numbers)).reshape(-1, 2)
-            smaller = 2 * np.arange(len(nodes)) + sizes.argmin(axis=1)
-            summed = np.flatnonzero(smaller.take(slot >> 1) == slot)
-            part = self.layout.histograms(cells.take(active[summed]), slot[summed] >> 1, len(nodes))
-            rest, sums = sums - part, np.empty((2, len(numbers), self.layout.width))
-            sums[:, smaller], sums[:, smaller ^ 1] = part, rest
+            numbers = children_of(nodes["node"]).ravel()
+            sums = self._child_histograms(sums, cells, active, slot)
 
-
-def score(n, residual):
-    """How much squared error a leaf removes. Takes numbers, arrays or Spark columns."""
+    def _child_histograms(
+        self, parents: np.ndarray, cells: Cells, active: np.ndarray, slot: np.ndarray
+    ) -> np.ndarray:
+        """Of two siblings only the smaller is summed; the other is their parent less that one."""
+        n_parents, parent = parents.shape[1], slot // 2
+        sizes = np.bincount(slot, minlength=2 * n_parents).reshape(-1, 2)
+        smaller = 2 * np.arange(n_parents) + sizes.argmin(axis=1)
+        summed = np.flatnonzero(smaller.take(parent) == slot)
+        part = self.layout.histograms(cells.take(active[summed]), parent[summed], n_parents)
+        children = np.empty((len(parents), 2 * n_parents, self.layout.width))
+        children[:, smaller], children[:, sibling_of(smaller)] = part, parents - part
+        return children
+
+
+def score(n: Amount, residual: Amount) -> Amount:
+    """How much penalised squared error a leaf of ``n`` rows removes."""
     return residual * residual / (n + LEAF_PENALTY)
 
 
-def leaf_value(n, residual, learning_rate: float):
+def leaf_value(n: Amount, residual: Amount, learning_rate: float) -> Amount:
     return learning_rate * residual / (n + LEAF_PENALTY)
 
 

@@ -23,6 +23,15 @@ NODE = np.dtype(
 _ROWS_PER_CHUNK = 12_000
 
 
+def children_of(numbers: np.ndarray) -> np.ndarray:
+    """One row per node, with the numbers of its left and right child."""
+    return 2 * numbers[:, None] + [0, 1]
+
+
+def sibling_of(number: np.ndarray | int) -> np.ndarray | int:
+    return number ^ 1
+
+
 def leaves(
     numbers: Sequence[int], n: np.ndarray | int = 0, values: np.ndarray | float = np.nan
 ) -> np.ndarray:
@@ -55,7 +64,7 @@ class Tree:
         inner = np.flatnonzero(self.nodes["feature"] != LEAF)
         parents = self.nodes["node"][inner]
         next_slot = np.arange(len(self.nodes) + 1).repeat(2)
-        next_slot.reshape(-1, 2)[inner] = self._slots(2 * parents[:, None] + [1, 0])
+        next_slot.reshape(-1, 2)[inner] = self._slots(children_of(parents))
         feature = np.append(self.nodes["feature"].clip(0), 0).astype(np.intp)
         threshold = np.append(self.nodes["threshold"], np.nan)
 
@@ -66,7 +75,7 @@ class Tree:
             slot = self._slots(np.int64(ROOT))
             for _ in range(int(parents.max(initial=0)).bit_length()):
                 goes_left = values.take(row_start + feature.take(slot)) <= threshold.take(slot)
-                slot = next_slot.take(2 * slot + goes_left)
+                slot = next_slot.take(2 * slot + ~goes_left)
             result[first : first + len(chunk)] = outcomes.take(slot)
         return result
 

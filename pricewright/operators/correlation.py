@@ -18,6 +18,7 @@ from pricewright.operators.moments import (
     pearson_r,
 )
 from pricewright.session import ship_package
+from pricewright.sources.tables import small_table
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -52,11 +53,10 @@ def target_correlations(
     ``categories`` maps prefixes to text columns, which are treated as if one-hot encoded. Their
     indicators are never built: a row costs the same however many values a category has.
     """
-    if not by:
-        # A row of nulls changes no figure, and gives the numbers of an empty table their rows.
-        one_row = df.sparkSession.range(1, numPartitions=1)
-        df = df.union(one_row.selectExpr(*["NULL"] * len(df.columns)))
-    return correlations_from_moments(target_moments(df, target, numbers, categories, by), by)
+    moments = target_moments(df, target, numbers, categories, by)
+    if by:
+        return correlations_from_moments(moments, by)
+    return overall_correlations(moments, _numeric_columns(df, target, numbers, categories, by))
 
 
 def target_moments(
@@ -71,14 +71,10 @@ def target_moments(
     The role is ``target``, ``number`` or ``indicator``. An indicator's moments cover only the rows
     where it is 1.
     """
-    categories = categories or {}
-    if numbers is None:
-        numbers = [name for name in df.columns if name not in [*by, *categories.values()]]
-    numbers = [target, *(name for name in numbers if name != target)]
+    numbers, categories = _numeric_columns(df, target, numbers, categories, by), categories or {}
     require_columns(df, [*by, *numbers, *categories.values()])
     table, columns = by_position(df)
-    no_value = F.lit(None).cast("string")
-    inputs = [(no_value, columns[name].cast("double")) for name in numbers]
+    inputs = [(F.lit(""), columns[name].cast("double")) for name in numbers]
     inputs += [(columns[name], F.lit(1.0)) for name in categories.values()]
     cells = [cell for i, pair in enumerate(inputs) for cell in (F.lit(i), *pair)]
     pairs = table.select(
@@ -87,8 +83,9 @@ def target_moments(
         columns[target].cast("double").alias("y"),
     )
     is_number = F.col("input") < len(numbers)
-    moments = pair_moments(pairs.where(is_number | F.isnotnull("value")), [*by, "input", "value"])
-    feature = F.concat_ws("_", F.get(F.lit([*numbers, *categories]), F.col("input")), "value")
+    moments = pair_moments(pairs.where(F.isnotnull("value")), [*by, "input", "value"])
+    stems = [*numbers, *(f"{prefix}_" for prefix in categories)]
+    feature = F.concat(F.get(F.lit(stems), F.col("input")), "value")
     role = F.when(F.col("input") == 0, "target").when(is_number, "number").otherwise("indicator")
     return moments.select(*by, feature.alias("feature"), role.alias("role"), *MOMENTS)
 
@@ -118,3 +115,23 @@ def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> Dat
         {name: F.when(is_indicator, v).otherwise(F.col(name)) for name, v in with_zeros.items()}
     )
     return completed.select(*by, "feature", "n", pearson_r().alias("r"))
+
+
+def overall_correlations(moments: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Finish ungrouped ``target_moments``. The ``numbers`` are listed even if there were no rows."""
+    listed = small_table(moments.sparkSession, [(name, 0) for name in numbers], "feature string, n long")
+    correlations = correlations_from_moments(moments.unionByName(listed, allowMissingColumns=True))
+    return correlations.groupBy("feature").agg(F.max("n").alias("n"), F.max("r").alias("r"))
+
+
+def _numeric_columns(
+    df: DataFrame,
+    target: str,
+    numbers: Sequence[str] | None,
+    categories: Mapping[str, str] | None,
+    by: Sequence[str],
+) -> list[str]:
+    """The target, then the given numbers; by default all columns that have no other use."""
+    if numbers is None:
+        numbers = [name for name in df.columns if name not in [*by, *(categories or {}).values()]]
+    return [target, *(name for name in numbers if name != target)]

@@ -21,19 +21,20 @@ def _merge_group() -> Column:
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact ``non_null`` count and an estimate of its different values."""
-    partial, figures = [], {}
-    for i, field in enumerate(df.schema):
-        value = present_value(field)
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        partial += [
-            F.count(value).alias(f"n{i}"),
-            F.hll_sketch_agg(hashed, HLL_REGISTER_BITS).alias(f"sketch{i}"),
-        ]
-        figures[field.name] = {
-            "non_null": F.coalesce(F.sum(f"n{i}"), F.lit(0)),
-            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(f"sketch{i}")),
+    values = {f"hash_{i}": present_value(field) for i, field in enumerate(df.schema)}
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in values.items()]
+    sketches = df.select(_merge_group(), *hashes).groupBy("_merge_group").agg(
+        *(F.count(name).alias(f"n_{name}") for name in values),
+        *(F.hll_sketch_agg(name, HLL_REGISTER_BITS).alias(name) for name in values),
+    )
+    figures = {
+        column: {
+            "non_null": F.coalesce(F.sum(f"n_{name}"), F.lit(0)),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(name)),
         }
-    return row_per_column(df.groupBy(_merge_group()).agg(*partial), figures)
+        for column, name in zip(df.columns, values)
+    }
+    return row_per_column(sketches, figures)
 
 
 def frequent_values(df: DataFrame, column: str, share: float, error: float) -> DataFrame:

@@ -20,6 +20,11 @@ def offer_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, [KEY], list(EVENT_ORDER))
 
 
+def event_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """A stored table that keeps each unusable event once, however often it arrives."""
+    return KeyedTable(spark, f"{output_dir}/quarantine", ["event_id"], ["event_id"])
+
+
 def before_any_event(offers: DataFrame) -> DataFrame:
     """Starting rows for an ``offer_table``. They have no event, so any event replaces them."""
     return offers.withColumns({name: F.lit(None).cast(kind) for name, kind in EVENT_ORDER.items()})
@@ -45,11 +50,10 @@ def run_upsert_job(
     if not catalogue.exists():
         catalogue.replace(before_any_event(offers.select(*OFFER_SCHEMA.names)))
     placed, unplaced = separate_unplaced(feed)
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["event_id"], ["event_id"])
     run_together(
         spark,
         partial(catalogue.upsert, placed.select(*OFFER_SCHEMA.names, *EVENT_ORDER)),
-        partial(quarantine.upsert, unplaced),
+        partial(event_quarantine(spark, output_dir).upsert, unplaced),
     )
     return catalogue.read()
 

@@ -1,5 +1,6 @@
 """The whole chain, from raw CSV files to priced rows, in stages that a rerun can reuse."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ def run_end_to_end_job(
     """
     source = folder_fingerprint(spark, input_dir)
 
-    def stage(name: str, depends_on: tuple, build, *inputs) -> str:
+    def stage(name: str, depends_on: tuple, build: Callable[..., None], *inputs: object) -> str:
         folder = f"{output_dir}/{name}"
         return run_stage(spark, folder, (source, *depends_on), partial(build, spark, *inputs))
 

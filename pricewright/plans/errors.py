@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewright.functions.metrics import mae, mape
 from pricewright.operators import evaluation
 from pricewright.operators.distributions import histogram, kernel_density, scatter_cells
 from pricewright.operators.joins import lookup_join
@@ -101,8 +102,8 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     actual, predicted = F.col("actual"), F.col("predicted")
     means = {
-        "mae": evaluation.METRICS["mae"](actual, predicted),
-        "mape": evaluation.METRICS["mape"](actual, predicted),
+        "mae": mae(actual, predicted),
+        "mape": mape(actual, predicted),
         "mean_residual": F.avg(evaluation.residual()),
     }
     per_laptop = (

@@ -10,10 +10,11 @@ Columns that are not part of an offer, such as keys, pass through in front of th
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import and_, or_
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,8 +138,8 @@ def parsed(name: str) -> Column:
 def with_specs(offers: DataFrame) -> DataFrame:
     """Add the parsed specifications, and ``valid``: whether all of them could be read."""
     require_columns(offers, SPEC_COLUMNS)
-    valid = reduce(and_, map(F.isnotnull, _parsers()))
-    return with_column_once(offers.withColumns(_parsers()), "valid", valid)
+    values = _parsers(offers.sparkSession.sparkContext)
+    return with_column_once(offers.withColumns(values), "valid", reduce(and_, map(F.isnotnull, values)))
 
 
 def spec_fault(source: str) -> Column:
@@ -212,9 +213,9 @@ def with_plain_names(df: DataFrame) -> DataFrame:
     return df.toDF(*(NUMBERS.get(name, name.lower().replace(" ", "_")) for name in df.columns))
 
 
-@cache
-def _parsers() -> dict[str, Column]:
-    """Built once, since streams need these large expressions again for every batch."""
+@lru_cache(maxsize=1)
+def _parsers(_context: SparkContext) -> dict[str, Column]:
+    """Built once per context, since streams need these large expressions again for every batch."""
     return {f"parsed_{name}": parse(F.col(source)) for name, (source, parse) in SPECS.items()}
 
 

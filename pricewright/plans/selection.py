@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators import correlation
@@ -127,7 +127,7 @@ def selection_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("fold_no", "rank", "feature", "abs_r", times)
 
 
-def _place_in(names: Sequence[str], column: str):
+def _place_in(names: Sequence[str], column: str) -> Column:
     return F.array_position(F.lit(list(names)).cast("array<string>"), F.col(column)).cast("int")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pricewright.boosting.estimator import BoostedTrees, BoostedTreesModel
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.stumps import boost_stumps
+from pricewright.functions.metrics import mae, mape, r2
 from pricewright.operators import evaluation
 from pricewright.operators.columns import assemble_features
 from pricewright.operators.distributions import histogram, kernel_density
@@ -210,8 +211,10 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("feature_set"),
             F.lit(len(features)).alias("n_features"),
             F.count("*").alias("n_test"),
-            evaluation.METRICS["mae"](actual, F.lit(model.ensemble.start)).alias("mean_only_mae"),
-            *(evaluation.METRICS[m](actual, predicted).alias(m) for m in ("mae", "mape", "r2")),
+            mae(actual, F.lit(model.ensemble.start)).alias("mean_only_mae"),
+            mae(actual, predicted).alias("mae"),
+            mape(actual, predicted).alias("mape"),
+            r2(actual, predicted).alias("r2"),
         )
 
     results = run_together(spark, *(partial(judge, *entry) for entry in feature_sets.items()))

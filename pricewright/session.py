@@ -27,11 +27,12 @@ DEFAULT_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs here run many short queries and tasks; these cut the fixed cost of each.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Faster than TCP to Python workers, but a cluster's folder names can be too long for such sockets.
+LOCAL_OPTIONS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = Lock()
@@ -43,7 +44,7 @@ def build_session(
     """A session with the library's defaults; without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("pricewright")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_OPTIONS if master.startswith("local") else {})
     return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 

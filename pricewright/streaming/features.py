@@ -10,6 +10,7 @@ from pricewright.operators.columns import select_columns
 from pricewright.plans.catalogue import (
     EVENT_ORDER,
     before_any_event,
+    event_quarantine,
     offer_table,
     separate_unplaced,
 )
@@ -24,7 +25,6 @@ from pricewright.plans.offers import (
 )
 from pricewright.plans.scoring import price_offers, save_baseline_model
 from pricewright.session import run_together
-from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.scratch import scratch_folder
 from pricewright.streaming.runner import (
     append_to_tables,
@@ -72,7 +72,7 @@ def start_model_table(
     """
     spark = feed.sparkSession
     table = offer_table(spark, f"{output_dir}/model")
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["event_id"], ["event_id"])
+    quarantine = event_quarantine(spark, output_dir)
     if not table.exists():
         table.replace(before_any_event(model_table(valid)))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,6 @@ from pricewright.plans.features import category_vocabulary
 from pricewright.plans.offers import CATEGORIES, FROZEN_FEATURES, PRICE, model_table, valid_offers
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.scratch import scratch_folder
-from pricewright.sources.tables import small_table
 from pricewright.streaming.runner import each_event_once, replay_table, start_stream
 
 
@@ -56,11 +55,10 @@ def start_price_correlations(
     """
     table = correlation_table(feed.sparkSession, output_dir)
     rows = each_event_once(model_table(valid_offers(feed), ["event_id"]))
-    features = small_table(feed.sparkSession, zip(FROZEN_FEATURES), "feature string")
 
     def write_batch(moments: DataFrame, batch_id: int) -> None:
-        current = features.join(correlation.correlations_from_moments(moments), "feature", "left")
-        table.replace(current.fillna({"n": 0}).select("*", _stamp(batch_id)))
+        current = correlation.overall_correlations(moments, FROZEN_FEATURES)
+        table.replace(current.where(F.col("feature") != PRICE).select("*", _stamp(batch_id)))
 
     moments = correlation.target_moments(rows, PRICE, FROZEN_FEATURES)
     return start_stream(moments, write_batch, output_dir, "complete", interval)
@@ -107,5 +105,5 @@ def _figures(spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTable:
     return KeyedTable(spark, path, key, ["batch_id"])
 
 
-def _stamp(batch_id: int):
+def _stamp(batch_id: int) -> Column:
     return F.lit(batch_id).cast("long").alias("batch_id")

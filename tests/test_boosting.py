@@ -138,6 +138,13 @@ def test_many_values_are_cut_at_exact_quantiles(spark):
     assert many.tolist() == [250, 500, 750] and few.tolist() == [0, 1]
 
 
+@pytest.mark.parametrize("labels", [[4.0], [1.0, 7.0]])
+def test_without_any_threshold_the_mean_is_predicted(spark, labels):
+    data = spark.createDataFrame([(1, None, y) for y in labels], "same int, absent double, label double")
+    scored = BoostedTrees(n_estimators=2).fit(data).transform(data)
+    assert {row.prediction for row in scored.collect()} == {4.0}
+
+
 def test_training_needs_a_row_with_a_label(table):
     with pytest.raises(ValueError, match="no rows"):
         BoostedTrees(inputCols=NAMES).fit(table.withColumn("label", F.lit(float("nan"))))

@@ -11,7 +11,7 @@ from pricewright import cli
 from pricewright.boosting.estimator import BoostedTreesModel
 from pricewright.boosting.settings import Settings
 from pricewright.plans import end_to_end, ingest, tuning
-from pricewright.plans.catalogue import run_upsert_job
+from pricewright.plans.catalogue import event_quarantine, run_upsert_job
 from pricewright.plans.features import run_feature_job
 from pricewright.plans.offers import MODEL_COLUMNS, NUMBERS, clean_table, valid_offers
 from pricewright.plans.profile import run_profile_job
@@ -20,7 +20,6 @@ from pricewright.plans.selection import run_selection_job
 from pricewright.plans.training import run_training_job
 from pricewright.plans.validation import InvalidOffersError, quarantine_invalid
 from pricewright.sources.csv import read_header, read_numeric_csv
-from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import read_table
 from tests.helpers import HEADER, assert_same_rows, csv_line, deliver, offers, rows, run_sql
 
@@ -179,7 +178,7 @@ def test_the_feed_can_be_merged_in_pieces_and_again(spark, small_data, tmp_path)
     for piece in ("event_id % 2 = 1", "event_id % 2 = 0", "event_id % 3 = 0"):
         merged = run_upsert_job(spark, laptops, feed.where(piece), str(tmp_path / "pieces"))
     assert_same_rows(merged.collect(), at_once)
-    quarantine = KeyedTable(spark, str(tmp_path / "pieces" / "quarantine"), ["event_id"], ["event_id"])
+    quarantine = event_quarantine(spark, str(tmp_path / "pieces"))
     unplaced = feed.where("laptop_id IS NULL OR changed_at IS NULL").select("event_id").distinct()
     assert rows(quarantine.read().select("event_id")) == rows(unplaced)
 

@@ -6,9 +6,9 @@ import pytest
 
 from pricewright.boosting.settings import Settings
 from pricewright.equivalent_sql import sql_for
-from pricewright.plans.catalogue import offer_table
+from pricewright.plans.catalogue import event_quarantine, offer_table
 from pricewright.plans.features import category_vocabulary
-from pricewright.plans.offers import invalid_offers, read_valid_offers, with_plain_names
+from pricewright.plans.offers import invalid_offers, read_valid_offers, valid_offers, with_plain_names
 from pricewright.plans.scoring import price_offers
 from pricewright.plans.splits import split_model_table
 from pricewright.plans.training import fit_price_model
@@ -74,6 +74,9 @@ def test_the_model_table_ends_with_each_latest_event(spark, small_data, feed, tm
     )
     table = with_plain_names(offer_table(spark, f"{output}/model").read())
     assert_matches_sql(table, small_data, "stream_model_table_upsert")
+    usable = valid_offers(feed).where("laptop_id IS NOT NULL AND changed_at IS NOT NULL")
+    unusable = feed.select("event_id").subtract(usable.select("event_id"))
+    assert rows(event_quarantine(spark, output).read().select("event_id")) == rows(unusable)
 
 
 def test_category_counts_count_each_event_once(spark, small_data, feed, tmp_path):
