@@ -1,8 +1,9 @@
 """Grid search by cross-validation, with many fits sharing each pass over the data."""
 
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pricewright.sources.tables import small_table
 
 Grid = Mapping[str, Sequence[float | None]]
 FITS_PER_BATCH = 64
+# A batch's models are held in memory until they are scored; a node takes 44 bytes.
+NODES_PER_BATCH = 16_000_000
 
 
 def expand_grid(grid: Grid) -> dict[Settings, int]:
@@ -44,12 +47,13 @@ def plan_batches(
     as they keep a batch from aggregating rows with different labels.
     """
     families = _families(dict(enumerate(expand_grid(grid), 1)))
-    size, batches = max(1, fits_per_batch // n_folds), []
-    for samples_rows in (False, True):
-        alike = [members for s, members in families.items() if (s.subsample < 1) == samples_rows]
-        for first in range(0, len(alike), size):
-            batches.append({k: v for family in alike[first : first + size] for k, v in family.items()})
-    return batches
+    batches: list[list[Settings]] = []
+    for settings in sorted(families, key=_samples_rows):
+        if batches and _fit_together([*batches[-1], settings], n_folds, fits_per_batch):
+            batches[-1].append(settings)
+        else:
+            batches.append([settings])
+    return [dict(ChainMap(*(families[settings] for settings in batch))) for batch in batches]
 
 
 def cross_validate(
@@ -72,17 +76,28 @@ def cross_validate(
         ],
         "candidate int, model int, stage int",
     )
-    errors = None
-    for fold in range(n_folds):
+
+    def held_out_errors(fold: int) -> DataFrame:
         models = [model for fit, model in zip(fits, ensembles) if fit.held_out_fold == fold]
         held_out = rows.where(F.col("fold_no") == fold).withColumn("part", F.lit(str(fold)))
-        own = scoring.stage_errors(held_out, scoring.stages_of(models), len(models), ["mse"])
-        errors = own if errors is None else errors.union(own)
+        return scoring.stage_errors(held_out, scoring.stages_of(models), len(models), ["mse"])
+
+    errors = reduce(DataFrame.union, map(held_out_errors, range(n_folds)))
     return errors.join(wanted, ["model", "stage"]).select(
         "candidate", F.col("part").cast("int").alias("fold_no"), (-F.col("mse")).alias("score")
     )
 
 
+def _samples_rows(settings: Settings) -> bool:
+    return settings.subsample < 1
+
+
+def _fit_together(batch: Sequence[Settings], n_folds: int, fits_per_batch: int) -> bool:
+    most_nodes = n_folds * sum(s.n_estimators * 2 ** (s.max_depth + 1) for s in batch)
+    alike = len(set(map(_samples_rows, batch))) == 1
+    return alike and len(batch) * n_folds <= fits_per_batch and most_nodes <= NODES_PER_BATCH
+
+
 def _families(candidates: Mapping[int, Settings]) -> dict[Settings, dict[int, Settings]]:
     """The candidates that differ only in their number of trees, under the one with the most."""
     families = defaultdict(dict)

@@ -110,12 +110,12 @@ def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's model table: the 20 frozen features and the price."""
-    return with_plain_names(model_table(read_valid_offers(spark, data_dir)))
+    return with_plain_names(model_table(valid_offers(read_table(spark, data_dir, "laptops"))))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table as a feature vector with its label, plain and logarithmic."""
-    model = model_table(read_valid_offers(spark, data_dir))
+    model = model_table(valid_offers(read_table(spark, data_dir, "laptops")))
     vectors = assemble_features(model, FROZEN_FEATURES, laptop_id=KEY, label=PRICE)
     log_label = log_if_positive(F.col("label")).alias("log_label")
     return vectors.select(KEY, "features", "label", log_label)

@@ -15,7 +15,7 @@ from pricewright.plans.offers import (
     with_specs,
 )
 from pricewright.sources.scratch import scratch_folder
-from pricewright.sources.tables import read_table, spread, write_table
+from pricewright.sources.tables import read_table, write_table
 
 # The units that each parsed number is meant to have.
 EXPECTED_UNITS = {
@@ -77,17 +77,17 @@ def audit_units(offers: DataFrame) -> DataFrame:
 
 def parse_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's specifications as numbers and categories, and whether all could be read."""
-    offers = with_specs(spread(read_table(spark, data_dir, "laptops")))
+    offers = with_specs(read_table(spark, data_dir, "laptops"))
     return offers.select(KEY, *(parsed(name).alias(name) for name in SPECS), "valid")
 
 
 def spec_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine the catalogue's invalid offers, and list what is wrong with each."""
-    laptops = spread(read_table(spark, data_dir, "laptops"))
+    laptops = read_table(spark, data_dir, "laptops")
     invalid = quarantine_invalid(laptops, scratch_folder(spark, "quarantine"), strict)
     return list_faults(invalid.drop("reason"))
 
 
 def spec_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units in the catalogue, so that pounds or megahertz do not enter a model unnoticed."""
-    return audit_units(spread(read_table(spark, data_dir, "laptops")))
+    return audit_units(read_table(spark, data_dir, "laptops"))

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from pricewright.session import fixed_partitions
 
-LINES_PER_PIECE = 1_000_000
+MIN_LINES_PER_PIECE = 20_000
+MAX_LINES_PER_PIECE = 1_000_000
 _LINE_END = "\r\n"
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write ``file_id``, ``line_no`` and ``line_bytes`` rows as files that ``deliveries`` reads.
 
     The bytes of each line are kept as they are. A large file is written in pieces, so no task
     has to hold it. Where the archive lacks a line, an empty one keeps the later numbers right.
     """
+    if lines_per_piece is None:
+        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_piece = min(max(even_share, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
     line_no = F.col("line_no")
     piece = ["file_id", "first_line"]
     pieces = lines.withColumn("first_line", line_no - F.pmod(line_no - 1, lines_per_piece))

@@ -20,7 +20,7 @@ from pricewright.functions.numbers import parse_decimal, parse_integer
 from pricewright.functions.text import strip_unit
 from pricewright.operators.joins import lookup_join
 from pricewright.sources.csv import charset
-from pricewright.sources.scratch import checkpointed, materialized
+from pricewright.sources.scratch import checkpointed, scratch_folder
 from pricewright.sources.tables import file_stream_options, write_table
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ class Deliveries:
 
 def read_deliveries(spark: SparkSession, folder: str, layout: DeliveryFormat) -> Deliveries:
     """Parse all files under ``folder``."""
-    return parse_lines(scan_lines(spark, folder, layout), layout)
+    return parse_lines(scan_lines(spark, folder, layout), layout, scratch_folder(spark, "lines"))
 
 
 def scan_lines(spark: SparkSession, folder: str, layout: DeliveryFormat) -> DataFrame:
@@ -101,8 +101,11 @@ def stream_lines(
     return _decoded(reader.text(folder), layout)
 
 
-def parse_lines(lines: DataFrame, layout: DeliveryFormat) -> Deliveries:
-    """Parse the unfiltered result of ``scan_lines``, or one batch of ``stream_lines``."""
+def parse_lines(lines: DataFrame, layout: DeliveryFormat, work_dir: str) -> Deliveries:
+    """Parse the unfiltered result of ``scan_lines``, or one batch of ``stream_lines``.
+
+    The result is kept under ``work_dir``, where it replaces that of an earlier call.
+    """
     numbers = {
         field.name: _NUMBER_PARSERS[field.dataType](F.col(field.name))
         for field in layout.schema
@@ -118,12 +121,13 @@ def parse_lines(lines: DataFrame, layout: DeliveryFormat) -> Deliveries:
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
     )
-    return Deliveries(_numbered(parsed.drop("complete", *stated)), layout)
+    return Deliveries(_numbered(parsed.drop("complete", *stated), work_dir), layout)
 
 
 def infer_types(lines: DataFrame, layout: DeliveryFormat) -> DataFrame:
     """The type that all values of each field allow, per file and over all files together."""
-    records = _numbered(_with_fields(lines, layout).drop("line_text"))
+    fields = _with_fields(lines, layout).drop("line_text")
+    records = _numbered(fields, scratch_folder(lines.sparkSession, "fields"))
     records = records.where((F.col("line_no") != 1) & F.col("complete"))
     values = records.select("file_id", F.posexplode(F.array(*layout.schema.names)))
     per_file = checkpointed(
@@ -171,13 +175,13 @@ def _with_fields(lines: DataFrame, layout: DeliveryFormat) -> DataFrame:
     return split.withColumns({**texts, "complete": complete}).drop("fields")
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _numbered(lines: DataFrame, work_dir: str) -> DataFrame:
     """Add ``file_id`` and ``line_no`` to lines in scan order, without sorting any file.
 
     A task reads a file split in order, so one count per split tells where its numbers start.
     The lines are stored first, because a second scan might cut the files at other places.
     """
-    stored = materialized(lines.withColumn("scan_no", F.monotonically_increasing_id()))
+    stored = write_table(lines.withColumn("scan_no", F.monotonically_increasing_id()), f"{work_dir}/lines")
     splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.min("scan_no").alias("first"))
     lines_before = F.sum("n").over(Window.partitionBy("path").orderBy("split_start")) - F.col("n")
     first_line = F.coalesce(_number_in_path("first_line"), F.lit(1))

@@ -29,9 +29,10 @@ def start_ingest(
 
     The last lists the files whose header lacks a column. Files must arrive whole.
     """
+    work_dir = scratch_folder(spark, "batch")
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        deliveries = parse_lines(lines, OFFER_CSV)
+        deliveries = parse_lines(lines, OFFER_CSV, work_dir)
         parts = {
             f"records/batch_id={batch_id}": deliveries.records,
             f"quarantine/batch_id={batch_id}": deliveries.rejects,

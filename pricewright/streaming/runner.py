@@ -5,8 +5,9 @@ All sinks here give the same result when a batch is written twice, so nothing is
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -49,7 +50,7 @@ def each_event_once(feed: DataFrame) -> DataFrame:
     A streaming ``dropDuplicates`` shuffles every row, so each task first thins out its own copies.
     """
 
-    def thin_out(batches):
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["event_id"]
             yield batch.take(pc.index_in(ids.unique(), ids))

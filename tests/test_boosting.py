@@ -243,6 +243,7 @@ def test_batches_cover_each_candidate_once():
     assert sorted(number for batch in batches for number in batch) == list(range(1, 13))
     assert all(len({settings.subsample for settings in batch.values()}) == 1 for batch in batches)
     assert sum(search.expand_grid(grid).values()) == 18
+    assert len(batches) == 4 and len(search.plan_batches({**grid, "max_depth": [20]}, 4)) == 6
 
 
 @pytest.mark.parametrize("max_paired_values", [2048, 0], ids=["pair counts", "repeated scans"])
