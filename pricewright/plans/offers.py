@@ -29,6 +29,7 @@ from pricewright.sources.tables import read_table, spread
 
 KEY = "laptop_id"
 PRICE = "Price_euros"
+ALL_PARSED = "all_parsed"
 
 # The fields of an offer: its name in tables, its name in a CSV header, and its type.
 _OFFER_FIELDS = [
@@ -136,10 +137,10 @@ def parsed(name: str) -> Column:
 
 
 def with_specs(offers: DataFrame) -> DataFrame:
-    """Add the parsed specifications, and ``valid``: whether all of them could be read."""
+    """Add the parsed specifications, and ``ALL_PARSED``: whether all of them could be read."""
     require_columns(offers, SPEC_COLUMNS)
     values = _parsers(offers.sparkSession.sparkContext)
-    return with_column_once(offers.withColumns(values), "valid", reduce(and_, map(F.isnotnull, values)))
+    return with_column_once(offers.withColumns(values), ALL_PARSED, reduce(and_, map(F.isnotnull, values)))
 
 
 def spec_fault(source: str) -> Column:
@@ -151,7 +152,7 @@ def spec_fault(source: str) -> Column:
 def invalid_offers(offers: DataFrame) -> DataFrame:
     """The offers whose specifications do not all parse, whole, with a ``reason``."""
     faults = [F.concat(spec_fault(source), F.lit(f" {source}")) for source in SPEC_COLUMNS]
-    invalid = with_specs(offers).where(~F.col("valid"))
+    invalid = with_specs(offers).where(~F.col(ALL_PARSED))
     return invalid.select(*map(named, offers.columns), F.concat_ws(", ", *faults).alias("reason"))
 
 
@@ -166,7 +167,7 @@ def valid_offers(offers: DataFrame) -> DataFrame:
         **{name: parsed(name) for name in SPECS},
     }
     passed = [name for name in offers.columns if name == KEY or name not in OFFER_SCHEMA.names]
-    valid = with_specs(offers).where("valid")
+    valid = with_specs(offers).where(ALL_PARSED)
     return valid.select(
         *map(named, passed),
         *(values[source].alias(name) for name, source in NUMBERS.items()),

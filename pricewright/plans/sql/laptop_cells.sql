@@ -8,5 +8,5 @@ SELECT laptop_id,
 FROM laptops
 UNION ALL
 SELECT laptop_id, unnest(['inches', 'price_euros']), NULL,
-       unnest([nullif(inches, 'nan'), nullif(price_euros, 'nan')])
+       unnest([if(isnan(inches), NULL, inches), if(isnan(price_euros), NULL, price_euros)])
 FROM laptops

@@ -35,6 +35,8 @@ QUICK_GRID = {
     "min_child_weight": [10],
     "gamma": [0.5],
 }
+# Settings that lead to the same trees should show the same score, whatever the order of the sums.
+_MEAN_SCORE_DIGITS = 13
 
 
 def run_grid_search_job(
@@ -63,6 +65,7 @@ def run_grid_search_job(
         for n, batch in enumerate(search.plan_batches(grid, N_FOLDS, fits_per_batch))
     ]
     scores = evaluation.summarise_folds(spark.read.parquet(*score_folders), "candidate", N_FOLDS)
+    scores = scores.withColumn("mean_score", F.round("mean_score", _MEAN_SCORE_DIGITS))
     candidates = search.candidate_table(spark, grid).join(scores, "candidate", "left")
     results = write_table(evaluation.rank_candidates(candidates), f"{output_dir}/results")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.text import first_token, last_token, unit_of
 from pricewright.operators.columns import with_column_once
 from pricewright.plans.offers import (
+    ALL_PARSED,
     KEY,
     SPEC_COLUMNS,
     SPECS,
@@ -78,7 +79,7 @@ def audit_units(offers: DataFrame) -> DataFrame:
 def parse_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's specifications as numbers and categories, and whether all could be read."""
     offers = with_specs(read_table(spark, data_dir, "laptops"))
-    return offers.select(KEY, *(parsed(name).alias(name) for name in SPECS), "valid")
+    return offers.select(KEY, *(parsed(name).alias(name) for name in SPECS), F.col(ALL_PARSED).alias("valid"))
 
 
 def spec_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

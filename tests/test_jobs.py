@@ -61,8 +61,9 @@ def test_a_rerun_of_the_feature_job_replaces_its_output(spark, tmp_path):
 
 
 def test_further_columns_pass_through_to_the_clean_table(spark):
-    raw = offers(spark, {}, {"ram": "?"}).selectExpr("*", "'x' AS `shop.name`")
-    assert rows(clean_table(valid_offers(raw)).select("laptop_id", "`shop.name`")) == [(1, "x")]
+    raw = offers(spark, {}, {"ram": "?"}).selectExpr("*", "'x' AS `shop.name`", "false AS valid")
+    clean = clean_table(valid_offers(raw))
+    assert rows(clean.select("laptop_id", "`shop.name`", "valid")) == [(1, "x", False)]
 
 
 def test_strict_validation_fails_and_says_why(spark, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 
 from pricewright.equivalent_sql import sql_for
 from pricewright.operators import sketches
-from pricewright.plans import profile
+from pricewright.plans import errors, profile
 from pricewright.plans.offers import NUMBERS
 from tests.helpers import run_sql
 
@@ -56,3 +56,13 @@ def test_percentiles_lie_near_their_positions(spark, tables, request):
         assert value == {0: values[0], 100: values[-1]}.get(pct, value)
         assert value >= previous.get(feature, value)
         previous[feature] = value
+
+
+@on_odd_and_empty_tables
+def test_residual_curves_are_within_a_percent_of_their_peak(spark, tables, request):
+    data_dir, group = request.getfixturevalue(tables), errors.RUN_AND_SPLIT
+    exact = run_sql(data_dir, sql_for("residual_density")).df().sort_values([*group, "i"])
+    curves = errors.approx_residual_density(spark, data_dir).orderBy(*group, "i").toPandas()
+    np.testing.assert_allclose(curves.x, exact.x, rtol=1e-9, atol=1e-9)
+    allowed = 0.01 * exact.groupby(group).density.transform("max")
+    assert ((exact.density - curves.density.to_numpy()).abs() <= allowed).all()
