@@ -1,6 +1,6 @@
 """Intermediate data, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Data in that folder outlives any executor, so a lost machine never costs more than its tasks.
+Data in that folder outlives any executor, so a lost machine does not take it along.
 """
 
 import atexit
