@@ -1,5 +1,7 @@
 """File operations through Hadoop's FileSystem, so that they work on any storage Spark reads."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 STATUS_FILE = "_STATUS"
@@ -37,6 +39,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that readers see whole or not at all. An existing file is an error."""
+    file_system, location = _locate(spark, path)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
