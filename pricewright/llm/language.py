@@ -19,7 +19,7 @@ from pricewright.session import ship_package
 from pricewright.sources.tables import small_table
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.01
+MIN_MARGIN = 0.02
 
 _PASSAGE_CHARACTERS = 256
 # Spark keeps each task's best rows before a shuffle only for ranks up to this one.
@@ -28,61 +28,55 @@ _DOCUMENTS_PER_LANGUAGE = 1000
 _BLOCK_BYTES = 4096
 # Zstandard stores input that it cannot shrink unchanged, whatever the dictionary. This always shrinks.
 _FILLER = bytes(32)
-_FAST_LEVEL, _THOROUGH_LEVEL = 3, 19
-# A lead of fewer bytes at the fast level, whose parsing is greedy, is measured again.
-_CLEAR_LEAD_BYTES = 16
+# A negative level leaves unmatched bytes uncoded, so every match in a dictionary is a clear gain.
+_LEVEL, _SHORTEST_MATCH, _HASH_BITS = -1, 5, 17
 _NOT_LANGUAGE = bytes(code for code in range(128) if not chr(code).isalpha() and not chr(code).isspace())
 _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
-def _normalised(texts: pa.Array) -> Iterator[bytes]:
-    """Texts in lower case, without ASCII digits and punctuation, and with single spaces."""
-    for piece in pieces(texts):
-        for text in texts[piece].fill_null("").cast(pa.large_binary()).to_pylist():
-            letters = text.translate(None, _NOT_LANGUAGE).decode(errors="ignore")
-            yield " ".join(letters.lower().split()).encode()
+def _words(text: bytes) -> list[str]:
+    """A text's words in lower case, without ASCII digits and punctuation."""
+    return text.translate(None, _NOT_LANGUAGE).decode(errors="ignore").lower().split()
 
 
-class _Compressors:
-    """One compressor per dictionary, and a last one without, all at one level."""
+def _blocks(text: bytes) -> list[bytes]:
+    """All of a text's words, each where it first occurs: repeats shrink alike in every language."""
+    content = f" {' '.join(dict.fromkeys(_words(text)))} ".encode()
+    return [content[start : start + _BLOCK_BYTES] + _FILLER for start in range(0, len(content), _BLOCK_BYTES)]
 
-    def __init__(self, dictionaries: Mapping[str, bytes], level: int):
-        largest = max(map(len, dictionaries.values()), default=0)
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            level, source_size=_BLOCK_BYTES, dict_size=largest, min_match=4
-        )
-        self._each = []
-        for content in dictionaries.values():
-            raw = zstandard.ZstdCompressionDict(content + _FILLER, zstandard.DICT_TYPE_RAWCONTENT)
-            raw.precompute_compress(compression_params=settings)
-            self._each.append(zstandard.ZstdCompressor(dict_data=raw, compression_params=settings))
-        self._each.append(zstandard.ZstdCompressor(compression_params=settings))
 
-    def sizes(self, text: bytes) -> list[int]:
-        blocks = [text[start : start + _BLOCK_BYTES] + _FILLER for start in range(0, len(text), _BLOCK_BYTES)]
-        return [sum(len(compressor.compress(block)) for block in blocks) for compressor in self._each]
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL,
+        source_size=_BLOCK_BYTES,
+        dict_size=len(dictionary),
+        min_match=_SHORTEST_MATCH,
+        hash_log=_HASH_BITS,
+    )
+    raw = zstandard.ZstdCompressionDict(dictionary.rjust(len(_FILLER)), zstandard.DICT_TYPE_RAWCONTENT)
+    raw.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
 def _verdicts(dictionaries: Mapping[str, bytes], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     languages = list(dictionaries)
-    fast, thorough = _Compressors(dictionaries, _FAST_LEVEL), _Compressors(dictionaries, _THOROUGH_LEVEL)
-
-    def verdict(text: bytes) -> tuple[str, float]:
-        for compressors in (fast, thorough):
-            sizes = compressors.sizes(b" " + text + b" ")
-            best = min(range(len(languages)), key=sizes.__getitem__)
-            smallest, rival = sizes.pop(best), min(sizes)
-            if rival - smallest >= _CLEAR_LEAD_BYTES:
-                break
+    compressors = [_compressor(content) for content in (*dictionaries.values(), b"")]
+
+    def verdict(sizes: list[int]) -> tuple[str, float]:
+        best = sizes.index(min(sizes[:-1]))
+        smallest, rival = sizes.pop(best), min(sizes)
         return languages[best], max(0.0, 1 - smallest / rival)
 
-    for texts in batches:
+    def judge(texts: pa.Array) -> Iterator[tuple[str, float]]:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
-        found = [
-            verdict(text) if lettered and languages else (UNDETERMINED, 0.0)
-            for text, lettered in zip(_normalised(texts), has_letter)
-        ]
-        yield pa.array(found, _VERDICT)
+        cut = [_blocks(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+        # One dictionary at a time, which keeps its tables in the processor's cache.
+        sizes = [[sum(map(len, map(each.compress, blocks))) for blocks in cut] for each in compressors]
+        for lettered, *own in zip(has_letter, *sizes):
+            yield verdict(own) if lettered and languages else (UNDETERMINED, 0.0)
+
+    for batch in batches:
+        yield pa.array([found for piece in pieces(batch) for found in judge(batch[piece])], _VERDICT)
 
 
 @dataclass(frozen=True)
@@ -161,6 +155,5 @@ def fit_language_model(
     passages = sample.select("lang", F.explode(cut).alias("text")).withColumn("draw", F.xxhash64("text"))
     chosen = first_drawn(passages, max(1, dictionary_characters // _PASSAGE_CHARACTERS))
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    samples = chosen.groupBy("lang").agg(F.array_join(in_order, " ").alias("text")).toArrow()
-    contents = _normalised(samples["text"].combine_chunks())
-    return LanguageModel(dict(zip(samples["lang"].to_pylist(), contents)))
+    samples = chosen.groupBy("lang").agg(F.array_join(in_order, " ").cast("binary")).collect()
+    return LanguageModel({lang: " ".join(_words(bytes(sample))).encode() for lang, sample in samples})
