@@ -10,7 +10,7 @@ import numpy as np
 import regex
 import xxhash
 
-from pricewright.llm.words import CodeStream
+from pricewright.llm.words import UNSPACED_SCRIPTS, CodeStream
 
 WORD, NUMBER, NAME, UNIT = range(4)
 TYPE_BITS = 3
@@ -43,10 +43,9 @@ SENTENCE_OPENERS = frozenset([
 # Pronouns change along with a name, so all of them count as one word.
 PRONOUNS = frozenset(["he", "she", "him", "her", "his", "hers", "himself", "herself"])
 
-_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}"
 _TOKEN = regex.compile(
     rf"(?V1)(?P<number>\d+(?:[.,/:]\d+)*)|(?P<sign>[\p{{Sc}}%°](?=\d)|(?<=\d)[\p{{Sc}}%°])"
-    rf"|[{_UNSPACED}]|[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+"
+    rf"|[{UNSPACED_SCRIPTS}]|[[\p{{L}}\p{{M}}]--[{UNSPACED_SCRIPTS}]]+"
 )
 _SPELLING_BITS = 2**64 - 1 - TYPE_BITS
 

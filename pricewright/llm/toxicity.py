@@ -3,10 +3,10 @@
 Besides a weight per term, the machine learns a weight for every pair of terms, so it can tell that
 an insult next to a group's name is toxic where either alone is not.
 
-A text is the set of its hashed words. Words whose counts in the labelled texts tie them to a label
-are salient and count in full, however long the text; all others share a unit of length. Training
-uses every labelled text, by iterative parameter mixing (McDonald, Hall and Mann 2010): tasks run
-stochastic gradient descent on shards of bounded size, and Spark averages their changes.
+A text is the set of its hashed words and word stems. Terms whose counts in the labelled texts tie
+them to a label are salient and count in full, however long the text; all others share a small fixed
+weight. Training uses every labelled text, by iterative parameter mixing (McDonald, Hall and Mann
+2010): tasks run gradient descent on shards of bounded size, and Spark averages their changes.
 """
 
 from collections.abc import Iterator
@@ -21,15 +21,21 @@ from pyspark.sql import functions as F
 
 from pricewright.llm import factorization
 from pricewright.llm.frames import Carried, pick
-from pricewright.llm.words import CachedCoder, code_stream, pieces, sorted_distinct
+from pricewright.llm.words import UNSPACED_SCRIPTS, CachedCoder, code_stream, pieces, sorted_distinct
 from pricewright.operators.arrays import as_matrix, as_vectors
 from pricewright.session import ship_package
 from pricewright.sources.workspace import Workspace
 
 # Runs of letters; scripts that are written without spaces go character by character.
-_WORD = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}]|(?V1)[[\p{L}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+")
-# A term starts to be salient at the first G statistic (p = 0.001), and is fully so at the second.
-_SALIENT_FROM, _SALIENT_AT = 10.8, 30.0
+_WORD = regex.compile(rf"(?V1)[{UNSPACED_SCRIPTS}]|[[\p{{L}}\p{{M}}]--[{UNSPACED_SCRIPTS}]]+")
+# A word's beginnings stand in for its stem, which lets its forms share evidence in any language.
+_STEM_LETTERS = (4, 6)
+# Salience rises between these G statistics (p from 1e-3 to 1e-5), and up to this log odds ratio.
+_SALIENT_FROM, _SALIENT_AT, _STRONG_ODDS = 10.8, 20.0, 4.0
+# The length of the vector that a text's other terms form together.
+_BACKGROUND = 0.25
+# Up to so many labels, of 16 bytes each, are broadcast; with more, the texts are shuffled.
+_BROADCAST_LABELS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -43,8 +49,8 @@ class Training:
     hash_bits: int = 20
     n_factors: int = 4
     passes: int = 3
-    least_steps: int = 6000
-    rate: float = 0.1
+    least_steps: int = 4000
+    rate: float = 0.2
     penalty: float = 0.002
     shard_terms: int = 2**21
     seed: int = 0
@@ -57,11 +63,13 @@ def _term_sets(texts: pa.Array, coder: CachedCoder, n_terms: int) -> Iterator[np
 
 
 def _word_codes(chunk: bytes) -> bytes:
-    return b"".join(map(xxhash.xxh3_64_digest, map(str.encode, _WORD.findall(chunk.decode(errors="replace").casefold()))))
+    words = _WORD.findall(chunk.decode(errors="replace").casefold())
+    terms = {word[:length] for word in words for length in (*_STEM_LETTERS, None)}
+    return b"".join([xxhash.xxh3_64_digest(term.encode()) for term in terms])
 
 
 def _values(salience: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    return np.maximum(salience.take(terms), max(len(terms), 1) ** -0.5)
+    return np.maximum(salience.take(terms), _BACKGROUND / max(len(terms), 1) ** 0.5)
 
 
 @dataclass(frozen=True)
@@ -115,14 +123,15 @@ def fit_toxicity_model(
         for batch in batches:
             for piece in pieces(batch["text"]):
                 sets = pa.array(list(_term_sets(batch["text"][piece], coder, n_terms)), pa.list_(pa.int32()))
-                yield pa.record_batch([batch["id"][piece], sets], ["id", "terms"])
+                yield batch[piece].drop_columns("text").append_column("terms", sets)
 
-    key = F.col("id").cast("string")
+    key = F.when(F.col("id").isNotNull(), F.xxhash64(F.col("id").cast("string"))).alias("id")
     texts = pick(docs, id=id_col, text=text_col).select(key, F.col("text").cast("string"))
     marks = pick(labels, id=id_col, label=label_col).select(key, F.col("label").try_cast("double"))
-    marks = marks.where(F.col("label").isin(0, 1)).distinct()
     with Workspace(docs.sparkSession, "toxicity") as work:
-        examples = work.store(texts.mapInArrow(hash_terms, "id string, terms array<int>").join(marks, "id"))
+        marks = work.store(marks.where(F.col("label").isin(0, 1)).distinct())
+        labelled = texts.join(F.broadcast(marks) if marks.count() <= _BROADCAST_LABELS else marks, "id")
+        examples = work.store(labelled.mapInArrow(hash_terms, "id long, label double, terms array<int>"))
         n, n_toxic, size = examples.agg(F.count("*"), F.sum("label"), F.sum(F.size("terms") + 1)).first()
         if not n:
             return ToxicityModel(np.zeros(n_terms, np.float32), np.zeros((n_terms, 1), np.float32))
@@ -130,22 +139,27 @@ def fit_toxicity_model(
         model = ToxicityModel(_salience(examples, n, n_toxic, n_terms), table)
         shards = examples.withColumn("shard", F.pmod(F.xxhash64("id"), size // training.shard_terms + 1))
         for number in range(training.passes):
-            changes = _mean_changes(shards, n, model, training, number).toArrow()
+            changes = work.store(_mean_changes(shards, n, model, training, number)).toArrow()
             table[changes["term"].to_numpy()] += as_matrix(changes["change"].combine_chunks())
     return model
 
 
 def _salience(examples: DataFrame, n: int, n_toxic: float, n_terms: int) -> np.ndarray:
-    """From the G-test of each term's presence against the label, over all examples."""
+    """How surely, by the G-test, and how strongly each term's presence goes with a label."""
 
     def entropy(toxic: Column, total: Column) -> Column:
         parts = [F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (toxic, total - toxic)]
         return -parts[0] - parts[1]
 
+    def log_odds(toxic: Column, total: Column) -> Column:
+        return F.log((toxic + 0.5) / (total - toxic + 0.5))
+
     toxic, total = F.sum("label"), F.count("*")
     unexplained = entropy(toxic, total) + entropy(n_toxic - toxic, n - total)
     statistic = 2 * (entropy(F.lit(n_toxic), F.lit(n)) - unexplained)
-    share = F.least((statistic - _SALIENT_FROM) / (_SALIENT_AT - _SALIENT_FROM), F.lit(1.0))
+    sure = F.least((statistic - _SALIENT_FROM) / (_SALIENT_AT - _SALIENT_FROM), F.lit(1.0))
+    odds_ratio = log_odds(toxic, total) - log_odds(n_toxic - toxic, n - total)
+    share = sure * F.least(F.abs(odds_ratio) / _STRONG_ODDS, F.lit(1.0))
     terms = examples.select(F.explode("terms").alias("term"), "label").groupBy("term")
     salient = terms.agg(share.alias("share")).where(F.col("share") > 0).toArrow()
     salience = np.zeros(n_terms, np.float32)

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in pieces of about this size, which bounds a task's temporary arrays.
 PIECE_BYTES = 2 * 2**20
+UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_WORDS, _CACHED_WORD_BYTES = 2**18, 32
 
