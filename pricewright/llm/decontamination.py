@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import Carried, pick
-from pricewright.llm.skew import with_lookup
+from pricewright.llm.skew import split_by_keys, with_lookup
 from pricewright.llm.templates import NAME, TYPE_BITS, Reading, readings, token_codes
 from pricewright.llm.words import CachedCoder, code_stream, pieces, window_hashes
 from pricewright.operators.arrays import as_vectors
@@ -102,10 +102,9 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, id_col: str = "doc_i
 
 
 def _joined_by_id(docs: Carried, id_col: str, found: DataFrame, how: str) -> DataFrame:
-    """Rows without an id go around the join, where they would all meet in one task."""
-    rows = docs.table.withColumn("doc_id", docs[id_col].cast("long"))
-    joined = rows.where(F.col("doc_id").isNotNull()).join(found, "doc_id", how)
-    return joined.unionByName(rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    """Nearly all clean rows, and those without an id, go around the join."""
+    possible, clean = split_by_keys(docs.table.withColumn("doc_id", docs[id_col].cast("long")), found, "doc_id")
+    return possible.join(found, "doc_id", how).unionByName(clean, allowMissingColumns=True)
 
 
 def _texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:

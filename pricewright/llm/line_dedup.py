@@ -2,14 +2,14 @@
 
 Every run of three consecutive lines is hashed to 128 bits. Of the equal windows in the whole
 corpus the first stays, by document id and then by line; the lines of all later ones go. Only hashes
-and positions are grouped, and the texts are shuffled once, to meet their lists of removals.
+and positions are grouped, and only texts that may lose lines are shuffled, to meet their removals.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import Carried
-from pricewright.llm.skew import with_group_totals
+from pricewright.llm.skew import split_by_keys, with_group_totals
 from pricewright.sources.workspace import Workspace
 
 _PADDING = " \t\r\x0b\x0c"
@@ -77,7 +77,8 @@ def remove_repeated_lines(
 
     spans = F.coalesce("spans", F.array().cast(removals.schema["spans"].dataType))
     covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["first_line"], span["last_line"])))
-    joined = texts.drop("text").join(removals, "document", "left")
+    possible, intact = split_by_keys(texts.drop("text"), removals, "document")
+    joined = possible.join(removals, "document", "left").unionByName(intact, allowMissingColumns=True)
     cut = joined.withColumns({"lines": F.split(carried[text_col], "\n"), "covered": covered})
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     shortened = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
