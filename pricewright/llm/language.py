@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 
 _PASSAGE_CHARACTERS = 256
-# Spark keeps each task's best rows before a shuffle only for ranks up to this one.
 _DOCUMENTS_PER_LANGUAGE = 1000
 # A long text is compressed in blocks; otherwise it would soon be its own best dictionary.
 _BLOCK_BYTES = 4096
@@ -132,7 +131,7 @@ def fit_language_model(
     """Build each language's dictionary from the rows that have a language and a letter.
 
     A dictionary is a bounded sample: about ``dictionary_characters`` of short distinct passages,
-    from anywhere in up to 1,000 distinct documents. Both are chosen by hashes of their text, so the
+    from anywhere in some 1,000 distinct documents. Both are chosen by hashes of their text, so the
     model depends neither on the order of the rows nor on copies. More than ``max_languages``
     languages are an error, which bounds the model's size.
     """
@@ -140,20 +139,17 @@ def fit_language_model(
         F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("text").alias("draw")
     )
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-
-    def first_drawn(rows: DataFrame, n: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        return rows.distinct().withColumn("place", place).where(F.col("place") <= n)
-
-    drawn = first_drawn(labelled.select("lang", "draw"), _DOCUMENTS_PER_LANGUAGE)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).take(max_languages + 1)
-    if len(last_draws) > max_languages:
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
         raise ValueError(f"There are more than max_languages={max_languages} languages.")
-    limits = F.broadcast(small_table(docs.sparkSession, last_draws, "lang string, last_draw long"))
-    sample = labelled.join(limits, "lang").where(F.col("draw") <= F.col("last_draw"))
+    known = labelled.join(F.broadcast(small_table(docs.sparkSession, sizes, "lang string, n long")), "lang")
+    sample = known.where(F.pmod("draw", "n") < _DOCUMENTS_PER_LANGUAGE)
+
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
-    passages = sample.select("lang", F.explode(cut).alias("text")).withColumn("draw", F.xxhash64("text"))
-    chosen = first_drawn(passages, max(1, dictionary_characters // _PASSAGE_CHARACTERS))
+    passages = sample.select("lang", F.explode(cut).alias("text")).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    n_passages = max(1, dictionary_characters // _PASSAGE_CHARACTERS)
+    chosen = passages.withColumn("place", place).where(F.col("place") <= n_passages)
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     samples = chosen.groupBy("lang").agg(F.array_join(in_order, " ").cast("binary")).collect()
     return LanguageModel({lang: " ".join(_words(bytes(sample))).encode() for lang, sample in samples})
