@@ -26,8 +26,9 @@ from pricewright.llm.chosen_path import candidate_groups
 from pricewright.llm.components import connected_components
 from pricewright.llm.frames import Carried, pick
 from pricewright.llm.shingles import shingle_sets, signature, similar_pairs
-from pricewright.llm.skew import with_group_totals, with_lookup
+from pricewright.llm.skew import split_by_keys, with_group_totals, with_lookup
 from pricewright.session import ship_package
+from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import Workspace
 
 # Counted for each document besides its text, which bounds the documents and pairs of a tile.
@@ -97,11 +98,14 @@ def drop_near_duplicates(
     """The rows that ``find_near_duplicates`` keeps; of several with one id, only one."""
     found = find_near_duplicates(docs, similarity, id_col=id_col, text_col=text_col)
     carried = Carried(docs)
+    per_id = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = materialized(per_id.where(~F.col("kept") | (F.col("n_rows") > 1)))
     rows = carried.table.withColumn("doc_id", carried[id_col].cast("long"))
+    possible, unaffected = split_by_keys(rows, affected, "doc_id")
     among_twins = F.row_number().over(Window.partitionBy("doc_id").orderBy(carried.content_hash()))
-    kept = rows.join(found.where("kept"), "doc_id", "left_semi").withColumn("twin", among_twins)
-    without_id = rows.where(F.col("doc_id").isNull())
-    return carried.restore(kept.where(F.col("twin") == 1)).union(carried.restore(without_id))
+    single = possible.withColumn("twin", among_twins).where(F.col("twin") == 1)
+    kept = single.join(affected.where(~F.col("kept")), "doc_id", "left_anti")
+    return carried.restore(unaffected).union(carried.restore(kept))
 
 
 def _equal_sets(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -135,7 +139,9 @@ def _linked_components(
 ) -> DataFrame:
     """The components, as stars, of the confirmed links within the groups."""
     load = F.octet_length("text").cast("long") + _BYTES_PER_DOCUMENT
-    texts = work.store(all_texts.join(groups, "doc", "left_semi").distinct().withColumn("load", load))
+    possible, _ = split_by_keys(all_texts, groups, "doc")
+    needed = possible.repartition("doc").join(groups, "doc", "left_semi").distinct()
+    texts = work.store(needed.withColumn("load", load))
     weighed = groups.join(texts.select("doc", "load"), "doc")
     members = work.store(with_group_totals(weighed, "leader", "doc", {"group_load": (F.sum, F.col("load"))}))
 
