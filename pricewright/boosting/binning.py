@@ -1,10 +1,16 @@
-"""Choosing candidate thresholds, and aggregating rows that no threshold can tell apart."""
+"""Choosing candidate thresholds, and aggregating rows that no threshold can tell apart.
 
+Models can be fitted on several subsets of the rows at once, each of which holds one fold out, or
+none. A subset's thresholds and cells come from its own rows only.
+"""
+
+import heapq
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import is_finite
@@ -15,56 +21,100 @@ from pricewright.session import ship_package
 DEFAULT_MAX_BINS = 64
 # A bin number, that of the bin for missing values included, must fit one byte.
 BIN_LIMIT = 255
+# Bin edges are chosen among this many times as many quantiles of the rows, and of the values.
+_CANDIDATES_PER_BIN = 4
+
+HeldOut = Sequence[int | None]
 
 
-def find_thresholds(rows: DataFrame, n_features: int, max_bins: int) -> list[np.ndarray]:
-    """Each feature's distinct values if there are at most ``max_bins``, else exact quantiles.
+def find_thresholds(
+    rows: DataFrame, n_features: int, max_bins: int, held_out: HeldOut = (None,)
+) -> list[list[np.ndarray]]:
+    """For each subset and feature, the edges of ``max_bins`` bins, or of one bin per value if fewer.
 
-    Exact quantiles, unlike a sketch's, do not depend on partitioning, so a refit gives the same
-    trees. The largest value is a threshold only if it separates present from missing values.
+    A value that fills a bin gets one of its own, and the other values share all remaining bins.
+    Missing values get a further bin. The edges come from exact counts and not from a sketch, so
+    they do not depend on partitioning, and a refit gives the same trees.
     """
     if not 2 <= max_bins <= BIN_LIMIT:
         raise ValueError(f"max_bins must lie between 2 and {BIN_LIMIT}.")
-    values = rows.select(F.posexplode("features").alias("feature", "value"))
-    counts = with_running_totals(
-        values.groupBy("feature", "value").count(),
-        {"rows": F.col("count"), "values": F.lit(1)},
+    folds = ["fold_no"] if any(fold is not None for fold in held_out) else []
+    values = rows.select(*folds, F.posexplode("features").alias("feature", "value"))
+    counts = values.groupBy(*folds, "feature", "value").count().withColumn("subset", _subsets(held_out))
+    if folds:
+        counts = counts.groupBy("subset", "feature", "value").agg(F.sum("count").alias("count"))
+    totals = with_running_totals(
+        counts,
+        {"rows": F.col("count"), "values": is_finite(F.col("value")).eqNullSafe(True).cast("int")},
         order_by=[F.asc_nulls_last("value")],
-        by=["feature"],
-    )
-    bin_after, bin_before = (
-        F.floor(n * max_bins / F.col("rows_in_group"))
-        for n in (F.col("rows_so_far"), F.col("rows_so_far") - F.col("count"))
+        by=["subset", "feature"],
     )
-    closes_bin = (F.col("values_in_group") <= max_bins) | (bin_after > bin_before)
-    separates = is_finite(F.col("value")) & (F.col("values_so_far") < F.col("values_in_group"))
-    thresholds = [[] for _ in range(n_features)]
-    for feature, value in counts.where(closes_bin & separates).select("feature", "value").collect():
-        thresholds[feature].append(value)
-    return [np.sort(values) for values in thresholds]
+
+    def reaches_a_quantile(name: str, own: Column) -> Column:
+        steps, so_far = _CANDIDATES_PER_BIN * max_bins, F.col(f"{name}_so_far")
+        before, after = (F.floor(n * steps / F.col(f"{name}_in_group")) for n in (so_far - own, so_far))
+        return after > before
+
+    wanted = reaches_a_quantile("rows", F.col("count")) | reaches_a_quantile("values", F.lit(1))
+    candidates = defaultdict(list)
+    for row in totals.where(F.when(is_finite(F.col("value")), wanted)).collect():
+        candidates[row.subset, row.feature].append(row)
+    return [
+        [_bin_edges(candidates[subset, feature], max_bins) for feature in range(n_features)]
+        for subset in range(len(held_out))
+    ]
+
+
+def _subsets(held_out: HeldOut) -> Column:
+    """Repeats a row for each subset that it is in, giving that subset's number."""
+    members = [F.lit(True) if fold is None else F.col("fold_no") != fold for fold in held_out]
+    return F.explode(F.array_compact(F.array(*(F.when(own, n) for n, own in enumerate(members)))))
+
+
+def _bin_edges(candidates: Sequence[Row], max_bins: int) -> np.ndarray:
+    """Starting from one bin, halve the fullest bin that can be cut until the bins are used up."""
+    if not candidates:
+        return np.empty(0)
+    edge_after = {row.rows_so_far - row["count"]: np.nextafter(row.value, -np.inf) for row in candidates}
+    edge_after |= {0: -np.inf} | {row.rows_so_far: row.value for row in candidates}
+    n_below = np.array(sorted(edge_after))
+    last = len(n_below) - 1
+
+    cuts, fullest_first = [], [(0, 0, last)]
+    while fullest_first and len(cuts) < max_bins - 1:
+        _, low, high = heapq.heappop(fullest_first)
+        if high - low > 1:
+            cut = low + 1 + np.abs(2 * n_below[low + 1 : high] - n_below[low] - n_below[high]).argmin()
+            cuts.append(cut)
+            for start, end in ((low, cut), (cut, high)):
+                heapq.heappush(fullest_first, (n_below[start] - n_below[end], start, end))
+    if n_below[last] < candidates[0].rows_in_group:
+        cuts.append(last)
+    return np.array([edge_after[n] for n in n_below[sorted(cuts)]])
 
 
 def aggregate_cells(
-    rows: DataFrame, thresholds: Sequence[np.ndarray], subsets: Sequence[Column], keep_labels_apart: bool
+    rows: DataFrame, thresholds: Sequence[Sequence[np.ndarray]], held_out: HeldOut, keep_labels_apart: bool
 ) -> DataFrame:
-    """Per combination of ``bins``, arrays of the ``rows`` and ``label_sums`` of each subset.
+    """The number of ``rows`` and their ``label_sum``, per ``subset`` and combination of ``bins``.
 
-    Row sampling needs ``keep_labels_apart``: the rows of a cell are then interchangeable.
+    Row sampling needs ``keep_labels_apart``: the rows of a cell are then interchangeable, and the
+    cell has a ``key`` that follows from its content.
     """
     ship_package(rows.sparkSession)
+    n_features = len(thresholds[0])
 
     @F.arrow_udf("binary")
-    def bins_of(features: pa.Array) -> pa.Array:
+    def bins_in_all_subsets(features: pa.Array) -> pa.Array:
         x = as_matrix(features)
-        bins = np.empty(x.shape, np.uint8)
-        for feature, edges in enumerate(thresholds):
-            bins[:, feature] = np.searchsorted(edges, x[:, feature])
-        packed = pa.Array.from_buffers(pa.binary(x.shape[1]), len(x), [None, pa.py_buffer(bins)])
-        return packed.cast(pa.binary())
-
-    key = ["bins", "label"] if keep_labels_apart else ["bins"]
-    label_sums = [F.sum(F.when(member, F.col("label")).otherwise(0.0)) for member in subsets]
-    cells = rows.withColumn("bins", bins_of("features")).groupBy(*key)
-    return cells.agg(
-        F.array(*map(F.count_if, subsets)).alias("rows"), F.array(*label_sums).alias("label_sums")
-    )
+        bins = np.empty((len(x), len(thresholds), n_features), np.uint8)
+        for subset, feature in np.ndindex(bins.shape[1:]):
+            bins[:, subset, feature] = np.searchsorted(thresholds[subset][feature], x[:, feature])
+        row_type = pa.binary(len(thresholds) * n_features)
+        return pa.Array.from_buffers(row_type, len(x), [None, pa.py_buffer(bins)]).cast(pa.binary())
+
+    binned = rows.withColumn("bins", bins_in_all_subsets("features")).withColumn("subset", _subsets(held_out))
+    bins = F.substring("bins", F.col("subset") * n_features + 1, n_features)
+    key = [F.xxhash64(bins, "label").alias("key")] if keep_labels_apart else []
+    cells = binned.groupBy("subset", bins.alias("bins"), *key)
+    return cells.agg(F.count("*").alias("rows"), F.sum("label").alias("label_sum"))

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from pricewright.boosting.splits import Cells, Layout, SplitRule
@@ -14,40 +16,51 @@ from pricewright.boosting.trees import ROOT, Tree
 
 # A node is known by the number of its fit and its own number.
 NodeKey = tuple[int, int]
+# The rows of a larger cell are drawn in one go, and not one by one.
+_ROWS_DRAWN_SINGLY = 32
 
 
 @dataclass(frozen=True)
 class Block:
-    """The cells of one partition.
+    """The cells of one partition for each fit, with their ``keys`` if rows are sampled.
 
-    Each cell has its number of ``rows`` in every subset that a fit learns from, and for every fit
-    the ``residuals``, label less prediction, summed over those rows.
+    Fits that learn from the same rows share all arrays but the residuals.
     """
 
-    number: int
-    bins: np.ndarray
-    columns: np.ndarray
-    rows: np.ndarray
-    residuals: Mapping[int, np.ndarray]
-    subset_of: Sequence[int]
-
-    def cells_of(self, fit: int) -> Cells:
-        return Cells(self.bins, self.columns, self.rows[self.subset_of[fit]], self.residuals[fit])
+    cells: Mapping[int, Cells]
+    keys: Mapping[int, np.ndarray | None]
 
 
 @dataclass(frozen=True)
 class RowSample:
-    """The share of the rows that one tree learns from. The draw repeats if a task runs again."""
+    """The share of the rows that one tree learns from.
+
+    A row's fate is a hash of the seed, its cell's key and its number in the cell. So a draw repeats
+    if a task runs again, and however the cells are divided into blocks.
+    """
 
     share: float
     seed: tuple[int, ...]
 
-    def draw(self, cells: Cells, block_number: int) -> Cells:
+    def draw(self, cells: Cells, keys: np.ndarray | None) -> Cells:
         if self.share == 1:
             return cells
-        random = np.random.default_rng([*self.seed, block_number])
-        rows = random.binomial(cells.rows.astype(np.int64), self.share).astype(np.float64)
-        return cells._replace(rows=rows, residual=cells.residual * rows / cells.rows.clip(1))
+        states = _mixed(keys ^ np.random.SeedSequence(self.seed).generate_state(1, np.uint64))
+        sizes = np.where(cells.rows <= _ROWS_DRAWN_SINGLY, cells.rows, 0).astype(np.intp)
+        cell = np.repeat(np.arange(len(sizes)), sizes)
+        number = np.arange(len(cell)) - (np.cumsum(sizes) - sizes)[cell]
+        drawn = _mixed(states[cell] + number.astype(np.uint64)) < int(self.share * 2**64)
+        rows = np.bincount(cell[drawn], minlength=len(sizes)).astype(np.float64)
+        for large in np.flatnonzero(cells.rows > _ROWS_DRAWN_SINGLY):
+            rows[large] = np.random.default_rng(states[large]).binomial(int(cells.rows[large]), self.share)
+        return cells._replace(rows=rows, residual=cells.residual * rows / cells.rows)
+
+
+def _mixed(states: np.ndarray) -> np.ndarray:
+    """The output function of SplitMix64 (Steele, Lea and Flood 2014)."""
+    states = (states ^ states >> 30) * 0xBF58476D1CE4E5B9
+    states = (states ^ states >> 27) * 0x94D049BB133111EB
+    return states ^ states >> 31
 
 
 @dataclass(frozen=True)
@@ -61,7 +74,7 @@ class Request:
 
     def cells_in(self, block: Block) -> tuple[Cells, np.ndarray]:
         """The block's sampled cells at those leaves, and for each its index into ``numbers``."""
-        cells = self.sample.draw(block.cells_of(self.fit), block.number)
+        cells = self.sample.draw(block.cells[self.fit], block.keys[self.fit])
         if self.numbers == [ROOT]:
             return cells, np.zeros(len(cells.rows), np.intp)
         slot = self.tree.place_among(cells.bins, self.numbers)
@@ -69,28 +82,45 @@ class Request:
         return cells.take(index), slot[index]
 
 
+def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of cells as a single value, so that it reaches an RDD without being taken apart."""
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as stream:
+            stream.write(batch)
+        yield pa.record_batch({"cells": [sink.getvalue().to_pybytes()]})
+
+
 def pack(
-    layout: Layout, subset_of: Sequence[int], means: Sequence[float], number: int, cells: Iterable
+    layout: Layout, subset_of: Sequence[int], means: Sequence[float], serialized: Iterable[tuple[bytes]]
 ) -> Iterator[Block]:
-    """Turn a partition of ``bins``, ``rows`` and ``label_sums`` into a block.
+    """Turn a partition of ``serialize``'s values into a block.
 
     Every fit starts from the mean label of its subset.
     """
-    if fields := list(zip(*cells)):
-        bins = np.frombuffer(b"".join(fields[0]), np.uint8).reshape(-1, layout.n_features)
-        rows, label_sums = (np.array(field, np.float64).T.copy() for field in fields[1:])
-        residuals = {fit: label_sums[s] - rows[s] * means[s] for fit, s in enumerate(subset_of)}
-        yield Block(number, bins, layout.columns_of(bins), rows, residuals, subset_of)
+    if tables := [pa.ipc.open_stream(content).read_all() for (content,) in serialized]:
+        table = pa.concat_tables(tables)
+        subsets = [_unpacked(table.filter(pc.field("subset") == s), layout, mean) for s, mean in enumerate(means)]
+        cells, keys = zip(*(subsets[subset] for subset in subset_of))
+        yield Block(dict(enumerate(cells)), dict(enumerate(keys)))
+
+
+def _unpacked(table: pa.Table, layout: Layout, mean: float) -> tuple[Cells, np.ndarray | None]:
+    content = table["bins"].cast(pa.binary(layout.n_features)).combine_chunks().buffers()[1]
+    bins = np.frombuffer(content or b"", np.uint8, len(table) * layout.n_features).reshape(-1, layout.n_features)
+    rows = table["rows"].to_numpy().astype(np.float64)
+    keys = table["key"].to_numpy().astype(np.uint64) if "key" in table.column_names else None
+    return Cells(bins, layout.columns_of(bins), rows, table["label_sum"].to_numpy() - rows * mean), keys
 
 
 def subtract_trees(trees: Broadcast, block: Block) -> Block:
     """The block after one more round, given that round's tree of each fit."""
     _prepare_worker()
-    residuals = {
-        fit: block.residuals[fit] - block.cells_of(fit).rows * tree.predict(block.bins)
-        for fit, tree in trees.value.items()
-    }
-    return replace(block, residuals=residuals)
+
+    def after(cells: Cells, tree: Tree) -> Cells:
+        return cells._replace(residual=cells.residual - cells.rows * tree.predict(cells.bins))
+
+    return replace(block, cells={fit: after(block.cells[fit], tree) for fit, tree in trees.value.items()})
 
 
 def sum_histograms(

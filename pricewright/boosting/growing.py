@@ -99,24 +99,26 @@ class Grower:
         means: Sequence[float],
         limits: Limits,
     ):
-        """``subset_of`` tells which subset of the cells' rows each fit learns from."""
+        """``subset_of`` tells which ``subset`` of the cells each fit learns from."""
         self._context = cells.sparkSession.sparkContext
         self._layout, self._limits = layout, limits
         self._cores = self._context.defaultParallelism
-        self._cells_per_core = n_cells * len(subset_of) // self._cores
-        cell_bytes = 3 * layout.n_features + 8 * (len(subset_of) + len(means))
+        fits_per_cell = math.ceil(len(subset_of) / len(means))
+        self._cells_per_round = n_cells * fits_per_cell
+        self._cells_per_core = self._cells_per_round // self._cores
+        cell_bytes = 3 * layout.n_features + 8 * (fits_per_cell + 2)
         self._task_cells = max(1, limits.task_bytes // cell_bytes)
         self._max_histograms = max(1, limits.histogram_bytes // (3 * 8 * layout.width))
 
-        worthwhile = max(2, n_cells * len(subset_of) // limits.cells_worth_a_task)
+        worthwhile = max(2, self._cells_per_round // limits.cells_worth_a_task)
         n_blocks = max(min(worthwhile, self._cores), math.ceil(n_cells / self._task_cells))
-        key = cells.drop("rows", "label_sums").columns
+        key = cells.drop("rows", "label_sum").columns
         ordered = cells.repartition(n_blocks, *key).sortWithinPartitions(*key)
-        records = ordered.select("bins", "rows", "label_sums").rdd
+        serialized = ordered.mapInArrow(blocks.serialize, "cells binary").rdd
         self._states: list[RDD] = []
         self._n_rounds = 0
         self._next_roots: dict[int, np.ndarray] = {}
-        self._advance(records.mapPartitionsWithIndex(partial(blocks.pack, layout, subset_of, means)))
+        self._advance(serialized.mapPartitions(partial(blocks.pack, layout, subset_of, means)))
 
     def grow(self, trees: Mapping[int, GrowingTree]) -> dict[int, Tree]:
         """Finish one tree per fit, and take the trees' predictions off the residuals."""

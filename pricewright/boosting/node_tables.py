@@ -46,16 +46,20 @@ class DeliveredModels:
     """
 
     def __init__(
-        self, nodes: DataFrame, features: Sequence[str], nodes_per_page: int = NODES_PER_PAGE
+        self,
+        nodes: DataFrame,
+        features: Sequence[str],
+        nodes_per_page: int = NODES_PER_PAGE,
+        max_trees: int = MAX_TREES,
     ):
         self._nodes, self._features, self._nodes_per_page = nodes, list(features), nodes_per_page
         sizes = nodes.groupBy("model_id", "tree").count()
-        self._tree_sizes = sorted(sizes.limit(MAX_TREES + 1).collect())
-        if len(self._tree_sizes) > MAX_TREES:
-            raise ValueError(f"More than {MAX_TREES} trees; apply the models in smaller sets.")
+        self._tree_sizes = sorted(sizes.limit(max_trees + 1).collect())
+        if len(self._tree_sizes) > max_trees:
+            raise ValueError(f"More than {max_trees} trees; raise max_trees or apply fewer models at once.")
         self._model_ids = sorted({size.model_id for size in self._tree_sizes})
         if any(n_nodes > nodes_per_page for _, _, n_nodes in self._tree_sizes):
-            raise ValueError(f"A single tree has more than {nodes_per_page} nodes.")
+            raise ValueError(f"A single tree has more than {nodes_per_page} nodes; raise nodes_per_page.")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Each row once per model, with ``model_id`` and ``predicted`` in place of ``features``."""
@@ -78,6 +82,11 @@ class DeliveredModels:
         trees = self._nodes.select("model_id", "tree").distinct()
         return trees.join(errors, ["model_id", "tree"], "left").fillna({"n": 0})
 
+    def as_ensemble(self, model_id: int) -> Ensemble:
+        """One of the models, faults included. Its tree 0 stays a tree, since it may be no single leaf."""
+        own = DeliveredModels(self._nodes.where(F.col("model_id") == model_id), self._features)
+        return Ensemble(0.0, [stage.tree for stage in own.stages()])
+
     def stages(self) -> Iterator[Stage]:
         """All trees, by model and then by number."""
         index_of = {model_id: index for index, model_id in enumerate(self._model_ids)}

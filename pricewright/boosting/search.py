@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.boosting import scoring
+from pricewright.boosting.binning import DEFAULT_MAX_BINS
 from pricewright.boosting.settings import SETTINGS_SCHEMA, Settings
 from pricewright.boosting.training import Fit, train
+from pricewright.boosting.trees import Ensemble
 from pricewright.sources.tables import small_table
 
 Grid = Mapping[str, Sequence[float | None]]
@@ -57,35 +59,49 @@ def plan_batches(
 
 
 def cross_validate(
-    rows: DataFrame, n_features: int, candidates: Mapping[int, Settings], n_folds: int, seed: int = 0
+    rows: DataFrame,
+    n_features: int,
+    candidates: Mapping[int, Settings],
+    n_folds: int,
+    seed: int = 0,
+    max_bins: int = DEFAULT_MAX_BINS,
 ) -> DataFrame:
     """Each ``candidate``'s ``score`` on each ``fold_no``: minus the held-out mean squared error.
 
-    The rows have ``label``, ``features`` and ``fold_no``. Candidates that differ only in their
-    number of trees share one fit, which is scored after each of those numbers.
+    ``row_share`` is the mean share of the other folds' rows that a tree drew, and ``max_features``
+    the most features that one tree splits on. The rows have ``label``, ``features`` and
+    ``fold_no``. Candidates that differ only in their number of trees share one fit, which is
+    scored after each of those numbers.
     """
     families = _families(candidates)
     fits = [Fit(settings, fold) for fold in range(n_folds) for settings in families]
-    ensembles = train(rows, n_features, fits, seed=seed)
+    ensembles = dict(zip(fits, train(rows, n_features, fits, max_bins, seed)))
     wanted = small_table(
         rows.sparkSession,
         [
-            (number, model, settings.n_estimators)
-            for model, family in enumerate(families.values())
-            for number, settings in family.items()
+            (number, fold, model, own.n_estimators, *_sampling(ensembles[Fit(fitted, fold)], own.n_estimators))
+            for model, (fitted, family) in enumerate(families.items())
+            for number, own in family.items()
+            for fold in range(n_folds)
         ],
-        "candidate int, model int, stage int",
+        "candidate int, fold_no int, model int, stage int, row_share double, max_features int",
     )
 
     def held_out_errors(fold: int) -> DataFrame:
-        models = [model for fit, model in zip(fits, ensembles) if fit.held_out_fold == fold]
+        models = [ensembles[Fit(settings, fold)] for settings in families]
         held_out = rows.where(F.col("fold_no") == fold).withColumn("part", F.lit(str(fold)))
         return scoring.stage_errors(held_out, scoring.stages_of(models), len(models), ["mse"])
 
     errors = reduce(DataFrame.union, map(held_out_errors, range(n_folds)))
-    return errors.join(wanted, ["model", "stage"]).select(
-        "candidate", F.col("part").cast("int").alias("fold_no"), (-F.col("mse")).alias("score")
-    )
+    scores = errors.withColumns({"fold_no": F.col("part").cast("int"), "score": -F.col("mse")})
+    scored = scores.join(wanted, ["fold_no", "model", "stage"])
+    return scored.select("candidate", "fold_no", "score", "row_share", "max_features")
+
+
+def _sampling(ensemble: Ensemble, n_trees: int) -> tuple[float, int]:
+    trees = ensemble.trees[:n_trees]
+    n_drawn = sum(int(tree.nodes["n"][0]) for tree in trees)
+    return n_drawn / (n_trees * ensemble.n_rows), max(tree.n_features_used() for tree in trees)
 
 
 def _samples_rows(settings: Settings) -> bool:

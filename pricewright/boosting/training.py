@@ -17,6 +17,10 @@ from pricewright.functions.numbers import is_finite
 from pricewright.sources.scratch import checkpointed
 
 
+class NothingToLearnError(ValueError):
+    """There is no row or no feature to train on."""
+
+
 @dataclass(frozen=True)
 class Fit:
     """One model to train, on all rows or on all but one fold."""
@@ -36,41 +40,43 @@ def train(
     """Train models on ``label`` and the array ``features``; all of them share each Spark job.
 
     Rows without a finite label are left out. If a fit holds a fold out, the rows need a
-    ``fold_no``. They are read twice, so store them first if they are costly to compute.
+    ``fold_no``, and that fold has no influence on the fit, not even on its thresholds. The rows
+    are read twice, so store them first if they are costly to compute.
     """
+    if not n_features:
+        raise NothingToLearnError("There are no features to train on.")
     rows = rows.where(is_finite(F.col("label")))
-    thresholds = find_thresholds(rows, n_features, max_bins)
-    layout = Layout([len(edges) for edges in thresholds])
     held_out = list(dict.fromkeys(fit.held_out_fold for fit in fits))
-    subsets = [F.lit(True) if fold is None else F.col("fold_no") != fold for fold in held_out]
     subset_of = [held_out.index(fit.held_out_fold) for fit in fits]
+    thresholds = find_thresholds(rows, n_features, max_bins, held_out)
+    layout = Layout([max(map(len, in_each_subset)) for in_each_subset in zip(*thresholds)])
     samples_rows = any(fit.settings.subsample < 1 for fit in fits)
-    cells = checkpointed(aggregate_cells(rows, thresholds, subsets, keep_labels_apart=samples_rows))
-    n_cells, means = _size_and_mean_labels(cells, len(subsets))
+    cells = checkpointed(aggregate_cells(rows, thresholds, held_out, keep_labels_apart=samples_rows))
+    n_cells, n_rows, means = _sizes_and_mean_labels(cells, len(held_out))
 
-    grower = Grower(cells, n_cells, layout, subset_of, means, limits)
+    grower = Grower(cells, sum(n_cells), layout, subset_of, means, limits)
     grown = [[] for _ in fits]
     try:
         for round_no in range(max(fit.settings.n_estimators for fit in fits)):
             growing = {
-                number: _plant(fit, layout, (seed, round_no))
+                number: _plant(fit, layout, (seed % 2**64, round_no))
                 for number, fit in enumerate(fits)
                 if round_no < fit.settings.n_estimators
             }
             for number, tree in grower.grow(growing).items():
-                grown[number].append(_with_real_thresholds(tree, layout, thresholds))
+                grown[number].append(_with_real_thresholds(tree, layout, thresholds[subset_of[number]]))
     finally:
         grower.release()
-    return [Ensemble(means[subset], trees) for subset, trees in zip(subset_of, grown)]
+    return [Ensemble(means[subset], trees, n_rows[subset]) for subset, trees in zip(subset_of, grown)]
 
 
-def _size_and_mean_labels(cells: DataFrame, n_subsets: int) -> tuple[int, list[float]]:
-    label_sums, rows = F.col("label_sums"), F.col("rows")
-    per_subset = [F.try_divide(F.sum(label_sums[i]), F.sum(rows[i])) for i in range(n_subsets)]
-    n_cells, *means = cells.agg(F.count("*"), *per_subset).first()
-    if None in means:
-        raise ValueError("There are no rows to train on.")
-    return n_cells, means
+def _sizes_and_mean_labels(cells: DataFrame, n_subsets: int) -> list[tuple]:
+    """The subsets' numbers of cells, their numbers of rows, and their mean labels."""
+    figures = cells.groupBy("subset").agg(F.count("*"), F.sum("rows"), F.sum("label_sum") / F.sum("rows"))
+    subsets = sorted(figures.collect())
+    if len(subsets) < n_subsets:
+        raise NothingToLearnError("There are no rows to train on.")
+    return list(zip(*subsets))[1:]
 
 
 def _plant(fit: Fit, layout: Layout, seed: tuple[int, int]) -> GrowingTree:

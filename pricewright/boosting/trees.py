@@ -47,6 +47,9 @@ class Tree:
     def __init__(self, nodes: np.ndarray):
         self.nodes = nodes[np.argsort(nodes["node"])]
 
+    def n_features_used(self) -> int:
+        return len(set(self.nodes["feature"].tolist()) - {LEAF})
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self._walk(x, np.append(self.nodes["leaf_value"], np.nan))
 
@@ -86,7 +89,8 @@ class Tree:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A starting value plus one leaf value from each tree."""
+    """A starting value plus one leaf value from each tree, fitted on ``n_rows`` rows if that is known."""
 
     start: float
     trees: Sequence[Tree]
+    n_rows: int | None = None

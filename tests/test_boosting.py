@@ -117,6 +117,15 @@ def test_sampling_draws_rows_and_features_per_tree_and_is_repeatable(spark, vect
     assert_same_rows(node_rows(spark, again), node_rows(spark, ensemble))
 
 
+def test_sampled_trees_do_not_depend_on_the_number_of_blocks(spark, vectors):
+    copies = vectors.withColumn("label", F.round(F.col("label") / 8))
+    fits = [Fit(replace(SETTINGS, gamma=0.0, subsample=0.8))]
+    (in_two,) = train(copies, len(NAMES), fits)
+    (in_four,) = train(copies, len(NAMES), fits, limits=Limits(cells_worth_a_task=1))
+    assert_same_rows(node_rows(spark, in_four), node_rows(spark, in_two))
+    assert all(210 < tree.nodes["n"][0] < 270 for tree in in_two.trees)
+
+
 def test_training_survives_the_loss_of_its_cached_data(spark, vectors, monkeypatch):
     fits = [Fit(replace(SETTINGS, n_estimators=12, max_depth=2, subsample=0.7))]
     (undisturbed,) = train(vectors, len(NAMES), fits)
@@ -134,10 +143,23 @@ def test_training_survives_the_loss_of_its_cached_data(spark, vectors, monkeypat
 
 def test_many_values_are_cut_at_exact_quantiles(spark):
     values = spark.range(1, 1001).selectExpr("array(double(id), double(id % 3)) AS features")
-    many, few = find_thresholds(values, 2, max_bins=4)
+    ((many, few),) = find_thresholds(values, 2, max_bins=4)
     assert many.tolist() == [250, 500, 750] and few.tolist() == [0, 1]
 
 
+@pytest.mark.parametrize("n_values", [64, 65, 5000])
+def test_a_dominant_value_gets_its_own_bin_and_the_others_share_the_rest(spark, n_values):
+    dominant = [0, n_values // 3, n_values - 1]
+    features = [F.when(F.col("id") < n_values, F.col("id")).otherwise(value) for value in dominant]
+    table = spark.range(200_000).select(F.array(*features).cast("array<double>").alias("features"))
+    (thresholds,) = find_thresholds(table, 3, max_bins=64)
+    for value, edges in zip(dominant, thresholds):
+        bins = np.searchsorted(edges, np.arange(n_values))
+        sizes = np.bincount(bins)
+        assert len(edges) == 63 and sizes[bins[value]] == 1
+        assert len(sizes) == 64 and 1 <= sizes.min() and sizes.max() <= 2 * n_values / 63
+
+
 @pytest.mark.parametrize("labels", [[4.0], [1.0, 7.0]])
 def test_without_any_threshold_the_mean_is_predicted(spark, labels):
     data = spark.createDataFrame([(1, None, y) for y in labels], "same int, absent double, label double")
@@ -223,18 +245,23 @@ def test_spark_cross_validator_can_tune_the_estimator(table):
     assert validator.fit(table).bestModel.settings().learning_rate == 0.9
 
 
-def test_cross_validation_scores_models_fitted_on_the_other_folds(sample, vectors):
+def test_cross_validation_scores_models_that_never_saw_the_fold(sample, vectors):
     x, y = sample
-    grid = {"n_estimators": [1, 3], "max_depth": [2], "learning_rate": [0.1, 0.3, None]}
-    (candidates,) = search.plan_batches(grid, n_folds=3)
+    grid = {"n_estimators": [1, 3], "max_depth": [2], "subsample": [0.8, 1.0, None]}
+    candidates, few_bins = dict(enumerate(search.expand_grid(grid), 1)), 6
     assert len(candidates) == 4
-    keys = [(number, fold) for number in candidates for fold in range(3)]
-    ensembles = train(vectors, len(NAMES), [Fit(candidates[n], fold) for n, fold in keys])
-    expected = [
-        (number, fold, -float(np.square(y - predict(ensemble, x))[fold::3].mean()))
-        for (number, fold), ensemble in zip(keys, ensembles)
-    ]
-    assert_same_rows(search.cross_validate(vectors, len(NAMES), candidates, 3).collect(), expected)
+    expected = []
+    for fold in range(3):
+        others, fits = vectors.where(F.col("fold_no") != fold), [Fit(own) for own in candidates.values()]
+        for number, ensemble in zip(candidates, train(others, len(NAMES), fits, few_bins)):
+            error = np.square(y - predict(ensemble, x))[fold::3].mean()
+            drawn = np.mean([tree.nodes["n"][0] for tree in ensemble.trees])
+            used = max(len(set(tree.nodes["feature"]) - {-1}) for tree in ensemble.trees)
+            expected.append((number, fold, -float(error), float(drawn / 200), used))
+    scores = search.cross_validate(vectors, len(NAMES), candidates, 3, max_bins=few_bins)
+    assert_same_rows(scores.collect(), expected)
+    per_fold = find_thresholds(vectors, len(NAMES), few_bins, held_out=range(3))
+    assert len({tuple(own[0]) for own in per_fold}) > 1
 
 
 def test_batches_cover_each_candidate_once():
