@@ -11,13 +11,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright import plans, streaming
+from pricewright.boosting.binning import DEFAULT_MAX_BINS
 from pricewright.boosting.settings import Settings
+from pricewright.operators.encoding import MAX_INDICATORS
 from pricewright.operators.selection import N_SELECTED
 from pricewright.operators.splitting import DEFAULT_SEED
 from pricewright.plans.catalogue import run_upsert_job
 from pricewright.plans.end_to_end import run_end_to_end_job
-from pricewright.plans.features import run_feature_job
+from pricewright.plans.features import run_feature_job, run_mixed_layout_feature_job
 from pricewright.plans.profile import run_profile_job
+from pricewright.plans.refresh import run_model_refresh_job
 from pricewright.plans.scoring import run_scoring_job
 from pricewright.plans.selection import run_selection_job
 from pricewright.plans.training import BASELINE, TUNED, run_training_job
@@ -77,10 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "input_dir": {"help": "a raw CSV file, or a folder of them"},
         "clean_csv": {"help": "the clean table that the features command wrote"},
-        "model_csv": {"help": "the model table that the features command wrote"},
-        "model_dir": {"help": "a model that the train or search command saved"},
+        "table_csv": {"help": "a numeric CSV table, such as one that features or select wrote"},
+        "model_dir": {"help": "a model that the train, search or refresh command saved"},
         "offers": {"help": "the Parquet table that the catalogue starts from"},
         "feed": {"help": "a Parquet table of events"},
+        "saved_trees": {"help": "a Parquet table with the nodes of delivered models"},
         "name": {"choices": sorted(find_reports()), "metavar": "name", "help": "%(choices)s"},
         "data_dir": {"help": "the folder with the tables, as <table>.parquet"},
         "output_dir": {"help": "the folder for the job's tables"},
@@ -93,18 +97,24 @@ def _parser() -> argparse.ArgumentParser:
             "help": "baseline, tuned, or a JSON object of settings",
         },
         "--grid": {"type": _grid, "default": "quick", "help": "quick, full, or a JSON object of lists"},
-        "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of the split"},
+        "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of the split and of sampling"},
+        "--label": {"default": argparse.SUPPRESS, "help": "the column with the price, if not Price_euros"},
+        "--key": {"help": "the column that identifies a row, if not laptop_id"},
+        "--max-bins": {"type": int, "default": DEFAULT_MAX_BINS, "help": "bins per feature, up to 255"},
+        "--max-indicators": {"type": int, "default": MAX_INDICATORS, "help": "the most indicator columns"},
         "--interval": {"help": "keep watching, and look this often, such as '1 minute'"},
         "-k": {"type": int, "default": N_SELECTED, "help": "how many features to choose"},
     }
     commands = {
-        "profile": (run_profile_job, "input_dir output_dir"),
-        "features": (run_feature_job, "input_dir output_dir --strict"),
+        "profile": (run_profile_job, "input_dir output_dir --max-indicators"),
+        "features": (run_feature_job, "input_dir output_dir --strict --max-indicators"),
+        "features-by-name": (run_mixed_layout_feature_job, "input_dir output_dir --strict --max-indicators"),
         "select": (run_selection_job, "clean_csv output_dir -k"),
-        "train": (run_training_job, "model_csv output_dir --settings --log-price --seed"),
-        "search": (run_grid_search_job, "model_csv output_dir --grid --seed"),
+        "train": (run_training_job, "table_csv output_dir --label --key --settings --log-price --seed --max-bins"),
+        "search": (run_grid_search_job, "table_csv output_dir --label --key --grid --seed --max-bins"),
         "score": (run_scoring_job, "input_dir model_dir output_dir"),
-        "end-to-end": (run_end_to_end_job, "input_dir output_dir --settings --seed"),
+        "end-to-end": (run_end_to_end_job, "input_dir output_dir --settings --seed --max-bins --max-indicators"),
+        "refresh": (run_model_refresh_job, "offers feed saved_trees output_dir --settings --seed --max-bins"),
         "upsert": (_upsert, "offers feed output_dir"),
         "ingest": (_ingest, "input_dir output_dir --interval"),
         "report": (_report, "name data_dir --output"),

@@ -19,11 +19,19 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_value(fields: Column, index: int, null_markers: Iterable[str]) -> Column:
+def field_value(fields: Column, index: Column | int, null_markers: Iterable[str]) -> Column:
     """The text of one of ``split_fields``' fields; null if it is absent or a null marker."""
     field = F.get(fields, index)
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     spellings = [spelling for marker in null_markers for spelling in (marker, f'"{marker}"')]
-    return (
-        F.when(field.isin(*spellings), None).when(field.startswith('"'), unquoted).otherwise(field)
-    )
+    return F.when(~field.isin(*spellings), _unquoted(field))
+
+
+def header_names(line: Column) -> Column:
+    """The names in a header, verbatim; none if it is absent, empty or unsoundly quoted."""
+    names = F.when(line != "", F.transform(split_fields(line), _unquoted))
+    return F.coalesce(names, F.array().cast("array<string>"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

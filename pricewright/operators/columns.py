@@ -4,15 +4,14 @@ Indicator columns are named after data, so names hold dots, quotes and spaces, a
 differ only in case. Spark resolves names without regard to case; these helpers do not.
 """
 
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.session import session_options
-
 
 def named(name: str) -> Column:
     """The column of this name, taking dots and backticks literally."""
@@ -33,11 +32,36 @@ def clash_in_case(names: Sequence[str]) -> bool:
     return len({name.lower() for name in names}) < len(names)
 
 
-def exact_names(df: DataFrame) -> AbstractContextManager:
-    """A block in which ``df`` can be written even if two of its names differ only in case."""
-    if clash_in_case(df.columns):
-        return session_options(df.sparkSession, {"spark.sql.caseSensitive": "true"})
-    return nullcontext()
+@contextmanager
+def exact_names(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` in a form that can be written even if two of its names differ only in case.
+
+    Such a table moves to a case-sensitive session of its own, which leaves other queries alone.
+    """
+    if not clash_in_case(df.columns):
+        yield df
+        return
+    spark, view = df.sparkSession, f"exact_names_{uuid.uuid4().hex}"
+    separate = spark.newSession()
+    for option, value in {**spark.conf.getAll, "spark.sql.caseSensitive": "true"}.items():
+        if separate.conf.isModifiable(option):
+            separate.conf.set(option, value)
+    by_position(df)[0].createGlobalTempView(view)
+    try:
+        yield separate.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*df.columns)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def told_apart(names: Sequence[str], ignore_case: bool = False) -> list[str]:
+    """The names, with underscores added to each that repeats an earlier one."""
+    seen, result = set(), []
+    for name in names:
+        while (spelling := name.lower() if ignore_case else name) in seen:
+            name += "_"
+        seen.add(spelling)
+        result.append(name)
+    return result
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:

@@ -21,22 +21,29 @@ from pricewright.session import ship_package
 from pricewright.sources.tables import small_table
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``n`` and ``r`` for every ordered pair ``col_a``, ``col_b`` of numeric columns.
+def column_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The moments of the named columns number ``a <= b``, for the pairs that share a row.
 
     Tasks reduce their rows to moments by matrix products, and only those are shuffled.
     """
-    names = list(df.columns if columns is None else columns)
     ship_package(df.sparkSession)
     schema = "a int, b int, n long, " + ", ".join(f"{name} double" for name in MOMENTS[1:])
     parts = assemble_features(df, names).mapInArrow(matrix_moments.summarise, schema)
-    upper = merge_moments(parts, ["a", "b"]).select("a", "b", "n", pearson_r().alias("r"))
+    return merge_moments(parts, ["a", "b"])
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``n`` and ``r`` for every ordered pair ``col_a``, ``col_b`` of numeric columns, in one scan.
+
+    A row costs the square of the columns. For many indicators, see ``sparse_correlation``.
+    """
+    names = list(df.columns if columns is None else columns)
+    upper = column_moments(df, names).select("a", "b", "n", pearson_r().alias("r"))
     listed = F.lit(names).cast("array<string>")
     cells = (
-        df.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(listed).alias("i", "col_a"))
-        .select("*", F.posexplode(listed).alias("j", "col_b"))
-        .withColumns({"a": F.least("i", "j"), "b": F.greatest("i", "j")})
+        df.sparkSession.range(len(names))
+        .select(F.col("id").cast("int").alias("i"), F.posexplode(listed).alias("j", "col_b"))
+        .withColumns({"col_a": listed[F.col("i")], "a": F.least("i", "j"), "b": F.greatest("i", "j")})
     )
     return cells.join(upper, ["a", "b"], "left").select("col_a", "col_b", "n", "r").fillna({"n": 0})
 

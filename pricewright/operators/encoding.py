@@ -5,6 +5,7 @@ value gets a column ``<prefix>_<value>``, in code point order, so features can b
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import TypeConverters
@@ -14,12 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.operators.columns import named
+from pricewright.operators.joins import lookup_join
 from pricewright.operators.params import KeywordParams, param
 from pricewright.operators.ranking import with_position
 
+# The default limit on indicator columns, which guards against encoding free text by mistake.
 MAX_INDICATORS = 10_000
 
 
+class TooManyIndicatorsError(ValueError):
+    """A table would get more indicator columns than were allowed."""
+
+
 def indicator(category: Column, value: str) -> Column:
     """1 for exactly this value, else 0, also for null."""
     return category.eqNullSafe(value).cast("long")
@@ -45,6 +52,30 @@ def build_vocabulary(df: DataFrame, groups: Mapping[str, str]) -> DataFrame:
     )
 
 
+def encode_as_digits(df: DataFrame, vocabulary: DataFrame, groups: Mapping[str, str]) -> DataFrame:
+    """Replace the categories by all ``indicators`` as a string of digits, and count ``n_unseen`` values.
+
+    The stored result of ``build_vocabulary`` is joined and not collected, so it may have any size.
+    """
+    sizes = dict(vocabulary.groupBy("prefix").count().collect())
+    kept = [named(name) for name in df.columns if name not in groups.values()]
+    digits, unseen, n_before = [], [], 0
+    for number, (prefix, column) in enumerate(groups.items()):
+        place = f"_place_{number}"
+        entries = vocabulary.where(F.col("prefix") == prefix)
+        entries = entries.select(F.col("value").alias(column), (F.col("position") - n_before).alias(place))
+        df = lookup_join(df, entries, [column], "left")
+        digits.append(_one_at(F.col(place), sizes.get(prefix, 0)))
+        unseen.append((named(column).isNotNull() & F.isnull(place)).cast("int"))
+        n_before += sizes.get(prefix, 0)
+    return df.select(*kept, F.concat(*digits).alias("indicators"), sum(unseen).alias("n_unseen"))
+
+
+def _one_at(place: Column, length: int) -> Column:
+    """Zeros with a 1 at ``place``, counted from 1; only zeros for 0 or null."""
+    return F.rpad(F.lpad(F.lit("1"), F.coalesce(place, F.lit(0)), "0"), length, "0")
+
+
 class _EncoderParams(KeywordParams, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     prefixes = param(
         "prefixes", "one prefix per input column; by default its name", TypeConverters.toListString
@@ -60,9 +91,15 @@ class _EncoderParams(KeywordParams, HasInputCols, DefaultParamsReadable, Default
 class IndicatorEncoder(_EncoderParams, Estimator):
     """Learns the values of text columns in one aggregation."""
 
+    max_indicators = param("max_indicators", "the most columns to build", TypeConverters.toInt)
+
+    def _defaults(self) -> dict[str, Any]:
+        return {"max_indicators": MAX_INDICATORS}
+
     def _fit(self, dataset: DataFrame) -> "IndicatorEncoderModel":
         vocabulary = category_values(dataset, self.groups()).distinct()
-        return IndicatorEncoderModel.from_vocabulary(vocabulary, self.groups())
+        limit = self.getOrDefault(self.max_indicators)
+        return IndicatorEncoderModel.from_vocabulary(vocabulary, self.groups(), limit)
 
 
 class IndicatorEncoderModel(_EncoderParams, Model):
@@ -77,9 +114,9 @@ class IndicatorEncoderModel(_EncoderParams, Model):
         """The encoder for a table of ``prefix`` and ``value``, which must fit a table's width."""
         entries = vocabulary.select("prefix", "value").limit(max_indicators + 1).toArrow()
         if len(entries) > max_indicators:
-            raise ValueError(
+            raise TooManyIndicatorsError(
                 f"More than {max_indicators} category values would each get a column. "
-                "Drop or collapse the high-cardinality input."
+                "Raise max_indicators, or drop or collapse the high-cardinality input."
             )
         categories = {prefix: [] for prefix in groups}
         for entry in entries.to_pylist():
@@ -92,12 +129,8 @@ class IndicatorEncoderModel(_EncoderParams, Model):
 
     def digits(self) -> Column:
         """All indicators of a row, in order, as one string of the digits 0 and 1."""
-        parts = []
-        for _, category, values in self._vocabulary():
-            place = self._place(category, values)
-            up_to_the_one = F.lpad(F.lit("1"), F.coalesce(place, F.lit(0)), "0")
-            parts.append(F.rpad(up_to_the_one, len(values), "0"))
-        return F.concat(*parts)
+        groups = self._vocabulary()
+        return F.concat(*(_one_at(self._place(column, values), len(values)) for _, column, values in groups))
 
     def n_unseen(self) -> Column:
         """How many of a row's categories are not null and not in the vocabulary."""

@@ -20,7 +20,7 @@ METRICS = {
 REGRESSION_METRICS = ("mae", "mse", "mape", "r2", "residual_std")
 # Scores are compared after rounding, so that the order of a sum never decides a tie.
 _SCORE_DIGITS = 9
-_MAE_DIGITS = 6
+MAE_DIGITS = 6
 
 
 def residual() -> Column:
@@ -40,6 +40,13 @@ def evaluate(
     return finite_scorings(scorings).groupBy(*by).agg(F.count("*").alias("n"), *values)
 
 
+def metrics_of_finite_scorings(names: Sequence[str]) -> list[Column]:
+    """The named metrics as aggregates that skip other rows, for use beside counts of all rows."""
+    usable = is_finite(F.col("actual")) & is_finite(F.col("predicted"))
+    sides = [F.when(usable, F.col(side)) for side in ("actual", "predicted")]
+    return [METRICS[name](*sides).alias(name) for name in names]
+
+
 def rounded_report(scorings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """MAE, MAPE in percent and R2 as they are shown to people. Halves round to even."""
     return evaluate(scorings, by, ["mae", "mape", "r2"]).select(
@@ -65,7 +72,7 @@ def best_rounds(curves: DataFrame, by: Sequence[str]) -> DataFrame:
             for name in (TRAIN, VALIDATION)
         )
     )
-    ranked = F.struct(F.round(VALIDATION, _MAE_DIGITS), "round", VALIDATION, TRAIN)
+    ranked = F.struct(F.round(VALIDATION, MAE_DIGITS), "round", VALIDATION, TRAIN)
     extremes = (
         rounds.where(F.isnotnull(VALIDATION))
         .groupBy(*by)

@@ -21,7 +21,7 @@ def lookup_join(
     how: Literal["inner", "left"] = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join a large table with a flat, stored summary that has one row per key.
+    """Join a large table with a stored summary that has one row per key.
 
     The summary is measured first. If it is small, it is broadcast and ``facts`` does not move.
     Otherwise the join is salted, which spreads a hot key over ``SALTS`` tasks.
@@ -30,6 +30,8 @@ def lookup_join(
     for name, data_type in lookup.dtypes:
         if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(named(name)), F.lit(0))
+        elif data_type.startswith(("array", "map", "struct")):
+            row_bytes += F.coalesce(_FIELD_BYTES * F.octet_length(F.to_json(named(name))), F.lit(0))
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         return join_groups(facts, F.broadcast(lookup), on, how)
     salt = F.pmod(F.xxhash64(*map(named, facts.columns), F.spark_partition_id()), SALTS)

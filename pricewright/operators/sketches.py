@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators.columns import named
@@ -66,17 +66,28 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
 def approx_percentiles(df: DataFrame, columns: Sequence[str], accuracy: int = 2000) -> DataFrame:
     """Percentiles 0 to 100 of each numeric column, within ``n / accuracy`` positions.
 
-    Percentiles 0 and 100 are the exact extremes. A column without values has no rows.
+    Percentiles 0 and 100 are the exact extremes. A column without values has no rows. Each merge
+    group is condensed into ``accuracy`` evenly spaced values, which then stand in for its rows.
     """
-    inner = F.lit([pct / 100 for pct in range(1, 100)])
-    figures = {}
+    middles = F.expr(f"array({', '.join(f'{(i + 0.5) / accuracy}D' for i in range(accuracy))})")
+    summaries = []
     for name in columns:
         value = present_value(df.schema[name]).cast("double")
-        between = F.percentile_approx(value, inner, accuracy)
-        values = F.concat(F.array(F.min(value)), between, F.array(F.max(value)))
-        figures[name] = {"n": F.count(value), "values": values}
-    # These sketches cannot be merged in groups, so their number is tied to the cluster's size.
-    few_tasks = df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
-    rows = row_per_column(few_tasks, figures)
-    rows = rows.select("*", F.posexplode("values").alias("pct", "value"))
-    return rows.select("column_name", "pct", "n", "value")
+        points = F.percentile_approx(value, middles, 2 * accuracy)
+        figures = {"column_name": F.lit(name), "n": F.count(value), "low": F.min(value), "high": F.max(value)}
+        summaries.append(F.struct(*(x.alias(label) for label, x in figures.items()), points.alias("points")))
+    groups = df.groupBy(_merge_group()).agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+
+    column = Window.partitionBy("column_name")
+    so_far = F.sum("n").over(column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    whole = {"low": F.min("low").over(column), "high": F.max("high").over(column), "total": F.sum("n").over(column)}
+    points = groups.withColumn("value", F.explode("points")).drop("points").withColumns({"so_far": so_far, **whole})
+
+    def falls_here(pct: Column) -> Column:
+        wanted = F.greatest(pct * F.col("total"), F.lit(1))
+        return (100 * (F.col("so_far") - F.col("n")) < wanted) & (wanted <= 100 * F.col("so_far"))
+
+    pct = F.col("pct")
+    value = F.when(pct == 0, F.col("low")).when(pct == 100, F.col("high")).otherwise(F.col("value"))
+    found = points.withColumn("pct", F.explode(F.filter(F.sequence(F.lit(0), F.lit(100)), falls_here)))
+    return found.select("column_name", pct, F.expr(f"total div {accuracy}").alias("n"), value.alias("value"))

@@ -21,6 +21,8 @@ ROWS_PER_BUCKET = 100_000
 _DIGITS_PER_PASS = 3
 # Numbering all rows broadcasts one offset per bucket, and so uses at most 16**5 buckets.
 _NUMBERING_DIGITS = range(2, 6)
+# The copies of one row are numbered in runs of this length, which can go to different tasks.
+_COPIES_PER_RUN = 100_000
 
 
 class ShuffledOrder:
@@ -144,6 +146,23 @@ def fold_sizes(n_rows: int, n_folds: int) -> dict[int, int]:
     return {fold: size + (fold < left_over) for fold in range(n_folds)}
 
 
+def with_content_key(df: DataFrame, name: str, copies_per_run: int = _COPIES_PER_RUN) -> DataFrame:
+    """Give a table without a key one that does not depend on how it is stored or read.
+
+    The key is a 64-bit hash of the row's values and of its number among equal rows. Equal rows are
+    counted before the shuffle and multiplied again after it.
+    """
+    columns = [f"_c{position}" for position in range(len(df.columns))]
+    counts = df.toDF(*columns).groupBy(*columns).count()
+    few = counts.where(F.col("count") <= copies_per_run).withColumn("first", F.lit(1))
+    many = counts.where(F.col("count") > copies_per_run)
+    runs = many.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(copies_per_run))))
+    numbers = F.sequence("first", F.least("count", F.col("first") + copies_per_run - 1))
+    copies = few.union(runs.repartition("first", *columns)).withColumn("copy", F.explode(numbers))
+    key = F.xxhash64(*columns, *map(F.isnull, columns), "copy")
+    return copies.select(*columns, key).toDF(*df.columns, name)
+
+
 def split_holdout(
     df: DataFrame, key: Sequence[str], percent: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:

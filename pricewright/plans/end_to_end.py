@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.boosting.binning import DEFAULT_MAX_BINS
 from pricewright.boosting.estimator import BoostedTreesModel
 from pricewright.boosting.settings import Settings
 from pricewright.operators import evaluation
+from pricewright.operators.encoding import MAX_INDICATORS
 from pricewright.operators.selection import selected_names, weakest_first
 from pricewright.operators.splitting import DEFAULT_SEED, TEST, split_three_ways
 from pricewright.plans.features import LINE_KEY, accept_deliveries, load_encoder, save_vocabulary
@@ -16,7 +18,7 @@ from pricewright.plans.ingest import restore_deliveries
 from pricewright.plans.offers import PRICE, feature_table
 from pricewright.plans.selection import price_correlations
 from pricewright.plans.splits import priced, rows_of
-from pricewright.plans.training import TUNED, fit_price_model
+from pricewright.plans.training import TUNED, empty_if_untrainable, fit_price_model
 from pricewright.sources.csv import write_csv
 from pricewright.sources.scratch import scratch_folder
 from pricewright.sources.stages import folder_fingerprint, run_stage
@@ -29,6 +31,8 @@ def run_end_to_end_job(
     output_dir: str,
     settings: Settings = TUNED,
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_MAX_BINS,
+    max_indicators: int = MAX_INDICATORS,
 ) -> DataFrame:
     """Build features, choose the best, train on them, and return the stored predictions.
 
@@ -41,24 +45,28 @@ def run_end_to_end_job(
         folder = f"{output_dir}/{name}"
         return run_stage(spark, folder, (source, *depends_on), partial(build, spark, *inputs))
 
-    features = stage("features", (), _build_features, input_dir)
+    features = stage("features", (), _build_features, input_dir, max_indicators)
     selection = stage("selection", (), _select, features)
     split = stage("split", (seed,), _split, features, seed)
-    training = stage("training", (seed, settings), _train, selection, split, settings)
-    scoring = stage("scoring", (seed, settings), _score, split, training)
+    training = stage("training", (seed, settings, max_bins), _train, selection, split, settings, seed, max_bins)
+    scoring = stage("scoring", (seed, settings, max_bins), _score, split, training)
     return spark.read.parquet(f"{scoring}/predictions")
 
 
-def raw_to_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@empty_if_untrainable("file_id long, line_no long, split_name string, actual double, predicted double")
+def raw_to_predictions_job(
+    spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS, max_indicators: int = MAX_INDICATORS
+) -> DataFrame:
     """Every priced record of the archived deliveries, with its split and its predicted price."""
     deliveries, output = restore_deliveries(spark, data_dir), scratch_folder(spark, "end-to-end")
-    return run_end_to_end_job(spark, deliveries, output)
+    return run_end_to_end_job(spark, deliveries, output, max_bins=max_bins, max_indicators=max_indicators)
 
 
-def _build_features(spark: SparkSession, input_dir: str, folder: str) -> None:
+def _build_features(spark: SparkSession, input_dir: str, max_indicators: int, folder: str) -> None:
     valid = accept_deliveries(spark, input_dir, folder)
     save_vocabulary(valid, f"{folder}/vocabulary")
-    write_csv(load_encoder(spark, f"{folder}/vocabulary").transform(valid), f"{folder}/clean")
+    encoder = load_encoder(spark, f"{folder}/vocabulary", max_indicators)
+    write_csv(encoder.transform(valid), f"{folder}/clean")
 
 
 def _select(spark: SparkSession, features: str, folder: str) -> None:
@@ -71,10 +79,13 @@ def _split(spark: SparkSession, features: str, seed: int, folder: str) -> None:
     write_table(split_three_ways(usable, LINE_KEY, seed=seed), f"{folder}/offers")
 
 
-def _train(spark: SparkSession, selection: str, split: str, settings: Settings, folder: str) -> None:
+def _train(
+    spark: SparkSession, selection: str, split: str, settings: Settings, seed: int, max_bins: int, folder: str
+) -> None:
     chosen = selected_names(spark.read.parquet(f"{selection}/ranking"))[:-1]
     table = feature_table(spark.read.parquet(f"{split}/offers"), [*chosen, PRICE], ["split_name"])
-    fit_price_model(table, settings, chosen).write().overwrite().save(f"{folder}/model")
+    model = fit_price_model(table, settings, chosen, seed=seed, max_bins=max_bins)
+    model.write().overwrite().save(f"{folder}/model")
 
 
 def _score(spark: SparkSession, split: str, training: str, folder: str) -> None:

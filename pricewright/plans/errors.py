@@ -59,12 +59,15 @@ def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test scoring beside its laptop's features, to inspect where models miss.
 
-    Nothing after the join needs its partitioning, so adaptive execution splits up a hot laptop.
+    Scorings without a laptop go around the join. Nothing after it needs its partitioning, so
+    adaptive execution splits up a much-scored laptop.
     """
     features = with_plain_names(
         feature_table(read_valid_offers(spark, data_dir), FROZEN_FEATURES, keep=[KEY])
     )
-    joined = rows_of(_euro_scorings(spark, data_dir), TEST).join(features, KEY, "left")
+    scorings = rows_of(_euro_scorings(spark, data_dir), TEST)
+    joined = scorings.where(F.isnotnull(KEY)).join(features, KEY, "left")
+    joined = joined.unionByName(scorings.where(F.isnull(KEY)), allowMissingColumns=True)
     listed = joined.select("estimate_id", "run_id", *features.columns, *_IN_EUROS, "side")
     return listed.withColumnsRenamed(_IN_EUROS)
 

@@ -1,16 +1,28 @@
 """Building features: the vocabulary, the clean table and the model table."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import log_if_positive
-from pricewright.operators.columns import assemble_features, drop_columns, filter_equals
-from pricewright.operators.encoding import IndicatorEncoderModel, build_vocabulary
+from pricewright.operators.columns import (
+    assemble_features,
+    by_position,
+    drop_columns,
+    filter_equals,
+    told_apart,
+)
+from pricewright.operators.encoding import (
+    MAX_INDICATORS,
+    IndicatorEncoderModel,
+    build_vocabulary,
+    encode_as_digits,
+)
 from pricewright.operators.joins import attach_columns
 from pricewright.operators.ranking import with_position
-from pricewright.plans.ingest import restore_deliveries
+from pricewright.plans.ingest import PARTNER_ARCHIVE, restore_deliveries
 from pricewright.plans.offers import (
     CATEGORIES,
     FROZEN_FEATURES,
@@ -18,19 +30,22 @@ from pricewright.plans.offers import (
     NUMBERS,
     OFFER_CSV,
     PRICE,
+    checked_offers,
     clean_table,
     fit_encoder,
     grouped_company,
+    invalid_part,
     keep_frozen_features,
     model_table,
     read_valid_offers,
     valid_offers,
+    valid_part,
     with_plain_names,
 )
-from pricewright.plans.validation import quarantine_invalid
+from pricewright.plans.validation import store_quarantine
 from pricewright.session import run_together
 from pricewright.sources.csv import read_csv, write_csv
-from pricewright.sources.deliveries import read_deliveries
+from pricewright.sources.deliveries import EXTRAS, Deliveries, read_deliveries
 from pricewright.sources.scratch import materialized, scratch_folder
 from pricewright.sources.tables import read_table, write_partitioned, write_table
 
@@ -45,31 +60,85 @@ def accept_deliveries(
     ``files`` tells the path behind each id. Everything else goes under ``quarantine``: ``lines`` that
     are no records, ``records`` whose specifications do not parse, and ``headers`` that lack a column.
     """
-    deliveries, quarantine = read_deliveries(spark, input_dir, OFFER_CSV), f"{output_dir}/quarantine"
+    return _accept(read_deliveries(spark, input_dir, OFFER_CSV, checked_offers), output_dir, strict)
+
+
+def _accept(deliveries: Deliveries, output_dir: str, strict: bool) -> DataFrame:
+    """The lines are stored already parsed, so each output only picks its own columns and rows."""
+    quarantine = f"{output_dir}/quarantine"
     valid, *_ = run_together(
-        spark,
-        partial(write_table, valid_offers(deliveries.records).drop(KEY), f"{output_dir}/offers"),
+        deliveries.lines.sparkSession,
+        partial(write_table, valid_part(deliveries.records).drop(KEY), f"{output_dir}/offers"),
         partial(write_table, deliveries.files, f"{output_dir}/files"),
         partial(write_table, deliveries.rejects, f"{quarantine}/lines"),
-        partial(quarantine_invalid, deliveries.records, f"{quarantine}/records", strict),
+        partial(store_quarantine, invalid_part(deliveries.records), f"{quarantine}/records", strict),
         partial(deliveries.report_faulty_headers, f"{quarantine}/headers"),
     )
     return valid
 
 
+def _write_feature_tables(clean: DataFrame, model: DataFrame, output_dir: str) -> None:
+    run_together(
+        clean.sparkSession,
+        partial(write_csv, clean, f"{output_dir}/clean"),
+        partial(write_csv, model, f"{output_dir}/model"),
+    )
+
+
 def run_feature_job(
-    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    strict: bool = False,
+    max_indicators: int = MAX_INDICATORS,
 ) -> DataFrame:
     """Turn raw CSV files into the CSV tables ``clean`` and ``model``, and return the latter.
 
     What cannot be used goes to ``quarantine``. A rerun replaces the output.
     """
     valid = accept_deliveries(spark, input_dir, output_dir, strict)
-    clean = clean_table(valid.drop(*LINE_KEY))
+    clean = clean_table(valid.drop(*LINE_KEY), max_indicators)
     model = keep_frozen_features(clean)
-    write_csv(clean, f"{output_dir}/clean")
-    write_csv(model, f"{output_dir}/model")
-    return read_csv(spark, f"{output_dir}/model", model.schema)
+    _write_feature_tables(clean, model, output_dir)
+    return read_csv(spark, f"{output_dir}/model", model.schema, multi_line=False)
+
+
+def run_mixed_layout_feature_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    strict: bool = False,
+    max_indicators: int = MAX_INDICATORS,
+) -> DataFrame:
+    """Build the feature tables from files of any layout, finding columns by each file's own header.
+
+    Further columns end the ``clean`` table as text, with an underscore added to a name that is
+    taken; ``max_indicators`` limits their number too. All lines of a file that lacks a required
+    column go to ``quarantine``. The result has each valid line's numbers, its indicators as a
+    string of digits, and its further values as ``name=value``.
+    """
+    deliveries = read_deliveries(spark, input_dir, replace(OFFER_CSV, by_name=True), checked_offers)
+    valid = _accept(deliveries, output_dir, strict)
+    encoder, further = run_together(
+        spark, partial(fit_encoder, valid, max_indicators), partial(_further_names, deliveries, max_indicators)
+    )
+    encoded = encoder.transform(valid.drop(*LINE_KEY))
+    table, columns = by_position(encoded)
+    extras = columns.pop(EXTRAS)
+    clean = table.select(*columns.values(), *(extras[name] for name in further))
+    names = told_apart([*columns, *further])
+    _write_feature_tables(clean.toDF(*names), keep_frozen_features(encoded), output_dir)
+
+    pairs = F.transform(F.map_entries(EXTRAS), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    return valid.select(*LINE_KEY, *NUMBERS, encoder.digits().alias("indicators"), pairs.alias(EXTRAS))
+
+
+def _further_names(deliveries: Deliveries, limit: int) -> list[str]:
+    usable = deliveries.headers.where(F.size("missing_columns") == 0)
+    names = usable.select(F.explode("further_columns")).distinct().take(limit + 1)
+    if len(names) > limit:
+        raise ValueError(f"The files have more than {limit} further columns; raise max_indicators.")
+    return sorted(name for (name,) in names)
 
 
 def save_vocabulary(valid: DataFrame, path: str) -> DataFrame:
@@ -77,14 +146,24 @@ def save_vocabulary(valid: DataFrame, path: str) -> DataFrame:
     return write_table(build_vocabulary(valid, CATEGORIES), path)
 
 
-def load_encoder(spark: SparkSession, vocabulary_path: str) -> IndicatorEncoderModel:
-    return IndicatorEncoderModel.from_vocabulary(spark.read.parquet(vocabulary_path), CATEGORIES)
+def load_encoder(
+    spark: SparkSession, vocabulary_path: str, max_indicators: int = MAX_INDICATORS
+) -> IndicatorEncoderModel:
+    return IndicatorEncoderModel.from_vocabulary(spark.read.parquet(vocabulary_path), CATEGORIES, max_indicators)
 
 
-def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_job(spark: SparkSession, data_dir: str, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """The model table that the feature job writes for the archived deliveries."""
     deliveries, output = restore_deliveries(spark, data_dir), scratch_folder(spark, "features")
-    return with_plain_names(run_feature_job(spark, deliveries, output))
+    return with_plain_names(run_feature_job(spark, deliveries, output, max_indicators=max_indicators))
+
+
+def mixed_layout_feature_job(
+    spark: SparkSession, data_dir: str, max_indicators: int = MAX_INDICATORS
+) -> DataFrame:
+    """The clean rows of the partners' deliveries, each file read by its own header."""
+    deliveries, output = restore_deliveries(spark, data_dir, PARTNER_ARCHIVE), scratch_folder(spark, "features")
+    return with_plain_names(run_mixed_layout_feature_job(spark, deliveries, output, False, max_indicators))
 
 
 def collapse_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +179,10 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_vocabulary(read_valid_offers(spark, data_dir), scratch_folder(spark, "vocabulary"))
 
 
-def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_features(spark: SparkSession, data_dir: str, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """Write the catalogue's clean table; the result shows the indicators as a string of digits."""
     valid = materialized(read_valid_offers(spark, data_dir))
-    encoder = fit_encoder(valid)
+    encoder = fit_encoder(valid, max_indicators)
     write_csv(encoder.transform(valid), scratch_folder(spark, "clean"))
     return with_plain_names(valid.select(KEY, *NUMBERS, encoder.digits().alias("indicators")))
 
@@ -123,14 +202,10 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the feed's events with the catalogue's saved vocabulary, counting unseen values."""
-    vocabulary_path = scratch_folder(spark, "vocabulary")
-    save_vocabulary(read_valid_offers(spark, data_dir), vocabulary_path)
-    encoder = load_encoder(spark, vocabulary_path)
+    vocabulary = category_vocabulary(spark, data_dir)
     events = valid_offers(read_table(spark, data_dir, "laptop_feed"))
     once_each = events.select("event_id", KEY, *CATEGORIES.values()).distinct()
-    return once_each.select(
-        "event_id", KEY, encoder.digits().alias("indicators"), encoder.n_unseen().alias("n_unseen")
-    )
+    return encode_as_digits(once_each, vocabulary, CATEGORIES)
 
 
 def attach_measures(spark: SparkSession, data_dir: str) -> DataFrame:

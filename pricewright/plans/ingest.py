@@ -1,19 +1,26 @@
 """Getting offers in and out as CSV."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricewright.functions.csv_fields import header_names
 from pricewright.plans.offers import OFFER_CSV
 from pricewright.sources.archive import restore_files
-from pricewright.sources.csv import read_csv, write_csv
+from pricewright.sources.csv import charset, read_csv, write_csv
 from pricewright.sources.deliveries import infer_types, read_deliveries, scan_lines
 from pricewright.sources.scratch import scratch_folder
 from pricewright.sources.tables import read_table, spread, write_table
 
+# The archives of deliveries in the agreed layout, and of those in their senders' own.
+OWN_ARCHIVE, PARTNER_ARCHIVE = "laptop_csv_lines", "partner_csv_lines"
+
 
-def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
+def restore_deliveries(spark: SparkSession, data_dir: str, archive: str = OWN_ARCHIVE) -> str:
     """Write the archived deliveries to a new folder, as the files they were, and return it."""
     folder = scratch_folder(spark, "deliveries")
-    restore_files(read_table(spark, data_dir, "laptop_csv_lines"), folder)
+    restore_files(read_table(spark, data_dir, archive), folder)
     return folder
 
 
@@ -30,6 +37,32 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(deliveries.rejects, scratch_folder(spark, "quarantine")).drop("path")
 
 
+def faulty_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files whose header lacks a required column, or would be misread by position.
+
+    Each comes with the header as it was sent, if it has one, and its number of other non-empty lines.
+    """
+
+    def files_of(archive: str) -> DataFrame:
+        lines, is_header = read_table(spark, data_dir, archive), F.col("line_no") == 1
+        text = F.decode("line_bytes", charset(OFFER_CSV.encoding))
+        sizes = lines.groupBy("file_id").agg(F.count_if(~is_header & (F.length("line_bytes") > 0)).alias("n_lines"))
+        headers = lines.where(is_header).select("file_id", text.alias("header_text"))
+        return sizes.join(headers, "file_id", "left").withColumn("table_name", F.lit(archive))
+
+    names = header_names(F.col("header_text"))
+    checked = reduce(DataFrame.union, map(files_of, (OWN_ARCHIVE, PARTNER_ARCHIVE))).select(
+        "table_name",
+        "file_id",
+        OFFER_CSV.header_fault(names).alias("fault"),
+        F.array_join(OFFER_CSV.missing_names(names), ",").alias("missing_names"),
+        F.size(names).alias("n_names"),
+        "header_text",
+        "n_lines",
+    )
+    return checked.where(F.isnotnull("fault"))
+
+
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each delivered file, to expose numbers that would turn into text."""
     lines = scan_lines(spark, restore_deliveries(spark, data_dir), OFFER_CSV)

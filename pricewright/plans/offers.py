@@ -23,13 +23,14 @@ from pricewright.functions import specs
 from pricewright.functions.numbers import finite
 from pricewright.functions.text import collapse_categories
 from pricewright.operators.columns import by_position, named, require_columns, with_column_once
-from pricewright.operators.encoding import IndicatorEncoder, IndicatorEncoderModel, indicator
+from pricewright.operators.encoding import MAX_INDICATORS, IndicatorEncoder, IndicatorEncoderModel, indicator
 from pricewright.sources.deliveries import DeliveryFormat
 from pricewright.sources.tables import read_table, spread
 
 KEY = "laptop_id"
 PRICE = "Price_euros"
 ALL_PARSED = "all_parsed"
+UNPARSED = "unparsed_offer"
 
 # The fields of an offer: its name in tables, its name in a CSV header, and its type.
 _OFFER_FIELDS = [
@@ -48,10 +49,21 @@ _OFFER_FIELDS = [
     ("price_euros", "Price_euros", T.DoubleType()),
 ]
 OFFER_SCHEMA = T.StructType([T.StructField(name, kind) for name, _, kind in _OFFER_FIELDS])
-OFFER_CSV = DeliveryFormat(OFFER_SCHEMA, tuple(header for _, header, _ in _OFFER_FIELDS))
+OFFER_CSV = DeliveryFormat(OFFER_SCHEMA, tuple(header for _, header, _ in _OFFER_FIELDS), ("Inches",))
 
 # Makers that share the category "Other".
-SMALL_MAKERS = "Razer Mediacom Microsoft Xiaomi Vero Chuwi Google Fujitsu LG Huawei".split()
+SMALL_MAKERS = [
+    "Razer",
+    "Mediacom",
+    "Microsoft",
+    "Xiaomi",
+    "Vero",
+    "Chuwi",
+    "Google",
+    "Fujitsu",
+    "LG",
+    "Huawei",
+]
 
 # The features that the price models are trained on, by their names in the clean table.
 FROZEN_FEATURES = [
@@ -77,12 +89,6 @@ FROZEN_FEATURES = [
     "Ram",
 ]
 MODEL_COLUMNS = [*FROZEN_FEATURES, PRICE]
-MODEL_SCHEMA = T.StructType(
-    [
-        T.StructField(name, T.DoubleType() if name in ("Weight", "CPU_FREQUENCY", PRICE) else T.LongType())
-        for name in MODEL_COLUMNS
-    ]
-)
 
 
 class Spec(NamedTuple):
@@ -151,13 +157,38 @@ def spec_fault(source: str) -> Column:
 
 def invalid_offers(offers: DataFrame) -> DataFrame:
     """The offers whose specifications do not all parse, whole, with a ``reason``."""
-    faults = [F.concat(spec_fault(source), F.lit(f" {source}")) for source in SPEC_COLUMNS]
-    invalid = with_specs(offers).where(~F.col(ALL_PARSED))
-    return invalid.select(*map(named, offers.columns), F.concat_ws(", ", *faults).alias("reason"))
+    return with_specs(offers).where(~F.col(ALL_PARSED)).select(*map(named, offers.columns), _reason())
 
 
 def valid_offers(offers: DataFrame) -> DataFrame:
     """The other offers, as their ``NUMBERS`` and ``CATEGORIES``. Nothing is shuffled."""
+    return with_specs(offers).where(ALL_PARSED).select(*_valid_columns(offers))
+
+
+def checked_offers(offers: DataFrame) -> DataFrame:
+    """Both kinds from a single parse, for ``valid_part`` and ``invalid_part`` to take apart.
+
+    Only an invalid offer keeps its raw text, in the struct ``UNPARSED``.
+    """
+    raw = F.struct(*(name for name in offers.columns if name in OFFER_SCHEMA.names), _reason())
+    return with_specs(offers).select(*_valid_columns(offers), F.when(~F.col(ALL_PARSED), raw).alias(UNPARSED))
+
+
+def valid_part(checked: DataFrame) -> DataFrame:
+    return checked.where(F.isnull(f"{UNPARSED}.reason")).drop(UNPARSED)
+
+
+def invalid_part(checked: DataFrame) -> DataFrame:
+    passed = checked.drop(KEY, UNPARSED, *NUMBERS, *CATEGORIES.values()).columns
+    return checked.where(F.isnotnull(f"{UNPARSED}.reason")).select(*map(named, passed), f"{UNPARSED}.*")
+
+
+def _reason() -> Column:
+    faults = [F.concat(spec_fault(source), F.lit(f" {source}")) for source in SPEC_COLUMNS]
+    return F.concat_ws(", ", *faults).alias("reason")
+
+
+def _valid_columns(offers: DataFrame) -> list[Column]:
     values = {
         "company": grouped_company(),
         "type_name": F.col("type_name"),
@@ -166,13 +197,11 @@ def valid_offers(offers: DataFrame) -> DataFrame:
         "price_euros": finite(F.col("price_euros")),
         **{name: parsed(name) for name in SPECS},
     }
-    passed = [name for name in offers.columns if name == KEY or name not in OFFER_SCHEMA.names]
-    valid = with_specs(offers).where(ALL_PARSED)
-    return valid.select(
-        *map(named, passed),
+    return [
+        *(named(name) for name in offers.columns if name == KEY or name not in OFFER_SCHEMA.names),
         *(values[source].alias(name) for name, source in NUMBERS.items()),
         *(values[name].alias(name) for name in CATEGORIES.values()),
-    )
+    ]
 
 
 def read_valid_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,15 +209,15 @@ def read_valid_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_offers(spread(read_table(spark, data_dir, "laptops")))
 
 
-def fit_encoder(valid: DataFrame) -> IndicatorEncoderModel:
+def fit_encoder(valid: DataFrame, max_indicators: int = MAX_INDICATORS) -> IndicatorEncoderModel:
     """The encoder whose ``transform`` turns valid offers into the clean table."""
-    encoder = IndicatorEncoder(inputCols=list(CATEGORIES.values()), prefixes=list(CATEGORIES))
-    return encoder.fit(valid)
+    columns, prefixes = list(CATEGORIES.values()), list(CATEGORIES)
+    return IndicatorEncoder(inputCols=columns, prefixes=prefixes, max_indicators=max_indicators).fit(valid)
 
 
-def clean_table(valid: DataFrame) -> DataFrame:
-    """The clean table of valid offers, with their own vocabulary."""
-    return fit_encoder(valid).transform(valid)
+def clean_table(valid: DataFrame, max_indicators: int = MAX_INDICATORS) -> DataFrame:
+    """The clean table of valid offers, with their own vocabulary of at most ``max_indicators`` values."""
+    return fit_encoder(valid, max_indicators).transform(valid)
 
 
 def feature_table(valid: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,13 @@
 """A first look at raw data: what the columns hold, and how complete and varied they are."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators import profiling, sketches
+from pricewright.operators.encoding import MAX_INDICATORS, TooManyIndicatorsError
 from pricewright.plans.features import LINE_KEY
 from pricewright.plans.ingest import restore_deliveries
 from pricewright.plans.offers import (
@@ -22,37 +24,46 @@ from pricewright.sources.deliveries import read_deliveries
 from pricewright.sources.scratch import checkpointed, scratch_folder
 from pricewright.sources.tables import read_table, spread, write_table, write_tables
 
+log = logging.getLogger(__name__)
+
 # A product is dominant from this share of the offers on, give or take the error.
 DOMINANT_SHARE = 0.004
 DOMINANT_SHARE_ERROR = 0.001
 
 
-def run_profile_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_profile_job(
+    spark: SparkSession, input_dir: str, output_dir: str, max_indicators: int = MAX_INDICATORS
+) -> DataFrame:
     """Profile raw CSV files, and return the stored table ``columns``.
 
     Beside it go ``first_records``, ``distinct_values``, ``company_counts``, ``faulty_headers`` and,
-    as CSV, the ``clean`` table with the records' ids.
+    as CSV, the ``clean`` table with the records' ids. If that would need over ``max_indicators``
+    indicators, it keeps its categories as text and a warning says so; the reports show the cause.
     """
     deliveries = read_deliveries(spark, input_dir, OFFER_CSV)
-    records = deliveries.records.toDF(*LINE_KEY, *OFFER_CSV.header)
-    frequencies = checkpointed(profiling.value_frequencies(records, OFFER_CSV.header, LINE_KEY))
-    valid = valid_offers(deliveries.records.drop(*LINE_KEY)).withColumnRenamed(KEY, "laptop_ID")
-    values, companies, clean, _ = run_together(
+    records = deliveries.records_in_order.toDF("line_order", *LINE_KEY, *OFFER_CSV.header)
+    frequencies = checkpointed(profiling.value_frequencies(records, OFFER_CSV.header, ["line_order"]))
+    values, companies, _ = run_together(
         spark,
         partial(profiling.in_first_seen_order, frequencies),
         partial(profiling.value_counts, records, ["Company"]),
-        partial(clean_table, valid),
         partial(deliveries.report_faulty_headers, f"{output_dir}/faulty_headers"),
     )
     reports = {
-        "first_records": profiling.head(records, LINE_KEY),
+        "columns": profiling.column_profile(frequencies, records.select(*OFFER_CSV.header).schema),
+        "first_records": profiling.head(records.drop("line_order"), LINE_KEY),
         "distinct_values": values,
         "company_counts": companies,
     }
     write_tables(spark, output_dir, reports)
+
+    clean = valid_offers(deliveries.records.drop(*LINE_KEY)).withColumnRenamed(KEY, "laptop_ID")
+    try:
+        clean = clean_table(clean, max_indicators)
+    except TooManyIndicatorsError as error:
+        log.warning("The categories in %s/clean are left as text. %s", output_dir, error)
     write_csv(clean, f"{output_dir}/clean")
-    columns = profiling.column_profile(frequencies, records.drop(*LINE_KEY).schema)
-    return write_table(columns, f"{output_dir}/columns")
+    return spark.read.parquet(f"{output_dir}/columns")
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

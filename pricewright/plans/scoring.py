@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.boosting.estimator import BoostedTreesModel
-from pricewright.boosting.node_tables import DeliveredModels
+from pricewright.boosting.node_tables import MAX_TREES, DeliveredModels
 from pricewright.operators.columns import assemble_features
 from pricewright.plans.features import LINE_KEY
 from pricewright.plans.ingest import restore_deliveries
@@ -15,14 +15,15 @@ from pricewright.plans.offers import (
     KEY,
     OFFER_CSV,
     PRICE,
+    checked_offers,
     feature_table,
-    invalid_offers,
+    invalid_part,
     model_table,
     read_valid_offers,
-    valid_offers,
+    valid_part,
 )
 from pricewright.plans.splits import priced, split_model_table
-from pricewright.plans.training import BASELINE, fit_price_model
+from pricewright.plans.training import BASELINE, empty_if_untrainable, fit_price_model
 from pricewright.session import run_together
 from pricewright.sources.deliveries import read_deliveries
 from pricewright.sources.scratch import scratch_folder
@@ -36,9 +37,9 @@ def save_baseline_model(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def price_offers(offers: DataFrame, model: BoostedTreesModel, keep: list[str]) -> DataFrame:
-    """The kept columns, ``actual`` and ``predicted`` of the valid ones among raw offers."""
-    table = feature_table(valid_offers(offers), [*model.getInputCols(), PRICE], keep)
+def price_offers(valid: DataFrame, model: BoostedTreesModel, keep: list[str]) -> DataFrame:
+    """The kept columns, ``actual`` and ``predicted`` of valid offers."""
+    table = feature_table(valid, [*model.getInputCols(), PRICE], keep)
     return model.transform(table).select(*keep, F.col(PRICE).alias("actual"), "predicted")
 
 
@@ -50,7 +51,7 @@ def run_scoring_job(
     Every record has a row, with no prediction unless it is ``valid``. Beside them go the ``files``
     behind the file ids, ``rejected_lines`` and ``faulty_headers``. A rerun replaces the output.
     """
-    deliveries, keep = read_deliveries(spark, input_dir, OFFER_CSV), [*LINE_KEY, KEY]
+    deliveries, keep = read_deliveries(spark, input_dir, OFFER_CSV, checked_offers), [*LINE_KEY, KEY]
     model, *_ = run_together(
         spark,
         partial(BoostedTreesModel.load, model_dir),
@@ -58,33 +59,34 @@ def run_scoring_job(
         partial(write_table, deliveries.rejects, f"{output_dir}/rejected_lines"),
         partial(deliveries.report_faulty_headers, f"{output_dir}/faulty_headers"),
     )
-    scored = price_offers(deliveries.records, model, keep)
-    unscored = invalid_offers(deliveries.records).select(
+    scored = price_offers(valid_part(deliveries.records), model, keep)
+    unscored = invalid_part(deliveries.records).select(
         *keep, F.lit(False).alias("valid"), F.col("price_euros").alias("actual")
     )
     both = unscored.unionByName(scored.withColumn("valid", F.lit(True)), allowMissingColumns=True)
     return write_table(both, f"{output_dir}/predictions")
 
 
+@empty_if_untrainable("file_id long, line_no long, valid boolean, actual double, predicted double")
 def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived deliveries, priced by the default model of the catalogue."""
     model_dir, deliveries = save_baseline_model(spark, data_dir), restore_deliveries(spark, data_dir)
     return run_scoring_job(spark, deliveries, model_dir, scratch_folder(spark, "scoring")).drop(KEY)
 
 
-def apply_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_saved_models(spark: SparkSession, data_dir: str, max_trees: int = MAX_TREES) -> DataFrame:
     """The whole catalogue, priced by each of the delivered models."""
     table = model_table(read_valid_offers(spark, data_dir))
     rows = assemble_features(table, FROZEN_FEATURES, laptop_id=KEY)
-    return _delivered_models(spark, data_dir).predict(rows)
+    return _delivered_models(spark, data_dir, max_trees).predict(rows)
 
 
-def saved_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_curves(spark: SparkSession, data_dir: str, max_trees: int = MAX_TREES) -> DataFrame:
     """The delivered models' errors on today's catalogue, tree by tree: which trees still help."""
     table = model_table(priced(read_valid_offers(spark, data_dir)))
     rows = assemble_features(table, FROZEN_FEATURES, label=PRICE)
-    return _delivered_models(spark, data_dir).errors_by_tree(rows)
+    return _delivered_models(spark, data_dir, max_trees).errors_by_tree(rows)
 
 
-def _delivered_models(spark: SparkSession, data_dir: str) -> DeliveredModels:
-    return DeliveredModels(read_table(spark, data_dir, "saved_trees"), FROZEN_FEATURES)
+def _delivered_models(spark: SparkSession, data_dir: str, max_trees: int) -> DeliveredModels:
+    return DeliveredModels(read_table(spark, data_dir, "saved_trees"), FROZEN_FEATURES, max_trees=max_trees)

@@ -1,11 +1,14 @@
 """Which features track the price, and which of them repeat each other."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators import correlation
+from pricewright.operators.columns import select_columns
+from pricewright.operators.encoding import MAX_INDICATORS
 from pricewright.operators.joins import attach_columns
 from pricewright.operators.selection import (
     N_SELECTED,
@@ -14,6 +17,7 @@ from pricewright.operators.selection import (
     top_features,
     weakest_first,
 )
+from pricewright.operators.sparse_correlation import encoded_correlation_matrix, sparse_correlation_matrix
 from pricewright.operators.splitting import train_folds
 from pricewright.plans.features import run_feature_job
 from pricewright.plans.ingest import restore_deliveries
@@ -23,12 +27,12 @@ from pricewright.plans.offers import (
     KEY,
     NUMBERS,
     PRICE,
-    clean_table,
     feature_table,
     read_valid_offers,
 )
 from pricewright.plans.splits import N_FOLDS, priced
-from pricewright.sources.csv import read_numeric_csv
+from pricewright.session import run_together
+from pricewright.sources.csv import read_numeric_csv, write_csv
 from pricewright.sources.scratch import materialized, scratch_folder
 from pricewright.sources.tables import read_table, small_table, write_table
 
@@ -49,32 +53,37 @@ def run_selection_job(
     """Choose features from a clean CSV table, and return the stored table ``chosen``.
 
     That lists the best ``k`` features, weakest first, and then the price. Beside it go the full
-    ``correlations``, the ``ranking`` of all columns and the ``chosen_correlations``. The CSV is
-    read once: everything else follows from the full matrix.
+    ``correlations``, the ``ranking`` of all columns, the ``chosen_correlations`` and, as CSV that
+    training and search accept, the ``table`` of the chosen columns.
     """
     clean = read_numeric_csv(spark, clean_csv)
-    matrix = write_table(correlation.correlation_matrix(clean), f"{output_dir}/correlations")
+    matrix = write_table(sparse_correlation_matrix(clean), f"{output_dir}/correlations")
     with_price = matrix.where(F.col("col_b") == PRICE).withColumnRenamed("col_a", "feature")
     ranking = write_table(weakest_first(with_price, PRICE, k), f"{output_dir}/ranking")
     names = selected_names(ranking)
-    write_table(_between(matrix, names), f"{output_dir}/chosen_correlations")
     chosen = ranking.where("selected").select(
         _place_in(names, "feature").alias("position"), "feature", "abs_r"
     )
-    return write_table(chosen, f"{output_dir}/chosen")
+    stored, *_ = run_together(
+        spark,
+        partial(write_table, chosen, f"{output_dir}/chosen"),
+        partial(write_table, _between(matrix, names), f"{output_dir}/chosen_correlations"),
+        partial(write_csv, select_columns(clean, names or [PRICE]), f"{output_dir}/table"),
+    )
+    return stored
 
 
-def feature_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_selection_job(spark: SparkSession, data_dir: str, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """The features that the selection job chooses from the archived deliveries' clean table."""
     features_dir = scratch_folder(spark, "features")
-    run_feature_job(spark, restore_deliveries(spark, data_dir), features_dir)
+    run_feature_job(spark, restore_deliveries(spark, data_dir), features_dir, max_indicators=max_indicators)
     return run_selection_job(spark, f"{features_dir}/clean", scratch_folder(spark, "selection"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every pair of columns of the catalogue's clean table."""
+    """The correlation of every pair of columns of the catalogue's clean table, which is never built."""
     valid = materialized(read_valid_offers(spark, data_dir).select(*NUMBERS, *CATEGORIES.values()))
-    return correlation.correlation_matrix(clean_table(valid))
+    return encoded_correlation_matrix(valid, list(NUMBERS), CATEGORIES)
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

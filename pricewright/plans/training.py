@@ -1,20 +1,22 @@
 """Training price models, and the reports that show how well they do."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial, reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from pricewright.boosting.binning import DEFAULT_MAX_BINS
 from pricewright.boosting.estimator import BoostedTrees, BoostedTreesModel
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.stumps import boost_stumps
+from pricewright.boosting.training import NothingToLearnError
 from pricewright.functions.metrics import mae, mape, r2
 from pricewright.operators import evaluation
 from pricewright.operators.columns import assemble_features
 from pricewright.operators.distributions import histogram, kernel_density
+from pricewright.operators.encoding import MAX_INDICATORS
 from pricewright.operators.splitting import (
     DEFAULT_SEED,
     TEST,
@@ -26,8 +28,6 @@ from pricewright.plans.offers import (
     CATEGORIES,
     FROZEN_FEATURES,
     KEY,
-    MODEL_COLUMNS,
-    MODEL_SCHEMA,
     NUMBERS,
     PRICE,
     clean_table,
@@ -36,15 +36,36 @@ from pricewright.plans.offers import (
     read_valid_offers,
 )
 from pricewright.plans.selection import choose_features
-from pricewright.plans.splits import has_usable_price, priced, rows_of, split_model_table
+from pricewright.plans.splits import priced, rows_of, split_model_table
+from pricewright.plans.training_table import read_training_table
 from pricewright.session import run_together
-from pricewright.sources.csv import read_csv, read_header, write_csv
+from pricewright.sources.csv import write_csv
 from pricewright.sources.scratch import materialized, scratch_folder
-from pricewright.sources.tables import small_table, write_table, write_tables
+from pricewright.sources.tables import read_table, small_table, write_table, write_tables
 
 BASELINE = Settings()
 TUNED = Settings(n_estimators=70, max_depth=16, learning_rate=0.05, min_child_weight=10, gamma=0.5)
 STUMP_ROUNDS = 40
+_PREDICTIONS = "laptop_id long, actual double, predicted double, residual double"
+_CURVE = "split_name string, round int, n long, mean_only_mae double, mae double"
+
+Report = Callable[..., DataFrame]
+
+
+def empty_if_untrainable(schema: str) -> Callable[[Report], Report]:
+    """Make a report give no rows, and not an error, if its model has nothing to learn from."""
+
+    def decorate(report: Report) -> Report:
+        @wraps(report)
+        def guarded(spark: SparkSession, *arguments, **options) -> DataFrame:
+            try:
+                return report(spark, *arguments, **options)
+            except NothingToLearnError:
+                return small_table(spark, [], schema)
+
+        return guarded
+
+    return decorate
 
 
 def fit_price_model(
@@ -52,6 +73,8 @@ def fit_price_model(
     settings: Settings,
     features: Sequence[str] = FROZEN_FEATURES,
     log_price: bool = False,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_MAX_BINS,
 ) -> BoostedTreesModel:
     """Fit the price on the train rows. The model adds ``predicted``, which is always in euros."""
     estimator = BoostedTrees(
@@ -60,6 +83,8 @@ def fit_price_model(
         log_label=log_price,
         predictionCol="predicted",
         rawPredictionCol="log_predicted" if log_price else None,
+        seed=seed,
+        max_bins=max_bins,
         **asdict(settings),
     )
     return estimator.fit(rows_of(split, TRAIN))
@@ -82,40 +107,32 @@ def store_model_csv(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def read_priced_rows(spark: SparkSession, model_csv: str, output_dir: str) -> DataFrame:
-    """The usable rows of a model CSV. The others go to ``set_aside`` and into ``row_counts``.
-
-    A table without ids, as the feature job writes it, gets ids in the order of reading.
-    """
-    header = read_header(spark, model_csv)
-    if header not in (MODEL_COLUMNS, [KEY, *MODEL_COLUMNS]):
-        raise ValueError(f"{model_csv} is not a model table; its header is {header}.")
-    ids = [T.StructField(KEY, T.LongType())] if KEY in header else []
-    rows = read_csv(spark, model_csv, T.StructType([*ids, *MODEL_SCHEMA]), multi_line=False)
-    if not ids:
-        rows = rows.withColumn(KEY, F.monotonically_increasing_id())
-    rows, usable = materialized(rows), has_usable_price()
-    counts = rows.agg(F.count_if(usable).alias("n_usable"), F.count_if(~usable).alias("n_set_aside"))
-    write_tables(spark, output_dir, {"set_aside": rows.where(~usable), "row_counts": counts})
-    return priced(rows)
-
-
 def run_training_job(
     spark: SparkSession,
-    model_csv: str,
+    table_csv: str,
     output_dir: str,
     settings: Settings = BASELINE,
     log_price: bool = False,
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_MAX_BINS,
+    label: str = PRICE,
+    key: str | None = None,
+    splits: DataFrame | None = None,
 ) -> DataFrame:
-    """Train on a model CSV, and return the stored ``predictions`` for its test rows.
+    """Train on any numeric CSV table, and return the stored ``predictions`` for its test rows.
 
-    Beside them go the ``model``, its test ``metrics``, its ``learning_curve``, and the test rows'
+    Every column but the label and the row key is a feature. Beside the predictions go the
+    ``model``, its test ``metrics``, its ``learning_curve``, and the test rows'
     ``residual_histogram`` and ``residual_density``. With ``log_price`` the model and its curve are
-    on the logarithmic scale, and everything else is brought back to euros.
+    on the logarithmic scale, and everything else is brought back to euros. The rows are split
+    80/10/10, unless ``splits`` gives each ``laptop_id`` its ``split_name``.
     """
-    split = split_three_ways(read_priced_rows(spark, model_csv, output_dir), [KEY], seed=seed)
-    model = fit_price_model(split, settings, log_price=log_price)
+    table = read_training_table(spark, table_csv, output_dir, label, key)
+    if splits is None:
+        split = split_three_ways(table.rows, [KEY], seed=seed)
+    else:
+        split = materialized(table.rows.join(splits.select(KEY, "split_name"), KEY))
+    model = fit_price_model(split, settings, table.inputs, log_price, seed, max_bins)
     on_log_scale = [F.log(PRICE).alias("log_actual"), "log_predicted"] if log_price else []
     scored = model.transform(rows_of(split, TEST))
     scored = scored.select(KEY, F.col(PRICE).alias("actual"), *on_log_scale, "predicted")
@@ -128,45 +145,111 @@ def run_training_job(
         "residual_histogram": partial(histogram, predictions, F.col("residual")),
         "residual_density": partial(kernel_density, predictions, F.col("residual")),
     }
-    save_model = partial(model.write().overwrite().save, f"{output_dir}/model")
+    save_model = partial(table.save_model, model, f"{output_dir}/model")
     *tables, _ = run_together(spark, *reports.values(), save_model)
     write_tables(spark, output_dir, dict(zip(reports, tables)))
     return predictions
 
 
-def baseline_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@empty_if_untrainable(_PREDICTIONS)
+def baseline_training_job(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
     """The test rows as priced by the model with default settings."""
     model_csv, output = store_model_csv(spark, data_dir), scratch_folder(spark, "training")
-    return run_training_job(spark, model_csv, output, BASELINE)
+    return run_training_job(spark, model_csv, output, BASELINE, max_bins=max_bins)
 
 
-def tuned_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@empty_if_untrainable(_PREDICTIONS)
+def tuned_training_job(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
     """The test rows as priced by the deep, regularised model."""
     model_csv, output = store_model_csv(spark, data_dir), scratch_folder(spark, "training")
-    return run_training_job(spark, model_csv, output, TUNED)
+    return run_training_job(spark, model_csv, output, TUNED, max_bins=max_bins)
 
 
-def log_price_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@empty_if_untrainable(
+    "laptop_id long, actual double, log_actual double, log_predicted double, predicted double, residual double"
+)
+def log_price_training_job(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
     """The test rows as priced by the tuned model fitted on the logarithm of the price."""
     model_csv, output = store_model_csv(spark, data_dir), scratch_folder(spark, "training")
-    return run_training_job(spark, model_csv, output, TUNED, log_price=True)
+    return run_training_job(spark, model_csv, output, TUNED, log_price=True, max_bins=max_bins)
+
+
+def numeric_table_training_job(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
+    """The test rows as priced by the default model of two other tables, under the catalogue's split.
 
+    ``selected`` has the features that track the price best, and ``measures`` the further measures.
+    """
+    valid = materialized(read_valid_offers(spark, data_dir))
+    split = split_three_ways(priced(valid), [KEY])
+    tables = {
+        "selected": feature_table(split, [*choose_features(valid), PRICE], keep=[KEY]),
+        "measures": read_table(spark, data_dir, "laptop_measures").join(split.select(KEY, PRICE), KEY),
+    }
 
-def baseline_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    def train_on(name: str, table: DataFrame) -> DataFrame:
+        folder, job = scratch_folder(spark, name), empty_if_untrainable(_PREDICTIONS)(run_training_job)
+        write_csv(table, f"{folder}/table")
+        scored = job(spark, f"{folder}/table", f"{folder}/training", max_bins=max_bins, splits=split)
+        n_features = F.lit(len(table.columns) - 2).alias("n_features")
+        return scored.select(F.lit(name).alias("table_name"), KEY, n_features, "actual", "predicted", "residual")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(train_on, *own) for own in tables.items())))
+
+
+def residual_diagnostics(predictions: DataFrame) -> DataFrame:
+    """Stored predictions' residuals, their histogram and their density, as the parts of one table.
+
+    ``i`` is the laptop, the bin or the point. Columns that a ``part`` does not have are null.
+    """
+    residual = F.col("residual")
+    bins, points = run_together(
+        predictions.sparkSession,
+        partial(histogram, predictions, residual),
+        partial(kernel_density, predictions, residual),
+    )
+    parts = {
+        "residual": predictions.select(F.col(KEY).alias("i"), "actual", residual.alias("x")),
+        "histogram": bins.select(F.col("bin").alias("i"), "lo", "hi", "n", "density"),
+        "density": points.select("i", "x", "density", "normal_density"),
+    }
+    labelled = (rows.select(F.lit(name).alias("part"), "*") for name, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+@empty_if_untrainable(
+    "part string, i long, actual double, x double, lo double, hi double, n long, density double, "
+    "normal_density double"
+)
+def training_residual_diagnostics(
+    spark: SparkSession, data_dir: str, settings: Settings = TUNED, max_bins: int = DEFAULT_MAX_BINS
+) -> DataFrame:
+    """A fresh model's test residuals with their histogram, density and zero-mean normal curve."""
+    split = split_model_table(spark, data_dir)
+    scored = fit_price_model(split, settings, max_bins=max_bins).transform(rows_of(split, TEST))
+    scored = scored.select(KEY, F.col(PRICE).alias("actual"), "predicted")
+    return residual_diagnostics(materialized(scored.withColumn("residual", evaluation.residual())))
+
+
+@empty_if_untrainable(_CURVE)
+def baseline_learning_curve(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
     """The default model's train and validation error round by round, which shows overfitting."""
     split = split_model_table(spark, data_dir)
-    return learning_curve(fit_price_model(split, BASELINE), split)
+    return learning_curve(fit_price_model(split, BASELINE, max_bins=max_bins), split)
 
 
-def tuned_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+@empty_if_untrainable(_CURVE)
+def tuned_learning_curve(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
     """The tuned model's train and validation error round by round, which shows convergence."""
     split = split_model_table(spark, data_dir)
-    return learning_curve(fit_price_model(split, TUNED), split)
+    return learning_curve(fit_price_model(split, TUNED, max_bins=max_bins), split)
 
 
-def tuned_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+@empty_if_untrainable(
+    "tree int, node long, n long, feature string, threshold double, gain double, leaf_value double"
+)
+def tuned_trees(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
     """Store the tuned model as a node table, and return its trees without the starting value."""
-    model = fit_price_model(split_model_table(spark, data_dir), TUNED)
+    model = fit_price_model(split_model_table(spark, data_dir), TUNED, max_bins=max_bins)
     nodes = write_table(model.node_table(spark), scratch_folder(spark, "nodes"))
     return nodes.where(F.col("tree") > 0)
 
@@ -192,11 +275,16 @@ def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.join(errors, "round")
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+@empty_if_untrainable(
+    "feature_set string, n_features int, n_test long, mean_only_mae double, mae double, mape double, r2 double"
+)
+def feature_set_comparison(
+    spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_MAX_BINS, max_indicators: int = MAX_INDICATORS
+) -> DataFrame:
     """What keeping only 20 features costs: the default model on three sets of features."""
     valid = materialized(read_valid_offers(spark, data_dir))
     split = split_three_ways(priced(valid), [KEY])
-    every_column = clean_table(valid.select(*NUMBERS, *CATEGORIES.values())).columns
+    every_column = clean_table(valid.select(*NUMBERS, *CATEGORIES.values()), max_indicators).columns
     feature_sets = {
         "frozen": FROZEN_FEATURES,
         "selected": choose_features(rows_of(split, TRAIN)),
@@ -205,7 +293,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def judge(name: str, features: Sequence[str]) -> DataFrame:
         table = feature_table(split, [*features, PRICE], keep=["split_name"])
-        model = fit_price_model(table, BASELINE, features)
+        model = fit_price_model(table, BASELINE, features, max_bins=max_bins)
         actual, predicted = F.col(PRICE), F.col("predicted")
         return model.transform(rows_of(table, TEST)).agg(
             F.lit(name).alias("feature_set"),

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.boosting import search
+from pricewright.boosting.binning import DEFAULT_MAX_BINS
 from pricewright.boosting.settings import SETTING_NAMES, Settings
 from pricewright.operators import evaluation
 from pricewright.operators.columns import assemble_features
 from pricewright.operators.splitting import DEFAULT_SEED, TRAIN, train_folds
-from pricewright.plans.offers import FROZEN_FEATURES, KEY, PRICE
+from pricewright.plans.offers import KEY, PRICE
 from pricewright.plans.splits import N_FOLDS
-from pricewright.plans.training import fit_price_model, read_priced_rows, store_model_csv
+from pricewright.plans.training import empty_if_untrainable, fit_price_model, store_model_csv
+from pricewright.plans.training_table import read_training_table
 from pricewright.sources.scratch import scratch_folder
 from pricewright.sources.stages import folder_fingerprint, run_stage
 from pricewright.sources.tables import read_table, write_table
@@ -35,55 +37,86 @@ QUICK_GRID = {
     "min_child_weight": [10],
     "gamma": [0.5],
 }
+SAMPLING_GRID = {
+    **QUICK_GRID,
+    "max_depth": [7],
+    "learning_rate": [0.2],
+    "subsample": [0.8, 1.0],
+    "colsample_bytree": [0.8, 1.0],
+}
+_SCORES = [*(f"score_{fold}" for fold in range(N_FOLDS)), "mean_score", "std_score"]
+_RANKED_SCORES = ", ".join([*(f"{name} double" for name in _SCORES), "rank int"])
 # Settings that lead to the same trees should show the same score, whatever the order of the sums.
 _MEAN_SCORE_DIGITS = 13
 
 
 def run_grid_search_job(
     spark: SparkSession,
-    model_csv: str,
+    table_csv: str,
     output_dir: str,
     grid: search.Grid,
     seed: int = DEFAULT_SEED,
     fits_per_batch: int = search.FITS_PER_BATCH,
+    max_bins: int = DEFAULT_MAX_BINS,
+    label: str = PRICE,
+    key: str | None = None,
 ) -> DataFrame:
-    """Cross-validate a grid on log price over a model CSV's train rows; return the ``results``.
+    """Cross-validate a grid on log price over a numeric CSV's train rows; return the ``results``.
 
     Beside them go the ``best_settings`` and the ``model`` refitted with those on all train rows.
-    Scores are stored batch by batch under ``scores``, and a rerun resumes where the last stopped.
+    The seed fixes the folds and the draws of rows and features. Scores are stored batch by batch
+    under ``scores``, and a rerun resumes where the last stopped.
     """
-    folds = train_folds(read_priced_rows(spark, model_csv, output_dir), [KEY], N_FOLDS, seed=seed)
-    rows = assemble_features(folds, FROZEN_FEATURES, label=PRICE, fold_no="fold_no")
+    table = read_training_table(spark, table_csv, output_dir, label, key)
+    folds = train_folds(table.rows, [KEY], N_FOLDS, seed=seed)
+    rows = assemble_features(folds, table.inputs, label=PRICE, fold_no="fold_no")
     rows = rows.withColumn("label", F.log("label"))
 
     def score(batch: dict[int, Settings], folder: str) -> None:
-        write_table(search.cross_validate(rows, len(FROZEN_FEATURES), batch, N_FOLDS), folder)
+        write_table(search.cross_validate(rows, len(table.inputs), batch, N_FOLDS, seed, max_bins), folder)
 
-    source = folder_fingerprint(spark, model_csv)
+    inputs = (folder_fingerprint(spark, table_csv), label, key, seed, max_bins)
     score_folders = [
-        run_stage(spark, f"{output_dir}/scores/{n:05d}", (source, seed, batch), partial(score, batch))
+        run_stage(spark, f"{output_dir}/scores/{n:05d}", (*inputs, batch), partial(score, batch))
         for n, batch in enumerate(search.plan_batches(grid, N_FOLDS, fits_per_batch))
     ]
-    scores = evaluation.summarise_folds(spark.read.parquet(*score_folders), "candidate", N_FOLDS)
+    by_fold = spark.read.parquet(*score_folders)
+    scores = evaluation.summarise_folds(by_fold, "candidate", N_FOLDS)
     scores = scores.withColumn("mean_score", F.round("mean_score", _MEAN_SCORE_DIGITS))
-    candidates = search.candidate_table(spark, grid).join(scores, "candidate", "left")
+    draws = by_fold.groupBy("candidate").agg(
+        F.avg("row_share").alias("row_share"), F.max("max_features").alias("max_features")
+    )
+    candidates = search.candidate_table(spark, grid).join(scores.join(draws, "candidate"), "candidate", "left")
     results = write_table(evaluation.rank_candidates(candidates), f"{output_dir}/results")
 
     winner = results.orderBy(F.asc_nulls_last("rank"), "candidate").limit(1)
     best = write_table(winner, f"{output_dir}/best_settings").select(*SETTING_NAMES).first()
     all_folds = folds.withColumn("split_name", F.lit(TRAIN))
-    model = fit_price_model(all_folds, Settings(*best), log_price=True)
-    model.write().overwrite().save(f"{output_dir}/model")
+    model = fit_price_model(all_folds, Settings(*best), table.inputs, True, seed, max_bins)
+    table.save_model(model, f"{output_dir}/model")
     return results
 
 
-def grid_search_job(spark: SparkSession, data_dir: str, grid: search.Grid = QUICK_GRID) -> DataFrame:
+@empty_if_untrainable(f"candidate int, max_depth int, learning_rate double, {_RANKED_SCORES}")
+def grid_search_job(
+    spark: SparkSession, data_dir: str, grid: search.Grid = QUICK_GRID, max_bins: int = DEFAULT_MAX_BINS
+) -> DataFrame:
     """The cross-validation scores of a grid's candidates on the catalogue."""
     model_csv, output = store_model_csv(spark, data_dir), scratch_folder(spark, "search")
-    fold_scores = [f"score_{fold}" for fold in range(N_FOLDS)]
-    return run_grid_search_job(spark, model_csv, output, grid).select(
-        "candidate", "max_depth", "learning_rate", *fold_scores, "mean_score", "std_score", "rank"
-    )
+    results = run_grid_search_job(spark, model_csv, output, grid, max_bins=max_bins)
+    return results.select("candidate", "max_depth", "learning_rate", *_SCORES, "rank")
+
+
+@empty_if_untrainable(
+    f"subsample double, colsample_bytree double, {_RANKED_SCORES}, row_share double, max_features int"
+)
+def sampled_grid_search(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_bins: int = DEFAULT_MAX_BINS
+) -> DataFrame:
+    """Whether drawing 80% of the rows or of the features for each tree helps, by cross-validation."""
+    model_csv, output = store_model_csv(spark, data_dir), scratch_folder(spark, "search")
+    results = run_grid_search_job(spark, model_csv, output, SAMPLING_GRID, seed, max_bins=max_bins)
+    return results.select("subsample", "colsample_bytree", *_SCORES, "rank", "row_share", "max_features")
 
 
 def grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,11 +32,13 @@ class InvalidOffersError(ValueError):
 
 
 def quarantine_invalid(offers: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Store the invalid offers, whole and with a reason, and return them.
+    """Store the invalid ones among raw offers, whole and with a reason, and return them."""
+    return store_quarantine(invalid_offers(offers), path, strict)
 
-    In strict mode, any such offer is an error; the stored table then tells which they are.
-    """
-    quarantine = write_table(invalid_offers(offers), path)
+
+def store_quarantine(invalid: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """In strict mode, any invalid offer is an error; the stored table then tells which they are."""
+    quarantine = write_table(invalid, path)
     if strict and (n_invalid := quarantine.count()):
         raise InvalidOffersError(f"{n_invalid} offers have unreadable specifications; see {path}")
     return quarantine

@@ -15,13 +15,15 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = N
 
     The bytes of each line are kept as they are. A large file is written in pieces, so no task
     has to hold it. Where the archive lacks a line, an empty one keeps the later numbers right.
+    Every later piece begins with such a line, since readers drop a byte-order mark at a file's start.
     """
     if lines_per_piece is None:
         even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
         lines_per_piece = min(max(even_share, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
     line_no = F.col("line_no")
     piece = ["file_id", "first_line"]
-    pieces = lines.withColumn("first_line", line_no - F.pmod(line_no - 1, lines_per_piece))
+    line_before = line_no - 1 - F.pmod(line_no - 1, lines_per_piece)
+    pieces = lines.withColumn("first_line", F.when(line_before.isin(0, 1), 1).otherwise(line_before))
     previous = F.lag(line_no).over(Window.partitionBy(*piece).orderBy(line_no))
     n_lacking = line_no - F.coalesce(previous + 1, F.col("first_line"))
     text = F.concat(

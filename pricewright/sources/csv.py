@@ -1,12 +1,15 @@
 """CSV tables that survive a round trip. For untrusted files, see ``deliveries``."""
 
 import codecs
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewright.functions.numbers import missing_as_null
 from pricewright.operators.columns import by_position, clash_in_case, exact_names, positional_names
+from pricewright.sources.scratch import materialized
 
 # Quotes are doubled, spaces are kept, and line breaks inside quotes are left as they are.
 _DIALECT = {
@@ -33,8 +36,8 @@ def write_csv(df: DataFrame, path: str, *, sep: str = ",", encoding: str = "utf-
     """
     table, columns = by_position(df)
     fields = [missing_as_null(columns[f.name], f.dataType).alias(f.name) for f in df.schema]
-    with exact_names(df):
-        writer = table.select(*fields).write.mode("overwrite")
+    with exact_names(table.select(*fields)) as rows:
+        writer = rows.write.mode("overwrite")
         writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, emptyValue="").csv(
             path, header=True, sep=sep, encoding=charset(encoding), lineSep="\n"
         )
@@ -77,11 +80,28 @@ def read_csv(
     return reader.schema(readable).csv(path).toDF(*schema.names)
 
 
-def read_numeric_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an all-numeric CSV table as doubles, taking the columns from its header."""
-    fields = [T.StructField(name, T.DoubleType()) for name in read_header(spark, path)]
-    return read_csv(spark, path, T.StructType(fields))
+def read_numeric_csv(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Parse a CSV table once into a stored table, taking the columns from its header.
+
+    All but ``text_columns`` become doubles. If one holds anything else, the error names it.
+    """
+    names = read_header(spark, path)
+    if not names or len(set(names) - {None}) < len(names):
+        raise ValueError(f"{path} needs a header with a different name for each column, not {names}.")
+    neutral = dict(zip(names, positional_names(len(names))))
+    as_text = T.StructType([T.StructField(column, T.StringType()) for column in neutral.values()])
+    texts = read_csv(spark, path, as_text, multi_line=any(set(name) & set("\r\n") for name in names))
+    numeric = {name: column for name, column in neutral.items() if name not in text_columns}
+    parsed = texts.withColumns({f"{c}_number": F.col(c).try_cast("double") for c in numeric.values()})
+    unread = [F.when(F.isnotnull(c) & F.isnull(f"{c}_number"), name) for name, c in numeric.items()]
+    columns = [f"{column}_number" if name in numeric else column for name, column in neutral.items()]
+    stored = materialized(parsed.select(*columns, F.coalesce(*unread, F.lit(None).cast("string")).alias("unread")))
+    if faulty := sorted(name for (name,) in stored.select("unread").dropna().distinct().collect()):
+        raise ValueError(f"These columns of {path} are not numeric: {faulty}")
+    return stored.drop("unread").toDF(*names)
 
 
 def _reader(spark: SparkSession, sep: str, encoding: str, multi_line: bool):
-    return spark.read.options(**_DIALECT, sep=sep, encoding=charset(encoding), multiLine=multi_line)
+    # By default the reader takes U+0000 for the escape of the escape character, and drops it.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.options(sep=sep, encoding=charset(encoding), multiLine=multi_line)

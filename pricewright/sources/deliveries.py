@@ -8,14 +8,16 @@ A file is identified by a ``file_id=<n>`` folder in its path, or else by a hash
 large file may be stored in pieces, each in a folder ``first_line=<n>``.
 """
 
+import codecs
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewright.functions.csv_fields import field_value, split_fields
+from pricewright.functions.csv_fields import field_value, header_names, split_fields
 from pricewright.functions.numbers import parse_decimal, parse_integer
 from pricewright.functions.text import strip_unit
 from pricewright.operators.joins import lookup_join
@@ -28,17 +30,41 @@ log = logging.getLogger(__name__)
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _NUMBER_PARSERS = {T.LongType(): parse_integer, T.DoubleType(): parse_decimal}
 _SPLIT = ["path", "split_start"]
+_ABOUT_THE_LINE = [*_SPLIT, "line_order", "line_text", "reason"]
+EXTRAS = "extras"
+
+Refiner = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class DeliveryFormat:
-    """What a delivery should look like. Fields are matched to ``schema`` by position."""
+    """What a delivery should look like: the ``header`` names of the columns of ``schema``.
+
+    Fields are matched by position, whatever a file's header says. With ``by_name``, each file's own
+    header decides instead: of a repeated name the first column counts, ``optional`` names may be
+    absent, and further named columns are passed on as text.
+    """
 
     schema: T.StructType
     header: tuple[str, ...]
+    optional: tuple[str, ...] = ()
+    by_name: bool = False
     encoding: str = "latin1"
     null_markers: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null", "NULL")
 
+    def missing_names(self, names: Column) -> Column:
+        """The required names that a header's ``names`` lack, in the expected order."""
+        return F.array_except(F.lit([name for name in self.header if name not in self.optional]), names)
+
+    def header_fault(self, names: Column) -> Column:
+        """``missing`` without a required name, ``layout`` if positions would mislead, else null."""
+        lacking = F.size(self.missing_names(names)) > 0
+        return F.when(lacking, "missing").when(names != F.lit(list(self.header)), "layout")
+
+    def further_names(self, names: Column) -> Column:
+        """The distinct non-empty names beyond the expected ones, in code point order."""
+        return F.sort_array(F.array_except(names, F.lit([*self.header, ""])))
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -49,16 +75,24 @@ class Deliveries:
 
     @property
     def records(self) -> DataFrame:
-        """The good records: ``file_id``, ``line_no`` and the columns of the schema."""
+        """The good records: ``file_id``, ``line_no`` and the columns of the schema.
+
+        When read by name they also have ``EXTRAS``, a map of their non-null further values.
+        """
+        return self.records_in_order.drop("line_order")
+
+    @property
+    def records_in_order(self) -> DataFrame:
+        """``records`` after ``line_order``, a single number that sorts like file and line."""
         good = self.lines.where((F.col("line_no") != 1) & F.col("reason").isNull())
-        return good.select("file_id", "line_no", *self.layout.schema.names)
+        return good.select("line_order", *good.drop(*_ABOUT_THE_LINE).columns)
 
     @property
     def rejects(self) -> DataFrame:
         """The other non-empty lines after the header, with their text.
 
         ``reason`` is ``fields`` for unsound quoting or a wrong number of fields, and ``number``
-        for text in a number field.
+        for text in a number field. By name, it is ``header`` for all of a file that lacks a column.
         """
         bad = self.lines.where((F.col("line_no") != 1) & (F.col("reason") != "empty"))
         return bad.select("file_id", "line_no", "reason", "line_text", "path")
@@ -68,24 +102,35 @@ class Deliveries:
         """The ``path`` behind each ``file_id``."""
         return self.lines.select("file_id", "path").distinct()
 
+    @property
+    def headers(self) -> DataFrame:
+        """Each file's ``fault``, if any, with its ``missing_columns`` and ``further_columns``."""
+        names = header_names(F.col("line_text"))
+        return self.lines.where(F.col("line_no") == 1).select(
+            "file_id",
+            "path",
+            self.layout.header_fault(names).alias("fault"),
+            self.layout.missing_names(names).alias("missing_columns"),
+            self.layout.further_names(names).alias("further_columns"),
+        )
+
     @property
     def faulty_headers(self) -> DataFrame:
-        """One row per file whose header lacks a required column, with the ``missing_columns``."""
-        fields = F.coalesce(split_fields(F.col("line_text")), F.array().cast("array<string>"))
-        names = F.transform(fields, lambda name: F.btrim(name, F.lit('"')))
-        missing = F.array_except(F.lit(list(self.layout.header)), names).alias("missing_columns")
-        headers = self.lines.where(F.col("line_no") == 1).select("file_id", "path", missing)
-        return headers.where(F.size("missing_columns") > 0)
+        """The ``headers`` that lack a required column or, when read by position, have another layout."""
+        harmful = ["missing"] if self.layout.by_name else ["missing", "layout"]
+        return self.headers.where(F.col("fault").isin(harmful))
 
     def report_faulty_headers(self, path: str) -> None:
         """Store ``faulty_headers`` at ``path``, and warn if there are any."""
         if n_faulty := write_table(self.faulty_headers, path).count():
-            log.warning("%d delivered files lack a required column; see %s", n_faulty, path)
+            log.warning("%d delivered files do not have the expected header; see %s", n_faulty, path)
 
 
-def read_deliveries(spark: SparkSession, folder: str, layout: DeliveryFormat) -> Deliveries:
+def read_deliveries(
+    spark: SparkSession, folder: str, layout: DeliveryFormat, refine: Refiner | None = None
+) -> Deliveries:
     """Parse all files under ``folder``."""
-    return parse_lines(scan_lines(spark, folder, layout), layout, scratch_folder(spark, "lines"))
+    return parse_lines(scan_lines(spark, folder, layout), layout, scratch_folder(spark, "lines"), refine)
 
 
 def scan_lines(spark: SparkSession, folder: str, layout: DeliveryFormat) -> DataFrame:
@@ -101,34 +146,48 @@ def stream_lines(
     return _decoded(reader.text(folder), layout)
 
 
-def parse_lines(lines: DataFrame, layout: DeliveryFormat, work_dir: str) -> Deliveries:
+def parse_lines(
+    lines: DataFrame, layout: DeliveryFormat, work_dir: str, refine: Refiner | None = None
+) -> Deliveries:
     """Parse the unfiltered result of ``scan_lines``, or one batch of ``stream_lines``.
 
-    The result is kept under ``work_dir``, where it replaces that of an earlier call.
+    The result is kept under ``work_dir``, where it replaces that of an earlier call. ``refine`` can
+    replace the schema's columns in the same pass; it must keep every row and all other columns.
     """
+
+    def parsed(fields: DataFrame) -> DataFrame:
+        return refine(_typed(fields, layout)) if refine else _typed(fields, layout)
+
+    if not layout.by_name:
+        return Deliveries(_numbered(parsed(_by_position(lines, layout)), layout, work_dir), layout)
+    fields = _by_name(_numbered(lines, layout, work_dir), layout)
+    return Deliveries(write_table(parsed(fields), f"{work_dir}/records"), layout)
+
+
+def _typed(fields: DataFrame, layout: DeliveryFormat) -> DataFrame:
+    """Parse the numbers. A line keeps its text only if there is a ``reason`` against it."""
     numbers = {
         field.name: _NUMBER_PARSERS[field.dataType](F.col(field.name))
         for field in layout.schema
         if field.dataType != T.StringType()
     }
     stated = {f"{name}_stated": F.col(name).isNotNull() for name in numbers}
-    reason = F.when(F.col("line_text") == "", "empty").when(~F.col("complete"), "fields")
+    reason = F.when(F.col("line_text") == "", "empty").when(F.isnotnull("reason"), F.col("reason"))
     for name, flag in zip(numbers, stated):
         reason = reason.when(F.col(flag) & F.col(name).isNull(), "number")
-    parsed = (
-        _with_fields(lines, layout)
-        .withColumns({**numbers, **stated})
+    return (
+        fields.withColumns({**numbers, **stated})
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        .drop(*stated)
     )
-    return Deliveries(_numbered(parsed.drop("complete", *stated), work_dir), layout)
 
 
 def infer_types(lines: DataFrame, layout: DeliveryFormat) -> DataFrame:
     """The type that all values of each field allow, per file and over all files together."""
-    fields = _with_fields(lines, layout).drop("line_text")
-    records = _numbered(fields, scratch_folder(lines.sparkSession, "fields"))
-    records = records.where((F.col("line_no") != 1) & F.col("complete"))
+    fields = _by_position(lines, layout).withColumn("line_text", F.lit(""))
+    records = _numbered(fields, layout, scratch_folder(lines.sparkSession, "fields"))
+    records = records.where((F.col("line_no") != 1) & F.isnull("reason"))
     values = records.select("file_id", F.posexplode(F.array(*layout.schema.names)))
     per_file = checkpointed(
         values.groupBy("file_id", (F.col("pos") + 1).alias("position")).agg(
@@ -160,39 +219,86 @@ def _decoded(text: DataFrame, layout: DeliveryFormat) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         without_return.alias("line_text"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        (F.octet_length("value") + 1).alias("line_bytes"),
     )
 
 
-def _with_fields(lines: DataFrame, layout: DeliveryFormat) -> DataFrame:
-    """Add the schema's columns as text, and whether the line has exactly these fields."""
+def _with_fields(
+    lines: DataFrame, layout: DeliveryFormat, place_of: Callable[[str], Column | int], n_fields: Column | int
+) -> DataFrame:
+    """Add all ``fields``, the schema's columns as text, and a ``reason`` if the count is wrong."""
     fields = F.col("fields")
     texts = {
-        name: field_value(fields, index, layout.null_markers)
-        for index, name in enumerate(layout.schema.names)
+        column: field_value(fields, place_of(name), layout.null_markers)
+        for column, name in zip(layout.schema.names, layout.header)
     }
-    complete = F.array_size(fields).eqNullSafe(len(texts))
-    split = lines.withColumn("fields", split_fields(F.col("line_text")))
-    return split.withColumns({**texts, "complete": complete}).drop("fields")
+    reason = F.when(~F.array_size(fields).eqNullSafe(n_fields), "fields")
+    return lines.withColumn("fields", split_fields(F.col("line_text"))).withColumns({**texts, "reason": reason})
+
 
+def _by_position(lines: DataFrame, layout: DeliveryFormat) -> DataFrame:
+    return _with_fields(lines, layout, layout.header.index, len(layout.header)).drop("fields")
 
-def _numbered(lines: DataFrame, work_dir: str) -> DataFrame:
-    """Add ``file_id`` and ``line_no`` to lines in scan order, without sorting any file.
+
+def _by_name(numbered: DataFrame, layout: DeliveryFormat) -> DataFrame:
+    """Cut each line as its own file's header says. A header is worked out once, not for each line."""
+    names = F.col("names")
+
+    def place(name: Column) -> Column:
+        return (F.array_position(names, name) - 1).cast("int")
+
+    plan = {
+        "usable": F.size(layout.missing_names(names)) == 0,
+        "n_names": F.size(names),
+        "places": F.transform(F.lit(list(layout.header)), place),
+        "further": F.transform(layout.further_names(names), lambda x: F.struct(x.alias("name"), place(x).alias("at"))),
+    }
+    headers = numbered.where(F.col("line_no") == 1).select("file_id", header_names(F.col("line_text")).alias("names"))
+    lines = lookup_join(numbered, checkpointed(headers.withColumns(plan).drop("names")), ["file_id"], "left")
+    fields = _with_fields(lines, layout, lambda name: F.col("places")[layout.header.index(name)], F.col("n_names"))
+
+    def entry(column: Column) -> Column:
+        return F.struct(column["name"], field_value(F.col("fields"), column["at"], layout.null_markers))
+
+    extras = F.map_filter(F.map_from_entries(F.transform("further", entry)), lambda _, value: value.isNotNull())
+    reason = F.when(F.col("usable") & (F.col("line_no") != 1), F.col("reason")).otherwise("header")
+    return fields.withColumns({EXTRAS: extras, "reason": reason}).drop("fields", *plan)
+
+
+def _numbered(lines: DataFrame, layout: DeliveryFormat, work_dir: str) -> DataFrame:
+    """Add ``file_id``, ``line_no`` and ``line_order`` to lines in scan order, without sorting any file.
 
     A task reads a file split in order, so one count per split tells where its numbers start.
     The lines are stored first, because a second scan might cut the files at other places.
+
+    Spark drops a UTF-8 byte-order mark, though in other encodings its bytes are characters. They
+    are put back if the file is that much longer than its lines, the last of which may lack its end.
     """
     stored = write_table(lines.withColumn("scan_no", F.monotonically_increasing_id()), f"{work_dir}/lines")
-    splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.min("scan_no").alias("first"))
-    lines_before = F.sum("n").over(Window.partitionBy("path").orderBy("split_start")) - F.col("n")
+    splits = stored.groupBy(*_SPLIT, "file_bytes").agg(
+        F.count("*").alias("n"), F.min("scan_no").alias("first"), F.sum("line_bytes").alias("line_bytes")
+    )
+    file_id = F.coalesce(_number_in_path("file_id"), F.xxhash64("path"))
     first_line = F.coalesce(_number_in_path("first_line"), F.lit(1))
+    in_file, in_all = Window.partitionBy("path"), Window.orderBy(file_id, first_line, *_SPLIT)
     shifts = splits.select(
         *_SPLIT,
-        F.coalesce(_number_in_path("file_id"), F.xxhash64("path")).alias("file_id"),
-        (first_line + lines_before - F.col("first")).alias("shift"),
+        file_id.alias("file_id"),
+        (first_line + F.sum("n").over(in_file.orderBy("split_start")) - F.col("n") - F.col("first")).alias("shift"),
+        (F.sum("n").over(in_all) - F.col("n") - F.col("first")).alias("order_shift"),
+        (F.col("file_bytes") - F.sum("line_bytes").over(in_file)).between(2, 3).alias("marked"),
+    )
+    mark = codecs.BOM_UTF8.decode(layout.encoding, errors="replace").removeprefix("\ufeff")
+    line_no, text = F.col("scan_no") + F.col("shift"), F.col("line_text")
+    numbered = lookup_join(stored, checkpointed(shifts), _SPLIT).withColumns(
+        {
+            "line_no": line_no,
+            "line_order": F.col("scan_no") + F.col("order_shift"),
+            "line_text": F.when(F.col("marked") & (line_no == 1), F.concat(F.lit(mark), text)).otherwise(text),
+        }
     )
-    numbered = lookup_join(stored, checkpointed(shifts), _SPLIT)
-    line_no = (F.col("scan_no") + F.col("shift")).alias("line_no")
-    return numbered.select("file_id", line_no, *lines.columns)
+    return numbered.select("file_id", "line_no", "line_order", *lines.drop("file_bytes", "line_bytes").columns)
 
 
 def _number_in_path(name: str) -> Column:

@@ -1,5 +1,6 @@
 """Features and prices for offers as they come in on the feed."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,17 @@ from pricewright.plans.catalogue import (
 from pricewright.plans.offers import (
     KEY,
     MODEL_COLUMNS,
+    checked_offers,
     invalid_offers,
+    invalid_part,
     model_table,
     read_valid_offers,
     valid_offers,
+    valid_part,
     with_plain_names,
 )
 from pricewright.plans.scoring import price_offers, save_baseline_model
+from pricewright.plans.training import empty_if_untrainable
 from pricewright.session import run_together
 from pricewright.sources.scratch import scratch_folder
 from pricewright.streaming.runner import (
@@ -40,26 +45,35 @@ _EVENT_KEY = ["event_id", KEY]
 def start_features(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append each event once: to ``features`` as a model row, or to ``quarantine`` if invalid."""
 
-    def derive(events: DataFrame) -> dict[str, DataFrame]:
-        features = with_plain_names(model_table(valid_offers(events), _EVENT_KEY))
-        return {"features": features, "quarantine": invalid_offers(events)}
+    def features(valid: DataFrame) -> DataFrame:
+        return with_plain_names(model_table(valid, _EVENT_KEY))
 
-    sink = append_to_tables(output_dir, derive)
-    return start_stream(each_event_once(feed), sink, output_dir, interval=interval)
+    return _start_appending(feed, "features", features, output_dir, interval)
 
 
 def start_scoring(
     feed: DataFrame, model_dir: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each event once: to ``predictions`` with its price, or to ``quarantine`` if invalid."""
-    model = BoostedTreesModel.load(model_dir)
+    predictions = partial(price_offers, model=BoostedTreesModel.load(model_dir), keep=_EVENT_KEY)
+    return _start_appending(feed, "predictions", predictions, output_dir, interval)
+
+
+def _start_appending(
+    feed: DataFrame,
+    table: str,
+    from_valid: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Events are parsed before the shuffle that drops copies, so valid ones cross it without raw text."""
 
-    def derive(events: DataFrame) -> dict[str, DataFrame]:
-        predictions = price_offers(events, model, _EVENT_KEY)
-        return {"predictions": predictions, "quarantine": invalid_offers(events)}
+    def derive(checked: DataFrame) -> dict[str, DataFrame]:
+        quarantine = select_columns(invalid_part(checked), [*feed.columns, "reason"])
+        return {table: from_valid(valid_part(checked)), "quarantine": quarantine}
 
     sink = append_to_tables(output_dir, derive)
-    return start_stream(each_event_once(feed), sink, output_dir, interval=interval)
+    return start_stream(each_event_once(checked_offers(feed)), sink, output_dir, interval=interval)
 
 
 def start_model_table(
@@ -94,6 +108,7 @@ def stream_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_appended(spark, f"{output}/features")
 
 
+@empty_if_untrainable("event_id long, laptop_id long, actual double, predicted double")
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid events of a replay of the feed, priced by the catalogue's default model."""
     model_dir, output = save_baseline_model(spark, data_dir), scratch_folder(spark, "price-stream")

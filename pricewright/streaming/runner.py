@@ -5,10 +5,8 @@ All sinks here give the same result when a batch is written twice, so nothing is
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,15 +45,9 @@ def replay_table(
 def each_event_once(feed: DataFrame) -> DataFrame:
     """Drop the copies of events that were seen before, in this batch or in any earlier one.
 
-    A streaming ``dropDuplicates`` shuffles every row, so each task first thins out its own copies.
+    This shuffles every row, so narrow the events down to what is needed first.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["event_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
-
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+    return feed.dropDuplicates(["event_id"])
 
 
 def start_stream(

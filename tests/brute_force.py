@@ -55,3 +55,22 @@ def stumps(x: np.ndarray, y: np.ndarray, n_rounds: int, rate: float) -> list[tup
         residuals = residuals - np.where(left, *steps)
         found.append((feature, float(threshold), *steps))
     return found
+
+
+def histogram(values: np.ndarray) -> list[tuple]:
+    """Ten bins, each with its number, edges, count and density."""
+    counts, edges = np.histogram(values)
+    densities = counts / len(values) / np.diff(edges)
+    return list(zip(range(10), edges.tolist(), edges[1:].tolist(), counts.tolist(), densities.tolist()))
+
+
+def density(values: np.ndarray) -> list[tuple]:
+    """200 numbered points, each with the kernel density and the zero-mean normal density there."""
+
+    def normal(distance: np.ndarray, deviation: float) -> np.ndarray:
+        return np.exp(-0.5 * (distance / deviation) ** 2) / (deviation * np.sqrt(2 * np.pi))
+
+    width = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(values.min() - 3 * width, values.max() + 3 * width, 200)
+    smoothed = normal(x[:, None] - values, width).mean(axis=1)
+    return list(zip(range(200), x.tolist(), smoothed.tolist(), normal(x, values.std()).tolist()))

@@ -28,8 +28,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data(pytestconfig) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("scale"))
+def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_data(data_root, pytestconfig) -> str:
+    return str(data_root / pytestconfig.getoption("scale"))
+
+
+@pytest.fixture(scope="session")
+def larger_data(data_root) -> str:
+    """Tables with over 10,000 train rows, on which models must meet stricter bounds."""
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

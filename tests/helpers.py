@@ -61,6 +61,13 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
+def spark_type(duckdb_type: object) -> str:
+    name = str(duckdb_type).lower()
+    if name.endswith("[]"):
+        return f"array<{spark_type(name.removesuffix('[]'))}>"
+    return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The rows are equal as multisets, doubles up to rounding."""
     assert len(actual) == len(expected)

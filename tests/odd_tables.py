@@ -73,6 +73,24 @@ def _node(model_id, tree, node, feature=None, threshold=None, leaf_value=None):
     }
 
 
+_ODD_LAYOUTS = [
+    (-6, 1, f'Weight2,,"a,""b",{HEADER},ScreenWidth,Ram,ram,NA,extras'),
+    (-6, 2, f'1,2,"x=y",{csv_line()},wide,junk,NULL, ,more'),
+    (-7, 1, "ï»¿" + HEADER),
+    (-7, 2, csv_line()),
+    (-8, 1, f"ï»¿Shop,{HEADER}"),
+    (-8, 2, f"ï»¿north,{csv_line()}"),
+    (-9, 1, ""),
+]
+
+
+def _archived(lines: list[tuple[int, int, str]]) -> list[dict]:
+    return [
+        {"file_id": file_id, "line_no": line_no, "line_bytes": line.encode("latin1")}
+        for file_id, line_no, line in lines
+    ]
+
+
 def _odd_rows() -> dict[str, list[dict]]:
     laptops = [{**OFFER, **odd, "laptop_id": BIG_ID + i} for i, odd in enumerate(ODD_FIELDS)]
     events = [
@@ -95,10 +113,8 @@ def _odd_rows() -> dict[str, list[dict]]:
     return {
         "laptops": [*laptops, {**OFFER, "laptop_id": -BIG_ID, "ram": "3GB"}],
         "laptop_feed": events + events[:6],
-        "laptop_csv_lines": [
-            {"file_id": file_id, "line_no": line_no, "line_bytes": line.encode("latin1")}
-            for file_id, line_no, line in lines
-        ],
+        "laptop_csv_lines": _archived(lines),
+        "partner_csv_lines": _archived([*lines, (-5, 1, HEADER), *_ODD_LAYOUTS]),
         "laptop_measures": [{"laptop_id": BIG_ID + 5, "fan_db": 1e12, "battery_wh": -inf}],
         "model_runs": [
             {"run_id": 900, "search_id": 9, "label_kind": "price"},

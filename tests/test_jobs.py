@@ -10,17 +10,22 @@ import pytest
 from pricewright import cli
 from pricewright.boosting.estimator import BoostedTreesModel
 from pricewright.boosting.settings import Settings
+from pricewright.operators.splitting import split_three_ways
 from pricewright.plans import end_to_end, ingest, tuning
 from pricewright.plans.catalogue import event_quarantine, run_upsert_job
-from pricewright.plans.features import run_feature_job
-from pricewright.plans.offers import MODEL_COLUMNS, NUMBERS, clean_table, valid_offers
+from pricewright.plans.features import encode_new_listings, run_feature_job, run_mixed_layout_feature_job
+from pricewright.plans.offers import MODEL_COLUMNS, NUMBERS, clean_table, model_table, valid_offers
 from pricewright.plans.profile import run_profile_job
-from pricewright.plans.scoring import run_scoring_job
+from pricewright.plans.refresh import run_model_refresh_job
+from pricewright.plans.scoring import apply_saved_models, run_scoring_job
 from pricewright.plans.selection import run_selection_job
 from pricewright.plans.training import run_training_job
+from pricewright.plans.training_table import read_training_table
 from pricewright.plans.validation import InvalidOffersError, quarantine_invalid
-from pricewright.sources.csv import read_header, read_numeric_csv
+from pricewright.session import session_options
+from pricewright.sources.csv import read_csv, read_header, read_numeric_csv
 from pricewright.sources.tables import read_table
+from tests import brute_force
 from tests.helpers import HEADER, assert_same_rows, csv_line, deliver, offers, rows, run_sql
 
 SHORT = Settings(n_estimators=6, max_depth=3, learning_rate=0.5)
@@ -66,6 +71,36 @@ def test_further_columns_pass_through_to_the_clean_table(spark):
     assert rows(clean.select("laptop_id", "`shop.name`", "valid")) == [(1, "x", False)]
 
 
+def test_reordered_and_further_columns_reach_the_clean_table_by_name(spark, tmp_path):
+    names, values = [*HEADER.split(","), "shop.Name", "shop.name", "ScreenWidth"], [*csv_line().split(","), *"abc"]
+    deliver(tmp_path / "in", 1, [",".join(reversed(names)), ",".join(reversed(values))])
+    deliver(tmp_path / "in", 2, [HEADER, csv_line(), csv_line(ram="?"), "1,2"])
+    found = run_mixed_layout_feature_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    first, second = found.orderBy("file_id").collect()
+    assert first[2:-1] == second[2:-1] and second.extras == []
+    assert first.extras == ["ScreenWidth=c", "shop.Name=a", "shop.name=b"]
+    clean = read_csv(spark, str(tmp_path / "out" / "clean"))
+    assert clean.columns[:8] == list(NUMBERS) and clean.columns[-3:] == ["ScreenWidth_", "shop.Name", "shop.name"]
+    assert {row[-3:] for row in clean.collect()} == {("c", "a", "b"), (None, None, None)}
+    assert read_header(spark, str(tmp_path / "out" / "model")) == MODEL_COLUMNS
+    reasons = [stored(spark, tmp_path / "out" / "quarantine" / name).first().reason for name in ("lines", "records")]
+    assert reasons == ["fields", "malformed ram"]
+
+
+def test_profiles_and_digit_codes_take_over_ten_thousand_categories(spark, tmp_path, caplog):
+    companies = [f"maker {number:05}" for number in range(10_050)]
+    deliver(tmp_path / "in", 1, [HEADER, *(csv_line(company=name) for name in companies)])
+    columns = run_profile_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert columns.where("column_name = 'Company'").first().n_distinct == 10_050
+    assert stored(spark, tmp_path / "out" / "company_counts").count() == 10_050 and "left as text" in caplog.text
+
+    offers(spark, *({"company": name} for name in companies)).write.parquet(str(tmp_path / "laptops.parquet"))
+    feed = offers(spark, {"company": companies[-1]}, {"company": "new"}).selectExpr("*", "laptop_id AS event_id")
+    feed.write.parquet(str(tmp_path / "laptop_feed.parquet"))
+    codes = rows(encode_new_listings(spark, str(tmp_path)))
+    assert codes == [(1, 1, "0" * 10_049 + "1" * 6, 0), (2, 2, "0" * 10_050 + "1" * 5, 1)]
+
+
 def test_strict_validation_fails_and_says_why(spark, tmp_path):
     quarantine_invalid(offers(spark, {}), str(tmp_path), strict=True)
     with pytest.raises(InvalidOffersError):
@@ -105,6 +140,51 @@ def test_the_selection_job_writes_both_matrices(spark, features_dir, tmp_path):
     assert [stored(spark, tmp_path / name).count() for name in tables] == [width, width**2, 16]
 
 
+def test_the_selected_columns_can_be_trained_on_and_used_for_scoring(spark, raw_files, features_dir, tmp_path):
+    cli.main(["select", str(features_dir / "clean"), str(tmp_path / "selection"), "-k", "5"])
+    cli.main(["train", str(tmp_path / "selection" / "table"), str(tmp_path), "--settings", '{"n_estimators": 6}'])
+    chosen = [row.feature for row in stored(spark, tmp_path / "selection" / "chosen").orderBy("position").collect()]
+    assert BoostedTreesModel.load(str(tmp_path / "model")).getInputCols() == chosen[:-1]
+    assert stored(spark, tmp_path / "metrics").first().r2 > 0.2
+    priced = run_scoring_job(spark, raw_files, str(tmp_path / "model"), str(tmp_path / "scored"))
+    assert priced.where("valid AND predicted > 0").count() == priced.where("valid").count() > 0
+
+
+def test_any_label_key_and_feature_names_can_be_trained_on(spark, tmp_path):
+    records = [f"item{i},{i % 2},{['', 'NaN', '-Infinity', 1][i % 4]},7,{10 + 10 * (i % 2)}" for i in range(100)]
+    (tmp_path / "table.csv").write_text("\n".join(["code,predicted,size,Size,cost", *records]))
+    job = {"settings": Settings(n_estimators=2, learning_rate=1.0), "label": "cost", "key": "code", "max_bins": 2}
+    scored = run_training_job(spark, str(tmp_path / "table.csv"), str(tmp_path / "out"), **job).collect()
+    assert len(scored) == 10 and all(row[0].startswith("item") and abs(row.residual) < 0.1 for row in scored)
+    assert BoostedTreesModel.load(str(tmp_path / "out" / "model")).getInputCols() == ["predicted", "size", "Size"]
+
+
+def test_a_table_without_ids_is_split_alike_however_it_is_read(spark, features_dir, tmp_path):
+    def split_rows(split_bytes: int) -> list[tuple]:
+        with session_options(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            table = read_training_table(spark, str(features_dir / "model"), str(tmp_path))
+        return rows(split_three_ways(table.rows, ["laptop_id"]).where("split_name = 'test'"))
+
+    assert split_rows(5000) == split_rows(2**27) != []
+
+
+def test_a_refresh_publishes_the_best_model_that_prices_every_row(spark, small_data, tmp_path):
+    delivered = read_table(spark, small_data, "saved_trees")
+    twins = delivered.union(delivered.withColumn("model_id", delivered.model_id + 1000))
+    twins.write.parquet(str(tmp_path / "trees"))
+    inputs = [f"{small_data}/laptops.parquet", f"{small_data}/laptop_feed.parquet", str(tmp_path / "trees")]
+    metrics = run_model_refresh_job(spark, *inputs, str(tmp_path), Settings(n_estimators=1)).toPandas()
+    rivals = metrics[(metrics.split_name == "validation") & (metrics.n == metrics.n_scored)]
+    (winner,) = set(metrics[metrics.chosen].candidate)
+    assert winner == str(min(map(int, rivals[np.isclose(rivals.mae, rivals.mae.min())].candidate)))
+    assert metrics.chosen.sum() == 2 and len(metrics) == 2 * (1 + twins.select("model_id").distinct().count())
+
+    table = model_table(valid_offers(read_table(spark, small_data, "laptops")))
+    published = BoostedTreesModel.load(str(tmp_path / "model")).transform(table).select("laptop_id", "predicted")
+    original = apply_saved_models(spark, small_data).where(f"model_id = {winner}").drop("model_id")
+    assert_same_rows(published.collect(), original.collect())
+
+
 @pytest.mark.parametrize("log_price", [False, True], ids=["price", "log price"])
 def test_a_trained_model_is_reported_and_prices_in_euros(
     spark, raw_files, features_dir, tmp_path, log_price
@@ -124,6 +204,9 @@ def test_a_trained_model_is_reported_and_prices_in_euros(
         "residual_density": 200,
     }
     assert {name: stored(spark, tmp_path / name).count() for name in sizes} == sizes
+    residuals = scored.residual.to_numpy()
+    assert_same_rows(stored(spark, tmp_path / "residual_histogram").collect(), brute_force.histogram(residuals))
+    assert_same_rows(stored(spark, tmp_path / "residual_density").collect(), brute_force.density(residuals))
 
     priced = run_scoring_job(spark, raw_files, str(tmp_path / "model"), str(tmp_path / "scored"))
     priced = priced.toPandas()
@@ -137,11 +220,11 @@ def test_a_stopped_search_resumes_with_the_unfinished_batches(
     grid = {"n_estimators": [2], "learning_rate": [0.01, None], "subsample": [0.8]}
     cross_validate, batches = tuning.search.cross_validate, []
 
-    def stopping_once(rows, n_features, candidates, n_folds):
+    def stopping_once(rows, n_features, candidates, *rest):
         batches.append(list(candidates))
         if len(batches) == 2:
             raise InterruptedError
-        return cross_validate(rows, n_features, candidates, n_folds)
+        return cross_validate(rows, n_features, candidates, *rest)
 
     def run():
         model_csv = str(features_dir / "model")

@@ -1,24 +1,41 @@
 """The learned jobs at their full settings: held-out accuracy, and replays of what they export."""
 
+import functools
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from pricewright.equivalent_sql import sql_for
-from pricewright.plans import end_to_end, scoring, training, tuning
+from pricewright.plans import end_to_end, refresh, scoring, training, tuning
 from pricewright.plans.offers import FROZEN_FEATURES
 from pricewright.streaming.features import stream_price_scoring
 from tests import brute_force
-from tests.helpers import run_sql
+from tests.helpers import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
-def split(small_data) -> pd.DataFrame:
+def split(larger_data) -> pd.DataFrame:
     """The usable offers with ``split_name``, ``features`` and ``label``, worked out by DuckDB."""
-    tables = [run_sql(small_data, sql_for(n)).df() for n in ("train_val_test_split", "feature_vectors")]
-    return pd.merge(*tables)
+    tables = [run_sql(larger_data, sql_for(n)).df() for n in ("train_val_test_split", "feature_vectors")]
+    merged = pd.merge(*tables)
+    assert (merged.split_name == "train").sum() > 10_000
+    return merged
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, larger_data, empty_data):
+    """Runs a report once, and sees that empty tables give no rows but the same columns and types."""
+
+    @functools.cache
+    def run(report) -> DataFrame:
+        result, without_rows = report(spark, larger_data), report(spark, empty_data)
+        assert without_rows.dtypes == result.dtypes and without_rows.isEmpty()
+        return result
+
+    return run
 
 
 def part(split: pd.DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -26,10 +43,6 @@ def part(split: pd.DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(own.features), own.label.to_numpy()
 
 
-def has_many_train_rows(split: pd.DataFrame) -> bool:
-    return (split.split_name == "train").sum() > 10_000
-
-
 def linear_fit_mae(split: pd.DataFrame) -> float:
     (x, y), (test_x, test_y) = part(split, "train"), part(split, "test")
     weights, *_ = np.linalg.lstsq(np.c_[x, np.ones(len(x))], y)
@@ -47,14 +60,13 @@ def error_ratio(scored: pd.DataFrame, mean_price: float) -> float:
     [training.baseline_training_job, training.tuned_training_job, training.log_price_training_job],
     ids=lambda job: job.__name__,
 )
-def test_models_price_unseen_offers_well(spark, small_data, split, job):
-    scored = job(spark, small_data).toPandas()
+def test_models_price_unseen_offers_well(result_of, split, job):
+    scored = result_of(job).toPandas()
     test = split[split.split_name == "test"]
     assert dict(zip(scored.laptop_id, scored.actual)) == dict(zip(test.laptop_id, test.label))
     assert error_ratio(scored, part(split, "train")[1].mean()) <= 0.4
     assert (scored.residual.abs() / scored.actual).mean() <= 0.2
-    if has_many_train_rows(split):
-        assert scored.residual.abs().mean() < linear_fit_mae(split)
+    assert scored.residual.abs().mean() < linear_fit_mae(split)
 
 
 @pytest.mark.parametrize(
@@ -65,9 +77,9 @@ def test_models_price_unseen_offers_well(spark, small_data, split, job):
     ],
     ids=["baseline", "tuned"],
 )
-def test_learning_curves_fall(spark, small_data, split, query, settings):
+def test_learning_curves_fall(result_of, split, query, settings):
     n_rounds = settings.n_estimators
-    curves = query(spark, small_data).orderBy("round").toPandas()
+    curves = result_of(query).orderBy("round").toPandas()
     for name in ("train", "validation"):
         curve, labels = curves[curves.split_name == name], part(split, name)[1]
         mean_only = np.abs(labels - part(split, "train")[1].mean()).mean()
@@ -81,10 +93,10 @@ def test_learning_curves_fall(spark, small_data, split, query, settings):
         assert (np.diff(left) < 0).all()
 
 
-def test_exported_trees_replay_on_the_train_rows(spark, small_data, split):
+def test_exported_trees_replay_on_the_train_rows(result_of, split):
     x, y = part(split, "train")
     indicators = x[:, x.max(axis=0) <= 1]
-    nodes = {(row.tree, row.node): row for row in training.tuned_trees(spark, small_data).collect()}
+    nodes = {(row.tree, row.node): row for row in result_of(training.tuned_trees).collect()}
     residuals = y - y.mean()
 
     def score(rows: np.ndarray) -> float:
@@ -111,9 +123,9 @@ def test_exported_trees_replay_on_the_train_rows(spark, small_data, split):
     assert not nodes
 
 
-def test_stumps_equal_exhaustive_search(spark, small_data, split):
+def test_stumps_equal_exhaustive_search(result_of, split):
     x, y = part(split, "train")
-    found = training.boosted_stumps(spark, small_data).orderBy("round").toPandas()
+    found = result_of(training.boosted_stumps).orderBy("round").toPandas()
     expected = np.array(brute_force.stumps(x, y, 40, 0.3))
     feature, (threshold, left, right) = expected[:, 0].astype(int), expected[:, 1:].T
     assert list(found.feature) == [FROZEN_FEATURES[i] for i in feature]
@@ -124,18 +136,17 @@ def test_stumps_equal_exhaustive_search(spark, small_data, split):
         np.testing.assert_allclose(found[f"{name}_mae"], np.abs(labels[:, None] - staged).mean(axis=0))
 
 
-def test_each_feature_set_gives_a_useful_model(spark, small_data, split):
-    results = training.feature_set_comparison(spark, small_data).toPandas().set_index("feature_set")
-    n_columns = len(run_sql(small_data, sql_for("target_correlation")).fetchall())
+def test_each_feature_set_gives_a_useful_model(result_of, larger_data, split):
+    results = result_of(training.feature_set_comparison).toPandas().set_index("feature_set")
+    n_columns = len(run_sql(larger_data, sql_for("target_correlation")).fetchall())
     assert dict(results.n_features) == {"frozen": 20, "selected": 20, "all": n_columns - 1}
     assert (results.mae <= 0.4 * results.mean_only_mae).all()
     assert (results.mape <= 0.2).all() and (results.r2 >= 0.65).all()
-    if has_many_train_rows(split):
-        assert results.mae.idxmin() == "all"
+    assert results.mae.idxmin() == "all"
 
 
-def test_the_search_prefers_the_rate_that_converges(spark, small_data, split):
-    results = tuning.grid_search_job(spark, small_data).orderBy("candidate").toPandas()
+def test_the_search_prefers_the_rate_that_converges(result_of, split):
+    results = result_of(tuning.grid_search_job).orderBy("candidate").toPandas()
     unexplained = -results.mean_score / np.log(part(split, "train")[1]).var()
     quick, folds = results.learning_rate == 0.2, results.filter(regex="^score_")
     assert list(results.max_depth) == [5, 5, 7, 7] and list(quick) == [False, True, False, True]
@@ -145,23 +156,65 @@ def test_the_search_prefers_the_rate_that_converges(spark, small_data, split):
     np.testing.assert_allclose(results.std_score, folds.std(axis=1, ddof=0))
 
 
-def test_delivered_offers_are_priced_by_the_saved_model(spark, small_data, split):
-    scored = scoring.score_new_listings(spark, small_data).toPandas()
-    assert len(scored) == len(run_sql(small_data, sql_for("csv_scan")).fetchall())
-    assert scored.valid.sum() == len(run_sql(small_data, sql_for("feature_job")).fetchall())
+def test_delivered_offers_are_priced_by_the_saved_model(result_of, larger_data, split):
+    scored = result_of(scoring.score_new_listings).toPandas()
+    assert len(scored) == len(run_sql(larger_data, sql_for("csv_scan")).fetchall())
+    assert scored.valid.sum() == len(run_sql(larger_data, sql_for("feature_job")).fetchall())
     assert error_ratio(scored, part(split, "train")[1].mean()) <= 0.45
 
 
-def test_streamed_offers_are_priced_once_each(spark, small_data, split):
-    scored = stream_price_scoring(spark, small_data).toPandas()
-    events = run_sql(small_data, sql_for("stream_feature_job")).df()
+def test_streamed_offers_are_priced_once_each(result_of, larger_data, split):
+    scored = result_of(stream_price_scoring).toPandas()
+    events = run_sql(larger_data, sql_for("stream_feature_job")).df()
     assert sorted(scored.event_id) == sorted(events.event_id) and scored.predicted.notna().all()
-    assert error_ratio(scored, part(split, "train")[1].mean()) <= 0.8
+    assert error_ratio(scored, part(split, "train")[1].mean()) <= 0.4
 
 
-def test_the_whole_chain_prices_its_test_rows(spark, small_data):
-    scored = end_to_end.raw_to_predictions_job(spark, small_data).toPandas()
-    n = (run_sql(small_data, sql_for("feature_job")).df().price_euros > 0).sum()
+def test_the_whole_chain_prices_its_test_rows(result_of, larger_data):
+    scored = result_of(end_to_end.raw_to_predictions_job).toPandas()
+    n = (run_sql(larger_data, sql_for("feature_job")).df().price_euros > 0).sum()
     train, test = (scored[scored.split_name == name] for name in ("train", "test"))
     assert (len(scored), len(train), len(test)) == (n, n - math.ceil(n / 5), math.ceil(n / 5) // 2)
-    assert error_ratio(test, train.actual.mean()) <= 0.7
+    assert error_ratio(test, train.actual.mean()) <= 0.45
+
+
+def test_sampling_draws_its_shares_and_changes_the_scores(result_of, split):
+    results = result_of(tuning.sampled_grid_search).orderBy("subsample", "colsample_bytree").toPandas()
+    assert list(zip(results.subsample, results.colsample_bytree)) == [(0.8, 0.8), (0.8, 1), (1, 0.8), (1, 1)]
+    np.testing.assert_allclose(results.row_share, results.subsample, atol=0.01)
+    assert results.max_features.between(1, 20 * results.colsample_bytree).all()
+    assert (-results.mean_score / np.log(part(split, "train")[1]).var()).between(0, 0.15).all()
+    assert sorted(results["rank"]) == [1, 2, 3, 4]
+    unsampled = result_of(tuning.grid_search_job).where("candidate = 4").toPandas().filter(like="score")
+    np.testing.assert_allclose(results.filter(like="score").iloc[-1], unsampled.iloc[0])
+
+
+def test_residual_diagnostics_follow_from_the_test_residuals(result_of, split):
+    found = result_of(training.training_residual_diagnostics)
+    scored, test = found.where("part = 'residual'").toPandas(), split[split.split_name == "test"]
+    assert dict(zip(scored.i, scored.actual)) == dict(zip(test.laptop_id, test.label))
+    assert error_ratio(scored.assign(predicted=scored.actual - scored.x), part(split, "train")[1].mean()) <= 0.4
+    bins = found.where("part = 'histogram'").select("i", "lo", "hi", "n", "density")
+    points = found.where("part = 'density'").select("i", "x", "density", "normal_density")
+    assert_same_rows(bins.collect(), brute_force.histogram(scored.x.to_numpy()))
+    assert_same_rows(points.collect(), brute_force.density(scored.x.to_numpy()))
+
+
+def test_other_numeric_tables_train_under_the_same_split(result_of, larger_data, split):
+    scored = result_of(training.numeric_table_training_job).toPandas()
+    measured = split.merge(run_sql(larger_data, "SELECT laptop_id FROM laptop_measures").df())
+    for name, table, n_features, bound in (("selected", split, 20, 0.4), ("measures", measured, 9, 0.65)):
+        own, test = scored[scored.table_name == name], table[table.split_name == "test"]
+        assert sorted(own.laptop_id) == sorted(test.laptop_id) and set(own.n_features) == {n_features}
+        assert np.isfinite(own.predicted).all() and error_ratio(own, part(table, "train")[1].mean()) <= bound
+
+
+def test_a_refresh_judges_all_models_on_the_merged_catalogue(result_of, larger_data):
+    metrics = result_of(refresh.model_refresh_job).toPandas()
+    merged = f"WITH offers AS ({sql_for('catalogue_upsert')}) FROM ({sql_for('valid_offers')})"
+    prices = run_sql(larger_data, f"{merged} SELECT price_euros WHERE price_euros > 0").df().price_euros
+    held_out, fresh = math.ceil(len(prices) / 5), metrics[metrics.candidate == "fresh"]
+    assert set(zip(metrics.split_name, metrics.n)) == {("validation", (held_out + 1) // 2), ("test", held_out // 2)}
+    assert (fresh.n_scored == fresh.n).all() and (fresh.mae <= 0.4 * (prices - prices.mean()).abs().mean()).all()
+    rivals = metrics[(metrics.split_name == "validation") & (metrics.n == metrics.n_scored)]
+    assert set(metrics[metrics.chosen].candidate) == {rivals.candidate[rivals.mae.idxmin()]}

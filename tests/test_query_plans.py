@@ -4,11 +4,13 @@ import pytest
 
 from pricewright.operators.merging import latest_per_key
 from pricewright.operators.splitting import split_three_ways
-from pricewright.plans import errors, profile, scoring
-from pricewright.plans.offers import model_table, valid_offers
+from pricewright.plans import errors, features, profile, scoring
+from pricewright.plans.offers import OFFER_CSV, checked_offers, invalid_part, model_table, valid_offers, valid_part
 from pricewright.plans.selection import price_correlations
-from pricewright.sources.tables import read_table, spread
-from tests.helpers import physical_plan
+from pricewright.session import session_options
+from pricewright.sources.deliveries import read_deliveries
+from pricewright.sources.tables import n_partitions, read_table, spread
+from tests.helpers import HEADER, csv_line, deliver, offers, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,30 @@ def test_price_correlations_scan_once_without_python(laptops):
     assert plan.count("FileScan") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_delivered_offers_are_not_parsed_again_after_they_are_stored(spark, tmp_path):
+    deliver(tmp_path, 1, [HEADER, csv_line(), csv_line(ram="?")])
+    records = read_deliveries(spark, str(tmp_path), OFFER_CSV, checked_offers).records
+    for part in (valid_part(records), invalid_part(records)):
+        assert "substring" not in physical_plan(part) and part.count() == 1
+
+
+def test_the_model_csv_is_read_in_splits(spark, tmp_path):
+    deliver(tmp_path / "in", 1, [HEADER, *[csv_line()] * 300])
+    model = features.run_feature_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert n_partitions(model) > len(model.inputFiles()) and model.count() == 300
+
+
+def test_only_invalid_events_carry_raw_text_into_a_shuffle(spark):
+    valid, invalid = checked_offers(offers(spark, {}, {"ram": "?"})).orderBy("laptop_id").collect()
+    assert all(text in repr(invalid) and text not in repr(valid) for text in ("Plain 15", "2.5GHz"))
+
+
+def test_quantile_sketches_leave_the_scan_its_tasks(spark, small_data):
+    plan = physical_plan(profile.approx_feature_quantiles(spark, small_data))
+    assert "Coalesce" not in plan and plan.count("FileScan") == 1
+
+
 def test_a_split_does_not_shuffle_the_table(laptops):
     assert "Exchange" not in physical_plan(split_three_ways(laptops, ["laptop_id"]))
 

@@ -1,10 +1,13 @@
+import itertools
 import logging
 import math
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.operators.columns import exact_names
 from pricewright.plans.offers import OFFER_CSV
 from pricewright.session import session_options
 from pricewright.sources.archive import restore_files
@@ -26,6 +29,24 @@ def test_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path), table.schema)) == rows(table)
 
 
+def test_csv_keeps_every_mix_of_quotes_and_control_characters(spark, tmp_path):
+    texts = ["".join(parts) for n in (1, 2, 3, 4) for parts in itertools.product('a"\0\\,\n', repeat=n)]
+    table = spark.createDataFrame(enumerate(texts), "id long, text string")
+    write_csv(table, str(tmp_path))
+    assert rows(read_csv(spark, str(tmp_path), table.schema)) == rows(table)
+
+
+def test_a_table_with_text_is_not_read_as_numeric(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,size,colour\nx,1.5,\ny,NaN,red\n")
+    with pytest.raises(ValueError, match=r"not numeric: \['colour'\]"):
+        read_numeric_csv(spark, str(tmp_path), text_columns=["id"])
+
+
+def test_names_that_differ_in_case_leave_the_session_alone(spark):
+    with exact_names(spark.range(1).select("id", "id").toDF("a", "A")) as table:
+        assert table.columns == ["a", "A"] and spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_missing_values_are_written_as_empty_fields(spark, tmp_path):
     table = spark.createDataFrame([(1, "", math.nan, None)], "id int, a string, b double, c string")
     write_csv(table.coalesce(1), str(tmp_path))
@@ -80,6 +101,36 @@ def test_a_header_that_lacks_a_column_is_reported(spark, tmp_path, caplog):
     assert "1 delivered files" in caplog.text and deliveries.records.count() == 2
 
 
+def test_other_layouts_are_reported_by_position_and_understood_by_name(spark, tmp_path):
+    swapped = HEADER.replace("Company,Product", "Product,Company")
+    deliver(tmp_path, 1, [swapped, csv_line(company="Plain 15", product="Acer")])
+    deliver(tmp_path, 2, [f"Shop,{HEADER},Company", f"north,{csv_line()},Other"])
+    deliver(tmp_path, 3, [HEADER.replace("Inches,", ""), csv_line().replace("15.6,", ""), csv_line()])
+    deliver(tmp_path, 4, [HEADER.replace("Ram", "RAM"), csv_line()])
+    by_position = read_deliveries(spark, str(tmp_path), OFFER_CSV).faulty_headers
+    assert rows(by_position.select("file_id", "fault")) == [*((n, "layout") for n in (1, 2, 3)), (4, "missing")]
+
+    by_name = read_deliveries(spark, str(tmp_path), replace(OFFER_CSV, by_name=True))
+    assert rows(by_name.records.select("file_id", "company", "inches", "ram", "extras")) == [
+        (1, "Acer", 15.6, "8GB", {}),
+        (2, "Acer", 15.6, "8GB", {"Shop": "north"}),
+        (3, "Acer", None, "8GB", {}),
+    ]
+    assert rows(by_name.rejects.select("file_id", "line_no", "reason")) == [(3, 3, "fields"), (4, 2, "header")]
+    assert rows(by_name.faulty_headers.select("file_id")) == [(4,)]
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 3])
+def test_a_byte_order_mark_reads_the_same_wherever_a_file_is_cut(spark, tmp_path, lines_per_piece):
+    line = "ï»¿" + csv_line()
+    archive = spark.createDataFrame(
+        [(4, n, line.encode("latin1")) for n in range(1, 8)], "file_id long, line_no long, line_bytes binary"
+    )
+    restore_files(archive, str(tmp_path / "files"), lines_per_piece)
+    lines = read_deliveries(spark, str(tmp_path / "files"), OFFER_CSV).rejects
+    assert rows(lines.select("line_no", "reason", "line_text")) == [(n, "number", line) for n in range(2, 8)]
+
+
 def test_an_archived_file_is_restored_in_pieces(spark, tmp_path):
     numbers = [1, 2, 3, 4, 7, 8, 12]
     archive = spark.createDataFrame(
