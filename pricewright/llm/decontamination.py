@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pricewright.llm.frames import Carried, pick
 from pricewright.llm.skew import split_by_keys, with_lookup
 from pricewright.llm.templates import NAME, TYPE_BITS, Reading, readings, token_codes
-from pricewright.llm.words import CachedCoder, code_stream, pieces, window_hashes
+from pricewright.llm.tokens import token_stream
+from pricewright.llm.words import pieces, window_hashes
 from pricewright.operators.arrays import as_vectors
 from pricewright.session import ship_package
 from pricewright.sources.workspace import Workspace
@@ -113,10 +114,9 @@ def _texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Reading]]:
-    coder = CachedCoder(token_codes)
     for batch in batches:
         for piece in pieces(batch["text"]):
-            for reading in readings(code_stream(batch["text"][piece], coder.__getitem__)):
+            for reading in readings(token_stream(batch["text"][piece], token_codes)):
                 yield batch["id"][piece].to_numpy(), reading
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from pricewright.llm.words import code_stream, pieces, sorted_distinct, window_hashes
+from pricewright.llm.words import pieces, sorted_distinct, window_hashes, word_stream
 
 SIGNATURE_TOKENS = 128
 TOKEN_BYTES = 2
@@ -26,7 +26,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     Letters A to Z count as lower case. A text of fewer words is one shingle; one of none is empty.
     """
     for piece in pieces(texts):
-        words = code_stream(pc.ascii_lower(texts[piece]), xxhash.xxh3_64_digest)
+        words = word_stream(pc.ascii_lower(texts[piece]))
         hashes = window_hashes(words.codes, width)
         for start, own in zip(words.bounds.tolist(), words.per_text()):
             if len(own) >= width:

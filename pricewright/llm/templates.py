@@ -3,69 +3,71 @@
 A token's code is a hash of its case-folded spelling, with its type in the two lowest bits.
 """
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import regex
-import xxhash
 
-from pricewright.llm.words import UNSPACED_SCRIPTS, CodeStream
+from pricewright.llm.tokens import DIGIT, SIGN, Tokens
+from pricewright.llm.words import CodeStream
 
 WORD, NUMBER, NAME, UNIT = range(4)
 TYPE_BITS = 3
 
 # Numbers that are written out in English.
-NUMBER_WORDS = frozenset([
+NUMBER_WORDS = [
     "zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven",
     "twelve", "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen", "twenty",
     "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety", "hundred", "thousand", "million",
     "billion", "dozen",
-])
+]
 # Symbols of units: length, mass, volume, time, speed, data and money.
-UNIT_SYMBOLS = frozenset([
+UNIT_SYMBOLS = [
     "mm", "cm", "m", "km", "ft", "mi", "mg", "g", "kg", "lb", "lbs", "oz", "ml", "l", "sec", "min", "h",
     "hr", "hrs", "mph", "kph", "kb", "mb", "gb", "tb", "usd", "eur", "gbp",
-])
+]
 # Names of units in the same order, which also count with a plural s.
-UNIT_NAMES = frozenset([
+UNIT_NAMES = [
     "millimeter", "millimetre", "centimeter", "centimetre", "meter", "metre", "kilometer", "kilometre",
     "inch", "inches", "foot", "feet", "yard", "mile", "gram", "kilogram", "ton", "tonne", "pound", "ounce",
     "milliliter", "millilitre", "liter", "litre", "gallon", "pint", "cup", "second", "minute", "hour",
     "day", "week", "month", "year", "dollar", "euro", "cent", "yen", "percent", "degree",
-])
+]
 # Words that often open a sentence, and are no names even with a capital.
-SENTENCE_OPENERS = frozenset([
+SENTENCE_OPENERS = [
     "a", "after", "all", "an", "and", "as", "at", "but", "by", "calculate", "each", "every", "find", "for",
     "from", "how", "if", "in", "is", "it", "of", "on", "that", "the", "then", "there", "they", "this", "to",
     "we", "what", "when", "where", "which", "who", "why", "with", "you",
-])
+]
 # Pronouns change along with a name, so all of them count as one word.
-PRONOUNS = frozenset(["he", "she", "him", "her", "his", "hers", "himself", "herself"])
+PRONOUNS = ["he", "she", "him", "her", "his", "hers", "himself", "herself"]
 
-_TOKEN = regex.compile(
-    rf"(?V1)(?P<number>\d+(?:[.,/:]\d+)*)|(?P<sign>[\p{{Sc}}%°](?=\d)|(?<=\d)[\p{{Sc}}%°])"
-    rf"|[{UNSPACED_SCRIPTS}]|[[\p{{L}}\p{{M}}]--[{UNSPACED_SCRIPTS}]]+"
-)
 _SPELLING_BITS = 2**64 - 1 - TYPE_BITS
 
 
-def token_codes(chunk: bytes) -> bytes:
-    """The codes of the words, numbers and signs in a run of text without white space."""
-    codes = []
-    for match in _TOKEN.finditer(chunk.decode(errors="replace")):
-        token = match[0]
-        folded = token.casefold()
-        if match.lastgroup == "number" or folded in NUMBER_WORDS:
-            kind = NUMBER
-        elif match.lastgroup == "sign" or folded in UNIT_SYMBOLS or {folded, folded.removesuffix("s")} & UNIT_NAMES:
-            kind, folded = UNIT, folded.removesuffix("s")
-        elif folded in PRONOUNS:
-            kind, folded = WORD, "they"
-        else:
-            kind = NAME if token[0].isupper() and not token.isupper() and folded not in SENTENCE_OPENERS else WORD
-        codes.append((xxhash.xxh3_64_intdigest(folded.encode()) & _SPELLING_BITS | kind).to_bytes(8, "little"))
-    return b"".join(codes)
+@functools.cache
+def _lexicon() -> tuple[np.ndarray, np.ndarray]:
+    """The sorted spellings of the listed words, and the code of each."""
+
+    def spelled(words: Iterable[str]) -> list[int]:
+        return (Tokens(" ".join(words)).hashes() & _SPELLING_BITS).tolist()
+
+    codes = {spelling: spelling | WORD for spelling in spelled(SENTENCE_OPENERS)}
+    codes |= dict.fromkeys(spelled(PRONOUNS), spelled(["they"])[0] | WORD)
+    codes |= {spelling: spelling | NUMBER for spelling in spelled(NUMBER_WORDS)}
+    codes |= {spelling: spelling | UNIT for spelling in spelled([*UNIT_SYMBOLS, *UNIT_NAMES])}
+    codes |= zip(spelled(f"{name}s" for name in UNIT_NAMES), map(codes.get, spelled(UNIT_NAMES)))
+    spellings, values = np.array(sorted(codes.items()), np.uint64).T.copy()
+    return spellings, values
+
+
+def token_codes(tokens: Tokens) -> np.ndarray:
+    """The code of each token. A capitalised word that is in none of the lists is a name."""
+    spellings, (listed, listed_codes) = tokens.hashes() & _SPELLING_BITS, _lexicon()
+    kinds = NUMBER * (tokens.classes == DIGIT) + UNIT * (tokens.classes == SIGN) + NAME * tokens.capitalised()
+    entry = np.searchsorted(listed[:-1], spellings)
+    return np.where(listed.take(entry) == spellings, listed_codes.take(entry), spellings | kinds.astype(np.uint64))
 
 
 class Reading(NamedTuple):

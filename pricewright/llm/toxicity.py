@@ -14,20 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm import factorization
 from pricewright.llm.frames import Carried, pick
-from pricewright.llm.words import UNSPACED_SCRIPTS, CachedCoder, code_stream, pieces, sorted_distinct
+from pricewright.llm.tokens import Tokens, token_stream
+from pricewright.llm.words import pieces, sorted_distinct
 from pricewright.operators.arrays import as_matrix, as_vectors
 from pricewright.session import ship_package
 from pricewright.sources.workspace import Workspace
 
-# Runs of letters; scripts that are written without spaces go character by character.
-_WORD = regex.compile(rf"(?V1)[{UNSPACED_SCRIPTS}]|[[\p{{L}}\p{{M}}]--[{UNSPACED_SCRIPTS}]]+")
 # A word's beginnings stand in for its stem, which lets its forms share evidence in any language.
 _STEM_LETTERS = (4, 6)
 # Salience rises between these G statistics (p from 1e-3 to 1e-5), and up to this log odds ratio.
@@ -56,16 +53,14 @@ class Training:
     seed: int = 0
 
 
-def _term_sets(texts: pa.Array, coder: CachedCoder, n_terms: int) -> Iterator[np.ndarray]:
-    for piece in pieces(texts):
-        for codes in code_stream(texts[piece], coder.__getitem__).per_text():
-            yield sorted_distinct((codes % (n_terms - 1) + 1).astype(np.int32))
-
+def _term_sets(texts: pa.Array, n_terms: int) -> Iterator[np.ndarray]:
+    def terms_of(tokens: Tokens) -> np.ndarray:
+        hashes = np.column_stack([tokens.hashes(longest) for longest in (*_STEM_LETTERS, None)])
+        return ((hashes >> 32) * (n_terms - 1) >> 32).astype(np.int32) + 1
 
-def _word_codes(chunk: bytes) -> bytes:
-    words = _WORD.findall(chunk.decode(errors="replace").casefold())
-    terms = {word[:length] for word in words for length in (*_STEM_LETTERS, None)}
-    return b"".join([xxhash.xxh3_64_digest(term.encode()) for term in terms])
+    for piece in pieces(texts):
+        for terms in token_stream(texts[piece], terms_of).per_text():
+            yield sorted_distinct(terms.ravel())
 
 
 def _values(salience: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -89,9 +84,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            salience, table, coder = shared.value.salience, shared.value.table, CachedCoder(_word_codes)
+            salience, table = shared.value.salience, shared.value.table
             for texts in batches:
-                sets = _term_sets(texts, coder, len(table))
+                sets = _term_sets(texts, len(table))
                 scores = [factorization.probability(table, terms, _values(salience, terms)) for terms in sets]
                 yield pa.array(scores, pa.float64())
 
@@ -119,10 +114,9 @@ def fit_toxicity_model(
     n_terms = 2**training.hash_bits
 
     def hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = CachedCoder(_word_codes)
         for batch in batches:
             for piece in pieces(batch["text"]):
-                sets = pa.array(list(_term_sets(batch["text"][piece], coder, n_terms)), pa.list_(pa.int32()))
+                sets = pa.array(list(_term_sets(batch["text"][piece], n_terms)), pa.list_(pa.int32()))
                 yield batch[piece].drop_columns("text").append_column("terms", sets)
 
     key = F.when(F.col("id").isNotNull(), F.xxhash64(F.col("id").cast("string"))).alias("id")

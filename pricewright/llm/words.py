@@ -1,23 +1,17 @@
-"""Texts as streams of 64-bit word codes, for code that runs inside tasks.
-
-Arrow cuts a batch into words and finds the distinct ones, so Python sees each of those once.
-"""
+"""Texts as streams of 64-bit codes, for code that runs inside tasks."""
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Texts are worked on in pieces of about this size, which bounds a task's temporary arrays.
-PIECE_BYTES = 2 * 2**20
-UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}"
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_WORDS, _CACHED_WORD_BYTES = 2**18, 32
-
-Coder = Callable[[bytes], bytes]
+PIECE_BYTES = 2**19
+ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class CodeStream(NamedTuple):
@@ -30,22 +24,6 @@ class CodeStream(NamedTuple):
         return (self.codes[start:end] for start, end in itertools.pairwise(self.bounds.tolist()))
 
 
-class CachedCoder(dict):
-    """Remembers a coder's answers for a bounded number of short words; use its ``__getitem__``."""
-
-    def __init__(self, coder: Coder):
-        super().__init__()
-        self._coder = coder
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        codes = self._coder(word)
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = codes
-        return codes
-
-
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each of ``PIECE_BYTES`` at most besides its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -54,21 +32,22 @@ def pieces(texts: pa.Array) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([*starts, len(texts)]))
 
 
-def code_stream(texts: pa.Array, coder: Coder) -> CodeStream:
-    """Cut texts at ASCII white space and code the words. A null text has none.
-
-    ``coder`` gets a word's UTF-8 bytes and returns any number of codes, eight bytes each.
-    """
+def word_stream(texts: pa.Array) -> CodeStream:
+    """Cut texts at ASCII white space and hash each distinct word once. A null text has no words."""
     words = pc.ascii_split_whitespace(texts.fill_null(""))
     distinct = words.flatten().dictionary_encode()
     spellings = distinct.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    coded = pa.array([word and coder(word) for word in spellings], pa.large_binary())
-    in_order = coded.take(distinct.indices)
-    if not len(in_order):
-        return CodeStream(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    _, offsets, content = in_order.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()] // 8
-    return CodeStream(np.frombuffer(content, "<u8", bounds[-1]), bounds)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    codes = hashes.take(distinct.indices.to_numpy())
+    blanks, bounds = np.flatnonzero(codes == xxhash.xxh3_64_intdigest(b"")), words.offsets.to_numpy()
+    return CodeStream(np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
+
+
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit values in place, one to one."""
+    hashes *= ODD_MULTIPLIER
+    hashes ^= hashes >> 32
+    return hashes
 
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
@@ -77,8 +56,7 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     hashes = np.zeros(n_windows, np.uint64)
     for shift in range(width):
         hashes += codes[shift : shift + n_windows]
-        hashes *= _ODD_MULTIPLIER
-        hashes ^= hashes >> 32
+        scrambled(hashes)
     return hashes
 
 
