@@ -23,6 +23,8 @@ from pricewright.boosting.trees import LEAF, ROOT, Tree, leaves, sibling_of
 CHECKPOINT_INTERVAL = 10
 # Up to this depth, a pass for every level is cheaper than shuffling a large number of cells.
 SHALLOW_DEPTH = 8
+# ``cells_worth_a_pass`` is meant for a subtree of this many levels.
+_USUAL_LEVELS = 5
 
 
 @dataclass(frozen=True)
@@ -157,13 +159,14 @@ class Grower:
     def _small_by_level(self, max_depth: int) -> list[int]:
         """For each level, the most cells of a node that a task should finish.
 
-        The limit rises with the level, so lopsided splits cannot cost more passes than they save.
+        Nodes are split from histograms until there is work for every core, or until finishing one,
+        at a cost of its cells times its remaining levels, is cheaper than one more pass.
         """
         if max_depth <= SHALLOW_DEPTH and self._cells_per_core > self._limits.cells_worth_a_pass:
             return [0] * max_depth
-        least = max(self._limits.cells_worth_a_pass, self._cells_per_core)
+        cost_of_a_pass = self._limits.cells_worth_a_pass * _USUAL_LEVELS
         return [
-            min(max(least, level * self._limits.cells_worth_a_task), self._task_cells)
+            min(max(cost_of_a_pass // (max_depth - level), self._cells_per_core), self._task_cells)
             for level in range(max_depth)
         ]
 
