@@ -39,7 +39,9 @@ def find_thresholds(
     if not 2 <= max_bins <= BIN_LIMIT:
         raise ValueError(f"max_bins must lie between 2 and {BIN_LIMIT}.")
     folds = ["fold_no"] if any(fold is not None for fold in held_out) else []
-    values = rows.select(*folds, F.posexplode("features").alias("feature", "value"))
+    # For a plain explode, Catalyst infers a filter on all features and then spells it out under
+    # every combination of their aliases, which takes exponential time.
+    values = rows.select(*folds, F.posexplode_outer("features").alias("feature", "value"))
     counts = values.groupBy(*folds, "feature", "value").count().withColumn("subset", _subsets(held_out))
     if folds:
         counts = counts.groupBy("subset", "feature", "value").agg(F.sum("count").alias("count"))

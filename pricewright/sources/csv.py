@@ -89,8 +89,9 @@ def read_numeric_csv(spark: SparkSession, path: str, text_columns: Sequence[str]
     if not names or len(set(names) - {None}) < len(names):
         raise ValueError(f"{path} needs a header with a different name for each column, not {names}.")
     neutral = dict(zip(names, positional_names(len(names))))
-    as_text = T.StructType([T.StructField(column, T.StringType()) for column in neutral.values()])
-    texts = read_csv(spark, path, as_text, multi_line=any(set(name) & set("\r\n") for name in names))
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    broken_header = any(set(name) & set("\r\n") for name in names)
+    texts = read_csv(spark, path, as_text, multi_line=broken_header).toDF(*neutral.values())
     numeric = {name: column for name, column in neutral.items() if name not in text_columns}
     parsed = texts.withColumns({f"{c}_number": F.col(c).try_cast("double") for c in numeric.values()})
     unread = [F.when(F.isnotnull(c) & F.isnull(f"{c}_number"), name) for name, c in numeric.items()]

@@ -61,7 +61,7 @@ def histogram(values: np.ndarray) -> list[tuple]:
     """Ten bins, each with its number, edges, count and density."""
     counts, edges = np.histogram(values)
     densities = counts / len(values) / np.diff(edges)
-    return list(zip(range(10), edges.tolist(), edges[1:].tolist(), counts.tolist(), densities.tolist()))
+    return list(zip(range(1, 11), edges.tolist(), edges[1:].tolist(), counts.tolist(), densities.tolist()))
 
 
 def density(values: np.ndarray) -> list[tuple]:
