@@ -72,6 +72,7 @@ def test_the_corpus_report_agrees_with_plain_runs_of_thirteen_words(spark, small
         return {tuple(words[i : i + 13]) for i in range(len(words) - 12)}
 
     leaked = set().union(*(runs(row.text) for row in read_table(spark, small_data, "benchmark").collect()))
-    expected = {row.doc_id: bool(runs(row.text) & leaked) for row in read_table(spark, small_data, "documents").collect()}
+    docs = read_table(spark, small_data, "documents").collect()
+    expected = {row.doc_id: bool(runs(row.text) & leaked) for row in docs}
     found = reports.benchmark_contamination(spark, small_data).collect()
     assert {row.doc_id: row.contaminated for row in found} == expected and any(expected.values())

@@ -67,7 +67,8 @@ def test_components_of_chains_and_stars(spark):
     links = small_table(spark, [(max(link), min(link)) for link in chains * 2], "high long, low long")
     with Workspace(spark, "test") as work:
         stars = sorted(map(tuple, connected_components(links, work).collect()))
-    assert stars == [(vertex, low) for low, end in ((0, 20), (100, 130), (200, 260)) for vertex in range(low + 1, end)] + [(999, 200)]
+    ranges = [(0, 20), (100, 130), (200, 260)]
+    assert stars == [(vertex, low) for low, end in ranges for vertex in range(low + 1, end)] + [(999, 200)]
 
 
 def test_crowds_chains_and_shared_passages_match_brute_force_in_tiny_nodes_and_tiles(spark):
