@@ -22,7 +22,7 @@ from pricewright.session import run_together
 from pricewright.sources.csv import write_csv
 from pricewright.sources.deliveries import read_deliveries
 from pricewright.sources.scratch import checkpointed, scratch_folder
-from pricewright.sources.tables import read_table, spread, write_table, write_tables
+from pricewright.sources.tables import read_table, spread, write_tables
 
 log = logging.getLogger(__name__)
 

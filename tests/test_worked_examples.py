@@ -35,7 +35,8 @@ def test_log_scorings_come_back_to_euros(spark):
 
 
 def test_staged_curves_skip_missing_rounds(spark):
-    logs = small_table(spark, [(1.0, [0.5, 0.8]), (0.0, [0.5, None]), (None, [0.1])], "actual double, staged array<double>")
+    staged = [(1.0, [0.5, 0.8]), (0.0, [0.5, None]), (None, [0.1])]
+    logs = small_table(spark, staged, "actual double, staged array<double>")
     expected = [(1, 2, 0.5, math.log(2)), (2, 1, 0.2, -math.log(0.8))]
     assert_same_rows(evaluation.staged_curves(logs, []).collect(), expected)
 
@@ -115,8 +116,9 @@ def test_the_first_of_the_best_complete_runs_wins_with_defaults_filled_in(spark,
 
 
 def test_the_sparse_correlation_matrix_equals_the_dense_one(spark):
-    records = [(1e9 + i % 7, i % 2, 0, 1, int(i % 3 == 0), None if i % 3 else i / 2, None, i % 2 or None) for i in range(30)]
-    table = small_table(spark, records, "big double, a int, never int, always int, A_ int, patchy double, void double, one int")
+    numbers = ["1e9 + id % 7 AS big", "if(id % 3 = 0, id / 2, NULL) AS patchy", "double(NULL) AS void"]
+    flags = ["id % 2 AS a", "int(id % 3 = 0) AS A", "0 AS never", "1 AS always", "nullif(id % 2, 0) AS one"]
+    table = spark.range(30).selectExpr(*numbers, *flags)
     assert_same_rows(sparse_correlation_matrix(table).collect(), correlation.correlation_matrix(table).collect())
 
 
