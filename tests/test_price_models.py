@@ -16,13 +16,22 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql
 
 
+def split_of(data_dir: str) -> pd.DataFrame:
+    """The usable offers with ``split_name``, ``features`` and ``label``, worked out by DuckDB."""
+    tables = [run_sql(data_dir, sql_for(n)).df() for n in ("train_val_test_split", "feature_vectors")]
+    return pd.merge(*tables)
+
+
+@pytest.fixture(scope="module")
+def small_split(small_data) -> pd.DataFrame:
+    return split_of(small_data)
+
+
 @pytest.fixture(scope="module")
 def split(larger_data) -> pd.DataFrame:
-    """The usable offers with ``split_name``, ``features`` and ``label``, worked out by DuckDB."""
-    tables = [run_sql(larger_data, sql_for(n)).df() for n in ("train_val_test_split", "feature_vectors")]
-    merged = pd.merge(*tables)
-    assert (merged.split_name == "train").sum() > 10_000
-    return merged
+    offers = split_of(larger_data)
+    assert (offers.split_name == "train").sum() > 10_000
+    return offers
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +39,8 @@ def result_of(spark, larger_data, empty_data):
     """Runs a report once, and sees that empty tables give no rows but the same columns and types."""
 
     @functools.cache
-    def run(report) -> DataFrame:
-        result, without_rows = report(spark, larger_data), report(spark, empty_data)
+    def run(report, data_dir: str = larger_data) -> DataFrame:
+        result, without_rows = report(spark, data_dir), report(spark, empty_data)
         assert without_rows.dtypes == result.dtypes and without_rows.isEmpty()
         return result
 
@@ -77,12 +86,12 @@ def test_models_price_unseen_offers_well(result_of, split, job):
     ],
     ids=["baseline", "tuned"],
 )
-def test_learning_curves_fall(result_of, split, query, settings):
+def test_learning_curves_fall(result_of, small_data, small_split, query, settings):
     n_rounds = settings.n_estimators
-    curves = result_of(query).orderBy("round").toPandas()
+    curves = result_of(query, small_data).orderBy("round").toPandas()
     for name in ("train", "validation"):
-        curve, labels = curves[curves.split_name == name], part(split, name)[1]
-        mean_only = np.abs(labels - part(split, "train")[1].mean()).mean()
+        curve, labels = curves[curves.split_name == name], part(small_split, name)[1]
+        mean_only = np.abs(labels - part(small_split, "train")[1].mean()).mean()
         assert list(curve["round"]) == list(range(1, n_rounds + 1)) and set(curve.n) == {len(labels)}
         np.testing.assert_allclose(curve.mean_only_mae, mean_only)
         assert curve.mae.iloc[-1] <= 0.4 * mean_only < curve.mae.iloc[0] < 0.97 * mean_only
@@ -93,10 +102,10 @@ def test_learning_curves_fall(result_of, split, query, settings):
         assert (np.diff(left) < 0).all()
 
 
-def test_exported_trees_replay_on_the_train_rows(result_of, split):
-    x, y = part(split, "train")
+def test_exported_trees_replay_on_the_train_rows(result_of, small_data, small_split):
+    x, y = part(small_split, "train")
     indicators = x[:, x.max(axis=0) <= 1]
-    nodes = {(row.tree, row.node): row for row in result_of(training.tuned_trees).collect()}
+    nodes = {(row.tree, row.node): row for row in result_of(training.tuned_trees, small_data).collect()}
     residuals = y - y.mean()
 
     def score(rows: np.ndarray) -> float:
@@ -123,15 +132,15 @@ def test_exported_trees_replay_on_the_train_rows(result_of, split):
     assert not nodes
 
 
-def test_stumps_equal_exhaustive_search(result_of, split):
-    x, y = part(split, "train")
-    found = result_of(training.boosted_stumps).orderBy("round").toPandas()
+def test_stumps_equal_exhaustive_search(result_of, small_data, small_split):
+    x, y = part(small_split, "train")
+    found = result_of(training.boosted_stumps, small_data).orderBy("round").toPandas()
     expected = np.array(brute_force.stumps(x, y, 40, 0.3))
     feature, (threshold, left, right) = expected[:, 0].astype(int), expected[:, 1:].T
     assert list(found.feature) == [FROZEN_FEATURES[i] for i in feature]
     np.testing.assert_allclose(found[["threshold", "left_step", "right_step"]], expected[:, 1:])
     for name in ("train", "validation"):
-        features, labels = part(split, name)
+        features, labels = part(small_split, name)
         staged = y.mean() + np.where(features[:, feature] <= threshold, left, right).cumsum(axis=1)
         np.testing.assert_allclose(found[f"{name}_mae"], np.abs(labels[:, None] - staged).mean(axis=0))
 
@@ -145,9 +154,9 @@ def test_each_feature_set_gives_a_useful_model(result_of, larger_data, split):
     assert results.mae.idxmin() == "all"
 
 
-def test_the_search_prefers_the_rate_that_converges(result_of, split):
-    results = result_of(tuning.grid_search_job).orderBy("candidate").toPandas()
-    unexplained = -results.mean_score / np.log(part(split, "train")[1]).var()
+def test_the_search_prefers_the_rate_that_converges(result_of, small_data, small_split):
+    results = result_of(tuning.grid_search_job, small_data).orderBy("candidate").toPandas()
+    unexplained = -results.mean_score / np.log(part(small_split, "train")[1]).var()
     quick, folds = results.learning_rate == 0.2, results.filter(regex="^score_")
     assert list(results.max_depth) == [5, 5, 7, 7] and list(quick) == [False, True, False, True]
     assert unexplained[quick].between(0, 0.15).all() and unexplained[~quick].between(0.45, 0.65).all()
@@ -178,14 +187,14 @@ def test_the_whole_chain_prices_its_test_rows(result_of, larger_data):
     assert error_ratio(test, train.actual.mean()) <= 0.45
 
 
-def test_sampling_draws_its_shares_and_changes_the_scores(result_of, split):
-    results = result_of(tuning.sampled_grid_search).orderBy("subsample", "colsample_bytree").toPandas()
+def test_sampling_draws_its_shares_and_changes_the_scores(result_of, small_data, small_split):
+    results = result_of(tuning.sampled_grid_search, small_data).orderBy("subsample", "colsample_bytree").toPandas()
     assert list(zip(results.subsample, results.colsample_bytree)) == [(0.8, 0.8), (0.8, 1), (1, 0.8), (1, 1)]
     np.testing.assert_allclose(results.row_share, results.subsample, atol=0.01)
     assert results.max_features.between(1, 20 * results.colsample_bytree).all()
-    assert (-results.mean_score / np.log(part(split, "train")[1]).var()).between(0, 0.15).all()
+    assert (-results.mean_score / np.log(part(small_split, "train")[1]).var()).between(0, 0.15).all()
     assert sorted(results["rank"]) == [1, 2, 3, 4]
-    unsampled = result_of(tuning.grid_search_job).where("candidate = 4").toPandas().filter(like="score")
+    unsampled = result_of(tuning.grid_search_job, small_data).where("candidate = 4").toPandas().filter(like="score")
     np.testing.assert_allclose(results.filter(like="score").iloc[-1], unsampled.iloc[0])
 
 
