@@ -84,7 +84,7 @@ def _train(
 ) -> None:
     chosen = selected_names(spark.read.parquet(f"{selection}/ranking"))[:-1]
     table = feature_table(spark.read.parquet(f"{split}/offers"), [*chosen, PRICE], ["split_name"])
-    model = fit_price_model(table, settings, chosen, seed=seed, max_bins=max_bins)
+    model = fit_price_model(table, settings, chosen, False, seed, max_bins)
     model.write().overwrite().save(f"{folder}/model")
 
 

@@ -20,6 +20,7 @@ from pricewright.plans.offers import (
     invalid_part,
     model_table,
     read_valid_offers,
+    valid_offers,
     valid_part,
 )
 from pricewright.plans.splits import priced, split_model_table
@@ -37,7 +38,12 @@ def save_baseline_model(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def price_offers(valid: DataFrame, model: BoostedTreesModel, keep: list[str]) -> DataFrame:
+def price_offers(offers: DataFrame, model: BoostedTreesModel, keep: list[str]) -> DataFrame:
+    """``price_valid_offers`` for the valid ones among raw offers."""
+    return price_valid_offers(valid_offers(offers), model, keep)
+
+
+def price_valid_offers(valid: DataFrame, model: BoostedTreesModel, keep: list[str]) -> DataFrame:
     """The kept columns, ``actual`` and ``predicted`` of valid offers."""
     table = feature_table(valid, [*model.getInputCols(), PRICE], keep)
     return model.transform(table).select(*keep, F.col(PRICE).alias("actual"), "predicted")
@@ -59,7 +65,7 @@ def run_scoring_job(
         partial(write_table, deliveries.rejects, f"{output_dir}/rejected_lines"),
         partial(deliveries.report_faulty_headers, f"{output_dir}/faulty_headers"),
     )
-    scored = price_offers(valid_part(deliveries.records), model, keep)
+    scored = price_valid_offers(valid_part(deliveries.records), model, keep)
     unscored = invalid_part(deliveries.records).select(
         *keep, F.lit(False).alias("valid"), F.col("price_euros").alias("actual")
     )

@@ -27,7 +27,7 @@ from pricewright.plans.offers import (
     valid_part,
     with_plain_names,
 )
-from pricewright.plans.scoring import price_offers, save_baseline_model
+from pricewright.plans.scoring import price_valid_offers, save_baseline_model
 from pricewright.plans.training import empty_if_untrainable
 from pricewright.session import run_together
 from pricewright.sources.scratch import scratch_folder
@@ -55,7 +55,7 @@ def start_scoring(
     feed: DataFrame, model_dir: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each event once: to ``predictions`` with its price, or to ``quarantine`` if invalid."""
-    predictions = partial(price_offers, model=BoostedTreesModel.load(model_dir), keep=_EVENT_KEY)
+    predictions = partial(price_valid_offers, model=BoostedTreesModel.load(model_dir), keep=_EVENT_KEY)
     return _start_appending(feed, "predictions", predictions, output_dir, interval)
 
 
