@@ -4,12 +4,13 @@ Besides a weight per term, the machine learns a weight for every pair of terms,
 an insult next to a group's name is toxic where either alone is not.
 
 A text is the set of its hashed words and word stems. Terms whose counts in the labelled texts tie
-them to a label are salient and count in full, however long the text; all others share a small fixed
-weight. Training uses every labelled text, by iterative parameter mixing (McDonald, Hall and Mann
-2010): tasks run gradient descent on shards of bounded size, and Spark averages their changes.
+them to a label are salient: they have parameters of their own and count in full, however long the
+text. All others are hashed into a smaller table and share a small fixed weight. Training uses every
+labelled text, by iterative parameter mixing (McDonald, Hall and Mann 2010): tasks run gradient
+descent on shards of bounded size, and Spark averages their changes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,13 +38,14 @@ _BROADCAST_LABELS = 4_000_000
 
 @dataclass(frozen=True)
 class Training:
-    """The model has ``2 ** hash_bits`` rows of 1 + ``n_factors`` numbers, whatever the data.
+    """Terms have ``hash_bits`` bits, and those that are not salient share ``shared_rows`` rows.
 
     A task trains on about ``shard_terms`` terms. In each pass it visits every example of its shard,
     and goes through them again until it has made ``least_steps`` steps.
     """
 
     hash_bits: int = 20
+    shared_rows: int = 2**15
     n_factors: int = 4
     passes: int = 3
     least_steps: int = 4000
@@ -56,24 +58,35 @@ class Training:
 def _term_sets(texts: pa.Array, n_terms: int) -> Iterator[np.ndarray]:
     def terms_of(tokens: Tokens) -> np.ndarray:
         hashes = np.column_stack([tokens.hashes(longest) for longest in (*_STEM_LETTERS, None)])
-        return ((hashes >> 32) * (n_terms - 1) >> 32).astype(np.int32) + 1
+        return ((hashes >> 32) * n_terms >> 32).astype(np.int32)
 
     for piece in pieces(texts):
         for terms in token_stream(texts[piece], terms_of).per_text():
             yield sorted_distinct(terms.ravel())
 
 
-def _values(salience: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    return np.maximum(salience.take(terms), _BACKGROUND / max(len(terms), 1) ** 0.5)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each hashed term's salience from 0 to 1, and the machine's table of parameters."""
+    """The machine's ``table``: the bias, the shared rows, then a row for each of ``salient_terms``."""
 
+    n_terms: int
+    salient_terms: np.ndarray
     salience: np.ndarray
     table: np.ndarray
 
+    def featuriser(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Turns a text's terms into its distinct rows of the table, and their feature values."""
+        first_own = len(self.table) - len(self.salient_terms)
+        row_of = np.arange(self.n_terms, dtype=np.int32) % (first_own - 1) + 1
+        row_of[self.salient_terms] = np.arange(first_own, len(self.table))
+        salience = np.pad(self.salience, (first_own, 0))
+
+        def features(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            rows = sorted_distinct(row_of.take(terms))
+            return rows, np.maximum(salience.take(rows), _BACKGROUND / max(len(rows), 1) ** 0.5)
+
+        return features
+
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``score`` from 0 to 1 and ``predicted``, which is 1 from 0.5 up, without a shuffle.
 
@@ -84,10 +97,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            salience, table = shared.value.salience, shared.value.table
+            model, features = shared.value, shared.value.featuriser()
             for texts in batches:
-                sets = _term_sets(texts, len(table))
-                scores = [factorization.probability(table, terms, _values(salience, terms)) for terms in sets]
+                sets = _term_sets(texts, model.n_terms)
+                scores = [factorization.probability(model.table, *features(terms)) for terms in sets]
                 yield pa.array(scores, pa.float64())
 
         carried = Carried(docs)
@@ -127,19 +140,21 @@ def fit_toxicity_model(
         labelled = texts.join(F.broadcast(marks) if marks.count() <= _BROADCAST_LABELS else marks, "id")
         examples = work.store(labelled.mapInArrow(hash_terms, "id long, label double, terms array<int>"))
         n, n_toxic, size = examples.agg(F.count("*"), F.sum("label"), F.sum(F.size("terms") + 1)).first()
+        salient_terms, salience = _salient_terms(examples, n, n_toxic or 0.0)
+        n_rows = 1 + training.shared_rows + len(salient_terms)
+        table = factorization.initial_table(n_rows, training.n_factors if n else 0, training.seed)
+        model = ToxicityModel(n_terms, salient_terms, salience, table)
         if not n:
-            return ToxicityModel(np.zeros(n_terms, np.float32), np.zeros((n_terms, 1), np.float32))
-        table = factorization.initial_table(n_terms, training.n_factors, training.seed)
-        model = ToxicityModel(_salience(examples, n, n_toxic, n_terms), table)
+            return model
         shards = examples.withColumn("shard", F.pmod(F.xxhash64("id"), size // training.shard_terms + 1))
         for number in range(training.passes):
             changes = work.store(_mean_changes(shards, n, model, training, number)).toArrow()
-            table[changes["term"].to_numpy()] += as_matrix(changes["change"].combine_chunks())
+            table[changes["row"].to_numpy()] += as_matrix(changes["change"].combine_chunks())
     return model
 
 
-def _salience(examples: DataFrame, n: int, n_toxic: float, n_terms: int) -> np.ndarray:
-    """How surely, by the G-test, and how strongly each term's presence goes with a label."""
+def _salient_terms(examples: DataFrame, n: int, n_toxic: float) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that go with a label, and from 0 to 1 how surely, by the G-test, and how strongly."""
 
     def entropy(toxic: Column, total: Column) -> Column:
         parts = [F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (toxic, total - toxic)]
@@ -155,29 +170,27 @@ def _salience(examples: DataFrame, n: int, n_toxic: float, n_terms: int) -> np.n
     odds_ratio = log_odds(toxic, total) - log_odds(n_toxic - toxic, n - total)
     share = sure * F.least(F.abs(odds_ratio) / _STRONG_ODDS, F.lit(1.0))
     terms = examples.select(F.explode("terms").alias("term"), "label").groupBy("term")
-    salient = terms.agg(share.alias("share")).where(F.col("share") > 0).toArrow()
-    salience = np.zeros(n_terms, np.float32)
-    salience[salient["term"].to_numpy()] = salient["share"].to_numpy()
-    return salience
+    salient = terms.agg(share.alias("share")).where(F.col("share") > 0).toArrow().sort_by("term")
+    return salient["term"].to_numpy(), salient["share"].to_numpy().astype(np.float32)
 
 
 def _mean_changes(shards: DataFrame, n: int, model: ToxicityModel, training: Training, number: int) -> DataFrame:
-    """One pass: what each shard changes in each ``term``'s row, averaged by the shards' sizes."""
+    """One pass: what each shard changes in each ``row``, averaged by the shards' sizes."""
     shared = shards.sparkSession.sparkContext.broadcast(model)
 
     def train_shard(shard: pa.Table) -> pa.Table:
         start, shard = shared.value, shard.sort_by([("id", "ascending"), ("label", "ascending")])
-        sets = [terms.values.to_numpy() for terms in shard["terms"]]
-        examples = [(own, _values(start.salience, own), y) for own, y in zip(sets, shard["label"].to_pylist())]
+        features, labels = start.featuriser(), shard["label"].to_pylist()
+        examples = [(*features(terms.values.to_numpy()), y) for terms, y in zip(shard["terms"], labels)]
         random = np.random.default_rng([training.seed, number, shard["shard"][0].as_py()])
-        laps = [random.permutation(len(sets)) for _ in range(training.least_steps // len(sets) + 1)]
-        order = np.concatenate(laps)[: max(len(sets), training.least_steps)]
+        laps = [random.permutation(len(shard)) for _ in range(training.least_steps // len(shard) + 1)]
+        order = np.concatenate(laps)[: max(len(shard), training.least_steps)]
         table = start.table.copy()
         factorization.descend(table, examples, order, training.rate, training.penalty)
         table -= start.table
         changed = np.flatnonzero(table.any(axis=1))
-        return pa.table({"term": changed, "change": as_vectors(table[changed].astype(float) * len(sets) / n)})
+        return pa.table({"row": changed, "change": as_vectors(table[changed].astype(float) * len(shard) / n)})
 
-    changes = shards.groupBy("shard").applyInArrow(train_shard, "term long, change array<double>")
+    changes = shards.groupBy("shard").applyInArrow(train_shard, "row long, change array<double>")
     sums = [F.sum(F.col("change")[column]) for column in range(1 + training.n_factors)]
-    return changes.groupBy("term").agg(F.array(*sums).alias("change"))
+    return changes.groupBy("row").agg(F.array(*sums).alias("change"))
