@@ -73,7 +73,9 @@ def in_slices(rows: DataFrame, group: Column, stratum: Column, draw: Column, n_p
     """
     part = F.shiftright("draw", 64 - max(1, (n_parts - 1).bit_length()))
     key = F.struct(group.alias("group"), stratum.alias("stratum"), part.alias("part"))
-    return rows.withColumn("draw", draw).withColumn("slice", key)
+    sliced = rows.withColumn("draw", draw).withColumn("slice", key)
+    # With nullable fields, as a stored table has them, a join needs no cast and no second shuffle.
+    return sliced.withColumn("slice", F.col("slice").cast(sliced.schema["slice"].dataType.simpleString()))
 
 
 def slice_table(sliced: DataFrame, **sums: Column) -> DataFrame:
