@@ -7,13 +7,14 @@ rounded down or up. Documents are lined up by size, which makes the rounding err
 cancel: a source misses its target by about one document at most, whatever its size.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import Carried
-from pricewright.llm.skew import in_slices, shuffle_partitions, slice_table, with_rank
+from pricewright.llm.skew import in_slices, shuffle_partitions, slice_table, with_rank, with_sorted_rank
 from pricewright.operators.joins import join_groups
 from pricewright.sources.scratch import materialized
 
@@ -32,37 +33,41 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
-def _weight(weights: Weights) -> Column:
-    """The weight of the source in ``group``, in a table with one row per source."""
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add the ``weight`` of the source in ``group``, to a table with one row per source."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or not all(0 <= value < float("inf") for value in values):
+    if not values or not all(0 <= value < math.inf for value in values):
         raise ValueError("Give at least one weight, and only finite ones that are not negative.")
     listed = F.array(*(F.lit(float(value)) for value in values))
     if isinstance(weights, Mapping):
-        matches = F.array(*(F.col("group").eqNullSafe(source) for source in weights))
-        return F.coalesce(F.get(listed, F.array_position(matches, True) - 1), F.lit(0.0))
-    return listed[(F.row_number().over(Window.orderBy(F.asc_nulls_last("group"))) - 1) % len(values)]
+        place = F.array_position(F.array(*(F.col("group").eqNullSafe(source) for source in weights)), True)
+        return sources.withColumn("weight", F.coalesce(F.get(listed, place - 1), F.lit(0.0)))
+    ranked = with_sorted_rank(sources, F.asc_nulls_last("group"))
+    return ranked.withColumn("weight", listed[(F.col("rank") % len(values)).cast("int")]).drop("rank")
 
 
 def _with_targets(sources: DataFrame, weights: Weights, budget: float, max_repeats: float) -> DataFrame:
     """Share the budget by weight, and what exceeds a source's cap among the other sources.
 
-    Each target is the lesser of the cap and weight times a common level. Sources reach their caps
-    in the order of cap over weight. Supposing that just those before some source are full gives a
-    level that is never too high and once right, so the level is the largest of these.
+    Each target is the lesser of the cap and weight times a common level. A pass takes all sources
+    that the level fills out of the sharing, which raises it. This is Newton's method, so a few
+    passes do for any number of sources, and each brings back one row of exact sums per weight.
     """
-    cap, weight = F.col("source_size") * float(max_repeats), F.col("weight")
-    fill_order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "group")
-    earlier = fill_order.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = fill_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_here = Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("group"))
-    total = F.sum("source_size").over(everyone) * float(budget)
-    remaining = total - F.coalesce(F.sum(cap).over(earlier), F.lit(0.0))
-    levels = sources.withColumn("weight", _weight(weights)).withColumn(
-        "level", F.try_divide(remaining, F.sum(weight).over(from_here))
-    )
-    level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
-    return levels.select("group", "source_size", F.least(cap, weight * level).alias("target"))
+    weighted = materialized(_with_weights(sources, weights))
+    size, level = F.col("source_size"), 0.0
+    while True:
+        cap, share = size * float(max_repeats), F.col("weight") * level
+        sums = weighted.groupBy("weight").agg(
+            F.sum(size).alias("words"),
+            F.sum(F.when(share >= cap, size).otherwise(0)).alias("full_words"),
+            F.count_if(share < cap).alias("n_open"),
+        )
+        per_weight = sums.collect()
+        left = budget * sum(row.words for row in per_weight) - max_repeats * sum(row.full_words for row in per_weight)
+        open_weight = math.fsum(row.weight * row.n_open for row in per_weight)
+        if not open_weight or left / open_weight <= level:
+            return weighted.select("group", size, F.least(cap, share).alias("target"))
+        level = left / open_weight
 
 
 def plan_mix(
@@ -84,7 +89,7 @@ def plan_mix(
 
     Null is a source like any other. A null text has size 0, and a source without words gets no
     copies. Rows with a null or repeated id are drawn like any others. The result depends only on
-    the rows and ``seed``. Only the table of sources, one row each, passes through a single task.
+    the rows and ``seed``. There may be any number of sources, such as one per web host.
     """
     carried = Carried(docs)
     planned = _planned(carried, weights, budget, max_repeats, seed, id_col, source_col, text_col)
@@ -118,8 +123,8 @@ def _planned(
     source_col: str,
     text_col: str,
 ) -> DataFrame:
-    if budget < 0 or not 0 < max_repeats <= 10**6:
-        raise ValueError("The budget must not be negative, and max_repeats must be in (0, 10^6].")
+    if not (0 <= budget < math.inf and 0 < max_repeats <= 10**6):
+        raise ValueError("The budget must be finite and not negative, and max_repeats must be in (0, 10^6].")
     sized = docs.table.withColumn("size", word_count(docs[text_col]))
     size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
     draw = F.xxhash64(F.lit(seed), docs[id_col].cast("string"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.session import SHUFFLE_PARTITIONS
+from pricewright.sources.scratch import materialized
 
 Total = tuple[Callable[[Column], Column], Column]
 
@@ -92,3 +93,17 @@ def with_rank(sliced: DataFrame, slices: DataFrame, tie: Column) -> DataFrame:
     in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("draw", "tie"))
     numbered = sliced.withColumn("tie", tie).withColumn("in_slice", in_slice).join(slices, "slice")
     return numbered.withColumn("rank", F.col("rows_before") + F.col("in_slice") - 1)
+
+
+def with_sorted_rank(rows: DataFrame, order: Column) -> DataFrame:
+    """Add each row's ``rank`` from 0 in an ``order`` without ties.
+
+    Ranges of the order are sorted side by side. Only one count per shuffle partition is broadcast.
+    """
+    ordered = rows.repartitionByRange(order).sortWithinPartitions(order)
+    numbers = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    stored = materialized(ordered.withColumns(numbers))
+    ranges = stored.groupBy("range").agg(F.count("*").alias("n"), F.min("number").alias("first"))
+    shift = F.sum("n").over(Window.orderBy("range")) - F.col("n") - F.col("first")
+    shifted = stored.join(F.broadcast(ranges.select("range", shift.alias("shift"))), "range")
+    return shifted.select(*rows.columns, (F.col("number") + F.col("shift")).alias("rank"))

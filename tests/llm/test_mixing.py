@@ -64,6 +64,13 @@ def test_the_mix_emits_the_planned_copies_whatever_the_partitioning(spark, uneve
     assert Counter(map(tuple, mix_sources(uneven, **reports.MIX, seed=1).collect())) != +planned
 
 
+def test_thousands_of_sources_are_ranked_and_filled_across_tasks(spark):
+    draw = random.Random(3)
+    docs = [(i, f"host{i % 3000}" if i % 50 else None, "w " * int(draw.paretovariate(1.5))) for i in range(4000)]
+    with session_options(spark, {SHUFFLE_PARTITIONS: "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_meets_targets(plan_mix(small_table(spark, docs, SCHEMA), **reports.MIX).collect())
+
+
 def test_named_weights_leave_other_sources_out(spark):
     docs = small_table(spark, [(i, ["a", "b", None][i % 3], "one two") for i in range(30)], SCHEMA)
     mixed = mix_sources(corpus.with_clashing_columns(docs), {"a": 2, None: 1})
