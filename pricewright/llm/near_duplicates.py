@@ -6,9 +6,9 @@
 3. The groups' texts meet in tiles of bounded size, where all pairs are compared on their full
    sets. A tile emits one link per document, never its pairs.
 4. A group too large for one tile is first compared in random overlapping tiles, which joins a
-   crowd of copies in linear time. Members that this leaves outside the group's main component
-   are then compared with all its members, so that no link is lost. That last step costs strays
-   times members, spread over tiles.
+   crowd of copies in linear time. So that no link is lost, its anchors are then compared with all
+   its members, in tiles. Anchors are members of which every missing link has one at an end. They
+   are few both among copies and among pages that share a template and differ in the rest.
 """
 
 import itertools
@@ -27,12 +27,15 @@ from pricewright.llm.components import connected_components
 from pricewright.llm.frames import Carried, pick
 from pricewright.llm.shingles import shingle_sets, signature, similar_pairs
 from pricewright.llm.skew import split_by_keys, with_group_totals, with_lookup
+from pricewright.llm.words import pieces
 from pricewright.session import ship_package
 from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import Workspace
 
 # Counted for each document besides its text, which bounds the documents and pairs of a tile.
 _BYTES_PER_DOCUMENT = 4096
+# Counting a group's shingles costs about as much as comparing it with so many tiles of anchors.
+_TILES_WORTH_A_COUNT = 2
 
 
 @dataclass(frozen=True)
@@ -154,7 +157,8 @@ def _linked_components(
     crowds = members.where(too_large)
     if crowds.isEmpty():
         return stars
-    further = work.store(_compare(_strays_against_all(crowds, stars, similarity, work), texts, similarity))
+    anchored = _with_fewer_anchors(_with_strays_as_anchors(crowds, stars, work), texts, similarity, work)
+    further = work.store(_compare(_anchors_against_all(anchored, similarity), texts, similarity))
     return stars if further.isEmpty() else connected_components(stars.unionByName(further), work)
 
 
@@ -162,23 +166,62 @@ def _half_tiles(load: Column, similarity: Similarity) -> Column:
     return F.ceil(2 * load / similarity.tile_bytes)
 
 
-def _strays_against_all(
-    crowds: DataFrame, stars: DataFrame, similarity: Similarity, work: Workspace
-) -> DataFrame:
-    """Place each large group on a grid of tiles: its strays along rows, everyone along columns."""
+def _with_strays_as_anchors(crowds: DataFrame, stars: DataFrame, work: Workspace) -> DataFrame:
+    """A missing link joins two components, so one of its ends lies outside the group's main one."""
     roots = stars.select(F.col("high").alias("doc"), F.col("low").alias("root"))
     labelled = work.store(crowds.join(roots, "doc", "left").withColumn("label", F.coalesce("root", "doc")))
     parts = labelled.groupBy("leader", "label").agg(F.sum("load").alias("load"))
     mains = parts.groupBy("leader").agg(F.max(F.struct("load", "label")).alias("main"))
-    members = with_lookup(labelled, mains, "leader", "doc")
+    strays = {"anchor": F.col("label") != F.col("main.label"), "anchor_load": F.col("group_load") - F.col("main.load")}
+    return work.store(with_lookup(labelled, mains, "leader", "doc").withColumns(strays).drop("root", "main"))
+
+
+def _with_fewer_anchors(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """In groups with many anchors, take the members with little text of their own instead, if they are fewer."""
+    is_costly = F.col("anchor_load") > _TILES_WORTH_A_COUNT * similarity.tile_bytes
+    costly = members.where(is_costly)
+    if costly.isEmpty():
+        return members
+    found = _mostly_shared(texts.join(costly, "doc", "left_semi"), similarity).withColumn("shared", F.lit(True))
+    marked = work.store(costly.join(found, "doc", "left").fillna({"shared": False}))
+    shared_load = (F.sum, F.when(F.col("shared"), F.col("load")).otherwise(0))
+    fewer = {
+        "anchor": F.when(F.col("shared_load") < F.col("anchor_load"), F.col("shared")).otherwise(F.col("anchor")),
+        "anchor_load": F.least("shared_load", "anchor_load"),
+    }
+    chosen = with_group_totals(marked, "leader", "doc", {"shared_load": shared_load}).withColumns(fewer)
+    return members.where(~is_costly).unionByName(chosen.select(members.columns))
+
+
+def _mostly_shared(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc`` that could be the smaller end of a link among these texts.
+
+    At threshold t, the smaller of two similar sets has at most (1 - t) / (1 + t) of its shingles
+    to itself. Frequent shingles are added up before the shuffle and never joined back.
+    """
 
-    n_rows = _half_tiles(F.col("group_load") - F.col("main.load"), similarity)
-    n_columns = _half_tiles(F.col("group_load"), similarity)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                sets = [own.view(np.int64) for own in shingle_sets(batch["text"][piece], similarity.shingle_words)]
+                yield batch[piece].drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    keyed = texts.select("doc", F.xxhash64("text").alias("content"), "text")
+    sets = keyed.drop("doc").mapInArrow(cut, "content long, shingles array<long>")
+    held = sets.select("content", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("content", "size")))
+    own = holders.where(F.col("n") == 1).groupBy("content", "size").agg(F.count("*").alias("n_own"))
+    most_own = F.ceil(F.col("size") * (1 - similarity.threshold) / (1 + similarity.threshold))
+    return keyed.join(own.where(F.col("n_own") > most_own), "content", "left_anti").select("doc").distinct()
+
+
+def _anchors_against_all(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Place each large group on a grid of tiles: its anchors along rows, everyone along columns."""
+    n_rows, n_columns = (_half_tiles(F.col(load), similarity) for load in ("anchor_load", "group_load"))
     row, column = F.pmod(F.xxhash64("doc"), n_rows), F.pmod(F.xxhash64("leader", "doc"), n_columns)
     down_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
     along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    is_stray = F.col("label") != F.col("main.label")
-    tiles = F.when(is_stray, F.array_union(along_row, down_column)).when(n_rows > 0, down_column)
+    tiles = F.when(F.col("anchor"), F.array_union(along_row, down_column)).when(n_rows > 0, down_column)
     return members.select("doc", "label", "leader", F.explode(tiles).alias("tile"))
 
 

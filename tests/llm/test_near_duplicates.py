@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricewright.llm import chosen_path, reports, shingles
+from pricewright.llm import chosen_path, near_duplicates, reports, shingles
 from pricewright.llm.components import connected_components
 from pricewright.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from pricewright.sources.tables import read_table, small_table
@@ -83,6 +83,23 @@ def test_crowds_chains_and_shared_passages_match_brute_force_in_tiny_nodes_and_t
     assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), 4)
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    template = corpus.prose(8, 170)
+    texts = [f"{template} {corpus.prose(200 + i, 32)}" for i in range(200)]
+    texts += [f"{texts[5]} more", f"{texts[9]} less", f"{template} {corpus.prose(9, 18)}"]
+    on_grid, anchors = near_duplicates._anchors_against_all, set()
+
+    def note_anchors(members, similarity):
+        anchors.update(row.doc for row in members.where("anchor").collect())
+        return on_grid(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_anchors_against_all", note_anchors)
+    monkeypatch.setattr(near_duplicates, "_TILES_WORTH_A_COUNT", 0)
+    found = find_near_duplicates(corpus.texts_table(spark, texts), Similarity(node_size=20, tile_bytes=60_000))
+    assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), 5)
+    assert anchors == {5, 9, 200, 201, 202}
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     text = corpus.prose(7, 80)
     odd = [(3, text), (3, text), (4, text + " more"), (None, text), (None, text), (5, None), (6, None), (7, "")]
