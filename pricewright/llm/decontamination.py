@@ -63,19 +63,27 @@ def find_leaks(
     """One row per leak: ``doc_id``, ``item_id``, the item's ``coverage``, and ``reparameterised``.
 
     A leak is re-parameterised if a slot holds something else than in the item. Case and
-    punctuation are ignored. Ids are integers; rows with a null id or text are in no leak, and
-    rows that share an id count as one document or item. Empty tables give no rows.
+    punctuation are ignored. Ids are integers. Null texts and documents without an id are in no
+    leak, and documents that share an id count as one. Every item's text is looked for, once however
+    many items have it; of items that share an id or lack one, the best covered gives the row.
+    Empty tables give no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with Workspace(spark, "decontamination") as work:
-        wanted = work.store(_item_windows(_texts(items, item_id_col, text_col), matching))
+        # Until the end, an item goes by the hash of its text.
+        listed = _texts(items, item_id_col, text_col).withColumns({"own_id": F.col("id"), "id": F.xxhash64("text")})
+        wanted = work.store(_item_windows(listed.select("id", "text").distinct(), matching))
         n_windows, widths = wanted.agg(F.count("*"), F.collect_set(F.size("fillers"))).first()
         bloom = _bloom_filter(wanted, n_windows)
-        seen = work.store(_document_windows(_texts(docs, id_col, text_col), sorted(widths), bloom))
+        seen = work.store(_document_windows(_texts(docs, id_col, text_col).dropna(), sorted(widths), bloom))
         in_item = {name: f"item_{name}" for name in ("id", "as_template", "length", "start", "fillers")}
         matches = with_lookup(seen, wanted.withColumnsRenamed(in_item), "window", "id", "inner")
-        return work.keep(_leaks(matches.where(F.col("as_template") == F.col("item_as_template")), matching))
+        leaks = work.store(_leaks(matches.where(F.col("as_template") == F.col("item_as_template")), matching))
+        ids = listed.select(F.col("id").alias("item_id"), "own_id").distinct()
+        named = with_lookup(leaks, ids, "item_id", "doc_id", "inner").withColumn("item_id", F.col("own_id"))
+        best = [F.max(name).alias(name) for name in ("coverage", "reparameterised")]
+        return work.keep(named.groupBy("doc_id", "item_id").agg(*best))
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
@@ -91,7 +99,7 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame, *, id_col: str = "doc_id") ->
         "coverage": F.coalesce("best.coverage", F.lit(0.0)),
         "reparameterised": F.col("best.reparameterised"),
     }
-    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
+    best = F.min(F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id", "coverage", "reparameterised"))
     per_document = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
     return carried.restore(_joined_by_id(carried, id_col, per_document, "left"), outputs)
 
@@ -110,7 +118,7 @@ def _joined_by_id(docs: Carried, id_col: str, found: DataFrame, how: str) -> Dat
 
 def _texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = pick(rows, id=id_col, text=text_col).select(F.col("id").cast("long"), F.col("text").cast("string"))
-    return texts.dropna()
+    return texts.dropna(subset="text")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Reading]]:

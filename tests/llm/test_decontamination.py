@@ -62,6 +62,14 @@ def test_rows_are_flagged_or_dropped_with_their_columns(docs, leaks):
     assert clean.columns == docs.columns and {row.doc_id for row in clean.collect()} == {*range(5, 12), None}
 
 
+def test_items_that_lack_or_share_an_id_are_found_too(spark):
+    one, two, three = (corpus.prose(seed, 30) for seed in (11, 12, 13))
+    items = small_table(spark, [(None, one), *[(7, two)] * 500, (7, three), (None, three)], "item_id long, text string")
+    docs = corpus.texts_table(spark, [one, f"{two} {three[:120]}", three, corpus.prose(14, 30)])
+    flagged = flag_leaks(docs, find_leaks(docs, items)).orderBy("doc_id").select("n_items", "item_id", "coverage")
+    assert flagged.collect() == [(1, None, 1.0), (2, 7, 1.0), (2, 7, 1.0), (0, None, 0.0)]
+
+
 def test_an_empty_benchmark_finds_nothing(spark, docs):
     assert find_leaks(docs, small_table(spark, [], "item_id long, text string")).count() == 0
 
