@@ -24,16 +24,18 @@ GIVEN_NAMES: NamePools = {
     ("Greek", "female"): ["Βασιλική", "Γεωργία", "Ελένη", "Κατερίνα", "Μαρία", "Σοφία"],
     ("Greek", "male"): ["Γιάννης", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος", "Χρήστος"],
 }
-# Titles that announce a name.
-TITLES = [
-    "Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Mlle",
-    "Señor", "Señora", "Sra", "Господин", "Госпожа", "Κύριος", "Κυρία",
-]
+# Titles that announce a name, by the gender that they show.
+TITLES = {
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Госпожа", "Κυρία", "Տիկին"],
+    "male": ["Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος", "Պարոն"],
+    "any": ["Dr", "Prof"],
+}
 
 _START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = r"(?:AKIA|gh[pousr]_|[sp]k_(?:live|test)_|sk-|xox[abp]-)"
 _NAME = r"\p{Lu}\p{Ll}\p{LC}{0,30}+"
+_FURTHER_NAME = rf"(?:(?:[ -]| \p{{Lu}}(?:\. |['’])){_NAME})"
 
 # The formats of the entities that have one. Of two that match, the earlier counts.
 FORMATS = {
@@ -54,14 +56,17 @@ _WORTH_TRYING = r"(?=[+(]|[\p{LC}]{0,64}+(?:[\d@_%+-]|\.\S)|AKIA|[A-Fa-f]{32})"
 _FORMATTED = f"{_WORTH_TRYING}(?:{'|'.join(FORMATS.values())})"
 
 
+def _title(*genders: str) -> str:
+    return rf"(?:(?:{'|'.join(title for gender in genders for title in TITLES[gender])})\.? )"
+
+
 def _person(given_names: NamePools) -> str:
     """A title and a name, or a known given name and a further one. Group 1 holds the names."""
     known = [name for pool in given_names.values() for name in pool]
     if not all(name.isalpha() for name in known):
         raise ValueError("Given names must consist of letters.")
-    further = rf"(?:(?:[ -]| \p{{Lu}}(?:\. |['’])){_NAME})"
-    titles = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
-    return rf"(?=\p{{Lu}})(?:{titles}|(?=(?:{'|'.join(known)}){further}))({_NAME}{further}{{0,2}})"
+    titles = f"{_title(*TITLES)}{{1,3}}+"
+    return rf"(?=\p{{Lu}})(?:{titles}|(?=(?:{'|'.join(known)}){_FURTHER_NAME}))({_NAME}{_FURTHER_NAME}{{0,2}})"
 
 
 def has_entity(text: Column, given_names: NamePools) -> Column:
@@ -78,11 +83,17 @@ def mention_pattern(text: Column, given_names: NamePools) -> Column:
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_FORMATTED), words), F.lit(f"){_END}"))
 
 
+def titled_given_names(text: Column, gender: str) -> Column:
+    """The names that stand between a title of this gender and a further name."""
+    titles = f"{_title(gender)}{_title('any')}{{0,2}}+"
+    return F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{titles}({_NAME})(?!-){_FURTHER_NAME}"), 1)
+
+
 def kind_of(mention: Column, given_names: NamePools) -> Column:
-    """A key of ``FORMATS``, ``given_name`` or ``family_name``."""
+    """A key of ``FORMATS``, ``given_name`` for a listed one, or ``name`` for any other."""
     formatted = [F.when(mention.rlike(f"^(?:{form})$"), F.lit(kind)) for kind, form in FORMATS.items()]
     known = mention.isin([name for pool in given_names.values() for name in pool])
-    return F.coalesce(*formatted, F.when(known, "given_name").otherwise("family_name"))
+    return F.coalesce(*formatted, F.when(known, "given_name").otherwise("name"))
 
 
 def prefix_of(mention: Column, kind: Column) -> Column:

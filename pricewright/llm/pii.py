@@ -7,7 +7,7 @@ data are never shuffled or stored, and a hot entity's mentions are spread over a
 
 import functools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm import entities
@@ -26,8 +26,9 @@ def replace_personal_data(
     """Rewrite the texts with surrogates, and add ``n_entities`` and their ``entity_kinds``.
 
     Finds e-mail and IPv4 addresses, phone, card, bank account and social security numbers, access
-    tokens, and persons' names after a title or starting with one of ``given_names``. A given name
-    becomes another of its gender and script. The kinds are listed in order, joined by commas.
+    tokens, and persons' names after a title or starting with one of ``given_names``. A listed given
+    name becomes another of its gender and script. One that is not listed becomes a made-up name of
+    the gender that most of its titles show. The kinds are listed in order, joined by commas.
 
     Every row stays; null, empty and clean texts are unchanged, and repeated rows come out alike.
     The result depends only on the corpus and ``secret``. The secret is part of the query plans,
@@ -44,7 +45,8 @@ def replace_personal_data(
         )
         each_mention = F.posexplode(F.regexp_extract_all(text, F.col("pattern"), 0))
         mentions = work.store(_parsed(affected.select("row", each_mention.alias("place", "mention")), given_names))
-        surrogates = assign_surrogates(mentions.select("entity").distinct(), secret, given_names, work)
+        distinct = mentions.select("entity").distinct().join(_genders(affected, text), "entity", "left")
+        surrogates = assign_surrogates(distinct, secret, given_names, work)
 
         spelled = entities.spelled_like(F.col("surrogate"), F.col("body"), F.col("entity.kind"))
         replacement = F.struct("place", F.concat("prefix", spelled).alias("text"))
@@ -79,11 +81,25 @@ def _parsed(mentions: DataFrame, given_names: NamePools) -> DataFrame:
     )
 
 
+def _genders(docs: DataFrame, text: Column) -> DataFrame:
+    """The ``gender`` of each ``entity`` that is a given name, by its titles in all texts. A tie gives none."""
+
+    def votes_for(gender: str) -> Column:
+        names = entities.titled_given_names(text, gender)
+        return F.transform(names, lambda name: F.struct(F.lower(name).alias("value"), F.lit(gender).alias("vote")))
+
+    lead = F.count_if(F.col("vote") == "female") - F.count_if(F.col("vote") == "male")
+    votes = docs.select(F.inline(F.concat(votes_for("female"), votes_for("male"))))
+    genders = votes.groupBy("value").agg(F.when(lead > 0, "female").when(lead < 0, "male").alias("gender"))
+    return genders.select(F.struct(F.lit("name").alias("kind"), "value").alias("entity"), "gender")
+
+
 def assign_surrogates(distinct: DataFrame, secret: bytes, given_names: NamePools, work: Workspace) -> DataFrame:
     """Give each distinct ``entity``, a struct of ``kind`` and ``value``, a ``surrogate`` of its own.
 
-    A draw is refused if it is a real entity, a known given name, or another entity's surrogate;
-    of entities that draw the same, the smallest keeps it. The refused draw again.
+    ``gender`` is null except for some names. A draw is refused if it is a real entity, a known given
+    name, or another entity's surrogate; of entities that draw the same, the smallest keeps it. The
+    refused draw again.
     """
     kind, value, attempt = F.col("entity.kind"), F.col("entity.value"), F.col("attempt")
     successors = given_name_surrogates(secret, given_names)
@@ -94,16 +110,16 @@ def assign_surrogates(distinct: DataFrame, secret: bytes, given_names: NamePools
     taken = distinct.select(value.alias("surrogate")).union(distinct.sparkSession.range(1).select(F.explode(names)))
 
     digest = keyed_digest(secret, F.concat_ws(":", kind, attempt, value))
-    surrogate = draw_surrogate(kind, value, F.col("digest"), attempt)
+    surrogate = draw_surrogate(kind, value, F.col("gender"), F.col("digest"), attempt)
     is_first = F.row_number().over(Window.partitionBy("surrogate").orderBy("entity")) == 1
     pending = distinct.where(kind != "given_name")
     for _ in range(_MOST_ATTEMPTS):
-        drawn = pending.withColumn("digest", digest).select("entity", attempt, surrogate.alias("surrogate"))
+        drawn = pending.withColumn("digest", digest).select("entity", "gender", attempt, surrogate.alias("surrogate"))
         claims = drawn.unionByName(taken, allowMissingColumns=True)
         judged = work.store(claims.withColumn("free", is_first).where(F.col("entity").isNotNull()))
         assigned.append(judged.where("free").select("entity", "surrogate"))
         taken = taken.union(assigned[-1].select("surrogate"))
-        pending = judged.where(~F.col("free")).select("entity", (attempt + 1).alias("attempt"))
+        pending = judged.where(~F.col("free")).select("entity", "gender", (attempt + 1).alias("attempt"))
         if pending.isEmpty():
             return functools.reduce(DataFrame.union, assigned)
     raise RuntimeError(f"Some entities found no free surrogate in {_MOST_ATTEMPTS} attempts.")

@@ -26,11 +26,20 @@ _LETTERS: Alphabets = [
     (r"\p{IsCyrillic}", "бвгдзклмнпрстф"),
     ("[αάεέηήιίοόυύωώ]", "αειου"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկմնպսվտր"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 ]
 # Endings of family names that show gender; they are kept.
 _GENDERED_ENDING = "(?<=..)(?:ова?|ева?|ина?|ский|ская|ος|ου|ης|ας|ski|ska|ová|ova|ov)$"
+# Endings that make a made-up given name read as female or male, by script and gender.
+_GIVEN_ENDINGS = {
+    ("Latin", "female"): "ia", ("Latin", "male"): "us",
+    ("Cyrillic", "female"): "ия", ("Cyrillic", "male"): "ий",
+    ("Greek", "female"): "ια", ("Greek", "male"): "ος",
+    ("Armenian", "female"): "նե", ("Armenian", "male"): "են",
+}
 
 
 def given_name_surrogates(secret: bytes, given_names: NamePools) -> dict[str, str]:
@@ -52,11 +61,12 @@ def keyed_digest(secret: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def draw_surrogate(kind: Column, value: Column, digest: Column, attempt: Column) -> Column:
+def draw_surrogate(kind: Column, value: Column, gender: Column, digest: Column, attempt: Column) -> Column:
     """A value of the same kind, script and format, drawn from ``digest``.
 
     Cards keep their network digit and pass the Luhn check, account numbers keep their country and
-    get valid check digits, and e-mail addresses keep their top-level domain.
+    get valid check digits, and e-mail addresses keep their top-level domain. A name that has a
+    ``gender`` gets an ending which shows it.
     """
     extra = F.greatest(attempt + 1 - ATTEMPTS_IN_FORMAT, F.lit(0))
 
@@ -68,9 +78,14 @@ def draw_surrogate(kind: Column, value: Column, digest: Column, attempt: Column)
         return F.concat(redrawn(F.regexp_replace(value, ending, ""), _LETTERS), F.regexp_extract(value, ending, 0))
 
     card = F.concat(F.substring(value, 1, 1), redrawn(F.substring(value, 2, F.length(value) - 2), _DIGITS))
+    endings = [
+        F.when(value.rlike(rf"^\p{{Is{script}}}") & (gender == shown), ending)
+        for (script, shown), ending in _GIVEN_ENDINGS.items()
+    ]
+    given = F.concat(redrawn(F.left(value, F.greatest(F.length(value) - 2, F.lit(1))), _LETTERS), F.coalesce(*endings))
     return (
         F.when(kind == "email", keeping_end(r"\.[^.]+$"))
-        .when(kind == "family_name", keeping_end(_GENDERED_ENDING))
+        .when(kind == "name", F.coalesce(given, keeping_end(_GENDERED_ENDING)))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .when(kind == "iban", _iban(F.substring(value, 1, 2), redrawn(F.substr(value, F.lit(5)), _LETTERS)))
         .when(kind == "ipv4", _address(value, digest, extra > 0))
