@@ -7,28 +7,36 @@ tokenized or read again.
 """
 
 import base64
+import functools
 import hashlib
+import itertools
 import json
 import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewright.llm.frames import pick
+from pricewright.llm.skew import split_by_keys
 from pricewright.llm.words import pieces
 from pricewright.operators.columns import select_columns
 from pricewright.session import ship_package
 from pricewright.sources import files
 from pricewright.sources.tables import small_table
+from pricewright.sources.workspace import Workspace
 
 # How byte-level BPE vocabularies cut a text before merging; rank files do not carry it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What that pattern cuts out of a long run of white space. Matching one overflows tiktoken's stack.
+_LONG_RUN = 100_000
+_LONG_BLANK = regex.compile(rf"(?<!\p{{White_Space}})(\p{{White_Space}}{{{_LONG_RUN},}})(?!\P{{White_Space}})")
 ROLLUP_KEY = ["source", "lang", "tokenizer"]
 AMOUNTS = ["n_documents", "n_tokens", "n_bytes"]
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long, n_bytes long"
@@ -58,12 +66,7 @@ class Tokenizer:
     def encoder(self) -> Callable[[str], Sequence[int]]:
         """Encodes text without special tokens. Only the library of this kind of file is needed."""
         if self.name.endswith(".tiktoken"):
-            import tiktoken
-
-            lines = map(bytes.split, self.content.splitlines())
-            ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            encoding = tiktoken.Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            return encoding.encode_ordinary
+            return self._rank_encoder()
         if self.name.endswith(".model"):
             import sentencepiece
 
@@ -76,6 +79,23 @@ class Tokenizer:
         loaded.encode_special_tokens = True
         return lambda text: loaded.encode(text, add_special_tokens=False).ids
 
+    def _rank_encoder(self) -> Callable[[str], Sequence[int]]:
+        import tiktoken
+
+        @functools.cache
+        def cutting_by(pattern: str) -> Callable[[str], list[int]]:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
+            encoding = tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            return encoding.encode_ordinary
+
+        def encode(text: str) -> list[int]:
+            if len(text) < _LONG_RUN:
+                return cutting_by(SPLIT_PATTERN)(text)
+            parts = zip(_LONG_BLANK.split(text), itertools.cycle([SPLIT_PATTERN, r"\s+"]))
+            return [token for part, pattern in parts for token in cutting_by(pattern)(part)]
+
+        return encode
+
 
 def count_tokens(
     docs: DataFrame,
@@ -117,6 +137,17 @@ class _Version:
     batches: list[str] = field(default_factory=list)
     entries: list[str] = field(default_factory=list)
     totals: list[str] = field(default_factory=list)
+    last_of_feed: dict[str, int] = field(default_factory=dict)
+
+    def has(self, batch_id: str | int, feed: str | None) -> bool:
+        if feed is None:
+            return str(batch_id) in self.batches
+        return feed in self.last_of_feed and int(batch_id) <= self.last_of_feed[feed]
+
+    def with_batch(self, batch_id: str | int, feed: str | None) -> Self:
+        if feed is None:
+            return replace(self, batches=[*self.batches, str(batch_id)])
+        return replace(self, last_of_feed={**self.last_of_feed, feed: int(batch_id)})
 
 
 class TokenLedger:
@@ -139,7 +170,12 @@ class TokenLedger:
         return _summed(self._read(self._latest().entries, _ENTRIES), ["doc_id", *ROLLUP_KEY])
 
     def commit(
-        self, batch_id: str | int, counts: DataFrame | None = None, deleted: DataFrame | None = None
+        self,
+        batch_id: str | int,
+        counts: DataFrame | None = None,
+        deleted: DataFrame | None = None,
+        *,
+        feed: str | None = None,
     ) -> bool:
         """Apply a batch unless its id was committed before, and return whether it was applied.
 
@@ -147,37 +183,33 @@ class TokenLedger:
         ``count_tokens`` and, after the deletes, replaces whatever the same document had under the
         same tokenizer, even in another source or language. Rows that share an id all count and
         are later replaced together. Rows without an id count too, but cannot be withdrawn.
+
+        The batches of a named ``feed`` have rising numbers, so only the last has to be remembered.
         """
         before = self._latest()
-        if str(batch_id) in before.batches:
+        if before.has(batch_id, feed):
             return False
         attempt = f"batches/{uuid.uuid4().hex}"
+        written = [f"{attempt}/added"]
         added = self._read([], _ENTRIES) if counts is None else _as_entries(counts)
-        added = self._write(added, f"{attempt}/added")
-
-        journal = self._read(before.entries, _ENTRIES)
-        touched = added.select("doc_id", F.col("tokenizer").alias("only"))
-        if deleted is not None:
-            ids = pick(deleted, doc_id="doc_id").select(F.col("doc_id").cast("long"))
-            touched = touched.unionByName(ids, allowMissingColumns=True)
-        touched = touched.distinct().withColumnRenamed("doc_id", "touched_id")
-        in_scope = F.col("only").isNull() | (F.col("only") == F.col("tokenizer"))
-        earlier = journal.join(touched, (F.col("doc_id") == F.col("touched_id")) & in_scope, "left_semi")
-        reversal = _summed(earlier, ["doc_id", *ROLLUP_KEY]).withColumns({c: -F.col(c) for c in AMOUNTS})
-        reversal = self._write(reversal, f"{attempt}/reversed")
-
-        delta = added.unionByName(reversal).drop("doc_id")
-        totals = _summed(self._read(before.totals, _TOTALS).unionByName(delta), ROLLUP_KEY)
-        self._write(totals, f"{attempt}/totals")
-        entries = [*before.entries, f"{attempt}/added", f"{attempt}/reversed"]
-        self._publish(_Version(before.number + 1, [*before.batches, str(batch_id)], entries, [f"{attempt}/totals"]))
+        added = self._write(added.sortWithinPartitions("doc_id"), written[0])
+        if before.entries:
+            written.append(f"{attempt}/reversed")
+            with Workspace(self._spark, "token-ledger") as work:
+                self._write(_reversals(self._read(before.entries, _ENTRIES), added, deleted, work), written[1])
+
+        delta = self._read(written, _TOTALS)
+        self._write(_summed(self._read(before.totals, _TOTALS).unionByName(delta), ROLLUP_KEY), f"{attempt}/totals")
+        after = before.with_batch(batch_id, feed)
+        self._publish_next(replace(after, entries=[*before.entries, *written], totals=[f"{attempt}/totals"]))
         return True
 
-    def compact(self) -> None:
-        """Net the entries of all batches into one table, so that later batches read less."""
+    def compact(self, most_folders: int = 0) -> None:
+        """Net the entries into one table in id order, if they fill more than ``most_folders``."""
         before, netted = self._latest(), f"batches/{uuid.uuid4().hex}/netted"
-        self._write(self.counts(), netted)
-        self._publish(_Version(before.number + 1, before.batches, [netted], before.totals))
+        if len(before.entries) > most_folders:
+            self._write(self.counts().orderBy("doc_id"), netted)
+            self._publish_next(replace(before, entries=[netted]))
 
     def _latest(self) -> _Version:
         commits = f"{self._folder}/commits"
@@ -186,7 +218,8 @@ class TokenLedger:
             return _Version()
         return _Version(**json.loads(files.read_bytes(self._spark, f"{commits}/{records[-1]}")))
 
-    def _publish(self, version: _Version) -> None:
+    def _publish_next(self, changed: _Version) -> None:
+        version = replace(changed, number=changed.number + 1)
         path = f"{self._folder}/commits/{version.number:012}.json"
         files.publish_bytes(self._spark, path, json.dumps(asdict(version)).encode())
 
@@ -206,6 +239,25 @@ def _as_entries(counts: DataFrame) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(_ENTRIES)))
 
 
+def _reversals(journal: DataFrame, added: DataFrame, deleted: DataFrame | None, work: Workspace) -> DataFrame:
+    """The entries that cancel what ``journal`` holds for replaced and deleted documents.
+
+    Parquet statistics skip the entries outside the batch's range of ids, and a Bloom filter keeps
+    nearly all other untouched ones out of the shuffle.
+    """
+    touched = added.select("doc_id", F.col("tokenizer").alias("only"))
+    if deleted is not None:
+        ids = pick(deleted, doc_id="doc_id").select(F.col("doc_id").cast("long"))
+        touched = touched.unionByName(ids, allowMissingColumns=True)
+    touched = work.store(touched.distinct())
+    in_range = F.col("doc_id").between(*touched.agg(F.min("doc_id"), F.max("doc_id")).first())
+    possible, _ = split_by_keys(journal.where(in_range), touched, "doc_id")
+    same_id = F.col("doc_id") == F.col("touched_id")
+    in_scope = F.col("only").isNull() | (F.col("only") == F.col("tokenizer"))
+    earlier = possible.join(touched.withColumnRenamed("doc_id", "touched_id"), same_id & in_scope, "left_semi")
+    return _summed(earlier, ["doc_id", *ROLLUP_KEY]).withColumns({name: -F.col(name) for name in AMOUNTS})
+
+
 def _summed(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Net amounts by ``key``, without the groups whose documents have all been withdrawn."""
     sums = entries.groupBy(*key).agg(*(F.sum(name).alias(name) for name in AMOUNTS))

@@ -6,6 +6,7 @@ import sentencepiece
 import tokenizers
 
 from pricewright.llm.token_counts import Tokenizer, TokenLedger, count_tokens
+from pricewright.llm.token_feed import start_token_feed
 from pricewright.sources import files
 from pricewright.sources.tables import small_table
 from tests.helpers import assert_same_rows, rows
@@ -37,6 +38,12 @@ def test_counts_match_the_tokenizers_own(spark):
     assert Tokenizer("a.json", b"1").version != Tokenizer("a.json", b"2").version
 
 
+def test_very_long_runs_of_white_space_are_encoded_exactly(spark):
+    by_ranks, by_merges = (Tokenizer.load(spark, f"byte_bpe_50k.{kind}").encoder() for kind in ("tiktoken", "json"))
+    text = "a" + "\n" * 1_100_000 + " b\x1c" + "\n \xa0" * 40_000 + "c" + "\n" * 100_001
+    assert by_ranks(text) == by_merges(text)
+
+
 def test_inserts_revisions_and_deletes_keep_the_totals_right(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.totals().count() == 0
@@ -81,3 +88,22 @@ def test_a_batch_counts_once_through_crashes_and_replays(spark, tmp_path, monkey
     assert reopened.totals().count() == 0
     assert [reopened.commit(0, counts), reopened.commit(1), reopened.commit("0", counts)] == [True, True, False]
     assert rows(reopened.totals()) == [("web", "en", "v1", 1, 10, 40)]
+
+
+def test_a_stream_of_changes_is_applied_once_across_restarts(spark, tmp_path):
+    schema = "doc_id long, revision int, deleted boolean, source string, lang string, text string"
+    deliveries = [
+        [(1, 2, None, "web", "en", "a b c"), (1, 1, False, "web", "en", "a"), (2, None, False, None, "de", None)] * 2,
+        [(1, 3, False, "web", "fr", "a b"), (2, 1, True, None, None, None), (2, 1, False, "web", "de", "a")],
+    ]
+    tokenizer = Tokenizer.load(spark, "byte_bpe_50k.tiktoken")
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "ledger")
+    ledger, totals = TokenLedger(spark, folder), []
+    for changes in deliveries:
+        small_table(spark, [*changes, (None, 1, False, "web", "en", "a")], schema).write.parquet(inbox, "append")
+        stream = corpus.with_clashing_columns(spark.readStream.schema(schema).parquet(inbox))
+        start_token_feed(stream, folder, [tokenizer], most_folders=2).awaitTermination()
+        totals += rows(ledger.totals().drop("tokenizer"))
+    assert totals == [("web", "en", 1, 3, 5), (None, "de", 1, 0, 0), ("web", "fr", 1, 2, 3)]
+    assert rows(ledger.counts().select("doc_id", "n_tokens")) == [(1, 2)]
+    assert not any(ledger.commit(replayed, feed="changes") for replayed in (0, 1))
