@@ -30,6 +30,15 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under ``parent`` that is removed, with its content, when Spark's JVM exits."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

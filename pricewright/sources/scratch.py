@@ -1,6 +1,7 @@
 """Intermediate data, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Data in that folder outlives any executor, so a lost machine does not take it along.
+Data in that folder outlives any executor, so a lost machine does not take it along. An application
+keeps its tables in a subfolder that it makes for itself, and removes only that when it exits.
 """
 
 import atexit
@@ -11,8 +12,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.sources.files import temporary_folder
+
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
+_own_subfolders: dict[str, str] = {}
+
 
 @functools.cache
 def _own_local_folder() -> str:
@@ -33,8 +38,11 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the checkpoint folder that nothing else uses."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path under the checkpoint folder that nothing else uses. It lasts as long as the application."""
+    shared = checkpoint_folder(spark)
+    if shared not in _own_subfolders:
+        _own_subfolders[shared] = temporary_folder(spark, shared)
+    return f"{_own_subfolders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
