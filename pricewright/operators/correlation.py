@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators import matrix_moments
 from pricewright.operators.columns import assemble_features, by_position, require_columns
+from pricewright.operators.joins import SALTS
 from pricewright.operators.moments import (
     MOMENTS,
     SIDE_FIGURES,
@@ -105,8 +106,7 @@ def leave_each_fold_out(moments: DataFrame, fold: str, n_folds: int) -> DataFram
 
 def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Finish ``target_moments``, which have one row per group and column of the encoded table."""
-    of_target = F.when(F.col("role") == "target", F.struct(*MOMENTS))
-    moments = moments.withColumn("all", F.max(of_target).over(Window.partitionBy(*by)))
+    moments = _with_target_moments(moments, by)
     ones, n = F.col("n"), F.col("all.n")
     lift = F.col("y_min") - F.col("all.y_min") + F.col("y_mean") - F.col("all.y_mean")
     with_zeros = {
@@ -131,6 +131,19 @@ def overall_correlations(moments: DataFrame, numbers: Sequence[str]) -> DataFram
     return correlations.groupBy("feature").agg(F.max("n").alias("n"), F.max("r").alias("r"))
 
 
+def _with_target_moments(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the moments of the group's target as ``all``.
+
+    The features are dealt into parts and the target's row is copied to each, so no task gets a
+    whole vocabulary and the moments are computed only once.
+    """
+    is_target, own_salt = F.col("role") == "target", F.pmod(F.hash("feature"), SALTS)
+    salts = F.when(is_target, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(own_salt))
+    of_target = F.max(F.when(is_target, F.struct(*MOMENTS))).over(Window.partitionBy(*by, "_salt"))
+    salted = moments.withColumn("_salt", F.explode(salts)).withColumn("all", of_target)
+    return salted.where(F.col("_salt") == own_salt).drop("_salt")
+
+
 def _numeric_columns(
     df: DataFrame,
     target: str,

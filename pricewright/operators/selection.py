@@ -17,36 +17,39 @@ from pyspark.sql import functions as F
 from pricewright.operators.columns import select_columns
 from pricewright.operators.correlation import target_correlations
 from pricewright.operators.params import KeywordParams, param
+from pricewright.operators.ranking import with_position, with_running_totals
 
 N_SELECTED = 20
 
 
+def _candidates(correlations: DataFrame, target: str) -> DataFrame:
+    return correlations.where((F.col("feature") != target) & F.isnotnull("r")).withColumn("abs_r", F.abs("r"))
+
+
 def strongest_first(correlations: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
     """The features that have an r, other than the target, with ``abs_r`` and ``rank`` from 1."""
-    features = correlations.where((F.col("feature") != target) & F.isnotnull("r"))
-    order = Window.partitionBy(*by).orderBy(F.desc("abs_r"), "feature")
-    return features.withColumn("abs_r", F.abs("r")).withColumn("rank", F.row_number().over(order))
+    ranked = with_position(_candidates(correlations, target), [F.desc("abs_r"), "feature"], by, "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_features(
     correlations: DataFrame, target: str, k: int = N_SELECTED, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``k`` strongest features of each group."""
-    return strongest_first(correlations, target, by).where(F.col("rank") <= k)
+    """The first ``k`` of ``strongest_first`` in each group. Tasks shuffle only their own best."""
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("abs_r"), "feature"))
+    return _candidates(correlations, target).withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def weakest_first(correlations: DataFrame, target: str, k: int = N_SELECTED) -> DataFrame:
     """All columns with a ``position`` that ends at the target; it and the best k are ``selected``."""
-    order = Window.orderBy(
-        F.isnull("r"), F.col("feature") != target, F.abs("r").desc(), F.col("feature")
-    )
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank = F.when(F.isnotnull("r"), F.row_number().over(order))
-    return correlations.select(
+    has_r, order = F.isnotnull("r"), [F.col("feature") != target, F.abs("r").desc(), "feature"]
+    counted = with_running_totals(correlations.select("feature", "n", "r"), {"ranked": has_r.cast("long")}, order)
+    rank = F.when(has_r, F.col("ranked_so_far"))
+    return counted.select(
         "feature",
         "n",
         F.abs("r").alias("abs_r"),
-        (F.count("r").over(whole) + 1 - rank).cast("int").alias("position"),
+        (F.col("ranked_in_group") + 1 - rank).cast("int").alias("position"),
         F.coalesce(rank <= k + 1, F.lit(False)).alias("selected"),
     )
 
