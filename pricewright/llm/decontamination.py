@@ -19,8 +19,7 @@ from pricewright.llm.frames import Carried, pick
 from pricewright.llm.skew import split_by_keys, with_lookup
 from pricewright.llm.templates import NAME, TYPE_BITS, Reading, readings, token_codes
 from pricewright.llm.tokens import token_stream
-from pricewright.llm.words import pieces, window_hashes
-from pricewright.operators.arrays import as_vectors
+from pricewright.llm.words import ODD_MULTIPLIER, pieces, scrambled, window_hashes
 from pricewright.session import ship_package
 from pricewright.sources.workspace import Workspace
 
@@ -34,9 +33,12 @@ _CELLS_PER_WINDOW, _MOST_CELL_BITS = 16, 23
 class Matching:
     """What counts as a leak.
 
-    Windows have ``window`` tokens; a shorter item is a single window. Windows with fewer than
-    ``least_words`` tokens besides placeholders would match any text and are not used. An
-    alignment needs ``consistency`` as the share of its slot fillings that contradict no other. An
+    Windows have ``window`` tokens; a shorter item is a single window. A window with fewer than
+    ``least_words`` tokens besides placeholders would match too many texts, so it is widened until
+    it has that many or spans the whole item. An item needs ``least_words`` tokens to be told from
+    chance. If its template is shorter than that or all placeholders, it is sought word for word only.
+
+    An alignment needs ``consistency`` as the share of its slot fillings that contradict no other. An
     item has leaked if alignments cover ``least_tokens`` of its tokens or ``least_share`` of it.
     """
 
@@ -74,9 +76,12 @@ def find_leaks(
         # Until the end, an item goes by the hash of its text.
         listed = _texts(items, item_id_col, text_col).withColumns({"own_id": F.col("id"), "id": F.xxhash64("text")})
         wanted = work.store(_item_windows(listed.select("id", "text").distinct(), matching))
-        n_windows, widths = wanted.agg(F.count("*"), F.collect_set(F.size("fillers"))).first()
+        width = F.size("fillers")
+        in_use = [F.sort_array(F.collect_set(each)) for each in (width, F.when(width == F.col("length"), width))]
+        n_windows, widths, whole_widths = wanted.agg(F.count("*"), *in_use).first()
         bloom = _bloom_filter(wanted, n_windows)
-        seen = work.store(_document_windows(_texts(docs, id_col, text_col).dropna(), sorted(widths), bloom))
+        texts = _texts(docs, id_col, text_col).dropna()
+        seen = work.store(_document_windows(texts, matching, widths, whole_widths, bloom))
         in_item = {name: f"item_{name}" for name in ("id", "as_template", "length", "start", "fillers")}
         matches = with_lookup(seen, wanted.withColumnsRenamed(in_item), "window", "id", "inner")
         leaks = work.store(_leaks(matches.where(F.col("as_template") == F.col("item_as_template")), matching))
@@ -129,35 +134,75 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Readi
 
 
 def _window_rows(
-    ids: np.ndarray, reading: Reading, hashes: np.ndarray, starts: np.ndarray, width: int
+    ids: np.ndarray, reading: Reading, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
-    """The windows at ``starts``, but for those that run over the end of their text."""
+    """The windows with these ``hashes``, but for those that run over the end of their text."""
     text = np.searchsorted(reading.bounds, starts, "right") - 1
-    inside = starts + width <= reading.bounds[text + 1]
-    starts, text = starts[inside], text[inside]
+    inside = ends <= reading.bounds[text + 1]
+    starts, widths, text = starts[inside], (ends - starts)[inside], text[inside]
+    offsets = np.append(0, np.cumsum(widths))
+    positions = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], widths)
     return pa.record_batch(
         {
             "id": ids[text],
             "as_template": np.full(len(starts), reading.as_template),
             "length": np.diff(reading.bounds)[text],
             "start": starts - reading.bounds[text],
-            "window": hashes[starts].view(np.int64),
-            "fillers": as_vectors(reading.fillers[starts[:, None] + np.arange(width)].view(np.int64)),
+            "window": hashes[inside].view(np.int64),
+            "fillers": pa.ListArray.from_arrays(offsets, reading.fillers[positions].view(np.int64)),
         }
     )
 
 
+def _span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span, from prefix sums, so that the cost does not depend on the spans' widths."""
+    factors = (ODD_MULTIPLIER, pow(ODD_MULTIPLIER, -1, 2**64))
+    symbols = symbols[: ends.max(initial=0)]
+    powers, inverse_powers = (np.cumprod(np.full(len(symbols), factor, np.uint64)) for factor in factors)
+    sums = np.pad(np.cumsum(scrambled(symbols.copy()) * powers), (1, 0))
+    return scrambled(scrambled((sums[ends] - sums[starts]) * inverse_powers[starts]))
+
+
+def _widened(reading: Reading, matching: Matching, whole_widths: Sequence[int] = ()) -> np.ndarray:
+    """The starts and ends of the spans that stand in for windows with too few words.
+
+    Each such window grows once to the right and once to the left until it has enough. That depends
+    on nothing outside the span, so an item and its copy are cut alike. While it still has too few,
+    it is also taken at each of the ascending ``whole_widths``, at which it may be a whole item.
+    """
+    window, least = matching.window, matching.least_words
+    words, before = np.flatnonzero(reading.fillers == 0), _words_before(reading)
+    starts = np.flatnonzero(before[window:] - before[:-window] < least)
+    right, left = starts[before[starts] + least <= len(words)], starts[before[starts + window] >= least]
+    spans = [(right, words[before[right] + least - 1] + 1), (words[before[left + window] - least], left + window)]
+    for width in whole_widths:
+        if width > window:
+            starts = starts[starts + width < len(before)]
+            starts = starts[before[starts + width] - before[starts] < least]
+            spans.append((starts, starts + width))
+    return np.concatenate(spans, axis=1)
+
+
+def _words_before(reading: Reading) -> np.ndarray:
+    return np.append(0, np.cumsum(reading.fillers == 0))
+
+
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, reading in _read(batches):
+            firsts, lengths = reading.bounds[:-1], np.diff(reading.bounds)
             for width in range(matching.least_words, matching.window + 1):
                 hashes = window_hashes(reading.symbols, width)
-                whole_items = reading.bounds[:-1][np.diff(reading.bounds) == width]
-                starts = np.arange(len(hashes)) if width == matching.window else whole_items
-                yield _window_rows(ids, reading, hashes, starts, width)
+                starts = np.arange(len(hashes)) if width == matching.window else firsts[lengths == width]
+                yield _window_rows(ids, reading, hashes[starts], starts, starts + width)
+            few_words = np.diff(_words_before(reading)[reading.bounds]) < matching.least_words
+            whole_items = np.stack([firsts, firsts + lengths])[:, few_words & (lengths > matching.window)]
+            starts, ends = np.unique(np.hstack([_widened(reading, matching), whole_items]), axis=1)
+            yield _window_rows(ids, reading, _span_hashes(reading.symbols, starts, ends), starts, ends)
 
     n_words = F.size(F.filter("fillers", lambda filler: filler == 0))
-    return items.mapInArrow(cut_items, _WINDOWS).where(n_words >= matching.least_words)
+    needed = F.when(F.size("fillers") == F.col("length"), 1).otherwise(matching.least_words)
+    return items.mapInArrow(cut_items, _WINDOWS).where(n_words >= needed)
 
 
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -179,14 +224,25 @@ def _passing(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return positions[(found >> (hashes & 63)) & (found >> (hashes >> 6 & 63)) & 1 == 1]
 
 
-def _document_windows(texts: DataFrame, widths: Sequence[int], bloom: np.ndarray) -> DataFrame:
+def _document_windows(
+    texts: DataFrame, matching: Matching, widths: Sequence[int], whole_widths: Sequence[int], bloom: np.ndarray
+) -> DataFrame:
     cells = texts.sparkSession.sparkContext.broadcast(bloom)
+    narrow = [width for width in widths if width <= matching.window]
+    wide = [width for width in widths if width > matching.window]
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, reading in _read(batches):
-            for width in widths:
+            for width in narrow:
                 hashes = window_hashes(reading.symbols, width)
-                yield _window_rows(ids, reading, hashes, _passing(cells.value, hashes), width)
+                starts = _passing(cells.value, hashes)
+                yield _window_rows(ids, reading, hashes[starts], starts, starts + width)
+            if wide and reading.as_template:
+                spans = _widened(reading, matching, whole_widths)
+                starts, ends = spans[:, np.isin(spans[1] - spans[0], wide)]
+                hashes = _span_hashes(reading.symbols, starts, ends)
+                passing = _passing(cells.value, hashes)
+                yield _window_rows(ids, reading, hashes[passing], starts[passing], ends[passing])
 
     return texts.mapInArrow(cut_documents, _WINDOWS).drop("length")
 

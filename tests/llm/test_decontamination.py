@@ -70,6 +70,30 @@ def test_items_that_lack_or_share_an_id_are_found_too(spark):
     assert flagged.collect() == [(1, None, 1.0), (2, 7, 1.0), (2, 7, 1.0), (0, None, 0.0)]
 
 
+def test_items_dense_in_slots_are_found_with_other_values(spark):
+    # Made-up benchmark questions, and made-up texts that hold them or only resemble them.
+    race = "{} ran {} km in {} minutes, {} ran {} km in {} minutes, {} ran {} km in {} minutes. Who is fastest?"
+    variants = {
+        race.format("Tom", 5, 30, "Ada", 7, 45, "Bob", 3, 20): race.format("Li", 8, 50, "Eve", 2, 11, "Max", 9, 61),
+        "Convert 5 km to miles.": "Convert 12 kg to pounds.",
+        "Add 5 km, 300 m, 20 cm and 7 mm to 2 miles.": "Add 1 kg, 40 g, 6 mg and 9 oz to 3 pounds.",
+        "Find the 1 m 2 m 3 m 4 m 5 m 6 m sum in cm": "Find the 9 g 8 g 7 g 6 g 5 g 4 g sum in kg",
+        "What is the sum of 1 m, 2 m, 3 m, 4 m, 5 m, 6 m?": "What is the sum of 9 g, 8 g, 7 g, 6 g, 5 g, 4 g?",
+    }
+    others = [
+        "so 12 kg + 5 kg it is",
+        "it took 2 hours 10 minutes",
+        "Add 1 kg, 40 g, 6 mg and 9 oz of salt.",
+        "Li swam 8 km in 50 minutes, Eve swam 2 km in 11 minutes, Max swam 9 km in 61 minutes. Who is tired?",
+        "Li ran 8 km in 50 hours, Li ran 2 miles in 11 days, Li ran 9 feet in 61 weeks. Who is fastest?",
+    ]
+    copies = [f"{around} {text} {around}" for around in ("", corpus.prose(4, 20)) for text in variants.values()]
+    items = small_table(spark, enumerate([*variants, "12 kg + 5 kg"]), "item_id long, text string")
+    found = find_leaks(corpus.texts_table(spark, [*copies, *others]), items).collect()
+    expected = [(number, number % len(variants), 1.0, True) for number in range(len(copies))]
+    assert sorted(map(tuple, found)) == [*expected, (len(copies), len(variants), 1.0, False)]
+
+
 def test_an_empty_benchmark_finds_nothing(spark, docs):
     assert find_leaks(docs, small_table(spark, [], "item_id long, text string")).count() == 0
 
