@@ -4,6 +4,7 @@ A language's model is a sample of its text, used as a raw-content dictionary of
 is given the language whose dictionary compresses it best, unless the runner-up comes too close.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -38,10 +39,26 @@ def _words(text: bytes) -> list[str]:
     return text.translate(None, _NOT_LANGUAGE).decode(errors="ignore").lower().split()
 
 
-def _blocks(text: bytes) -> list[bytes]:
-    """All of a text's words, each where it first occurs: repeats shrink alike in every language."""
-    content = f" {' '.join(dict.fromkeys(_words(text)))} ".encode()
-    return [content[start : start + _BLOCK_BYTES] + _FILLER for start in range(0, len(content), _BLOCK_BYTES)]
+def _blocks(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """All of a text's words in weighted blocks; a word's weights add up to how often it occurs.
+
+    Repeats would shrink alike in every language, so no block has a word twice. Instead, a word is
+    in one block for each power of two that its count is made of.
+    """
+    counts, weight = Counter(_words(text)), 1
+    while counts:
+        if words := [word for word, count in counts.items() if count & 1]:
+            content = f" {' '.join(words)} ".encode()
+            for start in range(0, len(content), _BLOCK_BYTES):
+                yield weight, content[start : start + _BLOCK_BYTES] + _FILLER
+        counts, weight = {word: count >> 1 for word, count in counts.items() if count > 1}, 2 * weight
+
+
+def _sizes(compressor: zstandard.ZstdCompressor, texts: list[list[tuple[int, bytes]]]) -> list[int]:
+    """The weighted compressed size of each text's blocks. What even an empty block costs counts once."""
+    compress = compressor.compress
+    empty = len(compress(b"  " + _FILLER))
+    return [empty + sum(weight * max(len(compress(block)) - empty, 0) for weight, block in text) for text in texts]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -68,9 +85,9 @@ def _verdicts(dictionaries: Mapping[str, bytes], batches: Iterator[pa.Array]) ->
 
     def judge(texts: pa.Array) -> Iterator[tuple[str, float]]:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
-        cut = [_blocks(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+        cut = [list(_blocks(text or b"")) for text in texts.cast(pa.large_binary()).to_pylist()]
         # One dictionary at a time, which keeps its tables in the processor's cache.
-        sizes = [[sum(map(len, map(each.compress, blocks))) for blocks in cut] for each in compressors]
+        sizes = [_sizes(each, cut) for each in compressors]
         for lettered, *own in zip(has_letter, *sizes):
             yield verdict(own) if lettered and languages else (UNDETERMINED, 0.0)
 
@@ -89,6 +106,8 @@ class LanguageModel:
     ) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``rejected``, from whole texts and without a shuffle.
 
+        Every occurrence of a word counts, so each part of a mixed text weighs by its length.
+
         The score, from 0 to 1, is the share of bytes that the best dictionary saves over the next
         best or none at all. Below ``min_margin`` a row is rejected, though it keeps its best guess;
         a tie goes to the first language in code point order. A text that is null or has no letter,

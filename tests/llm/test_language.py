@@ -43,6 +43,16 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, model):
     assert sorted(row.doc_id for row in model.drop_rejected(corpus.texts_table(spark, texts)).collect()) == [0, 1, 2]
 
 
+def test_a_mixed_text_goes_by_its_bulk_and_not_by_its_vocabulary(spark, model):
+    texts = [
+        f"{corpus.prose(97, n_words, LETTERS[bulk])} " * repeats + corpus.prose(96, 4 * n_words, LETTERS[passage])
+        for bulk, passage in [("north", "south"), ("south", "north")]
+        for n_words, repeats in [(20, 20), (60, 200)]
+    ]
+    found = model.identify(corpus.texts_table(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.rejected) for row in found] == [("north", False)] * 2 + [("south", False)] * 2
+
+
 def test_equal_dictionaries_tie_and_no_language_is_undetermined(spark):
     docs = corpus.texts_table(spark, ["some words here"])
     twins = LanguageModel({"b": b"some words here", "a": b"some words here"})
