@@ -4,10 +4,10 @@ Besides a weight per term, the machine learns a weight for every pair of terms,
 an insult next to a group's name is toxic where either alone is not.
 
 A text is the set of its hashed words and word stems. Terms whose counts in the labelled texts tie
-them to a label are salient: they have parameters of their own and count in full, however long the
-text. All others are hashed into a smaller table and share a small fixed weight. Training uses every
-labelled text, by iterative parameter mixing (McDonald, Hall and Mann 2010): tasks run gradient
-descent on shards of bounded size, and Spark averages their changes.
+them to a label, alone or in a pair (see ``term_pairs``), are salient: they have parameters of their
+own and count in full, however long the text. All others are hashed into a smaller table and share a
+small fixed weight. Training uses every labelled text, by iterative parameter mixing (McDonald, Hall
+and Mann 2010): tasks run gradient descent on shards of bounded size, and Spark averages their changes.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm import factorization
 from pricewright.llm.frames import Carried, pick
+from pricewright.llm.term_pairs import pair_salience
 from pricewright.llm.tokens import Tokens, token_stream
 from pricewright.llm.words import pieces, sorted_distinct
 from pricewright.operators.arrays import as_matrix, as_vectors
@@ -140,7 +141,7 @@ def fit_toxicity_model(
         labelled = texts.join(F.broadcast(marks) if marks.count() <= _BROADCAST_LABELS else marks, "id")
         examples = work.store(labelled.mapInArrow(hash_terms, "id long, label double, terms array<int>"))
         n, n_toxic, size = examples.agg(F.count("*"), F.sum("label"), F.sum(F.size("terms") + 1)).first()
-        salient_terms, salience = _salient_terms(examples, n, n_toxic or 0.0)
+        salient_terms, salience = _salient_terms(examples, n, n_toxic or 0.0, n_terms)
         n_rows = 1 + training.shared_rows + len(salient_terms)
         table = factorization.initial_table(n_rows, training.n_factors if n else 0, training.seed)
         model = ToxicityModel(n_terms, salient_terms, salience, table)
@@ -153,8 +154,14 @@ def fit_toxicity_model(
     return model
 
 
-def _salient_terms(examples: DataFrame, n: int, n_toxic: float) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that go with a label, and from 0 to 1 how surely, by the G-test, and how strongly."""
+def _salience(statistic: np.ndarray, odds_ratio: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely, by the G-test, and how strongly something goes with a label."""
+    sure = np.clip((statistic - _SALIENT_FROM) / (_SALIENT_AT - _SALIENT_FROM), 0, 1)
+    return sure * np.minimum(np.abs(odds_ratio) / _STRONG_ODDS, 1)
+
+
+def _salient_terms(examples: DataFrame, n: int, n_toxic: float, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that go with a label, and the salience of each: its own, or that of its best pair."""
 
     def entropy(toxic: Column, total: Column) -> Column:
         parts = [F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (toxic, total - toxic)]
@@ -166,12 +173,15 @@ def _salient_terms(examples: DataFrame, n: int, n_toxic: float) -> tuple[np.ndar
     toxic, total = F.sum("label"), F.count("*")
     unexplained = entropy(toxic, total) + entropy(n_toxic - toxic, n - total)
     statistic = 2 * (entropy(F.lit(n_toxic), F.lit(n)) - unexplained)
-    sure = F.least((statistic - _SALIENT_FROM) / (_SALIENT_AT - _SALIENT_FROM), F.lit(1.0))
     odds_ratio = log_odds(toxic, total) - log_odds(n_toxic - toxic, n - total)
-    share = sure * F.least(F.abs(odds_ratio) / _STRONG_ODDS, F.lit(1.0))
     terms = examples.select(F.explode("terms").alias("term"), "label").groupBy("term")
-    salient = terms.agg(share.alias("share")).where(F.col("share") > 0).toArrow().sort_by("term")
-    return salient["term"].to_numpy(), salient["share"].to_numpy().astype(np.float32)
+    measures = {"toxic": toxic, "total": total, "statistic": statistic, "odds_ratio": odds_ratio}
+    found = terms.agg(*(measure.alias(name) for name, measure in measures.items())).toArrow()
+    by_term = {name: np.bincount(found["term"].to_numpy(), found[name].to_numpy(), n_terms) for name in measures}
+    alone = _salience(by_term["statistic"], by_term["odds_ratio"])
+    paired = pair_salience(examples, by_term["toxic"], by_term["total"], _SALIENT_FROM, _salience)
+    salience = np.maximum(alone, paired)
+    return np.flatnonzero(salience), salience[salience > 0].astype(np.float32)
 
 
 def _mean_changes(shards: DataFrame, n: int, model: ToxicityModel, training: Training, number: int) -> DataFrame:

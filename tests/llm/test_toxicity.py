@@ -37,6 +37,15 @@ def test_factors_learn_interactions_that_weights_miss(spark):
     assert held_out_accuracy(4) >= 0.97 and held_out_accuracy(0) <= 0.8
 
 
+def test_a_pair_is_learned_in_long_texts_though_neither_word_leans_to_a_label(spark):
+    pairs = list(PAIRS) * 200
+    texts = [f"{insult} {corpus.prose(i, 250)} {group}" for i, (insult, group) in enumerate(pairs)]
+    docs = corpus.texts_table(spark, texts)
+    labels = small_table(spark, [(i, PAIRS[pair]) for i, pair in enumerate(pairs[:600])], LABELS)
+    scored = fit_toxicity_model(docs, labels).score(docs.where("doc_id >= 600")).collect()
+    assert np.mean([row.predicted == PAIRS[pairs[row.doc_id]] for row in scored]) >= 0.97
+
+
 def test_odd_rows_score_and_an_insult_counts_at_the_end_of_a_long_text(spark):
     # "Blockhead" stands in for an insult.
     texts = [corpus.prose(i, 30) + " Blockhead!" * (i % 4 == 0) for i in range(200)] + [None, "", "123"]
