@@ -5,7 +5,8 @@ that have the other, and the other way round. So a term gains nothing from a par
 the label alone.
 
 The terms are dealt into groups, and a task counts the pairs between two groups, one term at a
-time. No table of pairs is ever held, but each text's terms are shuffled once per group.
+time. No table of pairs is ever held. Each group is shuffled once, to a partition of its own, and
+the tasks are the Cartesian product of those partitions: they reread a group but never copy it.
 """
 
 import itertools
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.sources.workspace import Workspace
+
 # A group's terms occur about this often at most, which bounds what a task holds.
 _GROUP_OCCURRENCES = 2**24
 # So many texts are counted at once, which keeps the temporary arrays small.
@@ -51,27 +54,51 @@ def _fewest_texts(ones: np.ndarray, totals: np.ndarray, bar: float) -> np.ndarra
     return fewest
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Lists of 32-bit values as bytes, which Arrow gathers much faster than lists."""
-    buffers = [None, pa.py_buffer(4 * bounds.astype(np.int32)), pa.py_buffer(values.astype(np.int32))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+def _packed(chunks: pa.ChunkedArray, code_type: np.dtype) -> pa.Array:
+    """Each text's codes as bytes, which Arrow gathers much faster than lists, from ``_chunks``."""
+    lengths, codes = (b"".join(part.to_pylist()) for part in chunks.flatten())
+    bounds = np.append(0, np.cumsum(np.frombuffer(lengths, code_type), dtype=np.int64))
+    buffers = [None, pa.py_buffer(code_type.itemsize * bounds), pa.py_buffer(codes)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(packed: pa.Array, code_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = packed.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset) // 4
-    return np.frombuffer(content, np.int32, bounds[-1])[bounds[0] :], bounds - bounds[0]
+    bounds = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset) // code_type.itemsize
+    return np.frombuffer(content, code_type, bounds[-1])[bounds[0] :], bounds - bounds[0]
+
 
+def _chunks(batch: pa.RecordBatch, rank_of: np.ndarray, n_groups: int, code_type: np.dtype) -> pa.StructArray:
+    """For each group, the ``codes`` of its terms in a batch's texts, and the ``lengths`` of the texts in codes.
 
-def _joint_counts(left: pa.Array, right: pa.Array, n_right: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    A code is a term's place in its group, with the text's label in the lowest bit.
+    """
+    lengths, codes = [bytearray() for _ in range(n_groups)], [bytearray() for _ in range(n_groups)]
+    for start in range(0, len(batch), _TEXTS_AT_ONCE):
+        part = batch.slice(start, _TEXTS_AT_ONCE)
+        ranks = rank_of.take(part["terms"].flatten().to_numpy())
+        texts = np.repeat(np.arange(len(part)), part["terms"].value_lengths().to_numpy())[ranks >= 0]
+        places, groups = np.divmod(ranks[ranks >= 0], n_groups)
+        coded = (2 * places + part["label"].to_numpy().astype(np.int32)[texts]).astype(code_type)
+        sizes = np.bincount(groups * len(part) + texts, minlength=n_groups * len(part)).reshape(n_groups, -1)
+        order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
+        for group, own in enumerate(np.split(coded[order], np.cumsum(sizes.sum(axis=1))[:-1])):
+            lengths[group] += sizes[group].astype(code_type).tobytes()
+            codes[group] += own.tobytes()
+    return pa.StructArray.from_arrays([pa.array(part, pa.binary()) for part in (lengths, codes)], ["lengths", "codes"])
+
+
+def _joint_counts(
+    left: pa.Array, right: pa.Array, n_right: int, code_type: np.dtype
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each left term, how many texts with label 1, and how many in all, it shares with each right term."""
-    codes, bounds = _unpacked(left)
-    texts = np.repeat(np.arange(len(left), dtype=np.int32), np.diff(bounds))[np.argsort(codes)]
+    codes, bounds = _unpacked(left, code_type)
+    texts = np.repeat(np.arange(len(left), dtype=np.int32), np.diff(bounds))[np.argsort(codes, kind="stable")]
     ends = np.cumsum(np.bincount(codes >> 1)).tolist()
     for term, (first, end) in enumerate(itertools.pairwise([0, *ends])):
         counts = np.zeros(2 * n_right, np.int64)
         for start in range(first, end, _TEXTS_AT_ONCE):
-            partners, _ = _unpacked(right.take(texts[start : min(start + _TEXTS_AT_ONCE, end)]))
+            partners, _ = _unpacked(right.take(texts[start : min(start + _TEXTS_AT_ONCE, end)]), code_type)
             np.add.at(counts, partners, 1)
         yield term, counts[1::2], counts[::2] + counts[1::2]
 
@@ -99,30 +126,25 @@ def pair_salience(
     bar = least_statistic + allowance
     n_groups = max(math.isqrt(2 * context.defaultParallelism), math.ceil(totals[terms].sum() / _GROUP_OCCURRENCES))
     shared, n_terms = context.broadcast((terms, ones[terms], totals[terms])), len(totals)
+    code_type = np.min_scalar_type(2 * math.ceil(len(terms) / n_groups))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank_of = np.full(n_terms, -1, np.int32)
         rank_of[shared.value[0]] = np.arange(len(shared.value[0]))
-        parts = (each.slice(i, _TEXTS_AT_ONCE) for each in batches for i in range(0, len(each), _TEXTS_AT_ONCE))
-        for part in parts:
-            ranks = rank_of.take(part["terms"].flatten().to_numpy())
-            texts = np.repeat(np.arange(len(part)), part["terms"].value_lengths().to_numpy())[ranks >= 0]
-            places, groups = np.divmod(ranks[ranks >= 0], n_groups)
-            # A code is a term's place in its group, with the text's label in the lowest bit.
-            codes, rows = 2 * places + part["label"].to_numpy().astype(np.int32)[texts], np.arange(len(part) + 1)
-            lists = [_packed(codes[groups == i], np.searchsorted(texts[groups == i], rows)) for i in range(n_groups)]
-            for i, j in itertools.combinations_with_replacement(range(n_groups), 2):
-                tile = {"i": np.full(len(part), i), "j": np.full(len(part), j), "left": lists[i]}
-                yield pa.record_batch({**tile, "right": lists[j] if i < j else pa.nulls(len(part), pa.binary())})
+        for batch in filter(len, batches):
+            keys = {"group": np.arange(n_groups, dtype=np.int32), "first": pa.repeat(batch["number"][0], n_groups)}
+            yield pa.record_batch({**keys, "chunk": _chunks(batch, rank_of, n_groups, code_type)})
 
     def judge(tile: pa.Table) -> pa.Table:
         i, j = tile["i"][0].as_py(), tile["j"][0].as_py()
-        left = tile["left"].cast(pa.large_binary()).combine_chunks()
-        right = tile["right"].cast(pa.large_binary()).combine_chunks() if i < j else left
+        left = _packed(tile["left"], code_type)
+        right = _packed(tile["right"], code_type) if i < j else left
         left_terms, left_ones, left_totals = (values[i::n_groups] for values in shared.value)
         right_terms, right_ones, right_totals = (values[j::n_groups] for values in shared.value)
+        if len(_unpacked(left, code_type)[0]) != left_totals.sum():
+            raise RuntimeError(f"A task did not get exactly the texts of the term groups {i} and {j}.")
         fewest, found = _fewest_texts(left_ones, left_totals, bar), np.zeros(n_terms)
-        for term, both_ones, both in _joint_counts(left, right, len(right_terms)):
+        for term, both_ones, both in _joint_counts(left, right, len(right_terms), code_type):
             own, partners = (left_ones[term], left_totals[term]), np.flatnonzero(both >= fewest[term])
             partners = partners[_statistic(both_ones[partners], both[partners], *own) > bar]
             if len(partners):
@@ -133,10 +155,13 @@ def pair_salience(
                 found[left_terms[term]] = max(found[left_terms[term]], shares.max())
         return pa.table({"term": np.flatnonzero(found), "share": found[found > 0]})
 
-    tiles = examples.select("label", "terms").mapInArrow(deal, "i long, j long, left binary, right binary")
-    tiles = tiles.repartitionById(n_groups * (n_groups + 1) // 2, F.expr("int(j * (j + 1) div 2 + i)"))
+    numbered = examples.select("label", "terms", F.monotonically_increasing_id().alias("number"))
+    groups = numbered.mapInArrow(deal, "group int, first long, chunk struct<lengths: binary, codes: binary>")
+    groups = groups.repartitionById(n_groups, "group").hint("shuffle_replicate_nl")
+    tiles = groups.toDF("i", "first", "left").join(groups.toDF("j", "first", "right"), "first").where("i <= j")
     judged = tiles.mapInArrow(lambda batches: _whole(judge, batches), "term long, share double")
-    found = judged.groupBy("term").agg(F.max("share").alias("share")).toArrow()
+    with Workspace(examples.sparkSession, "term-pairs") as work:
+        found = work.store(judged.groupBy("term").agg(F.max("share").alias("share"))).toArrow()
     best[found["term"].to_numpy()] = found["share"].to_numpy()
     return best
 
