@@ -5,6 +5,7 @@ import gc
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,44 +17,62 @@ from pricewright.boosting.trees import ROOT, Tree
 
 # A node is known by the number of its fit and its own number.
 NodeKey = tuple[int, int]
-# The rows of a larger cell are drawn in one go, and not one by one.
+# The rows of a larger group are drawn in one go, and not one by one.
 _ROWS_DRAWN_SINGLY = 32
 
 
+class LabelGroups(NamedTuple):
+    """The rows of equal label within cells, cell after cell, with ``per_cell`` groups in each.
+
+    A group has a key that follows from its content, a number of rows, and the offset of its label
+    from the mean label of its cell.
+    """
+
+    per_cell: np.ndarray
+    keys: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class Block:
-    """The cells of one partition for each fit, with their ``keys`` if rows are sampled.
+    """Cells of one subset for each fit that learns from it, with their ``groups`` if rows are sampled.
 
-    Fits that learn from the same rows share all arrays but the residuals.
+    The fits share all arrays but the residuals.
     """
 
     cells: Mapping[int, Cells]
-    keys: Mapping[int, np.ndarray | None]
+    groups: LabelGroups | None = None
 
 
 @dataclass(frozen=True)
 class RowSample:
     """The share of the rows that one tree learns from.
 
-    A row's fate is a hash of the seed, its cell's key and its number in the cell. So a draw repeats
+    A row's fate is a hash of the seed, its group's key and its number in the group. So a draw repeats
     if a task runs again, and however the cells are divided into blocks.
     """
 
     share: float
     seed: tuple[int, ...]
 
-    def draw(self, cells: Cells, keys: np.ndarray | None) -> Cells:
-        if self.share == 1:
-            return cells
-        states = _mixed(keys ^ np.random.SeedSequence(self.seed).generate_state(1, np.uint64))
-        sizes = np.where(cells.rows <= _ROWS_DRAWN_SINGLY, cells.rows, 0).astype(np.intp)
-        cell = np.repeat(np.arange(len(sizes)), sizes)
-        number = np.arange(len(cell)) - (np.cumsum(sizes) - sizes)[cell]
-        drawn = _mixed(states[cell] + number.astype(np.uint64)) < int(self.share * 2**64)
-        rows = np.bincount(cell[drawn], minlength=len(sizes)).astype(np.float64)
-        for large in np.flatnonzero(cells.rows > _ROWS_DRAWN_SINGLY):
-            rows[large] = np.random.default_rng(states[large]).binomial(int(cells.rows[large]), self.share)
-        return cells._replace(rows=rows, residual=cells.residual * rows / cells.rows)
+    def draw(self, groups: LabelGroups) -> tuple[np.ndarray, np.ndarray]:
+        """For each cell, the number of rows drawn and the sum of their offsets."""
+        states = _mixed(groups.keys ^ np.random.SeedSequence(self.seed).generate_state(1, np.uint64))
+        bar = int(self.share * 2**64)
+        rows = (_mixed(states) < bar).astype(np.int64)
+        left = np.flatnonzero((groups.rows > 1) & (groups.rows <= _ROWS_DRAWN_SINGLY))
+        for number in range(1, _ROWS_DRAWN_SINGLY):
+            rows[left] += _mixed(states[left] + np.uint64(number)) < bar
+            left = left[groups.rows[left] > number + 1]
+        for large in np.flatnonzero(groups.rows > _ROWS_DRAWN_SINGLY):
+            rows[large] = np.random.default_rng(states[large]).binomial(int(groups.rows[large]), self.share)
+        starts = np.cumsum(groups.per_cell, dtype=np.intp) - groups.per_cell
+        return _narrowed(np.add.reduceat(rows, starts)), np.add.reduceat(rows * groups.offsets, starts)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _mixed(states: np.ndarray) -> np.ndarray:
@@ -68,13 +87,12 @@ class Request:
     """Asks for the cells at some leaves, given by sorted ``numbers``, of an unfinished tree."""
 
     fit: int
-    sample: RowSample
     tree: Tree
     numbers: list[int]
 
     def cells_in(self, block: Block) -> tuple[Cells, np.ndarray]:
-        """The block's sampled cells at those leaves, and for each its index into ``numbers``."""
-        cells = self.sample.draw(block.cells[self.fit], block.keys[self.fit])
+        """The block's cells at those leaves, and for each its index into ``numbers``."""
+        cells = block.cells[self.fit]
         if self.numbers == [ROOT]:
             return cells, np.zeros(len(cells.rows), np.intp)
         slot = self.tree.place_among(cells.bins, self.numbers)
@@ -94,23 +112,44 @@ def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pack(
     layout: Layout, subset_of: Sequence[int], means: Sequence[float], serialized: Iterable[tuple[bytes]]
 ) -> Iterator[Block]:
-    """Turn a partition of ``serialize``'s values into a block.
+    """Turn a partition of ``serialize``'s values into a block for each subset.
 
     Every fit starts from the mean label of its subset.
     """
     if tables := [pa.ipc.open_stream(content).read_all() for (content,) in serialized]:
         table = pa.concat_tables(tables)
-        subsets = [_unpacked(table.filter(pc.field("subset") == s), layout, mean) for s, mean in enumerate(means)]
-        cells, keys = zip(*(subsets[subset] for subset in subset_of))
-        yield Block(dict(enumerate(cells)), dict(enumerate(keys)))
+        for subset, mean in enumerate(means):
+            if len(own := table.filter(pc.field("subset") == subset)):
+                cells, groups = _unpacked(own, layout, mean)
+                yield Block({fit: cells for fit, its in enumerate(subset_of) if its == subset}, groups)
 
 
-def _unpacked(table: pa.Table, layout: Layout, mean: float) -> tuple[Cells, np.ndarray | None]:
+def _unpacked(table: pa.Table, layout: Layout, mean: float) -> tuple[Cells, LabelGroups | None]:
+    """Records that have a ``key`` are label groups, and each run of them with equal bins is one cell."""
     content = table["bins"].cast(pa.binary(layout.n_features)).combine_chunks().buffers()[1]
-    bins = np.frombuffer(content or b"", np.uint8, len(table) * layout.n_features).reshape(-1, layout.n_features)
-    rows = table["rows"].to_numpy().astype(np.float64)
-    keys = table["key"].to_numpy().astype(np.uint64) if "key" in table.column_names else None
-    return Cells(bins, layout.columns_of(bins), rows, table["label_sum"].to_numpy() - rows * mean), keys
+    bins = np.frombuffer(content, np.uint8, len(table) * layout.n_features).reshape(-1, layout.n_features)
+    rows, label_sum, groups = table["rows"].to_numpy(), table["label_sum"].to_numpy(), None
+    if "key" in table.column_names:
+        starts = np.flatnonzero(np.append(True, (bins[1:] != bins[:-1]).any(axis=1)))
+        per_cell, sizes, labels = np.diff(starts, append=len(bins)), _narrowed(rows), label_sum / rows
+        bins, rows, label_sum = bins[starts], np.add.reduceat(rows, starts), np.add.reduceat(label_sum, starts)
+        offsets = labels - np.repeat(label_sum / rows, per_cell)
+        groups = LabelGroups(_narrowed(per_cell), table["key"].to_numpy().astype(np.uint64), sizes, offsets)
+    return Cells(bins, layout.columns_of(bins), _narrowed(rows), label_sum - rows * mean), groups
+
+
+def draw_rows(samples: Mapping[int, RowSample], block: Block) -> Block:
+    """The block with only the rows that each fit's sample draws. Fits with equal samples share the draw."""
+    _prepare_worker()
+    draw = functools.cache(lambda sample: sample.draw(block.groups))
+
+    def drawn(cells: Cells, sample: RowSample) -> Cells:
+        if sample.share == 1:
+            return cells
+        rows, offsets = draw(sample)
+        return cells._replace(rows=rows, residual=cells.residual * rows / cells.rows + offsets)
+
+    return Block({fit: drawn(cells, samples[fit]) for fit, cells in block.cells.items() if fit in samples})
 
 
 def subtract_trees(trees: Broadcast, block: Block) -> Block:
@@ -120,7 +159,12 @@ def subtract_trees(trees: Broadcast, block: Block) -> Block:
     def after(cells: Cells, tree: Tree) -> Cells:
         return cells._replace(residual=cells.residual - cells.rows * tree.predict(cells.bins))
 
-    return replace(block, cells={fit: after(block.cells[fit], tree) for fit, tree in trees.value.items()})
+    fits = block.cells.keys() & trees.value.keys()
+    return replace(block, cells={fit: after(block.cells[fit], trees.value[fit]) for fit in fits})
+
+
+def _concerning(block: Block, requests: Sequence[Request]) -> list[Request]:
+    return [request for request in requests if request.fit in block.cells]
 
 
 def sum_histograms(
@@ -128,14 +172,14 @@ def sum_histograms(
 ) -> Iterator[tuple[NodeKey, np.ndarray]]:
     """The block's part of the histogram of every requested node."""
     _prepare_worker()
-    for request in requests:
+    for request in _concerning(block, requests):
         sums = layout.histograms(*request.cells_in(block), len(request.numbers), sizes=True)
         yield from (((request.fit, n), sums[:, i]) for i, n in enumerate(request.numbers))
 
 
 def hand_out_cells(requests: Sequence[Request], block: Block) -> Iterator[tuple[NodeKey, Cells]]:
     """The block's cells of every requested node."""
-    for request in requests:
+    for request in _concerning(block, requests):
         cells, slot = request.cells_in(block)
         ends = np.cumsum(np.bincount(slot, minlength=len(request.numbers)))
         for number, index in zip(request.numbers, np.split(np.argsort(slot, kind="stable"), ends)):

@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.boosting import blocks
 from pricewright.boosting.blocks import NodeKey, Request, RowSample
@@ -56,7 +57,7 @@ class GrowingTree:
     def request(self, fit: int, numbers: Iterable[int]) -> Request:
         numbers = sorted(numbers)
         tree = Tree(np.concatenate([*self.decided, leaves(numbers)]))
-        return Request(fit, self.sample, tree, numbers)
+        return Request(fit, tree, numbers)
 
     def receive(self, histograms: Mapping[int, np.ndarray], small_by_level: Sequence[int]) -> None:
         """Decide awaited nodes and their siblings, and queue the children of those that split."""
@@ -114,10 +115,9 @@ class Grower:
 
         worthwhile = max(2, self._cells_per_round // limits.cells_worth_a_task)
         n_blocks = max(min(worthwhile, self._cores), math.ceil(n_cells / self._task_cells))
-        key = cells.drop("rows", "label_sum").columns
-        ordered = cells.repartition(n_blocks, *key).sortWithinPartitions(*key)
-        serialized = ordered.mapInArrow(blocks.serialize, "cells binary").rdd
-        self._states: list[RDD] = []
+        self._samples_rows = "key" in cells.columns
+        serialized = _dealt(cells, n_blocks).mapInArrow(blocks.serialize, "cells binary").rdd
+        self._cached: list[RDD] = []
         self._n_rounds = 0
         self._next_roots: dict[int, np.ndarray] = {}
         self._advance(serialized.mapPartitions(partial(blocks.pack, layout, subset_of, means)))
@@ -125,6 +125,10 @@ class Grower:
     def grow(self, trees: Mapping[int, GrowingTree]) -> dict[int, Tree]:
         """Finish one tree per fit, and take the trees' predictions off the residuals."""
         small_by_level = self._small_by_level(max(t.rule.settings.max_depth for t in trees.values()))
+        self._round = self._state
+        if self._samples_rows:
+            samples = {fit: tree.sample for fit, tree in trees.items()}
+            self._round = self._cache(self._state.map(partial(blocks.draw_rows, samples)))
         for fit in trees.keys() & self._next_roots.keys():
             trees[fit].receive({ROOT: self._next_roots.pop(fit)}, small_by_level)
         while any(tree.awaited for tree in trees.values()):
@@ -133,27 +137,39 @@ class Grower:
         if unfinished := {fit: tree for fit, tree in trees.items() if tree.small}:
             self._finish_subtrees(unfinished)
         finished = {fit: Tree(np.concatenate(tree.decided)) for fit, tree in trees.items()}
+        if self._samples_rows:
+            self._cached.pop().unpersist()
 
         self._n_rounds += 1
         shared = self._context.broadcast(finished)
-        self._advance(self._states[-1].map(partial(blocks.subtract_trees, shared)))
+        self._advance(self._state.map(partial(blocks.subtract_trees, shared)))
         return finished
 
     def release(self, keep: int = 0) -> None:
         """Uncache all but the last ``keep`` states."""
-        while len(self._states) > keep:
-            self._states.pop(0).unpersist()
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+    def _cache(self, state: RDD) -> RDD:
+        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        return state
 
     def _advance(self, state: RDD) -> None:
-        """Checkpoints bound the rounds that must be replayed when an executor is lost."""
-        self._states.append(state.persist(StorageLevel.MEMORY_AND_DISK))
-        if self._n_rounds % CHECKPOINT_INTERVAL == 0:
+        """Checkpoints bound the rounds that must be replayed when an executor is lost.
+
+        Label groups outweigh their cells by far. A state that has them is only stored with a
+        checkpoint, as replaying the trees since then costs less than copying the groups.
+        """
+        self._state, due = state, self._n_rounds % CHECKPOINT_INTERVAL == 0
+        if due or not self._samples_rows:
+            self._cache(state)
+        if due:
             state.checkpoint()
 
     def _collect(self, result: RDD) -> list:
-        """Any job caches the current state, after which the earlier ones are not needed."""
+        """Any job caches the current state and the round's draw, after which earlier states are not needed."""
         collected = result.collect()
-        self.release(keep=1)
+        self.release(keep=2 if self._samples_rows else 1)
         return collected
 
     def _small_by_level(self, max_depth: int) -> list[int]:
@@ -181,7 +197,7 @@ class Grower:
         for fit, number in keys:
             sums[fit][number] = 0
         requests = [trees[fit].request(fit, numbers) for fit, numbers in sums.items()]
-        parts = self._states[-1].flatMap(partial(blocks.sum_histograms, self._layout, requests))
+        parts = self._round.flatMap(partial(blocks.sum_histograms, self._layout, requests))
         if len(keys) * parts.getNumPartitions() > self._max_histograms:
             parts = parts.reduceByKey(operator.add, min(len(keys), self._cores))
         for (fit, number), part in self._collect(parts):
@@ -204,8 +220,7 @@ class Grower:
         requests = [tree.request(fit, tree.small) for fit, tree in trees.items()]
         rules = {fit: tree.rule for fit, tree in trees.items()}
         subtrees = (
-            self._states[-1]
-            .flatMap(partial(blocks.hand_out_cells, requests))
+            self._round.flatMap(partial(blocks.hand_out_cells, requests))
             .partitionBy(n_tasks, task_of.get)
             .mapPartitions(partial(blocks.finish_subtrees, rules, look_ahead))
         )
@@ -213,3 +228,17 @@ class Grower:
             trees[fit].decided.append(nodes)
             if look_ahead:
                 self._next_roots[fit] = self._next_roots.get(fit, 0) + next_root
+
+
+def _dealt(cells: DataFrame, n_partitions: int) -> DataFrame:
+    """The cells in even partitions, in an order that repeats if a task runs again.
+
+    Ranges keep the label groups of a cell together, unless it has enough to fill several partitions.
+    """
+    place, key = F.xxhash64("subset", "bins"), cells.drop("rows", "label_sum").columns
+    placed = cells.withColumn("place", place)
+    if "key" in key:
+        placed = placed.repartitionByRange(n_partitions, "place", "key")
+    else:
+        placed = placed.repartition(n_partitions, "place")
+    return placed.sortWithinPartitions("place", *reversed(key)).drop("place")
