@@ -26,6 +26,8 @@ CHECKPOINT_INTERVAL = 10
 SHALLOW_DEPTH = 8
 # ``cells_worth_a_pass`` is meant for a subtree of this many levels.
 _USUAL_LEVELS = 5
+# The indices and weights that growing a subtree needs for each cell, besides copies of the cell.
+_WORKING_BYTES = 120
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,7 @@ class Limits:
     """Bounds on memory and task size. They decide where work is done, not which splits win."""
 
     task_bytes: int = 128 * 2**20
+    subtree_bytes: int = 32 * 2**20
     histogram_bytes: int = 32 * 2**20
     # Fewer cells than these are not worth a task of their own, or one more pass.
     cells_worth_a_task: int = 25_000
@@ -110,11 +113,12 @@ class Grower:
         self._cells_per_round = n_cells * fits_per_cell
         self._cells_per_core = self._cells_per_round // self._cores
         cell_bytes = 3 * layout.n_features + 8 * (fits_per_cell + 2)
-        self._task_cells = max(1, limits.task_bytes // cell_bytes)
+        subtree_bytes = min(limits.subtree_bytes, limits.task_bytes)
+        self._task_cells = max(1, subtree_bytes // (3 * layout.n_features + _WORKING_BYTES))
         self._max_histograms = max(1, limits.histogram_bytes // (3 * 8 * layout.width))
 
         worthwhile = max(2, self._cells_per_round // limits.cells_worth_a_task)
-        n_blocks = max(min(worthwhile, self._cores), math.ceil(n_cells / self._task_cells))
+        n_blocks = max(min(worthwhile, self._cores), math.ceil(n_cells * cell_bytes / limits.task_bytes))
         self._samples_rows = "key" in cells.columns
         serialized = _dealt(cells, n_blocks).mapInArrow(blocks.serialize, "cells binary").rdd
         self._cached: list[RDD] = []

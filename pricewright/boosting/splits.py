@@ -16,6 +16,8 @@ TIE_TOLERANCE = 1e-9
 MIN_GAIN = 1e-6
 # The figures of a histogram, along its first axis.
 ROWS, RESIDUAL, CELLS = range(3)
+# A task splits as many nodes at once as have this many histogram columns between them.
+_COLUMNS_AT_ONCE = 2**15
 
 Amount = TypeVar("Amount", float, np.ndarray, Column)
 
@@ -129,28 +131,35 @@ class SplitRule:
     def grow_subtree(self, number: int, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
         """All nodes from node ``number`` down, given its cells, and each cell's leaf value.
 
-        It works level by level. ``active`` lists the cells that have not reached a leaf, and
-        ``slot`` tells for each of them which of the level's nodes it is in.
+        It works level by level, and halves a level that is too wide for its histograms to be held
+        at once. ``active`` lists the cells that have not reached a leaf, and ``slot`` tells for
+        each of them which of the nodes at hand it is in.
         """
-        levels, steps = [], np.empty(len(cells.rows))
-        numbers, sums = np.array([number]), self.layout.histograms(cells)
+        decided, steps = [], np.empty(len(cells.rows))
         active, slot = np.arange(len(steps)), np.zeros(len(steps), np.intp)
-        while True:
+        pending = [(np.array([number]), self.layout.histograms(cells), active, slot)]
+        while pending:
+            numbers, sums, active, slot = pending.pop()
+            if len(numbers) > max(1, _COLUMNS_AT_ONCE // self.layout.width):
+                half = len(numbers) // 2
+                late = slot >= half
+                pending.append((numbers[half:], sums[:, half:].copy(), active[late], slot[late] - half))
+                pending.append((numbers[:half], sums[:, :half], active[~late], slot[~late]))
+                continue
             nodes, _ = self.decide(numbers, sums)
-            levels.append(nodes)
+            decided.append(nodes)
             split = nodes["feature"] != LEAF
             if not split.all():
                 goes_on = split.take(slot)
                 steps[active[~goes_on]] = nodes["leaf_value"].take(slot[~goes_on])
                 active, slot = active[goes_on], (np.cumsum(split) - 1).take(slot[goes_on])
                 nodes, sums = nodes[split], sums[:, split]
-            if not split.any():
-                return np.concatenate(levels), steps
-
-            bins = cells.bins.take(active * self.layout.n_features + nodes["feature"].take(slot))
-            slot = 2 * slot + (bins > nodes["threshold"].take(slot))
-            numbers = children_of(nodes["node"]).ravel()
-            sums = self._child_histograms(sums, cells, active, slot)
+            if split.any():
+                bins = cells.bins.take(active * self.layout.n_features + nodes["feature"].take(slot))
+                slot = 2 * slot + (bins > nodes["threshold"].take(slot))
+                sums = self._child_histograms(sums, cells, active, slot)
+                pending.append((children_of(nodes["node"]).ravel(), sums, active, slot))
+        return np.concatenate(decided), steps
 
     def _child_histograms(
         self, parents: np.ndarray, cells: Cells, active: np.ndarray, slot: np.ndarray

@@ -1,13 +1,20 @@
 """What boosting holds in a worker, passes over and collects must not outgrow its bounds."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.boosting import blocks
 from pricewright.boosting.growing import Grower, Limits
 from pricewright.boosting.settings import Settings
-from pricewright.boosting.splits import CELLS, ROWS
+from pricewright.boosting.splits import CELLS, ROWS, Cells, Layout, SplitRule
 from pricewright.boosting.training import Fit, train
+from pricewright.boosting.trees import ROOT, Tree
+
+MB = 2**20
 
 
 @pytest.fixture
@@ -28,8 +35,42 @@ def random_rows(spark, n_rows: int, n_features: int, n_values: int):
     return spark.range(n_rows).select(features.cast("array<double>").alias("features"), F.sqrt("id").alias("label"))
 
 
+def serialized(bins: np.ndarray, labels: np.ndarray) -> list[tuple[bytes]]:
+    """A partition with one row in each cell."""
+    ones = np.ones(len(bins), np.int64)
+    table = pa.table({"subset": ones - 1, "bins": list(map(bytes, bins)), "rows": ones, "label_sum": labels})
+    return [(batch["cells"][0].as_py(),) for batch in blocks.serialize(table.to_batches(10_000))]
+
+
+def with_peak_bytes(action) -> tuple:
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.fixture(scope="module")
+def deep_growth() -> tuple:
+    """Bins, and the nodes, steps and peak bytes of a tree that gives almost every cell a leaf of its own."""
+    bins, layout = np.random.default_rng(1).integers(0, 64, (30_000, 8), np.uint8), Layout([63] * 8)
+    packed = blocks.pack(layout, [0], [0.0], serialized(bins, np.zeros(len(bins))))
+    cells = Cells.joined([block.cells[0] for block in packed])
+    cells = cells._replace(rows=np.full(len(bins), 10**6), residual=1e6 * (bins.sum(axis=1) - 252.0))
+    rule = SplitRule(layout, Settings(max_depth=16), np.ones(8, bool))
+    (nodes, steps), peak = with_peak_bytes(lambda: rule.grow_subtree(ROOT, cells))
+    return bins, nodes, steps, peak
+
+
 def test_sampled_trees_are_grown_from_cells_and_not_from_single_rows(spark, collected):
     fit = Fit(Settings(n_estimators=1, max_depth=1, subsample=0.8))
     train(random_rows(spark, 5000, 2, 3), 2, [fit], limits=Limits(cells_worth_a_task=1))
     root = sum(part for _, part in collected[0])
     assert 3850 < root[ROWS, 0] < 4150 and 9 <= root[CELLS, 0] <= 12
+
+
+def test_wide_levels_are_grown_in_little_memory(deep_growth):
+    bins, nodes, steps, peak = deep_growth
+    assert len(nodes) > 30_000 and np.array_equal(Tree(nodes).predict(bins), steps)
+    assert np.abs(steps - 0.3 * (bins.sum(axis=1) - 252.0)).mean() < 1
+    assert peak < 20 * MB
