@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from pricewright.boosting.splits import Cells, Layout, SplitRule
-from pricewright.boosting.trees import ROOT, Tree
+from pricewright.boosting.trees import ROOT, PackedTree
 
 # A node is known by the number of its fit and its own number.
 NodeKey = tuple[int, int]
@@ -84,10 +84,13 @@ def _mixed(states: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Request:
-    """Asks for the cells at some leaves, given by sorted ``numbers``, of an unfinished tree."""
+    """Asks for the cells at some leaves, given by sorted ``numbers``, of an unfinished tree.
+
+    The value of a leaf is its index into ``numbers``, or -1.
+    """
 
     fit: int
-    tree: Tree
+    tree: PackedTree
     numbers: list[int]
 
     def cells_in(self, block: Block) -> tuple[Cells, np.ndarray]:
@@ -95,7 +98,7 @@ class Request:
         cells = block.cells[self.fit]
         if self.numbers == [ROOT]:
             return cells, np.zeros(len(cells.rows), np.intp)
-        slot = self.tree.place_among(cells.bins, self.numbers)
+        slot = self.tree.predict(cells.bins)
         index = np.flatnonzero((slot >= 0) & (cells.rows > 0))
         return cells.take(index), slot[index]
 
@@ -156,7 +159,7 @@ def subtract_trees(trees: Broadcast, block: Block) -> Block:
     """The block after one more round, given that round's tree of each fit."""
     _prepare_worker()
 
-    def after(cells: Cells, tree: Tree) -> Cells:
+    def after(cells: Cells, tree: PackedTree) -> Cells:
         return cells._replace(residual=cells.residual - cells.rows * tree.predict(cells.bins))
 
     fits = block.cells.keys() & trees.value.keys()

@@ -59,8 +59,11 @@ class GrowingTree:
 
     def request(self, fit: int, numbers: Iterable[int]) -> Request:
         numbers = sorted(numbers)
-        tree = Tree(np.concatenate([*self.decided, leaves(numbers)]))
-        return Request(fit, tree, numbers)
+        nodes = np.concatenate([*self.decided, leaves(numbers, values=np.arange(len(numbers)))])
+        nodes["leaf_value"][: -len(numbers)] = np.nan
+        tree = Tree(nodes).packed()
+        places = np.nan_to_num(tree.leaf_values, nan=-1).astype(np.intp)
+        return Request(fit, tree._replace(leaf_values=places), numbers)
 
     def receive(self, histograms: Mapping[int, np.ndarray], small_by_level: Sequence[int]) -> None:
         """Decide awaited nodes and their siblings, and queue the children of those that split."""
@@ -145,7 +148,7 @@ class Grower:
             self._cached.pop().unpersist()
 
         self._n_rounds += 1
-        shared = self._context.broadcast(finished)
+        shared = self._context.broadcast({fit: tree.packed() for fit, tree in finished.items()})
         self._advance(self._state.map(partial(blocks.subtract_trees, shared)))
         return finished
 

@@ -1,7 +1,8 @@
 """Applying ensembles to rows that have an array ``features``. The rows are never shuffled.
 
-Trees are broadcast in pages of at most ``NODES_PER_PAGE`` nodes. One page is the rule; models that
-need more are applied in several passes, with each row's sums stored in between.
+Trees are packed, since every Python worker holds a copy, and broadcast in pages of at most
+``NODES_PER_PAGE`` nodes. One page is the rule; models that need more are applied in several passes,
+with each row's sums stored in between.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.boosting.trees import ROOT, Ensemble, Tree, leaves
+from pricewright.boosting.trees import ROOT, Ensemble, PackedTree, Tree, leaves
 from pricewright.functions.metrics import LOGLOSS_FLOOR
 from pricewright.operators.arrays import as_matrix, as_vectors
 from pricewright.session import ship_package
@@ -37,7 +38,7 @@ class Stage(NamedTuple):
 
     model: int
     number: int
-    tree: Tree
+    tree: Tree | PackedTree
 
 
 def stages_of(ensembles: Sequence[Ensemble]) -> Iterator[Stage]:
@@ -78,7 +79,7 @@ def _pages(stages: Iterable[Stage], nodes_per_page: int) -> Iterator[list[Stage]
         if page and size + len(stage.tree.nodes) > nodes_per_page:
             yield page
             page, size = [], 0
-        page.append(stage)
+        page.append(stage._replace(tree=stage.tree.packed()))
         size += len(stage.tree.nodes)
     yield page
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -41,47 +42,71 @@ def leaves(
     return nodes
 
 
-class Tree:
-    """A tree that may be incomplete: a walk that meets a missing node predicts NaN."""
+class PackedTree(NamedTuple):
+    """Just what a walk needs of a tree, in about six bytes a node.
 
-    def __init__(self, nodes: np.ndarray):
-        self.nodes = nodes[np.argsort(nodes["node"])]
+    ``split`` lists the nodes level by level, so the children of the k-th inner node are in the
+    slots 2k - 1 and 2k. It gives each an index into ``feature`` and ``threshold``, or 0 for a leaf.
+    """
 
-    def n_features_used(self) -> int:
-        return len(set(self.nodes["feature"].tolist()) - {LEAF})
+    split: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf_values: np.ndarray
+    depth: int
+
+    def values_by_slot(self) -> np.ndarray:
+        return self.leaf_values.take(np.cumsum(self.split == 0) - 1)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self._walk(x, np.append(self.nodes["leaf_value"], np.nan))
-
-    def place_among(self, x: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
-        """For each row, the index into ``numbers`` of the leaf it reaches; -1 for any other."""
-        places = np.full(len(self.nodes) + 1, -1)
-        places[self._slots(np.array(numbers))] = np.arange(len(numbers))
-        return self._walk(x, places)
-
-    def _walk(self, x: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        """The outcome at each row's leaf, given one per node and a last one for missing nodes.
-
-        A chunk of rows steps down together. Leaves and missing nodes lead to themselves.
-        """
-        inner = np.flatnonzero(self.nodes["feature"] != LEAF)
-        parents = self.nodes["node"][inner]
-        next_slot = np.arange(len(self.nodes) + 1).repeat(2)
-        next_slot.reshape(-1, 2)[inner] = self._slots(children_of(parents))
-        feature = np.append(self.nodes["feature"].clip(0), 0).astype(np.intp)
-        threshold = np.append(self.nodes["threshold"], np.nan)
+        """A chunk of rows steps down together. A leaf sends every row right, which is to itself."""
+        inner, outcomes = self.split > 0, self.values_by_slot()
+        right = np.where(inner, 2 * np.cumsum(inner), np.arange(len(inner)))
+        feature, threshold = self.feature.take(self.split), self.threshold.take(self.split)
 
         result = np.empty(len(x), outcomes.dtype)
         for first in range(0, len(x), _ROWS_PER_CHUNK):
             chunk = x[first : first + _ROWS_PER_CHUNK]
-            values, row_start = chunk.ravel(), np.arange(len(chunk)) * x.shape[1]
-            slot = self._slots(np.int64(ROOT))
-            for _ in range(int(parents.max(initial=0)).bit_length()):
+            values, row_start, slot = chunk.ravel(), np.arange(len(chunk)) * x.shape[1], 0
+            for _ in range(self.depth):
                 goes_left = values.take(row_start + feature.take(slot)) <= threshold.take(slot)
-                slot = next_slot.take(2 * slot + ~goes_left)
+                slot = right.take(slot) - goes_left
             result[first : first + len(chunk)] = outcomes.take(slot)
         return result
 
+
+class Tree:
+    """A tree that may be incomplete: a walk that meets a missing node predicts NaN."""
+
+    def __init__(self, nodes: np.ndarray):
+        self.nodes = nodes[np.argsort(nodes["node"])]
+
+    def n_features_used(self) -> int:
+        return len(set(self.nodes["feature"].tolist()) - {LEAF})
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.packed().predict(x)
+
+    def packed(self) -> PackedTree:
+        """The nodes that a walk can reach, with a leaf of NaN for each missing one."""
+        nodes = np.concatenate([self.nodes, leaves([0])])
+        is_inner = nodes["feature"] != LEAF
+        depth = int(nodes["node"][is_inner].max(initial=0)).bit_length()
+        levels = [self._slots(np.array([ROOT]))]
+        for _ in range(depth):
+            parents = levels[-1][is_inner[levels[-1]]]
+            levels.append(self._slots(children_of(nodes["node"][parents]).ravel()))
+        slots = np.concatenate(levels)
+        inner = is_inner[slots]
+        # As the two parts of a complex number, feature and threshold are compared in one sweep.
+        tests = nodes["feature"][slots[inner]].astype(complex)
+        tests.imag = nodes["threshold"][slots[inner]]
+        tests, index = np.unique(tests, return_inverse=True)
+        split = np.zeros(len(slots), np.min_scalar_type(len(tests)))
+        split[inner] = index + 1
+        feature, threshold = np.append(0, tests.real).astype(np.intp), np.append(np.nan, tests.imag)
+        return PackedTree(split, feature, threshold, nodes["leaf_value"][slots[~inner]], depth)
+
     def _slots(self, numbers: np.ndarray) -> np.ndarray:
         slots = np.searchsorted(self.nodes["node"], numbers)
         return np.where(np.append(self.nodes["node"], 0)[slots] == numbers, slots, len(self.nodes))

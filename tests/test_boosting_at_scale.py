@@ -1,5 +1,6 @@
 """What boosting holds in a worker, passes over and collects must not outgrow its bounds."""
 
+import pickle
 import tracemalloc
 
 import numpy as np
@@ -7,12 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.boosting import blocks
+from pricewright.boosting import blocks, scoring
 from pricewright.boosting.growing import Grower, Limits
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.splits import CELLS, ROWS, Cells, Layout, SplitRule
 from pricewright.boosting.training import Fit, train
-from pricewright.boosting.trees import ROOT, Tree
+from pricewright.boosting.trees import ROOT, Ensemble, Tree, leaves
 
 MB = 2**20
 
@@ -74,3 +75,18 @@ def test_wide_levels_are_grown_in_little_memory(deep_growth):
     assert len(nodes) > 30_000 and np.array_equal(Tree(nodes).predict(bins), steps)
     assert np.abs(steps - 0.3 * (bins.sum(axis=1) - 252.0)).mean() < 1
     assert peak < 20 * MB
+
+
+def test_workers_get_a_model_in_a_few_bytes_a_node(deep_growth):
+    bins, nodes, steps, _ = deep_growth
+    (page,) = scoring._pages(scoring.stages_of([Ensemble(5.0, [Tree(nodes)])]), scoring.NODES_PER_PAGE)
+    assert np.array_equal(sum(stage.tree.predict(bins) for stage in page), 5.0 + steps)
+    assert len(pickle.dumps(page)) < 7 * len(nodes)
+
+
+def test_a_packed_tree_keeps_the_gaps_of_an_incomplete_one():
+    nodes = leaves([1, 2, 3, 7, 4, 12], values=np.array([0.0, 20, 0, 70, 40, 120]))
+    nodes["feature"][[0, 2]], nodes["threshold"][[0, 2]] = 0, [1.0, 2.0]
+    x = np.array([[1.0], [2.0], [3.0], [np.nan]])
+    np.testing.assert_array_equal(Tree(nodes).predict(x), [20, np.nan, 70, 70])
+    assert np.isnan(Tree(nodes[1:]).predict(x)).all() and np.isnan(Tree(nodes[:0]).predict(x)).all()
