@@ -19,6 +19,8 @@ from pricewright.boosting.trees import ROOT, PackedTree
 NodeKey = tuple[int, int]
 # The rows of a larger group are drawn in one go, and not one by one.
 _ROWS_DRAWN_SINGLY = 32
+# A worker sees its partition one block at a time, so this bounds what it holds.
+_BLOCK_BYTES = 2 * 2**20
 
 
 class LabelGroups(NamedTuple):
@@ -115,16 +117,30 @@ def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pack(
     layout: Layout, subset_of: Sequence[int], means: Sequence[float], serialized: Iterable[tuple[bytes]]
 ) -> Iterator[Block]:
-    """Turn a partition of ``serialize``'s values into a block for each subset.
+    """Turn a partition of ``serialize``'s values into blocks of about ``_BLOCK_BYTES``.
 
     Every fit starts from the mean label of its subset.
     """
-    if tables := [pa.ipc.open_stream(content).read_all() for (content,) in serialized]:
-        table = pa.concat_tables(tables)
-        for subset, mean in enumerate(means):
-            if len(own := table.filter(pc.field("subset") == subset)):
-                cells, groups = _unpacked(own, layout, mean)
-                yield Block({fit: cells for fit, its in enumerate(subset_of) if its == subset}, groups)
+    _prepare_worker()
+    fits = [[fit for fit, own in enumerate(subset_of) if own == subset] for subset in range(len(means))]
+    pieces, sizes = defaultdict(list), defaultdict(int)
+    for (content,) in serialized:
+        table = pa.ipc.open_stream(content).read_all()
+        for subset in table["subset"].unique().to_pylist():
+            cells, groups = _unpacked(table.filter(pc.equal(table["subset"], subset)), layout, means[subset])
+            pieces[subset].append((cells, groups))
+            further_residuals = (len(fits[subset]) - 1) * cells.residual.nbytes
+            sizes[subset] += further_residuals + sum(part.nbytes for part in (*cells, *(groups or ())))
+            if sizes[subset] >= _BLOCK_BYTES:
+                del sizes[subset]
+                yield _block_of(pieces.pop(subset), fits[subset])
+    yield from (_block_of(rest, fits[subset]) for subset, rest in pieces.items())
+
+
+def _block_of(pieces: Sequence[tuple[Cells, LabelGroups | None]], fits: Sequence[int]) -> Block:
+    cells, groups = zip(*pieces)
+    joined = LabelGroups(*map(np.concatenate, zip(*groups))) if groups[0] else None
+    return Block(dict.fromkeys(fits, Cells.joined(cells)), joined)
 
 
 def _unpacked(table: pa.Table, layout: Layout, mean: float) -> tuple[Cells, LabelGroups | None]:
@@ -171,13 +187,18 @@ def _concerning(block: Block, requests: Sequence[Request]) -> list[Request]:
 
 
 def sum_histograms(
-    layout: Layout, requests: Sequence[Request], block: Block
+    layout: Layout, requests: Sequence[Request], partition: Iterable[Block]
 ) -> Iterator[tuple[NodeKey, np.ndarray]]:
-    """The block's part of the histogram of every requested node."""
+    """The partition's part of the histogram of every requested node."""
     _prepare_worker()
-    for request in _concerning(block, requests):
-        sums = layout.histograms(*request.cells_in(block), len(request.numbers), sizes=True)
-        yield from (((request.fit, n), sums[:, i]) for i, n in enumerate(request.numbers))
+    sums = {}
+    for block in partition:
+        for request in _concerning(block, requests):
+            part = layout.histograms(*request.cells_in(block), len(request.numbers), sizes=True)
+            sums[request.fit] = sums.get(request.fit, 0) + part
+    for request in requests:
+        if request.fit in sums:
+            yield from (((request.fit, n), sums[request.fit][:, i]) for i, n in enumerate(request.numbers))
 
 
 def hand_out_cells(requests: Sequence[Request], block: Block) -> Iterator[tuple[NodeKey, Cells]]:

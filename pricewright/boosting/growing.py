@@ -121,9 +121,11 @@ class Grower:
         self._max_histograms = max(1, limits.histogram_bytes // (3 * 8 * layout.width))
 
         worthwhile = max(2, self._cells_per_round // limits.cells_worth_a_task)
-        n_blocks = max(min(worthwhile, self._cores), math.ceil(n_cells * cell_bytes / limits.task_bytes))
+        needed = math.ceil(n_cells * cell_bytes / limits.task_bytes)
+        # Beyond one partition for each core, every core gets equally many.
+        n_partitions = min(max(worthwhile, needed), math.ceil(needed / self._cores) * self._cores)
         self._samples_rows = "key" in cells.columns
-        serialized = _dealt(cells, n_blocks).mapInArrow(blocks.serialize, "cells binary").rdd
+        serialized = _dealt(cells, n_partitions).mapInArrow(blocks.serialize, "cells binary").rdd
         self._cached: list[RDD] = []
         self._n_rounds = 0
         self._next_roots: dict[int, np.ndarray] = {}
@@ -204,7 +206,7 @@ class Grower:
         for fit, number in keys:
             sums[fit][number] = 0
         requests = [trees[fit].request(fit, numbers) for fit, numbers in sums.items()]
-        parts = self._round.flatMap(partial(blocks.sum_histograms, self._layout, requests))
+        parts = self._round.mapPartitions(partial(blocks.sum_histograms, self._layout, requests))
         if len(keys) * parts.getNumPartitions() > self._max_histograms:
             parts = parts.reduceByKey(operator.add, min(len(keys), self._cores))
         for (fit, number), part in self._collect(parts):

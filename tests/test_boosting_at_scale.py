@@ -90,3 +90,12 @@ def test_a_packed_tree_keeps_the_gaps_of_an_incomplete_one():
     x = np.array([[1.0], [2.0], [3.0], [np.nan]])
     np.testing.assert_array_equal(Tree(nodes).predict(x), [20, np.nan, 70, 70])
     assert np.isnan(Tree(nodes[1:]).predict(x)).all() and np.isnan(Tree(nodes[:0]).predict(x)).all()
+
+
+def test_many_fits_share_a_partition_in_small_blocks():
+    bins, layout = np.random.default_rng(2).integers(0, 64, (200_000, 8), np.uint8), Layout([63] * 8)
+    labels = np.arange(200_000.0)
+    packed = list(blocks.pack(layout, [0] * 4, [1.0], serialized(bins, labels)))
+    assert max(sum(cells.residual.nbytes for cells in block.cells.values()) for block in packed) <= 2 * MB
+    for fit in range(4):
+        assert np.array_equal(np.concatenate([block.cells[fit].residual for block in packed]), labels - 1)
