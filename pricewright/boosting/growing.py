@@ -37,6 +37,8 @@ class Limits:
     task_bytes: int = 128 * 2**20
     subtree_bytes: int = 32 * 2**20
     histogram_bytes: int = 32 * 2**20
+    # Parts of histograms beyond this size in all are added up by executors before they are collected.
+    unmerged_bytes: int = 2**18
     # Fewer cells than these are not worth a task of their own, or one more pass.
     cells_worth_a_task: int = 25_000
     cells_worth_a_pass: int = 100_000
@@ -118,7 +120,8 @@ class Grower:
         cell_bytes = 3 * layout.n_features + 8 * (fits_per_cell + 2)
         subtree_bytes = min(limits.subtree_bytes, limits.task_bytes)
         self._task_cells = max(1, subtree_bytes // (3 * layout.n_features + _WORKING_BYTES))
-        self._max_histograms = max(1, limits.histogram_bytes // (3 * 8 * layout.width))
+        self._histogram_size = 3 * 8 * layout.width
+        self._max_histograms = max(1, limits.histogram_bytes // self._histogram_size)
 
         worthwhile = max(2, self._cells_per_round // limits.cells_worth_a_task)
         needed = math.ceil(n_cells * cell_bytes / limits.task_bytes)
@@ -198,7 +201,8 @@ class Grower:
     def _sum_histograms(self, trees: Mapping[int, GrowingTree]) -> dict[int, dict[int, np.ndarray]]:
         """As many awaited histograms as the limit allows, deepest first, by fit and by node.
 
-        The partitions' parts are merged by a shuffle unless all of them together are few.
+        The partitions' parts are merged by a shuffle unless all of them together are small, so
+        what is collected does not grow with the number of partitions.
         """
         awaited = [(fit, number) for fit, tree in trees.items() for number in tree.awaited]
         keys = sorted(awaited, key=operator.itemgetter(1))[-self._max_histograms :]
@@ -207,8 +211,10 @@ class Grower:
             sums[fit][number] = 0
         requests = [trees[fit].request(fit, numbers) for fit, numbers in sums.items()]
         parts = self._round.mapPartitions(partial(blocks.sum_histograms, self._layout, requests))
-        if len(keys) * parts.getNumPartitions() > self._max_histograms:
-            parts = parts.reduceByKey(operator.add, min(len(keys), self._cores))
+        n_parts = len(keys) * parts.getNumPartitions()
+        if n_parts * self._histogram_size > min(self._limits.unmerged_bytes, self._limits.histogram_bytes):
+            n_tasks = min(len(keys), self._cores, math.ceil(n_parts / self._max_histograms))
+            parts = parts.reduceByKey(operator.add, n_tasks)
         for (fit, number), part in self._collect(parts):
             sums[fit][number] = sums[fit][number] + part
         return sums

@@ -99,3 +99,9 @@ def test_many_fits_share_a_partition_in_small_blocks():
     assert max(sum(cells.residual.nbytes for cells in block.cells.values()) for block in packed) <= 2 * MB
     for fit in range(4):
         assert np.array_equal(np.concatenate([block.cells[fit].residual for block in packed]), labels - 1)
+
+
+def test_large_histograms_are_collected_once_and_not_once_per_partition(spark, collected):
+    fit = Fit(Settings(n_estimators=1, max_depth=1))
+    train(random_rows(spark, 3000, 16, 255), 16, [fit], max_bins=255, limits=Limits(cells_worth_a_task=1))
+    assert [part[ROWS, 0] for _, part in collected[0]] == [3000]
