@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.boosting import blocks, scoring
-from pricewright.boosting.growing import Grower, Limits
+from pricewright.boosting.growing import Grower, GrowingTree, Limits
 from pricewright.boosting.settings import Settings
 from pricewright.boosting.splits import CELLS, ROWS, Cells, Layout, SplitRule
 from pricewright.boosting.training import Fit, train
@@ -105,3 +105,17 @@ def test_large_histograms_are_collected_once_and_not_once_per_partition(spark, c
     fit = Fit(Settings(n_estimators=1, max_depth=1))
     train(random_rows(spark, 3000, 16, 255), 16, [fit], max_bins=255, limits=Limits(cells_worth_a_task=1))
     assert [part[ROWS, 0] for _, part in collected[0]] == [3000]
+
+
+def test_a_pass_over_a_larger_partition_needs_no_more_memory():
+    bins, layout = np.random.default_rng(3).integers(0, 64, (10_000, 8), np.uint8), Layout([63] * 8)
+    batch = serialized(bins, np.ones(len(bins)))
+    tree = GrowingTree(SplitRule(layout, Settings(), np.ones(8, bool)), blocks.RowSample(1.0, (0,)))
+
+    def rows_at_root(n_batches: int) -> float:
+        partition = blocks.pack(layout, [0], [0.0], batch * n_batches)
+        ((_, root),) = blocks.sum_histograms(layout, [tree.request(0, [ROOT])], partition)
+        return root[ROWS, 0]
+
+    (few, small), (many, large) = with_peak_bytes(lambda: rows_at_root(40)), with_peak_bytes(lambda: rows_at_root(200))
+    assert (few, many) == (400_000, 2_000_000) and large < 1.2 * small
