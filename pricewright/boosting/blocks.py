@@ -95,12 +95,12 @@ class Request:
     tree: PackedTree
     numbers: list[int]
 
-    def cells_in(self, block: Block) -> tuple[Cells, np.ndarray]:
+    def cells_in(self, layout: Layout, block: Block) -> tuple[Cells, np.ndarray]:
         """The block's cells at those leaves, and for each its index into ``numbers``."""
         cells = block.cells[self.fit]
         if self.numbers == [ROOT]:
             return cells, np.zeros(len(cells.rows), np.intp)
-        slot = self.tree.predict(cells.bins)
+        slot = layout.predict(self.tree, cells)
         index = np.flatnonzero((slot >= 0) & (cells.rows > 0))
         return cells.take(index), slot[index]
 
@@ -154,7 +154,7 @@ def _unpacked(table: pa.Table, layout: Layout, mean: float) -> tuple[Cells, Labe
         bins, rows, label_sum = bins[starts], np.add.reduceat(rows, starts), np.add.reduceat(label_sum, starts)
         offsets = labels - np.repeat(label_sum / rows, per_cell)
         groups = LabelGroups(_narrowed(per_cell), table["key"].to_numpy().astype(np.uint64), sizes, offsets)
-    return Cells(bins, layout.columns_of(bins), _narrowed(rows), label_sum - rows * mean), groups
+    return layout.cells_of(bins, _narrowed(rows), label_sum - rows * mean), groups
 
 
 def draw_rows(samples: Mapping[int, RowSample], block: Block) -> Block:
@@ -171,12 +171,12 @@ def draw_rows(samples: Mapping[int, RowSample], block: Block) -> Block:
     return Block({fit: drawn(cells, samples[fit]) for fit, cells in block.cells.items() if fit in samples})
 
 
-def subtract_trees(trees: Broadcast, block: Block) -> Block:
+def subtract_trees(layout: Layout, trees: Broadcast, block: Block) -> Block:
     """The block after one more round, given that round's tree of each fit."""
     _prepare_worker()
 
     def after(cells: Cells, tree: PackedTree) -> Cells:
-        return cells._replace(residual=cells.residual - cells.rows * tree.predict(cells.bins))
+        return cells._replace(residual=cells.residual - cells.rows * layout.predict(tree, cells))
 
     fits = block.cells.keys() & trees.value.keys()
     return replace(block, cells={fit: after(block.cells[fit], trees.value[fit]) for fit in fits})
@@ -187,24 +187,24 @@ def _concerning(block: Block, requests: Sequence[Request]) -> list[Request]:
 
 
 def sum_histograms(
-    layout: Layout, requests: Sequence[Request], partition: Iterable[Block]
+    layout: Layout, requests: Sequence[Request], partition: Iterable[Block], sizes: bool = True
 ) -> Iterator[tuple[NodeKey, np.ndarray]]:
     """The partition's part of the histogram of every requested node."""
     _prepare_worker()
     sums = {}
     for block in partition:
         for request in _concerning(block, requests):
-            part = layout.histograms(*request.cells_in(block), len(request.numbers), sizes=True)
+            part = layout.histograms(*request.cells_in(layout, block), len(request.numbers), sizes)
             sums[request.fit] = sums.get(request.fit, 0) + part
     for request in requests:
         if request.fit in sums:
             yield from (((request.fit, n), sums[request.fit][:, i]) for i, n in enumerate(request.numbers))
 
 
-def hand_out_cells(requests: Sequence[Request], block: Block) -> Iterator[tuple[NodeKey, Cells]]:
+def hand_out_cells(layout: Layout, requests: Sequence[Request], block: Block) -> Iterator[tuple[NodeKey, Cells]]:
     """The block's cells of every requested node."""
     for request in _concerning(block, requests):
-        cells, slot = request.cells_in(block)
+        cells, slot = request.cells_in(layout, block)
         ends = np.cumsum(np.bincount(slot, minlength=len(request.numbers)))
         for number, index in zip(request.numbers, np.split(np.argsort(slot, kind="stable"), ends)):
             if len(index):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewright.boosting import blocks
 from pricewright.boosting.blocks import NodeKey, Request, RowSample
-from pricewright.boosting.splits import CELLS, Layout, SplitRule
+from pricewright.boosting.splits import CELLS, ROWS, Layout, SplitRule
 from pricewright.boosting.trees import LEAF, ROOT, Tree, leaves, sibling_of
 
 CHECKPOINT_INTERVAL = 10
@@ -72,7 +72,7 @@ class GrowingTree:
         known = dict(histograms)
         for number, histogram in histograms.items():
             if (parent := self.awaited.pop(number)) is not None:
-                known[sibling_of(number)] = parent - histogram
+                known[sibling_of(number)] = parent[: len(histogram)] - histogram
         numbers = [number for number in known if number not in self.small]
         nodes, best = self.rule.decide(np.array(numbers), np.stack([known[n] for n in numbers], axis=1))
         self.decided.append(nodes)
@@ -88,7 +88,7 @@ class GrowingTree:
         if not self.rule.may_split(children[0]):
             self.decided.append(self.rule.as_leaves(children, totals))
             return
-        limit, sizes = small_by_level[number.bit_length()], totals[CELLS]
+        limit, sizes = small_by_level[number.bit_length()], totals[CELLS if len(totals) > CELLS else ROWS]
         self.small.update({child: int(size) for child, size in zip(children, sizes) if size <= limit})
         if sizes.max() > limit:
             self.awaited[children[sizes.argmin()]] = histogram
@@ -117,7 +117,7 @@ class Grower:
         fits_per_cell = math.ceil(len(subset_of) / len(means))
         self._cells_per_round = n_cells * fits_per_cell
         self._cells_per_core = self._cells_per_round // self._cores
-        cell_bytes = 3 * layout.n_features + 8 * (fits_per_cell + 2)
+        cell_bytes = layout.n_features + 8 * (fits_per_cell + 1)
         subtree_bytes = min(limits.subtree_bytes, limits.task_bytes)
         self._task_cells = max(1, subtree_bytes // (3 * layout.n_features + _WORKING_BYTES))
         self._histogram_size = 3 * 8 * layout.width
@@ -144,7 +144,7 @@ class Grower:
         for fit in trees.keys() & self._next_roots.keys():
             trees[fit].receive({ROOT: self._next_roots.pop(fit)}, small_by_level)
         while any(tree.awaited for tree in trees.values()):
-            for fit, histograms in self._sum_histograms(trees).items():
+            for fit, histograms in self._sum_histograms(trees, sizes=any(small_by_level)).items():
                 trees[fit].receive(histograms, small_by_level)
         if unfinished := {fit: tree for fit, tree in trees.items() if tree.small}:
             self._finish_subtrees(unfinished)
@@ -154,7 +154,7 @@ class Grower:
 
         self._n_rounds += 1
         shared = self._context.broadcast({fit: tree.packed() for fit, tree in finished.items()})
-        self._advance(self._state.map(partial(blocks.subtract_trees, shared)))
+        self._advance(self._state.map(partial(blocks.subtract_trees, self._layout, shared)))
         return finished
 
     def release(self, keep: int = 0) -> None:
@@ -198,11 +198,12 @@ class Grower:
             for level in range(max_depth)
         ]
 
-    def _sum_histograms(self, trees: Mapping[int, GrowingTree]) -> dict[int, dict[int, np.ndarray]]:
+    def _sum_histograms(self, trees: Mapping[int, GrowingTree], sizes: bool) -> dict[int, dict[int, np.ndarray]]:
         """As many awaited histograms as the limit allows, deepest first, by fit and by node.
 
         The partitions' parts are merged by a shuffle unless all of them together are small, so
-        what is collected does not grow with the number of partitions.
+        what is collected does not grow with the number of partitions. Cells are only counted with
+        ``sizes``, which is needed if a task may finish a node.
         """
         awaited = [(fit, number) for fit, tree in trees.items() for number in tree.awaited]
         keys = sorted(awaited, key=operator.itemgetter(1))[-self._max_histograms :]
@@ -210,7 +211,7 @@ class Grower:
         for fit, number in keys:
             sums[fit][number] = 0
         requests = [trees[fit].request(fit, numbers) for fit, numbers in sums.items()]
-        parts = self._round.mapPartitions(partial(blocks.sum_histograms, self._layout, requests))
+        parts = self._round.mapPartitions(partial(blocks.sum_histograms, self._layout, requests, sizes=sizes))
         n_parts = len(keys) * parts.getNumPartitions()
         if n_parts * self._histogram_size > min(self._limits.unmerged_bytes, self._limits.histogram_bytes):
             n_tasks = min(len(keys), self._cores, math.ceil(n_parts / self._max_histograms))
@@ -235,7 +236,7 @@ class Grower:
         requests = [tree.request(fit, tree.small) for fit, tree in trees.items()]
         rules = {fit: tree.rule for fit, tree in trees.items()}
         subtrees = (
-            self._round.flatMap(partial(blocks.hand_out_cells, requests))
+            self._round.flatMap(partial(blocks.hand_out_cells, self._layout, requests))
             .partitionBy(n_tasks, task_of.get)
             .mapPartitions(partial(blocks.finish_subtrees, rules, look_ahead))
         )

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column
 
 from pricewright.boosting.settings import LEAF_PENALTY, Settings
-from pricewright.boosting.trees import LEAF, children_of, leaves, sibling_of
+from pricewright.boosting.trees import LEAF, PackedTree, children_of, leaves, sibling_of
 
 # Splits this close to the best one tie and the first wins, so rounding never changes a tree.
 TIE_TOLERANCE = 1e-9
@@ -25,35 +25,33 @@ Amount = TypeVar("Amount", float, np.ndarray, Column)
 class Cells(NamedTuple):
     """Groups of rows that fall in the same bin of every feature, as arrays with one entry per cell.
 
-    A cell has its ``bins``, the histogram ``columns`` that it adds to, its number of ``rows`` and
-    their summed ``residual``.
+    ``graded`` has a line of bins for each feature with several thresholds. Of the features with one
+    threshold, a cell lists in ``flags`` only those that it exceeds, numbered from 1 and padded with
+    0. It also has its number of ``rows`` and their summed ``residual``.
     """
 
-    bins: np.ndarray
-    columns: np.ndarray
+    graded: np.ndarray
+    flags: np.ndarray
     rows: np.ndarray
     residual: np.ndarray
 
     def take(self, index: np.ndarray) -> "Cells":
-        return Cells(*(part.take(index, axis=0) for part in self))
+        return Cells(*(part.take(index, axis=-1) for part in self))
 
     @staticmethod
     def joined(pieces: Sequence["Cells"]) -> "Cells":
-        """Cells from several blocks, whose ``columns`` may be padded to different widths."""
-        bins, columns, rows, residual = zip(*pieces)
-        width = max(piece.shape[1] for piece in columns)
-        columns = [
-            piece if piece.shape[1] == width else np.pad(piece, [(0, 0), (width - piece.shape[1], 0)])
-            for piece in columns
-        ]
-        return Cells(*map(np.concatenate, (bins, columns, rows, residual)))
+        """Cells from several blocks, whose ``flags`` may be padded to different lengths."""
+        graded, flags, rows, residual = zip(*pieces)
+        most = max(map(len, flags))
+        flags = [piece if len(piece) == most else np.pad(piece, [(0, most - len(piece)), (0, 0)]) for piece in flags]
+        return Cells(*(np.concatenate(parts, axis=-1) for parts in (graded, flags, rows, residual)))
 
 
 class Layout:
     """The columns of a histogram: the node's totals, then one for each candidate split.
 
     A candidate's column sums the cells that it sends right. Bin 0 never goes right, so the zeros
-    of indicator features cost nothing.
+    of indicator features are neither stored nor added.
     """
 
     def __init__(self, n_thresholds: Sequence[int]):
@@ -63,11 +61,50 @@ class Layout:
         self.feature = np.append(0, np.repeat(np.arange(self.n_features), n_thresholds))
         self.last_left_bin = np.arange(self.width) - self.starts[self.feature]
 
-    def columns_of(self, bins: np.ndarray) -> np.ndarray:
-        """For each cell, the columns of its bins other than 0, padded with column 0."""
-        before = (self.starts[:-1] - 1).astype(np.min_scalar_type(self.width))
-        columns = np.sort(np.where(bins > 0, bins + before, 0), axis=1)
-        return np.ascontiguousarray(columns[:, columns.any(axis=0)])
+        counts = np.diff(self.starts)
+        self._is_graded = counts > 1
+        self._graded, self._flagged = np.flatnonzero(counts > 1), np.flatnonzero(counts == 1)
+        # A feature's line in ``Cells.graded``, or its number in ``Cells.flags``.
+        self._code = np.where(counts > 1, np.cumsum(counts > 1) - 1, np.cumsum(counts == 1))
+        # Cells are tallied by flag, then by bin of each graded feature, and last all together.
+        self._offsets = 1 + len(self._flagged) + np.cumsum([0, *(counts[self._graded] + 1)])
+        first_tally = self._code.copy()
+        first_tally[self._graded] = self._offsets[:-1] + 1
+        self._tally_of_column = np.append(self._offsets[-1], (first_tally[self.feature] + self.last_left_bin)[1:])
+
+    def cells_of(self, bins: np.ndarray, rows: np.ndarray, residual: np.ndarray) -> Cells:
+        """Cells from a matrix with each cell's bin of every feature."""
+        cell, flag = np.nonzero(bins.take(self._flagged, axis=1) > 0)
+        per_cell = np.bincount(cell, minlength=len(bins))
+        flags = np.zeros((per_cell.max(), len(bins)), np.min_scalar_type(len(self._flagged)))
+        flags[np.arange(len(cell)) - (np.cumsum(per_cell) - per_cell)[cell], cell] = flag + 1
+        return Cells(np.ascontiguousarray(bins[:, self._graded].T), flags, rows, residual)
+
+    def bins_of(self, cells: Cells) -> np.ndarray:
+        """The matrix that ``cells_of`` was given, with one more column that means nothing."""
+        bins = np.zeros((len(cells.rows), self.n_features + 1), np.uint8)
+        bins[:, self._graded] = cells.graded.T
+        row_start, feature = np.arange(len(bins)) * bins.shape[1], np.append(self.n_features, self._flagged)
+        for flags in cells.flags:
+            bins.ravel()[row_start + feature.take(flags)] = 1
+        return bins
+
+    def predict(self, tree: PackedTree, cells: Cells) -> np.ndarray:
+        """Each cell's leaf value in a tree that has bin numbers as thresholds.
+
+        While a slot fits one byte, testing all cells at every node is faster than following each cell.
+        """
+        if len(tree.split) > np.iinfo(np.uint8).max:
+            return tree.predict(self.bins_of(cells))
+        slot = np.zeros(len(cells.rows), np.uint8)
+        for k, own in enumerate(np.flatnonzero(tree.split).tolist(), 1):
+            right = self._goes_right(cells, tree.feature[tree.split[own]], int(tree.threshold[tree.split[own]]))
+            slot += (slot == own).view(np.uint8) * (right.view(np.uint8) + (2 * k - 1 - own))
+        return tree.values_by_slot().take(slot)
+
+    def _goes_right(self, cells: Cells, feature: int, last_left_bin: int) -> np.ndarray:
+        code = int(self._code[feature])
+        return cells.graded[code] > last_left_bin if self._is_graded[feature] else (cells.flags == code).any(axis=0)
 
     def histograms(
         self, cells: Cells, slot: np.ndarray | None = None, n_slots: int = 1, sizes: bool = False
@@ -75,20 +112,20 @@ class Layout:
         """Sums by figure, by each cell's ``slot`` and by column; of ``CELLS`` only with ``sizes``."""
         if slot is None:
             slot = np.zeros(len(cells.rows), np.intp)
+        n_tallies = self._offsets[-1] + 1
         # As the two parts of a complex number, rows and residual are added in one sweep.
-        first, weights = slot * self.width, cells.rows + 1j * cells.residual
-        both, counts = np.zeros(n_slots * self.width, complex), np.zeros(n_slots * self.width)
-        for column in cells.columns.T:
-            places = first + column
-            np.add.at(both, places, weights)
+        first, weights = slot * n_tallies, np.empty(len(slot), complex)
+        weights.real, weights.imag = cells.rows, cells.residual
+        both, counts = np.zeros(n_slots * n_tallies, complex), np.zeros(n_slots * n_tallies)
+        for offset, codes in (*zip(self._offsets, [*cells.graded, 0]), *((0, flags) for flags in cells.flags)):
+            places = first + codes
+            np.add.at(both[offset:], places, weights)
             if sizes:
-                np.add.at(counts, places, 1.0)
+                np.add.at(counts[offset:], places, 1.0)
         figures = [both.real, both.imag, counts] if sizes else [both.real, both.imag]
-        sums = np.stack(figures).reshape(len(figures), n_slots, self.width)
-        for figure, amounts in zip(sums, (cells.rows, cells.residual, None)):
-            figure[:, 0] = np.bincount(slot, amounts, n_slots)
+        sums = np.stack(figures).reshape(len(figures), n_slots, n_tallies).take(self._tally_of_column, axis=2)
         # So far a column sums one bin; its candidate also sends the feature's higher bins right.
-        for feature in np.flatnonzero(np.diff(self.starts) > 1):
+        for feature in self._graded:
             downwards = sums[:, :, self.starts[feature + 1] - 1 : self.starts[feature] - 1 : -1]
             np.cumsum(downwards, axis=2, out=downwards)
         return sums
@@ -135,7 +172,7 @@ class SplitRule:
         at once. ``active`` lists the cells that have not reached a leaf, and ``slot`` tells for
         each of them which of the nodes at hand it is in.
         """
-        decided, steps = [], np.empty(len(cells.rows))
+        decided, steps, all_bins = [], np.empty(len(cells.rows)), self.layout.bins_of(cells)
         active, slot = np.arange(len(steps)), np.zeros(len(steps), np.intp)
         pending = [(np.array([number]), self.layout.histograms(cells), active, slot)]
         while pending:
@@ -155,7 +192,7 @@ class SplitRule:
                 active, slot = active[goes_on], (np.cumsum(split) - 1).take(slot[goes_on])
                 nodes, sums = nodes[split], sums[:, split]
             if split.any():
-                bins = cells.bins.take(active * self.layout.n_features + nodes["feature"].take(slot))
+                bins = all_bins.take(active * all_bins.shape[1] + nodes["feature"].take(slot))
                 slot = 2 * slot + (bins > nodes["threshold"].take(slot))
                 sums = self._child_histograms(sums, cells, active, slot)
                 pending.append((children_of(nodes["node"]).ravel(), sums, active, slot))

@@ -119,3 +119,19 @@ def test_a_pass_over_a_larger_partition_needs_no_more_memory():
 
     (few, small), (many, large) = with_peak_bytes(lambda: rows_at_root(40)), with_peak_bytes(lambda: rows_at_root(200))
     assert (few, many) == (400_000, 2_000_000) and large < 1.2 * small
+
+
+@pytest.mark.parametrize("depth", [7, 12])
+def test_hundreds_of_indicators_take_a_few_bytes_a_cell(depth):
+    random, layout = np.random.default_rng(4), Layout([1] * 150 + [63, 0] + [1] * 150)
+    one_hot = np.eye(150, dtype=np.uint8)[random.zipf(1.5, (2, 20_000)) % 150]
+    graded = random.integers(0, [64, 1], (20_000, 2)).astype(np.uint8)
+    bins = np.hstack([one_hot[0], graded, one_hot[1]])
+    labels = bins @ random.normal(size=302)
+    packed = list(blocks.pack(layout, [0], [labels.mean()], serialized(bins, labels)))
+    assert len(pickle.dumps(packed)) < 20 * len(bins)
+
+    cells = Cells.joined([block.cells[0] for block in packed])
+    nodes, steps = SplitRule(layout, Settings(max_depth=depth), np.ones(302, bool)).grow_subtree(ROOT, cells)
+    assert np.array_equal(Tree(nodes).predict(bins), steps)
+    assert np.array_equal(layout.predict(Tree(nodes).packed(), cells), steps)
