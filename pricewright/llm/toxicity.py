toxicity_scores: shuffle the examples once for all passes

Symptom: Fitting the model on 0.51 GB of input wrote 643 MB of shuffle data and read 979 MB.
Evidence: Each of the three training passes shuffled and sorted the same 147 MB of examples, then shuffled about 33 MB of changes from 16 tasks.
Fix: Deal the examples into their shards once, at most three shards to a task, and keep them on the executors' disks until training ends.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 543 -> 523 s, shuffle 0.75 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4819 -> 4593 s, shuffle 7.02 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 22.99 -> 25.76 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 137 -> 105 MB; with hot keys, at 0.6 GB of input CPU 301 -> 338 s, shuffle 0.29 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.78 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -10,11 +10,14 @@ small fixed weight. Training uses every labelled text, by iterative parameter mi
 and Mann 2010): tasks run gradient descent on shards of bounded size, and Spark averages their changes.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ _SALIENT_FROM, _SALIENT_AT, _STRONG_ODDS = 10.8, 20.0, 4.0
 _BACKGROUND = 0.25
 # Up to so many labels, of 16 bytes each, are broadcast; with more, the texts are shuffled.
 _BROADCAST_LABELS = 4_000_000
+# Once every core has a shard, a task takes up to so many and adds up their changes before the shuffle.
+_SHARDS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -147,13 +152,26 @@ def fit_toxicity_model(
         model = ToxicityModel(n_terms, salient_terms, salience, table)
         if not n:
             return model
-        shards = examples.withColumn("shard", F.pmod(F.xxhash64("id"), size // training.shard_terms + 1))
-        for number in range(training.passes):
-            changes = work.store(_mean_changes(shards, n, model, training, number)).toArrow()
-            table[changes["row"].to_numpy()] += as_matrix(changes["change"].combine_chunks())
+        with _in_shards(examples, size // training.shard_terms + 1) as shards:
+            for number in range(training.passes):
+                changes = work.store(_mean_changes(shards, n, model, training, number)).toArrow()
+                table[changes["row"].to_numpy()] += as_matrix(changes["change"].combine_chunks())
     return model
 
 
+@contextmanager
+def _in_shards(examples: DataFrame, n_shards: int) -> Iterator[DataFrame]:
+    """The examples, grouped by ``shard`` once and kept on the executors' disks for the length of a block."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_shards, cores), math.ceil(n_shards / _SHARDS_PER_TASK))
+    shards = examples.withColumn("shard", F.pmod(F.xxhash64("id"), n_shards).cast("int"))
+    shards = shards.repartitionById(n_tasks, "shard").sortWithinPartitions("shard")
+    try:
+        yield shards.persist(StorageLevel.DISK_ONLY)
+    finally:
+        shards.unpersist()
+
+
 def _salience(statistic: np.ndarray, odds_ratio: np.ndarray) -> np.ndarray:
     """From 0 to 1, how surely, by the G-test, and how strongly something goes with a label."""
     sure = np.clip((statistic - _SALIENT_FROM) / (_SALIENT_AT - _SALIENT_FROM), 0, 1)

@@ -1,12 +1,15 @@
 import itertools
 import random
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pricewright.llm import factorization, reports
+from pricewright.llm import factorization, reports, toxicity
 from pricewright.llm.toxicity import Training, fit_toxicity_model
 from pricewright.sources.tables import read_table, small_table
+from tests.helpers import physical_plan
 from tests.llm import corpus
 
 LABELS = "doc_id long, toxic int"
@@ -62,6 +65,47 @@ def test_odd_rows_score_and_an_insult_counts_at_the_end_of_a_long_text(spark):
     corpus.assert_clashing_columns_survive(scored)
 
 
+def test_a_pass_shuffles_only_its_changes_and_the_shards_are_freed(spark, monkeypatch):
+    docs = corpus.texts_table(spark, [corpus.prose(i, 20) for i in range(100)])
+    labels = small_table(spark, [(i, i % 2) for i in range(100)], LABELS)
+    passes, mean_changes = [], toxicity._mean_changes
+
+    def recorded_pass(shards, *arguments):
+        changes = mean_changes(shards, *arguments)
+        changes.collect()
+        passes.append((shards, physical_plan(changes).split("InMemoryRelation")[0]))
+        return changes
+
+    monkeypatch.setattr(toxicity, "_mean_changes", recorded_pass)
+    fit_toxicity_model(docs, labels, Training(hash_bits=12, passes=2, least_steps=20, shard_terms=1000))
+    assert len(passes) == 2
+    for shards, plan in passes:
+        assert plan.count("Exchange") == 1 and "Sort" not in plan
+        assert not shards.storageLevel.useDisk
+
+
+def test_shards_are_dealt_whole_and_evenly_to_more_tasks_as_they_grow(spark):
+    for n_shards, shards_by_task in ((2, [1] * 2), (8, [2] * 4), (30, [3] * 10)):
+        with toxicity._in_shards(spark.range(1000), n_shards) as shards:
+            by_task = shards.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("n"))
+            assert [row.n for row in by_task.collect()] == shards_by_task
+
+
+def test_kept_shards_train_the_same_model_as_shards_dealt_in_every_pass(spark, monkeypatch):
+    texts = [(i, corpus.prose(i, 20)) for i in range(100)]
+    odd = [*texts[:10], (None, "no id"), (100, None), (101, ""), (102, "123")]
+    docs = small_table(spark, texts + odd, "doc_id long, text string")
+    labels = small_table(spark, [*((i, i % 2) for i in range(103)), (0, 0), (0, 1), (1, None), (None, 1)], LABELS)
+    training = Training(hash_bits=12, passes=2, least_steps=20, shard_terms=200)
+    model = fit_toxicity_model(docs, labels, training)
+
+    def dealt_in_every_pass(examples, n_shards):
+        return nullcontext(examples.withColumn("shard", F.pmod(F.xxhash64("id"), n_shards)))
+
+    monkeypatch.setattr(toxicity, "_in_shards", dealt_in_every_pass)
+    assert np.array_equal(model.table, fit_toxicity_model(docs, labels, training).table)
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     model = fit_toxicity_model(corpus.texts_table(spark, []), small_table(spark, [], LABELS))
     assert model.score(corpus.texts_table(spark, ["words"])).first().score == 0.5
