@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import Carried, pick
-from pricewright.llm.skew import split_by_keys, with_lookup
+from pricewright.llm.skew import with_lookup
 from pricewright.llm.templates import NAME, TYPE_BITS, Reading, readings, token_codes
 from pricewright.llm.tokens import token_stream
 from pricewright.llm.words import ODD_MULTIPLIER, pieces, scrambled, window_hashes
+from pricewright.operators.joins import split_by_keys
 from pricewright.session import ship_package
 from pricewright.sources.workspace import Workspace
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import Carried
-from pricewright.llm.skew import split_by_keys, with_group_totals
+from pricewright.llm.skew import with_group_totals
+from pricewright.operators.joins import split_by_keys
 from pricewright.sources.workspace import Workspace
 
 _PADDING = " \t\r\x0b\x0c"

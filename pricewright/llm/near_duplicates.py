@@ -26,8 +26,9 @@ from pricewright.llm.chosen_path import candidate_groups
 from pricewright.llm.components import connected_components
 from pricewright.llm.frames import Carried, pick
 from pricewright.llm.shingles import shingle_sets, signature, similar_pairs
-from pricewright.llm.skew import split_by_keys, with_group_totals, with_lookup
+from pricewright.llm.skew import with_group_totals, with_lookup
 from pricewright.llm.words import pieces
+from pricewright.operators.joins import split_by_keys
 from pricewright.session import ship_package
 from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import Workspace

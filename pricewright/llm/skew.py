@@ -4,7 +4,6 @@ A group is cut into parts by a hash of its members. The parts are summarised fir
 summaries meet in one task. A rare key is not replicated, and no table of keys is broadcast.
 """
 
-import functools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +14,6 @@ from pricewright.sources.scratch import materialized
 
 Total = tuple[Callable[[Column], Column], Column]
 
-# A Bloom filter has one 64-bit cell per so many keys, up to a fixed size; a key sets three bits.
-_KEYS_PER_CELL, _MOST_CELLS, _BITS_PER_KEY = 4, 2**21, 3
-
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS))
@@ -49,23 +45,6 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, member: str, how:
     return salted.join(wanted, [key, "salt"], how).drop("salt")
 
 
-def split_by_keys(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in the stored table ``few``, and those whose key is surely not.
-
-    Only the first need to be shuffled for a join with ``few``. A broadcast Bloom filter of at most
-    ``_MOST_CELLS`` cells decides; with too many keys for it, more rows just count as possible.
-    """
-    n_cells = min(few.count() // _KEYS_PER_CELL + 1, _MOST_CELLS)
-    cell = F.pmod(F.xxhash64(key), n_cells)
-    places = (F.pmod(F.xxhash64(key, F.lit(i)), 64).cast("int") for i in range(_BITS_PER_KEY))
-    one = F.lit(1).cast("long")
-    bits = functools.reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, n) for n in places))
-    cells = few.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    tested = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
-    possible = F.col(key).isNotNull() & F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
-    return tested.where(possible).drop("cell", "bits"), tested.where(~possible).drop("cell", "bits")
-
-
 def in_slices(rows: DataFrame, group: Column, stratum: Column, draw: Column, n_parts: int) -> DataFrame:
     """Prepare ``rows`` for ranking each group by ``stratum``, then by the 64-bit hash ``draw``.
 

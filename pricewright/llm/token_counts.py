@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewright.llm.frames import pick
-from pricewright.llm.skew import split_by_keys
 from pricewright.llm.words import pieces
 from pricewright.operators.columns import select_columns
+from pricewright.operators.joins import split_by_keys
 from pricewright.session import ship_package
 from pricewright.sources import files
 from pricewright.sources.tables import small_table

attach_measures: keep offers without measures out of the shuffle

Symptom: Attaching measures to 2 million offers, 0.04 GB of Parquet, wrote and read 196 MB of shuffle data.
Evidence: 179 MB of that were the offers with their text columns, and three in four of them have no measures to meet.
Fix: A Bloom filter of bounded size takes those offers around the join. The plain join remains where the measures are over half as many as the offers, or over 67 million. The filter, split_by_keys, moves unchanged to operators.joins, since the text package is optional.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 357 -> 396 s, shuffle 1.97 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 235 MB; at 6 GB of input CPU 1117 -> 1034 s, shuffle 11.87 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.79 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 243 -> 201 MB; with hot keys, at 1 GB of input CPU 314 -> 392 s, shuffle 1.97 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 243 -> 235 MB.

@@ -1,17 +1,23 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import functools
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pricewright.operators.columns import named, require_columns
+from pricewright.operators.columns import named, positional_names, require_columns
 
 BROADCAST_BYTES = 256 * 2**20
 SALTS = 64
 # What a field takes in a Spark row, besides the bytes of its text.
 _FIELD_BYTES = 16
+# A Bloom filter has one 64-bit cell per so many keys, up to a fixed size; a key sets three bits.
+_KEYS_PER_CELL, _MOST_CELLS, _BITS_PER_KEY = 4, 2**21, 3
+# With more keys than this, the filter lets about half of all other keys through.
+_MOST_FILTERED_KEYS = 32 * _MOST_CELLS
 
 
 def lookup_join(
@@ -57,10 +63,29 @@ def with_group_summary(facts: DataFrame, summary: DataFrame, by: Sequence[str])
     return facts.where(F.lit(row is not None)).withColumns(values)
 
 
-def attach_columns(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+def split_by_keys(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the stored table ``few``, and those whose key is surely not.
+
+    Only the first need to be shuffled for a join with ``few``. A broadcast Bloom filter of at most
+    ``_MOST_CELLS`` cells decides; with too many keys for it, more rows just count as possible.
+    """
+    n_cells = min(few.count() // _KEYS_PER_CELL + 1, _MOST_CELLS)
+    cell = F.pmod(F.xxhash64(key), n_cells)
+    places = (F.pmod(F.xxhash64(key, F.lit(i)), 64).cast("int") for i in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = functools.reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, n) for n in places))
+    cells = few.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    tested = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
+    possible = F.col(key).isNotNull() & F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(possible).drop("cell", "bits"), tested.where(~possible).drop("cell", "bits")
+
+
+def attach_columns(df: DataFrame, other: DataFrame, key: str, *, stored: bool = False) -> DataFrame:
     """Add ``other``'s columns by a key that is unique on both sides; null where it has no row.
 
-    A column name that ``df`` already has is an error.
+    A column name that ``df`` already has is an error. ``stored`` says that both tables can be read
+    again cheaply and with the same rows. Rows that surely have no partner then go around the shuffle,
+    if the key is an integer and ``other`` is at most half as long and fits a Bloom filter.
     """
     require_columns(df, [key])
     require_columns(other, [key])
@@ -68,4 +93,23 @@ def attach_columns(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     present = {name.lower() for name in df.columns}
     if taken := [name for name in added if name.lower() in present]:
         raise ValueError(f"Column names already taken: {taken}")
-    return df.join(other, key, "left").select(*map(named, [*df.columns, *added]))
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(other, key, "left").select(*map(named, [*df.columns, *added]))
+
+    if not (stored and _worth_splitting(df, other, key)):
+        return joined(df)
+    neutral = positional_names(len(df.columns))
+    neutral_key = neutral[df.columns.index(key)]
+    parts = split_by_keys(df.toDF(*neutral), other.select(named(key).alias(neutral_key)), neutral_key)
+    possible, alone = (part.toDF(*df.columns) for part in parts)
+    return joined(possible).unionByName(alone, allowMissingColumns=True)
+
+
+def _worth_splitting(df: DataFrame, other: DataFrame, key: str) -> bool:
+    """Whether a Bloom filter of ``other``'s keys would rightly rule out a large share of ``df``."""
+    key_type = df.schema[key].dataType
+    # Keys that are equal only after a cast, padding or collation can differ in their hashes.
+    if key_type != other.schema[key].dataType or not isinstance(key_type, T.IntegralType):
+        return False
+    return other.count() <= min(df.count() // 2, _MOST_FILTERED_KEYS)

@@ -211,7 +211,7 @@ def encode_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue without its product names, and with each offer's further measures."""
     laptops = drop_columns(read_table(spark, data_dir, "laptops"), ["product"])
-    return attach_columns(laptops, read_table(spark, data_dir, "laptop_measures"), KEY)
+    return attach_columns(laptops, read_table(spark, data_dir, "laptop_measures"), KEY, stored=True)
 
 
 def rows_with_ram(spark: SparkSession, data_dir: str, ram: int | None = None) -> DataFrame:

@@ -35,6 +35,28 @@ def test_a_taken_name_cannot_be_attached(spark):
         attach_columns(table, table, "id")
 
 
+@pytest.mark.parametrize("key_type", ["long", "int", "string"])
+def test_stored_tables_attach_as_a_left_join_does_on_odd_rows(spark, key_type):
+    records = [(i / 2, i, f" {i} ") for i in range(40)] + [(None, None, ""), (0.5, 1, None), (0.5, 9, None)]
+    table = spark.createDataFrame(records, "cell double, id long, `a.b` string")
+    partners = [(1, math.nan, "x"), (2, math.inf, ""), (2, None, None), (None, 1.0, "y"), (99, 2.0, "z")]
+    other = spark.createDataFrame(partners, "id long, bits double, `c.d` string")
+    other = other.withColumn("id", F.col("id").cast(key_type))
+    for left, right in ((table, other), (table, other.limit(0)), (table.limit(0), other.limit(0))):
+        found, plain = attach_columns(left, right, "id", stored=True), attach_columns(left, right, "id")
+        assert found.schema == plain.schema
+        assert_same_rows(rows(found), rows(plain))
+
+
+def test_stored_tables_are_joined_whole_where_a_filter_would_rule_out_little(spark, monkeypatch):
+    def is_split(n_rows: int, n_partners: int) -> bool:
+        other = spark.range(n_partners).withColumn("size", F.lit(1))
+        return "Union" in physical_plan(attach_columns(spark.range(n_rows), other, "id", stored=True))
+
+    monkeypatch.setattr("pricewright.operators.joins._MOST_FILTERED_KEYS", 100)
+    assert is_split(100, 25) and not is_split(100, 90) and not is_split(1000, 250)
+
+
 def test_a_lookup_too_large_to_broadcast_is_salted(spark):
     facts = spark.range(300).selectExpr("if(id < 100, 0, id) AS key", "id")
     lookup = spark.range(0, 300, 2).selectExpr("id AS key", "string(id) AS text")

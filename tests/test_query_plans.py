@@ -61,6 +61,19 @@ def test_a_split_does_not_shuffle_the_table(laptops):
     assert "Exchange" not in physical_plan(split_three_ways(laptops, ["laptop_id"]))
 
 
+def test_offers_without_measures_go_around_the_shuffle(spark, small_data, laptops):
+    def shuffled_offers(node) -> int:
+        if node.nodeName() == "Exchange" and "company" in list(node.schema().fieldNames()):
+            return node.metrics().apply("shuffleRecordsWritten").value()
+        return sum(shuffled_offers(node.children().apply(i)) for i in range(node.children().size()))
+
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        attached = features.attach_measures(spark, small_data)
+        assert len(attached.collect()) == laptops.count()
+    measured = laptops.join(read_table(spark, small_data, "laptop_measures"), "laptop_id").count()
+    assert measured <= shuffled_offers(attached._jdf.queryExecution().executedPlan()) < 1.2 * measured
+
+
 def test_a_scan_with_enough_partitions_is_not_spread(spark):
     table = spark.range(0, 100, numPartitions=50)
     assert spread(table) is table
