toxicity_scores: stop reading mirrored pairs of term groups

Symptom: Counting term pairs on 0.51 GB of input read 402 MB of shuffle data for 67 MB written.
Evidence: The Cartesian product of three term groups ran nine tasks, and three of them read two whole groups only to drop every row.
Fix: Store the groups once in up to eight bands, shuffle each band once, and join it only with itself and later bands.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 543 -> 523 s, shuffle 0.75 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4819 -> 4593 s, shuffle 7.02 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 22.99 -> 25.76 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 137 -> 105 MB; with hot keys, at 0.6 GB of input CPU 301 -> 338 s, shuffle 0.29 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.78 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -6,9 +6,10 @@ the label alone.
 
 The terms are dealt into groups, and a task counts the pairs between two groups, one term at a
 time. No table of pairs is ever held. Each group is shuffled once, to a partition of its own, and
-the tasks are the Cartesian product of those partitions: they reread a group but never copy it.
+the tasks come from Cartesian products of those partitions: they reread a group but never copy it.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator
@@ -24,6 +25,8 @@ from pricewright.sources.workspace import Workspace
 _GROUP_OCCURRENCES = 2**24
 # So many texts are counted at once, which keeps the temporary arrays small.
 _TEXTS_AT_ONCE = 512
+# More bands of groups spare more needless reads, but the plan has a join for each pair of bands.
+_MOST_BANDS = 8
 
 
 def _xlogx(count: np.ndarray) -> np.ndarray:
@@ -157,15 +160,33 @@ def pair_salience(
 
     numbered = examples.select("label", "terms", F.monotonically_increasing_id().alias("number"))
     groups = numbered.mapInArrow(deal, "group int, first long, chunk struct<lengths: binary, codes: binary>")
-    groups = groups.repartitionById(n_groups, "group").hint("shuffle_replicate_nl")
-    tiles = groups.toDF("i", "first", "left").join(groups.toDF("j", "first", "right"), "first").where("i <= j")
-    judged = tiles.mapInArrow(lambda batches: _whole(judge, batches), "term long, share double")
     with Workspace(examples.sparkSession, "term-pairs") as work:
+        tiles = _tiles(groups, n_groups, work)
+        judged = tiles.mapInArrow(lambda batches: _whole(judge, batches), "term long, share double")
         found = work.store(judged.groupBy("term").agg(F.max("share").alias("share"))).toArrow()
     best[found["term"].to_numpy()] = found["share"].to_numpy()
     return best
 
 
+def _tiles(groups: DataFrame, n_groups: int, work: Workspace) -> DataFrame:
+    """A partition for each two groups ``i <= j``, with their chunks side by side as ``left`` and ``right``.
+
+    One product of all groups would also read every mirrored pair, only to drop it. So consecutive
+    groups form bands, and a band is joined only with itself and with later ones.
+    """
+    width = math.ceil(n_groups / _MOST_BANDS)
+    stored = work.store_partitioned(groups.withColumn("band", F.floor(F.col("group") / width)), "band")
+    bands = [
+        stored.where(F.col("band") == band).drop("band").repartitionById(min(width, n_groups - start), "group")
+        for band, start in enumerate(range(0, n_groups, width))
+    ]
+    products = [
+        left.toDF("i", "first", "left").join(right.toDF("j", "first", "right").hint("shuffle_replicate_nl"), "first")
+        for left, right in itertools.combinations_with_replacement(bands, 2)
+    ]
+    return functools.reduce(DataFrame.union, products).where("i <= j")
+
+
 def _whole(function: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply ``function`` to all rows of a partition at once."""
     if rows := list(batches):

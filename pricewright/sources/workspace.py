@@ -35,6 +35,12 @@ class Workspace:
         """Compute ``df`` once into a table that lasts until the block ends."""
         return self._write(df, f"{self._folder}/{next(self._numbers)}")
 
+    def store_partitioned(self, df: DataFrame, column: str) -> DataFrame:
+        """Store ``df`` with a folder per value of ``column``, so that a filter on it reads no others."""
+        path = f"{self._folder}/{next(self._numbers)}"
+        df.write.partitionBy(column).parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once into a table that outlasts the block."""
         return self._write(df, scratch_folder(self._spark, f"{self._purpose}-result"))

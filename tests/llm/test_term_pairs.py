@@ -1,10 +1,15 @@
+import itertools
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm import term_pairs
 from pricewright.session import ship_package
 from pricewright.sources.scratch import materialized
 from pricewright.sources.tables import small_table
+from pricewright.sources.workspace import Workspace
+from tests.helpers import physical_plan
 
 
 def test_more_groups_find_the_same_pairs_without_shuffling_the_terms_again(spark, monkeypatch):
@@ -17,10 +22,11 @@ def test_more_groups_find_the_same_pairs_without_shuffling_the_terms_again(spark
     shuffled, shuffle = [], type(examples).repartitionById
 
     def measured_shuffle(table, *arguments):
-        shuffled.append(table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0])
+        shuffled[-1] += table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
         return shuffle(table, *arguments)
 
     def best_statistics(n_groups: int) -> np.ndarray:
+        shuffled.append(0)
         monkeypatch.setattr(term_pairs, "_GROUP_OCCURRENCES", has.sum() // n_groups + 1)
         return term_pairs.pair_salience(examples, has[labels].sum(axis=0), has.sum(axis=0), 10.8, lambda g, _: g)
 
@@ -28,3 +34,17 @@ def test_more_groups_find_the_same_pairs_without_shuffling_the_terms_again(spark
     in_two, in_six = best_statistics(2), best_statistics(6)
     assert np.flatnonzero(in_two).tolist() == [10, 777] and np.array_equal(in_two, in_six)
     assert shuffled[1] < 1.1 * shuffled[0]
+
+
+@pytest.mark.parametrize("n_groups, n_bands, n_tasks", [(1, 1, 1), (3, 3, 6), (9, 5, 49)])
+def test_each_two_groups_meet_in_one_task_and_mirrored_bands_are_not_read(spark, n_groups, n_bands, n_tasks):
+    chunks = [(group, first, f"{group}/{first}") for group in range(n_groups) for first in (0, 7)]
+    with Workspace(spark, "tiles") as work:
+        tiles = term_pairs._tiles(small_table(spark, chunks, "group int, first long, chunk string"), n_groups, work)
+        tasks = tiles.rdd.glom().collect()
+    assert len(tasks) == n_tasks
+    assert sorted(sorted((row.left, row.right) for row in task) for task in tasks if task) == [
+        [(f"{i}/0", f"{j}/0"), (f"{i}/7", f"{j}/7")]
+        for i, j in itertools.combinations_with_replacement(range(n_groups), 2)
+    ]
+    assert physical_plan(tiles).split("Initial Plan")[0].count("FileScan") == n_bands
